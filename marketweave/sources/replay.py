@@ -1,0 +1,122 @@
+"""Play stored rows back as a file stream, for backfills and for rehearsing a stream on history."""
+
+import time
+from collections import deque
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from marketweave.functions.times import DAY, HOUR, period_number
+from marketweave.session import session_options
+from marketweave.settings import StreamSettings
+from marketweave.sources.landing import split_lines
+from marketweave.sources.locations import Location
+from marketweave.sources.scratch import scratch_folder
+from marketweave.sources.tables import stream_folder
+
+# A stream fed by ``Replay.play`` takes each delivery whole, as soon as it arrives.
+PER_DELIVERY = StreamSettings(max_files=None, trigger_seconds=0, file_pattern="part-*")
+# A stream that finds its whole input waiting, in files of one task each, and then ends.
+BACKLOG = StreamSettings(max_files=10_000, drain=True, file_pattern="part-*")
+
+
+class Replay:
+    """Rows cut into numbered deliveries that arrive in an inbox folder one after another.
+
+    All deliveries are written in one parallel pass, as many files each as their size calls for.
+    Delivering one is a single rename of its folder.
+    """
+
+    def __init__(self, rows: DataFrame, delivery: Column, columns: list[str], form: str) -> None:
+        self._spark = rows.sparkSession
+        self._schema = rows.select(*columns).schema
+        root = Location(self._spark, scratch_folder(self._spark, "replay"))
+        self._waiting, self._inbox = root / "waiting", root / "inbox"
+        rows.select(*columns, delivery.alias("delivery")).write.save(
+            str(self._waiting), format=form, partitionBy="delivery"
+        )
+        self._inbox.create_folder()
+        self.deliveries = sorted(int(name.partition("=")[2]) for name in self._waiting.names())
+        self._pending = deque(self.deliveries)
+
+    @property
+    def inbox(self) -> str:
+        """The folder in which the deliveries arrive."""
+        return str(self._inbox)
+
+    def stream(self) -> DataFrame:
+        """The inbox of a Parquet replay as a stream."""
+        return stream_folder(self._spark, self.inbox, self._schema, PER_DELIVERY)
+
+    def deliver(self, through: int | None = None) -> None:
+        """Let the pending deliveries arrive, up to the number ``through`` or all of them."""
+        while self._pending and (through is None or self._pending[0] <= through):
+            number = self._pending.popleft()
+            (self._waiting / f"delivery={number}").move_to(self._inbox / f"delivery-{number}")
+
+    def play(self, start: Callable[[], StreamingQuery]) -> None:
+        """Start a stream, feed it the pending deliveries as one batch each, and stop it."""
+        with session_options(self._spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+            query = start()
+        try:
+            query.processAllAvailable()
+            for number in list(self._pending):
+                self.deliver(through=number)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+
+    def batch_day(self) -> Column:
+        """For a daily replay fed by ``play``, the day that a row's ``batch_id`` stands for."""
+        days = F.lit(self.deliveries).cast("array<int>")
+        return F.date_from_unix_date(days[F.col("batch_id").cast("int")]).alias("batch_day")
+
+
+def daily_replay(rows: DataFrame, arrival: str = "landed_at") -> Replay:
+    """One Parquet delivery per UTC day of arrival."""
+    return Replay(rows, period_number(arrival, DAY), rows.columns, "parquet")
+
+
+def sliced_replay(rows: DataFrame, slices: int, arrival: str = "landed_at") -> Replay:
+    """Parquet deliveries 0, 1, ... that divide the time from first to last arrival evenly."""
+    return Replay(rows, even_slices(rows, F.unix_micros(arrival), slices), rows.columns, "parquet")
+
+
+def daily_landing_replay(files: DataFrame) -> Replay:
+    """The event files of a landing table as JSON Lines bundles, one delivery per UTC day."""
+    return Replay(split_lines(files), period_number("modified_at", DAY), ["line"], "text")
+
+
+def landing_backlog(files: DataFrame) -> str:
+    """A new folder with all event files of a landing table as JSON Lines bundles."""
+    folder = scratch_folder(files.sparkSession, "landing")
+    split_lines(files).select("line").write.text(folder)
+    return folder
+
+
+def even_slices(rows: DataFrame, position: Column, slices: int) -> Column:
+    """Which of ``slices`` equal stretches of its range an integer ``position`` falls in."""
+    first, last = rows.agg(F.min(position), F.max(position)).first()
+    if first == last:
+        return F.lit(slices - 1)
+    stretch = F.call_function("div", (position - first) * slices, F.lit(last - first))
+    return F.least(stretch, F.lit(slices - 1))
+
+
+def hourly_backlog(rows: DataFrame, arrival: str = "landed_at") -> str:
+    """A new folder with one Parquet file per UTC hour of arrival, older hours in older files."""
+    spark = rows.sparkSession
+    root = Location(spark, scratch_folder(spark, "backlog"))
+    written, backlog = root / "written", root / "backlog"
+    hourly = rows.withColumn("hour", period_number(arrival, HOUR)).repartition("hour")
+    hourly.write.option("maxRecordsPerFile", 0).parquet(str(written), partitionBy="hour")
+    backlog.create_folder()
+    hours = sorted(int(name.partition("=")[2]) for name in written.names())
+    for second, hour in enumerate(hours, start=int(time.time()) - len(hours)):
+        folder, target = written / f"hour={hour}", backlog / f"hour-{hour}.parquet"
+        (name,) = folder.names()
+        (folder / name).move_to(target)
+        target.set_modified(second * 1000)
+    return str(backlog)
