@@ -1 +1 @@
-"""Column expressions built from Spark's own functions."""
+"""Expressions and helpers built from Spark's own functions."""

@@ -1,29 +1,41 @@
 """Exact arithmetic on prices.
 
 Prices travel as doubles with two decimals. Adding doubles would make totals depend on the order of
-the rows, so they are added as decimals and only turned back into doubles at the end.
+the rows, so they are added as whole cents and only turned back into doubles at the end.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def exact(price: Column) -> Column:
-    """The price as a decimal, rounded to cents with halves away from zero."""
-    return price.try_cast("decimal(18, 2)")
+def cents(price: Column) -> Column:
+    """The price in whole cents. This is much cheaper than a cast to decimal, which goes via text."""
+    return F.rint(price * 100).try_cast("long")
+
+
+def euros(amount_in_cents: Column) -> Column:
+    """The double nearest to a whole number of cents."""
+    return (amount_in_cents * F.lit(Decimal("0.01"))).cast("double")
+
+
+def cents_sum(price: Column) -> Column:
+    """Aggregate: the non-null prices in cents, as a decimal that no volume of rows overflows."""
+    return F.sum(cents(price).cast("decimal(20, 0)"))
 
 
 def money_sum(price: Column) -> Column:
     """Aggregate: the exact sum of the non-null prices, or null if there is none."""
-    return F.sum(exact(price)).cast("double")
+    return euros(cents_sum(price))
 
 
 def money_mean(price: Column) -> Column:
-    """Aggregate: the exact mean of the non-null prices in cents, halves away from zero.
+    """Aggregate: the exact mean of the non-null prices to the cent, halves away from zero.
 
     Decimal division would already round its quotient, and rounding twice can be a cent off. So
     half the divisor is added before an integer division instead.
     """
-    total, count = F.sum(exact(price)), F.count(exact(price))
+    total, count = cents_sum(price), F.count(cents(price))
     half = F.when(total < 0, -count).otherwise(count)
-    return F.when(count > 0, F.call_function("div", total * 200 + half, count * 2) / 100)
+    return F.when(count > 0, F.call_function("div", total * 2 + half, count * 2) / 100)

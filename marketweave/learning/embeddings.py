@@ -15,7 +15,7 @@ from marketweave.operators.propagation import messenger, neighbour_counts
 from marketweave.sources.scratch import materialize
 
 
-def embed_vertices(events: DataFrame, dimensions: int = 16, iterations: int = 3) -> DataFrame:
+def embed_vertices(events: DataFrame, dimensions: int = 16, iterations: int = 6) -> DataFrame:
     """A unit-length ``embedding`` for each id and type; the types of one id share it."""
     axes = [f"x{axis}" for axis in range(dimensions)]
     pairs = materialize(neighbour_pairs(events), "pairs")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketweave.functions.columns import emit, present, record
-from marketweave.functions.money import exact
+from marketweave.functions.money import cents
 from marketweave.operators.ordering import exact_median, most_frequent
 from marketweave.operators.skew import lookup_join
 from marketweave.sources.scratch import materialize
@@ -23,7 +23,7 @@ def listing_profiles(events: DataFrame) -> DataFrame:
     named = events.where(present("product_id"))
     traits = named.unpivot("product_id", _TRAITS, "trait", "value")
     usual = most_frequent(traits, ["product_id", "trait"], "value")
-    medians = exact_median(named.where(F.col("price") > 0), ["product_id"], exact(F.col("price")))
+    medians = exact_median(named.where(F.col("price") > 0), ["product_id"], cents(F.col("price")))
     facts = (
         named.select("product_id")
         .distinct()
@@ -32,7 +32,7 @@ def listing_profiles(events: DataFrame) -> DataFrame:
     )
     profiles = facts.groupBy("product_id").agg(
         *(F.max(F.when(F.col("trait") == name, F.col("value"))).alias(name) for name in _TRAITS),
-        F.max("median").cast("double").alias("price"),
+        (F.max("median") / 100).alias("price"),
     )
     return materialize(profiles, "listings")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketweave.functions.columns import cube_level, is_action, present
-from marketweave.functions.money import exact
+from marketweave.functions.money import cents_sum, euros
 from marketweave.functions.times import HOUR, MINUTE, period_number, period_start, utc_day
 from marketweave.model import ACTIONS, PURCHASE
 from marketweave.operators.dashboard import action_shares
@@ -35,7 +35,7 @@ def demand_cube(events: DataFrame) -> DataFrame:
     per_user = events.groupBy("user_city", "product_cat", "user_id").agg(
         F.count("*").alias("actions"),
         F.count_if(is_action(PURCHASE)).alias("purchases"),
-        F.sum(exact(F.col("price"))).alias("price_sum"),
+        cents_sum(F.col("price")).alias("cents"),
         F.count("price").alias("prices"),
     )
     cube = per_user.cube("user_city", "product_cat").agg(
@@ -43,7 +43,7 @@ def demand_cube(events: DataFrame) -> DataFrame:
         F.sum("actions").alias("action_count"),
         F.sum("purchases").alias("purchase_count"),
         F.count_distinct("user_id").alias("unique_users"),
-        F.try_divide(F.sum("price_sum").cast("double"), F.sum("prices")).alias("avg_price"),
+        F.try_divide(euros(F.sum("cents")), F.sum("prices")).alias("avg_price"),
     )
     return cube.select("level", *(name for name in cube.columns if name != "level"))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketweave.functions.columns import is_action
-from marketweave.functions.money import exact, money_mean, money_sum
+from marketweave.functions.money import cents_sum, euros, money_mean, money_sum
 from marketweave.functions.times import HOUR, MINUTE, period_start, sliding_window, window_bounds
 from marketweave.model import METRIC_UPDATES, METRICS, PURCHASE
 from marketweave.operators.ordering import sum_before, with_running
@@ -94,12 +94,13 @@ def hourly_rollup(metrics: DataFrame) -> DataFrame:
         .groupBy("window_start", "action_type")
         .agg(
             F.sum("action_count").alias("actions"),
-            F.sum(exact(F.col("total_value"))).alias("value"),
+            cents_sum(F.col("total_value")).alias("cents"),
         )
     )
-    return minutes.groupBy(period_start("window_start", HOUR).alias("hour_start"), "action_type").agg(
+    hour = period_start("window_start", HOUR).alias("hour_start")
+    return minutes.groupBy(hour, "action_type").agg(
         F.sum("actions").alias("action_count"),
-        F.sum("value").cast("double").alias("total_value"),
+        euros(F.sum("cents")).alias("total_value"),
         F.count("*").alias("active_minutes"),
         F.max("actions").alias("peak_minute_count"),
     )

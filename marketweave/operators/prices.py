@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketweave.functions.columns import present
-from marketweave.functions.money import exact
+from marketweave.functions.money import cents
 from marketweave.functions.times import utc_day
 from marketweave.operators.ordering import exact_median, max_before, min_after, with_running
 from marketweave.operators.skew import lookup_join
@@ -37,12 +37,12 @@ def outlying_quotes(events: DataFrame, factor: int = 10) -> DataFrame:
     quote = ["product_id", "product_cat", "price"]
     counts = events.where(present(*quote)).groupBy(*quote).agg(F.count("*").alias("event_count"))
     quotes = materialize(counts, "quotes")
-    price, median = exact(F.col("price")), F.col("median")
+    price, median = cents(F.col("price")), F.col("median")
     medians = exact_median(quotes.where(price > 0), ["product_cat"], price)
     side = F.when(price > median * factor, "high").when(price * factor < median, "low")
     return (
         lookup_join(quotes, materialize(medians, "medians"), "product_cat")
-        .select(*quote, median.cast("double").alias("category_median"), side.alias("side"), "event_count")
+        .select(*quote, (median / 100).alias("category_median"), side.alias("side"), "event_count")
         .where(present("side"))
     )
 

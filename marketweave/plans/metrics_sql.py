@@ -19,8 +19,7 @@ marked AS (
     FROM history WHERE event_time IS NOT NULL
 )"""
 
-BACKFILL = f"""
-WITH {_WINDOWED}
+EXACT_METRICS = f"""
 SELECT window_start, window_end, product_cat, action_type, count(*) AS action_count,
        {AVG_PRICE} AS avg_price, {TOTAL_VALUE} AS total_value,
        count(DISTINCT user_id) AS unique_users, count(DISTINCT seller_id) AS active_sellers
@@ -28,6 +27,8 @@ FROM windowed
 GROUP BY ALL
 """
 
+BACKFILL = f"WITH {_WINDOWED} {EXACT_METRICS}"
+
 ACTION_COUNTS = f"SELECT window_start, product_cat, action_type, action_count FROM ({BACKFILL})"
 
 AVERAGE_PRICES = f"SELECT window_start, product_cat, action_type, avg_price FROM ({BACKFILL})"

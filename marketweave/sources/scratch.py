@@ -5,6 +5,9 @@ therefore never costs more than the step that was running.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -13,15 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from marketweave.sources.locations import Location
 from marketweave.sources.tables import write_table
 
-_RUN_FOLDER = f"marketweave-{uuid4().hex}"
+_made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
 
 
-def _run_root(spark: SparkSession) -> Location:
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a single machine may fall back on a temporary one."""
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared and context.master.partition("[")[0] != "local":
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return shared
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return Location(spark, shared or _single_machine_root()) / _RUN_FOLDER
+    return _single_machine_root()
 
 
 @cache
@@ -31,7 +36,10 @@ def _single_machine_root() -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new working folder."""
-    return str(_run_root(spark) / f"{purpose}-{uuid4().hex[:12]}")
+    folder = Location(spark, shared_root(spark)) / "marketweave" / f"{purpose}-{uuid4().hex}"
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return str(folder)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -43,6 +51,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, purpose))
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Delete the working folders that this process made. Results that read them become invalid."""
-    _run_root(spark).remove()
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Delete, at the end of a block, the working folders that this thread made inside it.
+
+    Results are lazy and may read those folders, so they have to be consumed within the block.
+    """
+    made: list[Location] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()

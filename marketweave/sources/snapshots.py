@@ -11,13 +11,15 @@ snapshot in place, and the replayed batch overwrites its own partial output. A r
 
 import json
 from collections import defaultdict
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketweave.model import LONG, schema_of
+from marketweave.session import concurrently
 from marketweave.sources.locations import Location
 from marketweave.sources.tables import empty_table, write_table
 
@@ -43,9 +45,9 @@ class SnapshotStore:
         """What the writer recorded when it committed this batch."""
         return json.loads((self._commits / str(batch_id)).read_text())
 
-    def notes(self, schema: StructType) -> DataFrame:
-        """The notes of all committed batches as a table, with their ``batch_id``."""
-        schema = schema_of(schema, batch_id=LONG)
+    def batches(self) -> DataFrame:
+        """The ``batch_id`` of every committed batch, even of one whose tables have no rows."""
+        schema = schema_of(batch_id=LONG)
         if not self._commits.exists():
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).json(str(self._commits))
@@ -61,6 +63,20 @@ class SnapshotStore:
         self._created[batch_id].append(Location(self.spark, path))
         return written
 
+    def write_all(self, batch_id: int, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """``write`` several tables of a batch at the same time."""
+        writes = (partial(self.write, name, batch_id, rows) for name, rows in tables.items())
+        return dict(zip(tables, concurrently(self.spark, *writes)))
+
+    def write_unless_empty(self, table: str, batch_id: int, rows: DataFrame) -> bool:
+        """Like ``write`` in a single pass, but no rows make no file. Tells whether there were any."""
+        writer = rows.withColumn("batch_id", F.lit(batch_id)).write.partitionBy("batch_id")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(str(self._root / table), "overwrite")
+        folder = Location(self.spark, self.path(table, batch_id))
+        if written := folder.exists():
+            self._created[batch_id].append(folder)
+        return written
+
     def commit(self, batch_id: int, **note: object) -> None:
         """Publish all tables of a batch at once."""
         self._commits.publish_text(str(batch_id), json.dumps({"batch_id": batch_id, **note}))

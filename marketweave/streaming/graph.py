@@ -2,15 +2,17 @@
 
 import logging
 from collections import deque
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType
 
-from marketweave.model import COMPONENTS, DEGREES, EDGES, LONG, VERTICES, schema_of
-from marketweave.operators.components import count_components, label_vertices
-from marketweave.operators.graph import Graph, build_vertices, degrees, graph_size, tagged_edges
+from marketweave.functions.frames import union_all
+from marketweave.model import COMPONENTS, DEGREES, EDGES, VERTICES, schema_of
+from marketweave.operators.components import label_vertices
+from marketweave.operators.graph import Graph, build_vertices, degrees, tagged_edges
 from marketweave.operators.graph_quality import additions
 from marketweave.settings import StreamSettings
 from marketweave.sources.snapshots import SnapshotStore
@@ -18,14 +20,17 @@ from marketweave.streaming.runner import start_batches
 
 log = logging.getLogger(__name__)
 
-INDICATORS = ("degrees", "components")
+_INDICATORS = {
+    "degrees": lambda graph: degrees(graph.edges),
+    "components": lambda graph: label_vertices(graph.vertices, graph.edges),
+}
+INDICATORS = tuple(_INDICATORS)
 _SCHEMAS = {
     "vertices": VERTICES,
     "edges": schema_of(EDGES, is_offer=BooleanType()),
     "degrees": DEGREES,
     "components": COMPONENTS,
 }
-_SUMMARY = schema_of(vertex_count=LONG, edge_count=LONG, max_degree=LONG, component_count=LONG)
 
 
 class GraphStore(SnapshotStore):
@@ -54,24 +59,32 @@ class GraphStore(SnapshotStore):
         """Write the tables of a batch and make them the current snapshot."""
         if self.is_committed(batch_id):
             return
-        vertices = self.write("vertices", batch_id, build_vertices(events))
-        edges = self.write("edges", batch_id, tagged_edges(events))
-        figures = graph_size(Graph(vertices, edges))
-        if "degrees" in self._indicators:
-            largest = self.write("degrees", batch_id, degrees(edges)).agg(F.max("degree"))
-            figures = figures.withColumn("max_degree", F.coalesce(largest.scalar(), F.lit(0)))
-        if "components" in self._indicators:
-            components = self.write("components", batch_id, label_vertices(vertices, edges))
-            figures = figures.withColumn("component_count", count_components(components).scalar())
-        summary = figures.first().asDict()
-        self.commit(batch_id, **summary)
-        log.info("published graph batch %d: %s", batch_id, summary)
+        tables = {"vertices": build_vertices(events), "edges": tagged_edges(events)}
+        graph = Graph(**self.write_all(batch_id, tables))
+        self.write_all(batch_id, {name: _INDICATORS[name](graph) for name in self._indicators})
+        self.commit(batch_id)
+        if log.isEnabledFor(logging.INFO):
+            summary = self._facts(lambda name: self.table(name, batch_id)).agg(*self._figures())
+            log.info("published graph batch %d: %s", batch_id, summary.first().asDict())
         self._kept.append(batch_id)
         self.expire(keep=set(self._kept))
 
     def summaries(self) -> DataFrame:
-        """The figures of each snapshot's written tables; null for an indicator it was without."""
-        return self.notes(_SUMMARY)
+        """Per ``batch_id``, the size of its graph and the figures of the indicators it has."""
+        facts = union_all([self.batches(), self._facts(self.all_batches)])
+        return facts.groupBy("batch_id").agg(*self._figures())
+
+    def _facts(self, table: Callable[[str], DataFrame]) -> DataFrame:
+        names = ("vertices", "edges", *self._indicators)
+        return union_all(table(name).withColumn("table_name", F.lit(name)) for name in names)
+
+    def _figures(self) -> Iterator[Column]:
+        yield F.count_if(F.col("table_name") == "vertices").alias("vertex_count")
+        yield F.count_if(F.col("table_name") == "edges").alias("edge_count")
+        if "degrees" in self._indicators:
+            yield F.coalesce(F.max("degree"), F.lit(0)).alias("max_degree")
+        if "components" in self._indicators:
+            yield F.count_distinct("component").alias("component_count")
 
     def table(self, name: str, batch_id: int | None) -> DataFrame:
         """One table of one snapshot."""
@@ -109,8 +122,7 @@ class GrowingGraph(SnapshotStore):
 
     def _add(self, graph: Graph, delivery: int) -> None:
         if not self.is_committed(delivery):
-            self.write("vertices", delivery, graph.vertices)
-            self.write("edges", delivery, graph.edges)
+            self.write_all(delivery, graph._asdict())
             self.commit(delivery)
 
 

@@ -21,8 +21,9 @@ class EventArchive(SnapshotStore):
     def update(self, files: DataFrame, batch_id: int) -> None:
         """Store the events of a batch of landing-table rows."""
         if not self.is_committed(batch_id):
-            self.write("events", batch_id, parse_events(split_lines(files), "file_name"))
-            self.write("consumed", batch_id, files.where(is_event_file()).select(*_FILES.names))
+            events = parse_events(split_lines(files), "file_name")
+            consumed = files.where(is_event_file()).select(*_FILES.names)
+            self.write_all(batch_id, {"events": events, "consumed": consumed})
             self.commit(batch_id)
 
     def events(self) -> DataFrame:
@@ -60,14 +61,10 @@ class ValidatedLanding(SnapshotStore):
         """Check a batch of lines and publish both tables."""
         if self.is_committed(batch_id):
             return
-        checked, is_valid = check_lines(lines).persist(), F.col("verdict") == VALID
-        try:
-            valid = checked.where(is_valid).select(*_FILES.names, *EVENTS.names)
-            rejected = checked.where(~is_valid).select(*_FILES.names, "line", "verdict")
-            self.write("events", batch_id, valid)
-            self.write("quarantine", batch_id, rejected)
-        finally:
-            checked.unpersist()
+        checked, is_valid = check_lines(lines), F.col("verdict") == VALID
+        valid = checked.where(is_valid).select(*_FILES.names, *EVENTS.names)
+        rejected = checked.where(~is_valid).select(*_FILES.names, "line", "verdict")
+        self.write_all(batch_id, {"events": valid, "quarantine": rejected})
         self.commit(batch_id)
 
     def events(self) -> DataFrame:

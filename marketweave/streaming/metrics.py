@@ -7,7 +7,7 @@ from marketweave.model import METRICS
 from marketweave.operators.metrics import city_activity, latest_versions, window_metrics
 from marketweave.settings import StreamSettings, WindowSettings
 from marketweave.sources.snapshots import SnapshotStore
-from marketweave.streaming.runner import paced_writer, start_batches
+from marketweave.streaming.runner import paced_writer
 
 WHOLE_MINUTES = WindowSettings(length_seconds=60, slide_seconds=60)
 
@@ -16,9 +16,11 @@ class MetricsStore(SnapshotStore):
     """The log of window metrics: each batch adds the new totals of the groups that it changed."""
 
     def publish(self, changed: DataFrame, batch_id: int) -> None:
-        """Add one batch's changed groups."""
-        if not self.is_committed(batch_id):
-            self.write("updates", batch_id, changed)
+        """Add one batch's changed groups; a batch that changed none leaves no trace."""
+        if self.is_committed(batch_id):
+            # A replayed batch still has to run, because running it is what saves the window state.
+            changed.write.format("noop").mode("append").save()
+        elif self.write_unless_empty("updates", batch_id, changed):
             self.commit(batch_id)
 
     def updates(self) -> DataFrame:
@@ -41,8 +43,8 @@ def start_metrics(
 
     A late event updates those of its windows that are still open and is dropped from the others.
     """
-    metrics = window_metrics(events, windows)
-    return start_batches(metrics, store.publish, checkpoint_dir, settings, output_mode="update")
+    writer = paced_writer(window_metrics(events, windows), checkpoint_dir, settings)
+    return writer.outputMode("update").foreachBatch(store.publish).start()
 
 
 def start_closed_windows(

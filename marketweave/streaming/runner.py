@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketweave.settings import StreamSettings
 from marketweave.sources.replay import PER_DELIVERY, Replay
-from marketweave.sources.scratch import scratch_folder
+from marketweave.sources.scratch import scratch_folder, scratch_scope
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -35,29 +35,19 @@ def paced_writer(stream: DataFrame, checkpoint_dir: str, settings: StreamSetting
 
 
 def start_batches(
-    stream: DataFrame,
-    handle: BatchHandler,
-    checkpoint_dir: str,
-    settings: StreamSettings,
-    output_mode: str = "append",
+    stream: DataFrame, handle: BatchHandler, checkpoint_dir: str, settings: StreamSettings
 ) -> StreamingQuery:
-    """Call ``handle`` with every batch that has rows.
+    """Call ``handle`` with every batch of a stateless stream that has rows.
 
-    The batch is cached for the call, so that a handler with several outputs reads and parses it
-    once. After a failure Spark repeats a batch under the same id; handlers have to allow for that.
+    After a failure Spark repeats a batch under the same id; handlers have to allow for that.
     """
 
     def handle_unless_empty(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # Counting reads every partition, which a stateful batch needs to commit its state.
-            if batch.count():
+        if not batch.isEmpty():
+            with scratch_scope():
                 handle(batch, batch_id)
-        finally:
-            batch.unpersist()
 
-    writer = paced_writer(stream, checkpoint_dir, settings).outputMode(output_mode)
-    return writer.foreachBatch(handle_unless_empty).start()
+    return paced_writer(stream, checkpoint_dir, settings).foreachBatch(handle_unless_empty).start()
 
 
 def drain(query: StreamingQuery) -> None:

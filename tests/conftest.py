@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from marketweave.session import build_session, session_options
+from marketweave.sources.scratch import scratch_scope
 from tests import datasets
 from tests.support import AT_SCALE
 
@@ -14,6 +15,7 @@ from tests.support import AT_SCALE
 def spark(tmp_path_factory):
     options = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -25,6 +27,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def own_scratch():
+    with scratch_scope():
+        yield
+
+
 @pytest.fixture
 def at_scale(spark):
     """The session, set so that small tables take the paths meant for very large ones."""

@@ -1,24 +1,20 @@
 """Every job that has a statement in its ``*_sql`` module returns what DuckDB computes from it."""
 
-import importlib
-import pkgutil
+from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
-from marketweave import plans
+from marketweave.plans.catalog import all_jobs
 from tests.support import assert_same_table, run_sql
 
 
 def stated_jobs():
-    for module in pkgutil.iter_modules(plans.__path__):
-        group = module.name.removesuffix("_sql")
-        if group in (module.name, "inputs"):
-            continue
-        jobs = importlib.import_module(f"marketweave.plans.{group}")
-        statements = importlib.import_module(f"marketweave.plans.{module.name}")
-        for name, statement in vars(statements).items():
-            if name.isupper() and callable(job := getattr(jobs, name.lower(), None)):
-                yield pytest.param(job, statement, id=f"{group}.{name.lower()}")
+    for name, job in all_jobs().items():
+        module = f"{job.__module__}_sql"
+        statement = find_spec(module) and getattr(import_module(module), job.__name__.upper(), None)
+        if statement:
+            yield pytest.param(job, statement, id=name)
 
 
 pytestmark = pytest.mark.parametrize(("job", "statement"), list(stated_jobs()))
