@@ -23,7 +23,7 @@ from marketweave.streaming.graph import INDICATORS
 from marketweave.streaming.health import HealthMonitor
 from marketweave.streaming.ingest import UniqueEvents
 from marketweave.streaming.metrics import MetricsStore, start_closed_windows, start_metrics
-from marketweave.streaming.runner import LiveTable, run_together, start_batches
+from marketweave.streaming.runner import LiveTable, run_together, start_landing
 from marketweave.streaming.service import ServiceOutput, run_service
 
 LIVE_TABLES: dict[str, Callable[[SparkSession, str], LiveTable]] = {
@@ -70,9 +70,9 @@ def follow(args: Namespace) -> None:
     """Keep one live table up to date from a landing folder."""
     spark, settings = build_session(master=args.master), _pace(args)
     table = LIVE_TABLES[args.table](spark, args.output)
-    events = landing.parse_events(landing.stream_lines(spark, args.input, settings, args.archive))
+    lines = landing.stream_lines(spark, args.input, settings, args.archive)
     with _stop_on_signals() as stop:
-        run_together([partial(start_batches, events, table.update, args.checkpoint, settings)], stop)
+        run_together([partial(start_landing, lines, table.update, args.checkpoint, settings)], stop)
 
 
 def close(args: Namespace) -> None:

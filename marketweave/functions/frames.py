@@ -5,6 +5,10 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
+# Spark does not cut a scan finer than the first size. For JSON the second is already worth a task.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_WORTHWHILE_TASK_BYTES = 256 << 10
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null there.
@@ -13,3 +17,26 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     shuffle, combines before it, and matches null keys.
     """
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size of ``rows``: that of the files for a scan, a high guess after a join."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the size of ``rows`` is within the session's limit for broadcasts."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of tasks that the session gives to a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Before costly work per row, share out an input that is too small to occupy all cores."""
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _WORTHWHILE_TASK_BYTES)
+    return rows.repartition(tasks) if tasks >= 2 * (size // _SMALLEST_SPLIT_BYTES + 1) else rows

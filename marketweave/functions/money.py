@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 
 def cents(price: Column) -> Column:
-    """The price in whole cents. This is much cheaper than a cast to decimal, which goes via text."""
+    """The price in whole cents; far cheaper than a cast to decimal, which goes through text."""
     return F.rint(price * 100).try_cast("long")
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, VariantType
 
-from marketweave.functions.times import format_utc
 from marketweave.model import DOUBLE, TEXT, schema_of
 
 # The keys between "timestamp" and "price", those that must be filled, and the written time format.
@@ -75,5 +74,5 @@ def verdict(fields: Column) -> Column:
 
 def encode_event() -> Column:
     """A row's event as one JSON line: whole UTC seconds, nulls left out, Unicode unescaped."""
-    timestamp = format_utc(F.col("event_time"), TIME_FORMAT).alias("timestamp")
-    return F.to_json(F.struct(timestamp, *TEXT_KEYS, "price"))
+    fields = F.struct(F.col("event_time").alias("timestamp"), *TEXT_KEYS, "price")
+    return F.to_json(fields, {"timestampFormat": TIME_FORMAT, "timeZone": "UTC"})

@@ -13,12 +13,11 @@ Four signals are counted for every user and every seller:
     others; they count for the devotee and for the seller.
 """
 
-from functools import partial, reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketweave.functions.columns import emit, is_action, present, record
+from marketweave.functions.frames import union_all
 from marketweave.functions.times import MINUTE, period_number
 from marketweave.model import LIKE, SELLER, USER
 from marketweave.operators.graph import sightings
@@ -36,7 +35,7 @@ def account_signals(events: DataFrame) -> DataFrame:
     """The ``SIGNALS`` of each account, by ``id`` and ``type``."""
     timed = events.withColumn("minute", period_number("event_time", MINUTE))
     accounts = sightings(timed, ["product_id", "minute"], (USER, SELLER))
-    contacts = materialize(accounts.groupBy("id", "type", "product_id", "minute").count(), "contacts")
+    contacts = materialize(accounts.groupBy(*accounts.columns).count(), "contacts")
     parts = [
         contacts.groupBy("id", "type").agg(F.count_distinct("product_id").alias("breadth")),
         contacts.where(present("minute"))
@@ -45,7 +44,7 @@ def account_signals(events: DataFrame) -> DataFrame:
         _self_dealing(contacts),
         _ring_likes(events),
     ]
-    facts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).fillna(0)
+    facts = union_all(parts).fillna(0)
     return facts.groupBy("id", "type").agg(*(F.max(name).alias(name) for name in SIGNALS))
 
 
@@ -65,41 +64,42 @@ def _self_dealing(contacts: DataFrame) -> DataFrame:
 
 
 def _ring_likes(events: DataFrame) -> DataFrame:
-    liked = F.col("favourite.liked")
+    liked, favourite = F.col("liked"), F.max(F.struct("liked", "seller_id"))
     devotees = (
         events.where(is_action(LIKE) & present("user_id", "seller_id"))
         .groupBy("user_id", "seller_id")
         .agg(F.count_distinct("product_id").alias("liked"))
         .groupBy("user_id")
-        .agg(F.max(F.struct("liked", "seller_id")).alias("favourite"), F.sum("liked").alias("total"))
+        .agg(favourite.alias("favourite"), F.sum(liked).alias("total"))
+        .select("user_id", "favourite.*", "total")
         .where((liked >= _DEVOTED_PRODUCTS) & (liked >= F.col("total") * _DEVOTED_SHARE))
     )
-    both = [record(id=F.col("user_id"), type=USER), record(id=F.col("favourite.seller_id"), type=SELLER)]
-    return devotees.select(emit(both), liked).groupBy("id", "type").agg(F.sum("liked").alias("ring_likes"))
+    both = [record(id=F.col("user_id"), type=USER), record(id=F.col("seller_id"), type=SELLER)]
+    accounts = devotees.select(emit(both), liked).groupBy("id", "type")
+    return accounts.agg(F.sum(liked).alias("ring_likes"))
 
 
 def score_accounts(events: DataFrame) -> DataFrame:
-    """Each account's signals, its ``score`` and, if one stands out, the signal that is the ``reason``.
+    """Each account's signals, its ``score`` and, as ``reason``, a signal that stands out.
 
-    A signal counts by how many standard deviations its logarithm lies above the mean of the account's
-    type. The score is the length of the vector of those excesses.
+    A signal counts by how many standard deviations its logarithm lies above the mean of the
+    account's type. The score is the length of the vector of those excesses.
     """
     accounts = materialize(account_signals(events), "accounts")
-    norms = accounts.groupBy("type").agg(
-        *(
-            record(mean=F.avg(F.log1p(name)), spread=F.stddev_pop(F.log1p(name))).alias(f"usual_{name}")
-            for name in SIGNALS
-        )
-    )
+    norms_of_both_types = accounts.groupBy("type").agg(*map(_norm, SIGNALS))
     strongest = F.greatest(*(record(excess=_excess(name), name=name) for name in SIGNALS))
-    return accounts.join(F.broadcast(norms), "type").select(
+    return accounts.join(F.broadcast(norms_of_both_types), "type").select(
         *accounts.columns,
         F.round(F.sqrt(sum(_excess(name) ** 2 for name in SIGNALS)), 6).alias("score"),
         F.when(strongest["excess"] >= _REPORTED_FROM, strongest["name"]).alias("reason"),
     )
 
 
+def _norm(signal: str) -> Column:
+    spread = F.greatest(F.stddev_pop(F.log1p(signal)), F.lit(_SMALLEST_SPREAD))
+    return record(mean=F.avg(F.log1p(signal)), spread=spread).alias(f"usual_{signal}")
+
+
 def _excess(signal: str) -> Column:
     usual = F.col(f"usual_{signal}")
-    deviations = (F.log1p(signal) - usual["mean"]) / F.greatest(usual["spread"], F.lit(_SMALLEST_SPREAD))
-    return F.greatest(deviations, F.lit(0.0))
+    return F.greatest((F.log1p(signal) - usual["mean"]) / usual["spread"], F.lit(0.0))

@@ -1,8 +1,9 @@
 """Vertex vectors from iterated random projection.
 
-Every vertex starts with a random vector and repeatedly mixes in those of its neighbours, so vertices
-with similar surroundings end up pointing the same way (Chen et al., "Fast and Accurate Network
-Embeddings via Very Sparse Random Projection", 2019). No vocabulary has to fit on one machine.
+Every vertex starts with a random vector and repeatedly mixes in those of its neighbours, so that
+vertices with similar surroundings end up pointing the same way (after Chen et al., "Fast and
+Accurate Network Embeddings via Very Sparse Random Projection", 2019). Unlike word2vec on random
+walks, this needs no vocabulary that fits on one machine.
 """
 
 from collections.abc import Sequence
@@ -10,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketweave.functions.frames import union_all
 from marketweave.operators.graph import neighbour_pairs, sightings
 from marketweave.operators.propagation import messenger, neighbour_counts
 from marketweave.sources.scratch import materialize
@@ -27,8 +29,7 @@ def embed_vertices(events: DataFrame, dimensions: int = 16, iterations: int = 6)
             voice = F.pow("neighbours", -0.5)
             heard = send(vectors.select("id", *_scaled(axes, voice)))
             mixed = (
-                vectors.select("id", "neighbours", *_scaled(axes, voice))
-                .unionByName(heard, allowMissingColumns=True)
+                union_all([vectors.select("id", "neighbours", *_scaled(axes, voice)), heard])
                 .groupBy("id")
                 .agg(*(F.sum(name).alias(name) for name in ["neighbours", *axes]))
             )

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketweave.functions.frames import union_all
 from marketweave.functions.times import HOUR, period_number
 from marketweave.model import ACTIONS
 from marketweave.sources.scratch import materialize
 
-# An action's own profile is mixed with that of all actions, which weighs as much as this many events.
+# An action's own profile is mixed with that of all actions, which counts as this many events.
 _SHARED_PROFILE_EVENTS = 2000
 
 
@@ -30,32 +31,30 @@ def forecast_day(events: DataFrame, day: Column) -> DataFrame:
         "hourly-load",
     )
     past, count = F.col("days_ahead") < 0, F.col("count")
-    cells = events.sparkSession.range(24, numPartitions=1).where(day.isNotNull()).select(
-        F.col("id").alias("hour"), F.explode(F.lit(list(ACTIONS))).alias("action_type")
-    )
+    clock = events.sparkSession.range(24, numPartitions=1).toDF("hour").where(day.isNotNull())
+    cells = clock.withColumn("action_type", F.explode(F.lit(list(ACTIONS))))
     hours = (
-        counts.unionByName(cells, allowMissingColumns=True)
+        union_all([counts, cells])
         .groupBy("action_type", "hour")
         .agg(
-            F.sum(F.when(past, count).otherwise(0)).alias("earlier"),
+            F.sum(F.when(past, count).otherwise(0)).alias("own"),
             F.sum(F.when(F.col("days_ahead") == 0, count).otherwise(0)).alias("actual_count"),
         )
+        .withColumn("shared", F.sum("own").over(Window.partitionBy("hour")))
     )
+    predicted = F.coalesce(F.round(F.col("volume") * _hour_share(), 3), F.lit(0.0))
     return hours.join(_daily_volumes(counts.where(past)), "action_type", "left").select(
         F.timestamp_seconds((first_hour + F.col("hour")) * HOUR).alias("hour_start"),
         "action_type",
         "actual_count",
-        F.coalesce(F.round(F.col("volume") * _hour_share(), 3), F.lit(0.0)).alias("predicted_count"),
+        predicted.alias("predicted_count"),
     )
 
 
 def _hour_share() -> Column:
-    def total(*columns: str | Column) -> Column:
-        return F.sum("earlier").over(Window.partitionBy(*columns))
-
-    shared = F.try_divide(total("hour"), total(F.col("hour") >= 0))
-    own = F.col("earlier") + shared * _SHARED_PROFILE_EVENTS
-    return own / (total("action_type") + _SHARED_PROFILE_EVENTS)
+    whole_day = Window.partitionBy("action_type")
+    prior = F.try_divide("shared", F.sum("shared").over(whole_day)) * _SHARED_PROFILE_EVENTS
+    return (F.col("own") + prior) / (F.sum("own").over(whole_day) + _SHARED_PROFILE_EVENTS)
 
 
 def _daily_volumes(counts: DataFrame) -> DataFrame:

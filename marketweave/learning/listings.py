@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketweave.functions.columns import emit, present, record
+from marketweave.functions.frames import union_all
 from marketweave.functions.money import cents
 from marketweave.operators.ordering import exact_median, most_frequent
 from marketweave.operators.skew import lookup_join
@@ -16,6 +17,8 @@ _LARGEST_RESIDUAL = 1.0
 _PRIOR_LISTINGS = 1
 # The width of a price band in log price, about 10%.
 _BAND_WIDTH = 0.1
+# How much more likely a category becomes with each training listing that shares a clue.
+_CLUE_STRENGTHS = {"band": 10.0, "seller": 1.0}
 
 
 def listing_profiles(events: DataFrame) -> DataFrame:
@@ -24,12 +27,7 @@ def listing_profiles(events: DataFrame) -> DataFrame:
     traits = named.unpivot("product_id", _TRAITS, "trait", "value")
     usual = most_frequent(traits, ["product_id", "trait"], "value")
     medians = exact_median(named.where(F.col("price") > 0), ["product_id"], cents(F.col("price")))
-    facts = (
-        named.select("product_id")
-        .distinct()
-        .unionByName(usual, allowMissingColumns=True)
-        .unionByName(medians, allowMissingColumns=True)
-    )
+    facts = union_all([named.select("product_id").distinct(), usual, medians])
     profiles = facts.groupBy("product_id").agg(
         *(F.max(F.when(F.col("trait") == name, F.col("value"))).alias(name) for name in _TRAITS),
         (F.max("median") / 100).alias("price"),
@@ -43,35 +41,44 @@ def predict_prices(profiles: DataFrame, held_out: Column) -> DataFrame:
     The logarithm of a price is modelled as its category's median plus an effect of the town that
     its audience comes from and an effect of its seller, each fitted to what is left unexplained.
     """
-    listings = profiles.where(present("price")).withColumn("target", F.when(~held_out, F.log("price")))
-    target, estimate = F.col("target"), F.col("estimate")
-    # Every listing also counts in a group of all, which stands in for unknown categories.
-    groups = F.explode(F.array_distinct(F.array("product_cat", F.lit(None)))).alias("product_cat")
-    medians = materialize(exact_median(listings.select(groups, target), ["product_cat"], target), "medians")
-    overall = medians.where(~present("product_cat")).agg(F.max("median")).scalar()
-    listings = lookup_join(listings, medians, "product_cat", "left")
-    listings = listings.withColumn("estimate", F.coalesce("median", overall, F.lit(0.0)))
+    target = F.when(~held_out, F.log("price"))
+    listings = _with_category_medians(profiles.where(present("price")).withColumn("target", target))
     for trait in ("user_city", "seller_id"):
-        listings = materialize(listings, "estimates")
-        residual = F.greatest(F.least(target - estimate, F.lit(_LARGEST_RESIDUAL)), F.lit(-_LARGEST_RESIDUAL))
-        effect = F.sum(residual) / (F.count("*") + _PRIOR_LISTINGS)
-        effects = listings.where(present("target")).groupBy(trait).agg(effect.alias("effect"))
-        listings = lookup_join(listings, effects, trait, "left")
-        listings = listings.withColumn("estimate", estimate + F.coalesce("effect", F.lit(0.0))).drop("effect")
+        listings = _with_effect(materialize(listings, "estimates"), trait)
     return listings.where(held_out).select(
         "product_id",
         "product_cat",
         F.col("price").alias("actual_price"),
-        F.greatest(F.round(F.exp(estimate), 2), F.lit(0.01)).alias("predicted_price"),
+        F.greatest(F.round(F.exp("estimate"), 2), F.lit(0.01)).alias("predicted_price"),
     )
 
 
+def _with_category_medians(listings: DataFrame) -> DataFrame:
+    # Every listing also counts in a null group of all, which stands in for unknown categories.
+    groups = F.explode(F.array_distinct(F.array("product_cat", F.lit(None)))).alias("product_cat")
+    medians = exact_median(listings.select(groups, "target"), ["product_cat"], F.col("target"))
+    medians = materialize(medians, "medians")
+    overall = medians.where(~present("product_cat")).agg(F.max("median")).scalar()
+    matched = lookup_join(listings, medians, "product_cat", "left")
+    return matched.withColumn("estimate", F.coalesce("median", overall, F.lit(0.0))).drop("median")
+
+
+def _with_effect(listings: DataFrame, trait: str) -> DataFrame:
+    estimate, limit = F.col("estimate"), F.lit(_LARGEST_RESIDUAL)
+    residual = F.greatest(F.least(F.col("target") - estimate, limit), -limit)
+    effect = F.sum(residual) / (F.count("*") + _PRIOR_LISTINGS)
+    effects = listings.where(present("target")).groupBy(trait).agg(effect.alias("effect"))
+    matched = lookup_join(listings, effects, trait, "left").fillna({"effect": 0.0})
+    return matched.withColumn("estimate", estimate + F.col("effect")).drop("effect")
+
+
 def _clues(profiles: DataFrame, band_offsets: tuple[int, ...]) -> DataFrame:
     """What hints at a listing's category: its price band, and more weakly its seller."""
     band = F.floor(F.log("price") / _BAND_WIDTH)
-    bands = (record(kind="band", clue=(band + step).cast("string"), strength=10.0) for step in band_offsets)
-    seller = record(kind="seller", clue=F.col("seller_id"), strength=1.0)
-    return profiles.select("product_id", "product_cat", emit([*bands, seller])).where(present("clue"))
+    hints = [("band", (band + offset).cast("string")) for offset in band_offsets]
+    hints.append(("seller", F.col("seller_id")))
+    clues = (record(kind=kind, clue=clue, strength=_CLUE_STRENGTHS[kind]) for kind, clue in hints)
+    return profiles.select("product_id", "product_cat", emit(clues)).where(present("clue"))
 
 
 def predict_categories(profiles: DataFrame, held_out: Column) -> DataFrame:

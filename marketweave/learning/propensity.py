@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketweave.functions.columns import is_action, present
-from marketweave.functions.times import DAY, HOUR, utc_day
+from marketweave.functions.times import HOUR, utc_day
 from marketweave.learning.holdout import last_days
 from marketweave.model import LIKE, PURCHASE, VOUT
 from marketweave.operators.skew import lookup_join
@@ -42,7 +42,7 @@ def open_interests(events: DataFrame, days: Sequence[date]) -> DataFrame:
     """
     landed_on, day = utc_day("landed_at"), F.col("day")
     earlier = landed_on < day
-    hours_ago = F.when(earlier, (F.unix_date(day).cast("long") * DAY - F.unix_seconds("landed_at")) / HOUR)
+    hours_ago = F.when(earlier, F.unix_date(day) * 24 - F.unix_seconds("landed_at") / HOUR)
     pairs = materialize(
         events.where(present("user_id", "product_id"))
         .withColumn("day", F.explode(F.lit(list(days)).cast("array<date>")))

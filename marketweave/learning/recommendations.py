@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketweave.functions.columns import present
+from marketweave.functions.frames import union_all
 from marketweave.operators.graph import both_ways
 from marketweave.operators.ordering import sum_before, top_per_group, with_running
 from marketweave.operators.skew import lookup_join
@@ -36,12 +37,9 @@ def transitions(seen: DataFrame, reach: int = 2, per_product: int = 20) -> DataF
     A discovery is linked with the next ``reach`` ones only, so the work is linear even for a user
     who has seen everything.
     """
-    place = ["user_id", "position"]
     following = F.explode(F.sequence(F.col("position") + 1, F.col("position") + reach))
-    links = (
-        seen.select("user_id", following.alias("position"), F.col("product_id").alias("src"))
-        .join(seen.withColumnRenamed("product_id", "dst"), place)
-    )
+    origins = seen.select("user_id", following.alias("position"), F.col("product_id").alias("src"))
+    links = origins.join(seen.withColumnRenamed("product_id", "dst"), ["user_id", "position"])
     counts = both_ways(links).groupBy("id", "neighbour").count()
     strongest = top_per_group(counts, ["id"], [F.desc("count"), "neighbour"], per_product)
     share = F.col("count") / F.sum("count").over(Window.partitionBy("id"))
@@ -71,12 +69,10 @@ def recommend(events: DataFrame, k: int = 10) -> DataFrame:
     model = materialize(transitions(seen), "transitions")
     related = lookup_join(seen, model, "product_id").select("user_id", "neighbour", "weight")
     scores = (
-        _popular_candidates(seen, k)
-        .union(related)
-        .union(seen.select("user_id", "product_id", F.lit(None)))
+        union_all([_popular_candidates(seen, k).union(related), seen])
         .groupBy("user_id", "product_id")
-        .agg((F.sum("weight") / _PARTS).alias("score"), F.bool_and(present("weight")).alias("unseen"))
-        .where("unseen")
+        .agg((F.sum("weight") / _PARTS).alias("score"), F.max("position").alias("seen_at"))
+        .where(~present("seen_at"))
     )
     best = top_per_group(scores, ["user_id"], [F.desc("score"), "product_id"], k)
     return best.select("user_id", "rank", "product_id", "score")

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketweave.functions.columns import cube_level, present
+from marketweave.functions.frames import shuffle_width
 from marketweave.functions.times import HOUR, period_number, utc_day
 from marketweave.operators.graph import offer_edges, sightings
 from marketweave.operators.overlap import match_within
-from marketweave.operators.skew import lookup_join, shuffle_width
+from marketweave.operators.skew import lookup_join
 from marketweave.sources.scratch import materialize
 
 # Sketches have 2 ** 14 slots, for a standard error of 0.8%.
@@ -43,7 +44,8 @@ def daily_sketches(events: DataFrame) -> DataFrame:
 def roll_up_sketches(sketches: DataFrame) -> DataFrame:
     """Distinct users per day and category, per day, per category and in total."""
     level = cube_level("day_category", "day", "category", "total").alias("level")
-    cube = sketches.cube("event_day", "product_cat").agg(level, union_size("users").alias("unique_users"))
+    users = union_size("users").alias("unique_users")
+    cube = sketches.cube("event_day", "product_cat").agg(level, users)
     return cube.select("level", "event_day", "product_cat", "unique_users")
 
 
@@ -52,11 +54,16 @@ def rolling_audience(events: DataFrame, hours: int = 24) -> DataFrame:
 
     Events are summarised once per hour, and only those summaries are repeated for every span.
     """
-    counted = {"unique_users": "user_id", "active_sellers": "seller_id", "active_products": "product_id"}
+    counted = {
+        "unique_users": "user_id",
+        "active_sellers": "seller_id",
+        "active_products": "product_id",
+    }
+    sketches = (sketch_of(column).alias(name) for name, column in counted.items())
     hourly = (
         events.where(present("event_time"))
         .groupBy(period_number("event_time", HOUR).alias("hour"))
-        .agg(F.count("*").alias("actions"), *(sketch_of(id_).alias(id_) for id_ in counted.values()))
+        .agg(F.count("*").alias("actions"), *sketches)
     )
     return (
         hourly.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))))
@@ -64,7 +71,7 @@ def rolling_audience(events: DataFrame, hours: int = 24) -> DataFrame:
         .agg(
             F.min("age").alias("age"),
             F.sum("actions").alias("action_count"),
-            *(union_size(id_).alias(name) for name, id_ in counted.items()),
+            *(union_size(name).alias(name) for name in counted),
         )
         .where(F.col("age") == 0)
         .drop("age")
@@ -92,7 +99,9 @@ def category_overlap(events: DataFrame) -> DataFrame:
         .groupBy(F.col("product_cat").alias("cat"))
         .agg(F.theta_sketch_agg(_sketch_input("user_id"), SKETCH_BITS).alias("users"))
     )
-    matrix = match_within(materialize(sketches.withColumn("matrix", F.lit(0)), "sketches"), "matrix", "cat")
+    # The result is the full matrix of categories, so they all belong to one tiled group.
+    sketches = materialize(sketches.withColumn("matrix", F.lit(0)), "sketches")
+    matrix = match_within(sketches, "matrix", "cat")
     both = F.theta_sketch_estimate(F.theta_intersection("users_a", "users_b"))
     either = F.theta_sketch_estimate(F.theta_union("users_a", "users_b", SKETCH_BITS))
     return (
@@ -109,14 +118,12 @@ def heavy_hitters(events: DataFrame, one_in: int = 1000) -> DataFrame:
     are merged in two levels, lest one task receive all of them.
     """
     branch = F.pmod(F.spark_partition_id(), F.lit(shuffle_width(events))).alias("branch")
+    sketch = F.call_function("approx_top_k_accumulate", F.col("id"), F.lit(_COUNTERS))
     branches = (
         sightings(events)
         .select("type", "id", branch)
         .groupBy("type", "branch")
-        .agg(
-            F.count("*").alias("total"),
-            F.call_function("approx_top_k_accumulate", F.col("id"), F.lit(_COUNTERS)).alias("sketch"),
-        )
+        .agg(F.count("*").alias("total"), sketch.alias("sketch"))
     )
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(_COUNTERS))
     types = branches.groupBy("type").agg(F.sum("total").alias("total"), merged.alias("sketch"))

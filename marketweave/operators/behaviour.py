@@ -27,7 +27,12 @@ SESSION_GAP_SECONDS = 30 * MINUTE
 TREND_WINDOWS = WindowSettings(length_seconds=HOUR, slide_seconds=30 * MINUTE)
 
 # How each measure of a tally is merged. All other columns of a tally are its key.
-_MERGE_BY = {"action_count": F.sum, "purchase_count": F.sum, "first_time": F.min, "last_time": F.max}
+_MERGE_BY = {
+    "action_count": F.sum,
+    "purchase_count": F.sum,
+    "first_time": F.min,
+    "last_time": F.max,
+}
 
 
 def merge_tallies(tallies: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def component_labels(links: DataFrame, max_passes: int = MAX_PASSES) -> DataFram
 
     Direction and repeats do not matter. A link with one null end only introduces its other end.
     """
-    ends = links.select(F.coalesce("src", "dst").alias("src"), F.coalesce("dst", "src").alias("dst"))
+    ends = links.select(F.coalesce("src", "dst"), F.coalesce("dst", "src")).toDF("src", "dst")
     groups, bridges = _collapse(ends.where(present("src")))
     return _follow(groups, _label_bridges(bridges, max_passes))
 

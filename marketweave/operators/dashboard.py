@@ -4,13 +4,13 @@ They count vertex rows, not ids: a user seen in two cities counts in both.
 """
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketweave.functions import styling
 from marketweave.functions.columns import emit, present, record
+from marketweave.functions.frames import union_all
 from marketweave.model import ACTIONS, PRODUCT, SELLER, USER, VERTICES
 from marketweave.operators.graph import Graph, edges_among, keep_actions, of_type, with_degrees
 from marketweave.operators.metrics import last_batch
@@ -38,7 +38,7 @@ def action_mix(edges: DataFrame) -> DataFrame:
 
 
 def action_shares(rows: DataFrame, code: str, group: Iterable[str] = ()) -> DataFrame:
-    """Per group, a row for each known action with its count in the column ``code`` and its share."""
+    """Per group, each known action with its count in the column ``code`` and its share."""
     counts = rows.groupBy(*group).agg(
         *(F.count_if(F.col(code) == action).alias(action) for action in ACTIONS)
     )
@@ -74,8 +74,10 @@ def graph_figures(graph: Graph) -> DataFrame:
         "actions": action_mix(graph.edges).select("action", "action_count"),
         "cities": top_labels(graph.vertices, USER, TOP_CITIES),
     }
-    tagged = (rows.select(F.lit(panel), "*") for panel, rows in panels.items())
-    return reduce(DataFrame.union, tagged).toDF("panel", "item", "value")
+    return union_all(
+        rows.select(F.lit(panel), "*").toDF("panel", "item", "value")
+        for panel, rows in panels.items()
+    )
 
 
 def figures(graph: Graph, metric_updates: DataFrame) -> DataFrame:
@@ -89,7 +91,7 @@ def figures(graph: Graph, metric_updates: DataFrame) -> DataFrame:
         "product_cat",
         F.col("action_count").alias("value"),
     )
-    return points.unionByName(graph_figures(graph), allowMissingColumns=True)
+    return union_all([points, graph_figures(graph)])
 
 
 def sample_vertices(vertices: DataFrame, size: int = DRAWN_VERTICES) -> DataFrame:
@@ -124,11 +126,11 @@ def drawable_view(
         F.col("relationship").alias("title"),
         styling.edge_color().alias("color"),
     )
-    return nodes.unionByName(arrows, allowMissingColumns=True)
+    return union_all([nodes, arrows])
 
 
 def main_market(graph: Graph, cities: int = TOP_CITIES, categories: int = 3) -> DataFrame:
-    """The edges among sellers, users of the largest cities and products of the largest categories."""
+    """The edges among sellers and the users and products of the largest cities and categories."""
     vertices = graph.vertices
     members = of_type(vertices, SELLER)
     for vertex_type, k in ((USER, cities), (PRODUCT, categories)):

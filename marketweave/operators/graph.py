@@ -7,7 +7,7 @@ values is a graph of its own.
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketweave.functions.columns import emit, present, record
@@ -33,9 +33,12 @@ def sightings(
     events: DataFrame, keep: Sequence[str] = (), types: Iterable[str] = VERTEX_TYPES
 ) -> DataFrame:
     """One vertex row for each user, seller and product that an event names."""
-    sources = ((kind, *_VERTEX_COLUMNS[kind]) for kind in types)
-    named = emit(record(id=F.col(id_), type=kind, label=F.col(label)) for kind, id_, label in sources)
-    return events.select(*keep, named).where(present("id"))
+    return events.select(*keep, emit(map(_vertex, types))).where(present("id"))
+
+
+def _vertex(vertex_type: str) -> Column:
+    id_column, label_column = _VERTEX_COLUMNS[vertex_type]
+    return record(id=F.col(id_column), type=vertex_type, label=F.col(label_column))
 
 
 def build_vertices(
@@ -108,11 +111,8 @@ def row_kinds(graph: Graph, scope: Sequence[str] = ()) -> DataFrame:
 def graph_size(graph: Graph, scope: Sequence[str] = ()) -> DataFrame:
     """The numbers of vertex rows and of edges."""
     is_vertex = F.col("table_name") == "vertices"
-    return (
-        row_kinds(graph, scope)
-        .groupBy(*scope)
-        .agg(F.count_if(is_vertex).alias("vertex_count"), F.count_if(~is_vertex).alias("edge_count"))
-    )
+    counts = F.count_if(is_vertex).alias("vertex_count"), F.count_if(~is_vertex).alias("edge_count")
+    return row_kinds(graph, scope).groupBy(*scope).agg(*counts)
 
 
 def of_type(vertices: DataFrame, vertex_type: str) -> DataFrame:
@@ -135,7 +135,7 @@ def edges_among(edges: DataFrame, vertices: DataFrame) -> DataFrame:
 
 
 def event_links(events: DataFrame) -> DataFrame:
-    """Links (``src``, ``dst``) from each event's user and seller to its product; ends can be null."""
+    """Links (``src``, ``dst``) from each event's user and seller to its product, null or not."""
     product = F.col("product_id")
     return events.select(
         emit(record(src=F.col(actor), dst=product) for actor in ("user_id", "seller_id"))
@@ -151,7 +151,7 @@ def both_ways(links: DataFrame) -> DataFrame:
 def neighbour_pairs(events: DataFrame) -> DataFrame:
     """The events' graph without direction, repeats or loops, as (``id``, ``neighbour``) rows."""
     links = event_links(events).where(F.col("src") != F.col("dst"))
-    ordered = links.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    ordered = links.select(F.least("src", "dst"), F.greatest("src", "dst")).toDF("src", "dst")
     return both_ways(ordered.distinct())
 
 

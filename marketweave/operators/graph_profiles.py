@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketweave.functions.columns import is_action, present
+from marketweave.functions.frames import union_all
 from marketweave.functions.money import money_sum
 from marketweave.functions.times import period_number
 from marketweave.model import OFFER, PRODUCT, PURCHASE
@@ -76,20 +77,15 @@ def slot_indicators(events: DataFrame, slot_seconds: int = 5) -> DataFrame:
     """The size and the number of components of each arrival slot's own graph, all in one job."""
     slotted = events.withColumn("slot", period_number("landed_at", slot_seconds))
     # With its slot in front, an id is a different vertex in every slot.
-    separated = slotted.withColumns(
-        {name: F.concat("slot", F.lit("/"), name) for name in ("user_id", "seller_id", "product_id")}
-    )
+    ids = ("user_id", "seller_id", "product_id")
+    separated = slotted.withColumns({name: F.concat("slot", F.lit("/"), name) for name in ids})
     roots = component_labels(event_links(separated)).where(F.col("id") == F.col("component"))
     components = roots.select(
         F.substring_index("id", "/", 1).cast("long").alias("slot"),
         F.lit(1).alias("component_count"),
     )
-    counts = (
-        slotted.select("slot", F.lit(1).alias("event_count"))
-        .unionByName(graph_size(build_graph(slotted, ["slot"]), ["slot"]), allowMissingColumns=True)
-        .unionByName(components, allowMissingColumns=True)
-        .fillna(0)
-    )
-    return counts.groupBy(F.timestamp_seconds(F.col("slot") * slot_seconds).alias("slot_start")).agg(
-        *(F.sum(name).alias(name) for name in counts.columns if name != "slot")
-    )
+    sizes = graph_size(build_graph(slotted, ["slot"]), ["slot"])
+    counts = union_all([slotted.select("slot", F.lit(1).alias("event_count")), sizes, components])
+    start = F.timestamp_seconds(F.col("slot") * slot_seconds).alias("slot_start")
+    sums = (F.sum(name).alias(name) for name in counts.columns if name != "slot")
+    return counts.fillna(0).groupBy(start).agg(*sums)

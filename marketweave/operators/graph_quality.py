@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketweave.functions.columns import emit, present, record
+from marketweave.functions.frames import union_all
 from marketweave.model import ACTIONS, EDGES, OFFER, PRODUCT
 from marketweave.operators.graph import (
     Graph,
@@ -42,8 +43,7 @@ def _faulty_rows(graph: Graph) -> DataFrame:
 def _faulty_ids(graph: Graph) -> DataFrame:
     """Gather what both tables say about each id in one aggregation, with no join to skew."""
     roles = (
-        graph.vertices.distinct()
-        .groupBy("id", "type")
+        graph.vertices.groupBy("id", "type")
         .agg(F.count("*").alias("labels"))
         .select("id", "labels", (F.col("type") == PRODUCT).alias("is_product"))
     )
@@ -52,7 +52,7 @@ def _faulty_ids(graph: Graph) -> DataFrame:
         emit([record(id=F.col("src"), offered=False), record(id=F.col("dst"), offered=is_offer)])
     )
     ids = (
-        roles.unionByName(ends, allowMissingColumns=True)
+        union_all([roles, ends])
         .where(present("id"))
         .groupBy("id")
         .agg(
@@ -73,13 +73,13 @@ def _faulty_ids(graph: Graph) -> DataFrame:
 
 def edge_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The edges that occur a different number of times in two edge tables."""
-    sides = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    sides = union_all([old.withColumn("old", F.lit(1)), new.withColumn("new", F.lit(1))])
     old_count, new_count = F.col("old_count"), F.col("new_count")
     change = F.when(old_count == 0, "added").when(new_count == 0, "removed").otherwise("changed")
     return (
         sides.where(present("src", "dst"))
         .groupBy(*EDGES.names)
-        .agg(F.count_if(~F.col("is_new")).alias("old_count"), F.count_if("is_new").alias("new_count"))
+        .agg(F.count("old").alias("old_count"), F.count("new").alias("new_count"))
         .where(old_count != new_count)
         .withColumn("change", change)
     )
@@ -87,7 +87,7 @@ def edge_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def additions(stored: Graph, events: DataFrame) -> Graph:
     """What new events add to a stored graph: unknown vertex rows and offers, and every action."""
-    known_offers = stored.edges.where(F.col("relationship") == OFFER).distinct()
+    known_offers = stored.edges.where(F.col("relationship") == OFFER)
     return Graph(
         build_vertices(events).exceptAll(stored.vertices),
         action_edges(events).unionByName(offer_edges(events).exceptAll(known_offers)),

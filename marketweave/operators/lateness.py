@@ -1,8 +1,8 @@
 """What a live stream loses: events behind the watermark, and files that were never read.
 
-A live run takes a batch per slot of arrival time. It tests a row against its *mark*, the greatest event
-time seen up to two batches earlier, and drops it from every window that ends at or before the mark
-minus the allowed lateness. These functions work that out for a whole history at once.
+A live run takes a batch per slot of arrival time. It tests a row against its *mark*, the greatest
+event time seen up to two batches earlier, and drops it from every window that ends at or before the
+mark minus the allowed lateness. These functions work that out for a whole history at once.
 """
 
 from collections.abc import Sequence
@@ -29,12 +29,13 @@ def with_marks(events: DataFrame, slot_seconds: int = SLOT_SECONDS) -> DataFrame
     slot = period_number("landed_at", slot_seconds)
     timed = events.where(present("event_time")).withColumn("slot", slot)
     newest = timed.groupBy("slot").agg(F.max(F.unix_seconds("event_time")).alias("newest"))
-    # Each slot appears once to announce its newest time, two slots later, and once to ask for a mark.
-    announcing = record(slot=F.col("slot") + _BATCHES_UNTIL_MARKED, asks=False, time=F.col("newest"))
+    # A slot appears once to ask for its mark, and once, two slots on, to announce its newest time.
     asking = record(slot=F.col("slot"), asks=True, time=None)
-    entries = newest.select(emit([announcing, asking]))
-    marks = with_running(entries, ["slot", "asks"], mark=max_before(F.col("time")))
-    return lookup_join(timed, materialize(marks.where("asks").select("slot", "mark"), "marks"), "slot")
+    telling = record(slot=F.col("slot") + _BATCHES_UNTIL_MARKED, asks=False, time=F.col("newest"))
+    entries = newest.select(emit([asking, telling]))
+    marked = with_running(entries, ["slot", "asks"], mark=max_before(F.col("time")))
+    marks = materialize(marked.where("asks").select("slot", "mark"), "marks")
+    return lookup_join(timed, marks, "slot")
 
 
 def _is_closed(window_end: Column, delay_seconds: int) -> Column:
@@ -89,8 +90,8 @@ def missing_ranges(rows: DataFrame, number: str = "file_no") -> DataFrame:
     A value and its successor cancel out unless a run of present values starts or ends between
     them, so only those borders have to be put in order.
     """
-    value = F.col(number)
-    claims = emit([record(value=value, seen=True), record(value=F.try_add(value, F.lit(1)), seen=False)])
+    value, successor = F.col(number), F.try_add(number, F.lit(1))
+    claims = emit([record(value=value, seen=True), record(value=successor, seen=False)])
     borders = (
         rows.select(claims)
         .where(present("value"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketweave.functions.columns import is_action
 from marketweave.functions.money import cents_sum, euros, money_mean, money_sum
 from marketweave.functions.times import HOUR, MINUTE, period_start, sliding_window, window_bounds
-from marketweave.model import METRIC_UPDATES, METRICS, PURCHASE
+from marketweave.model import METRICS, PURCHASE
 from marketweave.operators.ordering import sum_before, with_running
 from marketweave.settings import WindowSettings
 
@@ -64,10 +64,10 @@ def city_activity(events: DataFrame, windows: WindowSettings) -> DataFrame:
 
 def latest_versions(updates: DataFrame) -> DataFrame:
     """Of each window, category and action, the row with the highest ``batch_id``."""
-    values = [name for name in METRIC_UPDATES.names if name not in METRIC_KEY]
+    values = [name for name in updates.columns if name not in METRIC_KEY]
     newest = F.max_by(F.struct(*values), "batch_id").alias("newest")
     latest = updates.groupBy(*METRIC_KEY).agg(newest).select(*METRIC_KEY, "newest.*")
-    return latest.select(*METRIC_UPDATES.names)
+    return latest.select(*updates.columns)
 
 
 def last_batch(updates: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from marketweave.functions.frames import is_small
 from marketweave.operators.skew import HotKeys
 from marketweave.sources.scratch import materialize
 
@@ -63,6 +64,9 @@ def with_running(
     """
     if not partition_by:
         return _run_in_ranges(rows, order_by, partition_by, columns)
+    if not is_small(rows):
+        # Finding and separating the hot groups takes several passes.
+        rows = materialize(rows, "groups")
     hot = HotKeys.find(rows, partition_by)
     if not hot:
         return _run_in_groups(rows, order_by, partition_by, columns)

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketweave.operators.skew import lookup_join, shuffle_width
+from marketweave.functions.frames import shuffle_width
+from marketweave.operators.skew import lookup_join
 from marketweave.settings import TILE_ROWS
 
 

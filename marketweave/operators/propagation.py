@@ -2,15 +2,15 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketweave.functions.columns import present
+from marketweave.functions.frames import shuffle_width, union_all
 from marketweave.model import PRODUCT, USER
 from marketweave.operators.ordering import most_frequent
-from marketweave.operators.skew import HotKeys, shuffle_width
+from marketweave.operators.skew import HotKeys
 from marketweave.sources.scratch import materialize
 
 # How many iterations are chained in one plan before their result is stored.
@@ -52,9 +52,10 @@ def pagerank(pairs: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     """PageRank over symmetric pairs. Every id starts at 1, and the scores keep that mean."""
     pairs = materialize(pairs, "pairs")
     scores = neighbour_counts(pairs).withColumn("score", F.lit(1.0))
+    share = (F.col("score") / F.col("neighbours")).alias("share")
     with messenger(pairs) as send:
         for remaining in reversed(range(iterations)):
-            shares = send(scores.select("id", (F.col("score") / F.col("neighbours")).alias("share")))
+            shares = send(scores.select("id", share))
             scores = shares.groupBy("id").agg(
                 F.count("*").alias("neighbours"),
                 (1 - damping + damping * F.sum("share")).alias("score"),
@@ -100,17 +101,16 @@ def dense_core(pairs: DataFrame, k: int = 3) -> DataFrame:
         while not alive.where(weak).isEmpty():
             losses = send(alive.where(weak).select("id")).withColumn("core_degree", F.lit(-1))
             updated = (
-                alive.where(~weak)
-                .unionByName(losses, allowMissingColumns=True)
+                union_all([alive.where(~weak), losses])
                 .groupBy("id")
-                .agg(F.max("neighbours").alias("neighbours"), F.sum("core_degree").alias("core_degree"))
+                .agg(*(F.sum(name).alias(name) for name in ("neighbours", "core_degree")))
             )
             alive = materialize(updated.where(present("neighbours")), "core")
     return alive.select("id", "core_degree", "neighbours")
 
 
 def neighbourhood(pairs: DataFrame, origins: DataFrame, max_hops: int = 4) -> DataFrame:
-    """The ids within ``max_hops`` of the origins, each with the smallest neighbour nearer to them."""
+    """The ids within ``max_hops`` of the origins, each ``via`` its smallest nearer neighbour."""
     start = origins.select("id", F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via"))
     rings = [materialize(start, "ring")]
     with messenger(materialize(pairs, "pairs")) as send:
@@ -118,6 +118,6 @@ def neighbourhood(pairs: DataFrame, origins: DataFrame, max_hops: int = 4) -> Da
             offers = send(rings[-1].select("id", F.col("id").alias("via")))
             reached = offers.groupBy("id").agg(F.lit(hops).alias("hops"), F.min("via").alias("via"))
             # Links have no direction, so a ring only touches itself and the rings next to it.
-            known = reduce(DataFrame.union, rings[-2:])
+            known = union_all(rings[-2:])
             rings.append(materialize(reached.join(known, "id", "left_anti"), "ring"))
-    return reduce(DataFrame.union, rings)
+    return union_all(rings)

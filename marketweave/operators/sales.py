@@ -57,7 +57,8 @@ def journeys(events: DataFrame) -> DataFrame:
 def funnel(events: DataFrame) -> DataFrame:
     """Per category, the journeys that reach each step and the median time to purchase."""
     duration = micros_between("liked_at", "purchased_at").alias("micros")
-    outcomes = materialize(journeys(events).select("product_cat", "reached_vout", duration), "journeys")
+    outcomes = journeys(events).select("product_cat", "reached_vout", duration)
+    outcomes = materialize(outcomes, "journeys")
     counts = outcomes.groupBy("product_cat").agg(
         F.count("*").alias("journeys"),
         F.count_if("reached_vout").alias("reached_vout"),
@@ -123,6 +124,6 @@ def competitors(events: DataFrame) -> DataFrame:
         )
     )
     catalogues = offers.groupBy("seller").agg(F.count("*").alias("size"))
-    return attach_to_pairs(materialize(rivalries, "rivalries"), catalogues, "seller").select(
-        "seller_a", "seller_b", "shared_products", jaccard("shared_products"), "a_cheaper", "b_cheaper"
-    )
+    sized = attach_to_pairs(materialize(rivalries, "rivalries"), catalogues, "seller")
+    overlap = ["shared_products", jaccard("shared_products")]
+    return sized.select("seller_a", "seller_b", *overlap, "a_cheaper", "b_cheaper")

@@ -17,6 +17,11 @@ from marketweave.sources.scratch import materialize
 _MOST_HEAVY_USERS = 1024
 
 
+def _stored_visits(user_products: DataFrame) -> DataFrame:
+    visits = user_products.select("user_id", "product_id").toDF("user", "product")
+    return materialize(visits, "visits")
+
+
 def nearest_products(
     user_products: DataFrame, k: int = 5, min_shared: int = 2, heavy_basket: int = 200
 ) -> DataFrame:
@@ -26,7 +31,7 @@ def nearest_products(
     products are listed on each product instead, and two products' lists are intersected. Products
     that share nothing but heavy users are found by ``_linked_by_heavy_users``.
     """
-    visits = materialize(user_products.select("user_id", "product_id").toDF("user", "product"), "visits")
+    visits = _stored_visits(user_products)
     baskets = visits.groupBy("user").count().where(F.col("count") > heavy_basket)
     heavy_users = baskets.orderBy(F.desc("count"), "user").limit(_MOST_HEAVY_USERS)
     is_heavy = F.col("user").isin([row.user for row in heavy_users.collect()])
@@ -64,8 +69,8 @@ def _linked_by_heavy_users(audiences: DataFrame, k: int, min_shared: int) -> Dat
     """The pairs that can reach a product's top ``k`` on shared heavy users alone.
 
     Products with the same heavy users form a crowd. Among the partners with which a product shares
-    a given number of heavy users, a smaller audience means a higher index, and common ordinary users
-    only raise it. So only the ``k`` smallest can matter, plus one in case it is the product itself.
+    a given number of heavy users, a smaller audience means a higher index, and common ordinary
+    users only raise it. So only the ``k`` smallest matter, plus one that may be the product itself.
     """
     members = audiences.where(F.size("heavy") >= min_shared)
     members = members.withColumn("crowd", F.sha2(F.to_json("heavy"), 256))
@@ -81,9 +86,8 @@ def _linked_by_heavy_users(audiences: DataFrame, k: int, min_shared: int) -> Dat
         .union(crowds.select("crowd", "crowd", F.size("heavy")))
     )
     partners = smallest.select("crowd", "product", "size").toDF("crowd_b", "product_b", "size")
-    shortlists = top_per_group(
-        lookup_join(overlaps, partners, "crowd_b"), ["crowd_a", "count"], ["size", "product_b"], k + 1
-    )
+    options = lookup_join(materialize(overlaps, "overlaps"), partners, "crowd_b")
+    shortlists = top_per_group(options, ["crowd_a", "count"], ["size", "product_b"], k + 1)
     seekers = members.select("crowd", "product").toDF("crowd_a", "product_a")
     pairs = lookup_join(seekers, shortlists, "crowd_a").select("product_a", "product_b")
     return pairs.where(F.col("product_a") != F.col("product_b"))
@@ -96,11 +100,11 @@ def similar_users(
 
     Candidates come from ``_candidate_users`` and are then checked against their whole baskets.
     """
-    visits = materialize(user_products.select("user_id", "product_id").toDF("user", "product"), "visits")
+    visits = _stored_visits(user_products)
     popularity = visits.groupBy("product").agg(F.count("*").alias("users"))
     one = F.lit(1)
     ordered = with_running(
-        materialize(lookup_join(visits, popularity, "product"), "popularity"),
+        lookup_join(visits, popularity, "product"),
         ["users", "product"],
         ["user"],
         rarer=sum_before(one),

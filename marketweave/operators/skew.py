@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketweave.functions.frames import is_small, shuffle_width
 from marketweave.settings import HOT_KEY_ROWS
 
 # A key that is not among this many largest holds less than a thousandth of the rows.
@@ -13,18 +14,6 @@ _MOST_HOT_KEYS = 1000
 SALT = "_salt"
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the size of ``rows`` is within the session's limit for broadcasts."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(size)) <= limit
-
-
-def shuffle_width(rows: DataFrame) -> int:
-    """The number of tasks that the session gives to a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """The hashes of the keys with too many rows for one task, and how to spread them."""

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from marketweave.functions import styling
 from marketweave.model import ACTIONS, PURCHASE, USER
 from marketweave.operators import dashboard, graph
-from marketweave.plans.inputs import landing_files, metric_updates, save, stored_graph
-from marketweave.sources.landing import parse_events, split_lines
+from marketweave.plans.inputs import landed_lines, metric_updates, stored_graph
+from marketweave.sources.landing import parse_events
+from marketweave.sources.scratch import materialize, scratch_folder
 from marketweave.sources.tables import freshness, table_path
+from marketweave.streaming.graph import GraphStore
 
 OUTPUT_TABLES = ("snapshot_vertices", "snapshot_edges", "metric_updates", "snapshot_degrees")
 
@@ -22,13 +24,9 @@ def refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def figures_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain once: from raw JSON files through a written graph to its figures."""
-    events = parse_events(split_lines(landing_files(spark, data_dir))).persist()
-    try:
-        vertices = save(graph.build_vertices(events), "vertices")
-        edges = save(graph.build_edges(events), "edges")
-    finally:
-        events.unpersist()
-    return dashboard.graph_figures(graph.Graph(vertices, edges))
+    store = GraphStore(spark, scratch_folder(spark, "landed-graph"), indicators=())
+    store.publish(materialize(parse_events(landed_lines(spark, data_dir)), "events"), batch_id=0)
+    return dashboard.graph_figures(store.current())
 
 
 def totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +63,9 @@ def vertex_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.sample_vertices(stored_graph(spark, data_dir).vertices)
 
 
-def chosen_edges(spark: SparkSession, data_dir: str, actions: Iterable[str] = (PURCHASE,)) -> DataFrame:
+def chosen_edges(
+    spark: SparkSession, data_dir: str, actions: Iterable[str] = (PURCHASE,)
+) -> DataFrame:
     """The stored edges of the chosen actions, and always the sellers' offers."""
     return graph.keep_actions(stored_graph(spark, data_dir).edges, actions)
 

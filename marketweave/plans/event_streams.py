@@ -1,14 +1,16 @@
 """Jobs that stream the event history into tables of what users do."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from marketweave.plans.inputs import interactions
+from marketweave.plans.inputs import interactions, stream_folders
 from marketweave.sources.replay import BACKLOG, sliced_replay
 from marketweave.sources.scratch import scratch_folder
 from marketweave.sources.tables import stream_input
-from marketweave.streaming.behaviour import ConversionLog, burst_report, session_report, trend_report
+from marketweave.streaming import behaviour
 from marketweave.streaming.ingest import UniqueEvents
-from marketweave.streaming.runner import LiveTable, replay_into, start_batches
+from marketweave.streaming.runner import LiveTable, drain, replay_into, start_batches
 
 
 def unique_events(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
@@ -18,27 +20,30 @@ def unique_events(spark: SparkSession, data_dir: str, batches: int = 3) -> DataF
     return table.read()
 
 
-def _fed_with_history(spark: SparkSession, data_dir: str, table: LiveTable) -> DataFrame:
-    events = stream_input(spark, data_dir, "interactions")
-    start_batches(events, table.update, scratch_folder(spark, "checkpoint"), BACKLOG).awaitTermination()
+def _fed_with_history(
+    spark: SparkSession, data_dir: str, open_table: Callable[[SparkSession, str], LiveTable]
+) -> DataFrame:
+    output, checkpoint = stream_folders(spark, "live-table")
+    table, events = open_table(spark, output), stream_input(spark, data_dir, "interactions")
+    drain(start_batches(events, table.update, checkpoint, BACKLOG))
     return table.read()
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each user's streamed actions into visits separated by half an hour of silence."""
-    return _fed_with_history(spark, data_dir, session_report(spark, scratch_folder(spark, "sessions")))
+    return _fed_with_history(spark, data_dir, behaviour.session_report)
 
 
 def trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live board of the ten most active products of each sliding hour."""
-    return _fed_with_history(spark, data_dir, trend_report(spark, scratch_folder(spark, "trends")))
+    return _fed_with_history(spark, data_dir, behaviour.trend_report)
 
 
 def burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert when one user acts on many products within a minute, as crawlers do."""
-    return _fed_with_history(spark, data_dir, burst_report(spark, scratch_folder(spark, "bursts")))
+    return _fed_with_history(spark, data_dir, behaviour.burst_report)
 
 
 def conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match streamed purchases with the buyer's likes of the product in the preceding 24 hours."""
-    return _fed_with_history(spark, data_dir, ConversionLog(spark, scratch_folder(spark, "conversions")))
+    return _fed_with_history(spark, data_dir, behaviour.ConversionLog)

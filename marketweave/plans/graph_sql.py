@@ -65,14 +65,16 @@ counts AS (
     WHERE src IS NOT NULL AND dst IS NOT NULL
     GROUP BY ALL
 )
-SELECT *, CASE 0 WHEN old_count THEN 'added' WHEN new_count THEN 'removed' ELSE 'changed' END AS change
+SELECT *, CASE WHEN old_count = 0 THEN 'added' WHEN new_count = 0 THEN 'removed'
+               ELSE 'changed' END AS change
 FROM counts
 WHERE old_count <> new_count
 """
 
 INTEGRITY_AUDIT = """
 WITH named AS (SELECT * FROM snapshot_vertices WHERE id IS NOT NULL)
-SELECT 'null_vertex_id' AS check_name, count(*) AS violations FROM snapshot_vertices WHERE id IS NULL
+SELECT 'null_vertex_id' AS check_name, count(*) AS violations
+FROM snapshot_vertices WHERE id IS NULL
 UNION ALL
 SELECT 'multi_label_id', count(DISTINCT id)
 FROM (SELECT id FROM named GROUP BY id, type HAVING count(*) > 1)

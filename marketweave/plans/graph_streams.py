@@ -4,37 +4,29 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketweave.plans.inputs import interactions, landing_files
-from marketweave.sources.landing import parse_events, stream_lines
-from marketweave.sources.replay import (
-    PER_DELIVERY,
-    daily_landing_replay,
-    daily_replay,
-    sliced_replay,
-)
+from marketweave.plans.inputs import interactions, landing_files, stream_folders
+from marketweave.sources.replay import PER_DELIVERY, LandingReplay, daily_replay, sliced_replay
 from marketweave.sources.scratch import scratch_folder
 from marketweave.streaming.cumulative import CurrentVertices, GrowingComponents, WeightedEdges
-from marketweave.streaming.graph import GraphStore, start_graph
-from marketweave.streaming.runner import replay_into
+from marketweave.streaming.graph import GraphStore
+from marketweave.streaming.runner import replay_into, start_batches, start_landing
 
 
 def daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each landing day's graph with degrees and components, and describe the snapshots."""
-    work = scratch_folder(spark, "snapshots")
-    store = GraphStore(spark, f"{work}/graph")
-    replay = daily_landing_replay(landing_files(spark, data_dir))
-    events = parse_events(stream_lines(spark, replay.inbox, PER_DELIVERY))
-    replay.play(lambda: start_graph(events, store, f"{work}/checkpoint", PER_DELIVERY))
+    output, checkpoint = stream_folders(spark, "snapshots")
+    store = GraphStore(spark, output)
+    replay = LandingReplay(landing_files(spark, data_dir))
+    replay.play(lambda: start_landing(replay.stream(), store.publish, checkpoint, PER_DELIVERY))
     figures = ["vertex_count", "edge_count", "max_degree", "component_count"]
     return store.summaries().select(replay.batch_day(), *figures)
 
 
 def daily_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each day's graph with degrees but no components, and return all degree tables."""
-    work = scratch_folder(spark, "degree-snapshots")
-    store = GraphStore(spark, f"{work}/graph", indicators=("degrees",))
+    store = GraphStore(spark, scratch_folder(spark, "degree-snapshots"), indicators=("degrees",))
     replay = daily_replay(interactions(spark, data_dir))
-    replay.play(lambda: start_graph(replay.stream(), store, f"{work}/checkpoint", PER_DELIVERY))
+    replay_into(replay, store.publish)
     return store.all_batches("degrees").select(replay.batch_day(), "id", "out_degree", "in_degree")
 
 
@@ -54,18 +46,20 @@ class _CrashingStore(GraphStore):
 
 
 def recovery_drill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crash the graph stream between two tables of its last batch, restart it, and list the result."""
-    work = scratch_folder(spark, "recovery-drill")
-    root, checkpoint = f"{work}/graph", f"{work}/checkpoint"
+    """Crash the graph stream within its last batch, restart it, and list the snapshots."""
+    output, checkpoint = stream_folders(spark, "recovery-drill")
     replay = daily_replay(interactions(spark, data_dir))
-    doomed = _CrashingStore(spark, root, failing_batch=len(replay.deliveries) - 1)
+    last_batch = len(replay.deliveries) - 1
+    doomed, store = _CrashingStore(spark, output, last_batch), GraphStore(spark, output, ())
+    events = replay.stream()
     try:
-        replay.play(lambda: start_graph(replay.stream(), doomed, checkpoint, PER_DELIVERY))
+        replay.play(lambda: start_batches(events, doomed.publish, checkpoint, PER_DELIVERY))
     except StreamingQueryException:
         if not doomed.crashed:
             raise
-    store = GraphStore(spark, root, indicators=())
-    replay.play(lambda: start_graph(replay.stream(), store, checkpoint, PER_DELIVERY))
+    if store.latest_batch() == last_batch:
+        raise RuntimeError("readers can see the snapshot of a batch that crashed")
+    replay.play(lambda: start_batches(events, store.publish, checkpoint, PER_DELIVERY))
     is_current = (F.col("batch_id") == store.latest_batch()).alias("is_current")
     return store.summaries().select(replay.batch_day(), "vertex_count", "edge_count", is_current)
 

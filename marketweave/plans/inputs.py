@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketweave.functions.frames import spread
 from marketweave.operators.graph import Graph
+from marketweave.sources.landing import split_lines
 from marketweave.sources.scratch import scratch_folder
 from marketweave.sources.tables import read_input, read_output, write_table
 
@@ -17,6 +19,11 @@ def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "landing_files")
 
 
+def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the event files in the landing area, ready to be parsed."""
+    return split_lines(spread(landing_files(spark, data_dir)))
+
+
 def stored_graph(spark: SparkSession, data_dir: str) -> Graph:
     """The stored graph; a table that is absent has no rows."""
     return Graph(
@@ -33,3 +40,9 @@ def metric_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def save(rows: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Write a job's table to ``path``, or to a working folder without one, and read it back."""
     return write_table(rows, path or scratch_folder(rows.sparkSession, name))
+
+
+def stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    """New output and checkpoint folders for one run of a stream."""
+    work = scratch_folder(spark, name)
+    return f"{work}/output", f"{work}/checkpoint"

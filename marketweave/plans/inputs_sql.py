@@ -4,6 +4,8 @@ They expect the tables of a data folder as views under their own names. All time
 plain UTC timestamps, so that no statement depends on the connection's time zone.
 """
 
+from marketweave.model import EVENTS
+
 HISTORY = """
 history AS (
     SELECT * REPLACE (
@@ -51,7 +53,7 @@ updates AS (
     FROM metric_updates
 )"""
 
-EVENT_COLUMNS = "event_time, user_id, user_city, product_id, product_cat, seller_id, action_type, price"
+EVENT_COLUMNS = ", ".join(EVENTS.names)
 
 TOTAL_VALUE = "CAST(sum(money) AS DOUBLE)"
 AVG_PRICE = """CAST(sign(sum(money)) * (

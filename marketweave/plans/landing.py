@@ -4,37 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketweave.functions import wire
+from marketweave.functions.frames import spread
 from marketweave.functions.times import format_utc
 from marketweave.model import EVENTS
-from marketweave.plans.inputs import interactions, landing_files
+from marketweave.plans.inputs import interactions, landed_lines, landing_files, stream_folders
 from marketweave.sources import landing
 from marketweave.sources.replay import BACKLOG, landing_backlog
 from marketweave.sources.scratch import scratch_folder
 from marketweave.sources.tables import read_if_written, stream_input, write_table
-from marketweave.streaming.ingest import KEPT_FILES, EventArchive, ValidatedLanding
-from marketweave.streaming.runner import paced_writer, start_batches
+from marketweave.streaming.ingest import KEPT_FILES, EventArchive, ValidatedLanding, without_retired
+from marketweave.streaming.runner import drain, paced_writer, start_batches
 
 
 def parsed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type every landed JSON line, turning bad values into nulls instead of failing."""
-    lines = landing.split_lines(landing_files(spark, data_dir))
-    return landing.parse_events(lines, "file_name", "line_no")
+    return landing.parse_events(landed_lines(spark, data_dir), "file_name", "line_no")
 
 
 def streamed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed JSON files into a Parquet table of typed events."""
-    work = scratch_folder(spark, "events")
+    output, checkpoint = stream_folders(spark, "events")
     inbox = landing_backlog(landing_files(spark, data_dir))
     events = landing.parse_events(landing.stream_lines(spark, inbox, BACKLOG))
-    writer = paced_writer(events, f"{work}/checkpoint", BACKLOG)
-    writer.start(f"{work}/events", format="parquet").awaitTermination()
-    return read_if_written(spark, f"{work}/events", EVENTS)
+    drain(paced_writer(events, checkpoint, BACKLOG).start(output, format="parquet"))
+    return read_if_written(spark, output, EVENTS)
 
 
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store valid events, quarantine the other lines, and count both per day and verdict."""
     tables = ValidatedLanding(spark, scratch_folder(spark, "validated"))
-    tables.update(landing.split_lines(landing_files(spark, data_dir)), batch_id=0)
+    tables.update(landed_lines(spark, data_dir), batch_id=0)
     return tables.daily_verdicts()
 
 
@@ -43,22 +42,23 @@ def ingest_and_retire(
 ) -> DataFrame:
     """Ingest the landed files, retire all but the newest consumed ones, and list what befell each.
 
-    ``work_dir`` receives the event table, the checkpoint and ``landing``, a copy of the landing area
-    without the retired files. A second run with the same folder ingests nothing twice.
+    ``work_dir`` receives the event table, the manifest, the checkpoint and ``landing``, a copy of
+    the landing area without the retired files. A second run there ingests nothing twice.
     """
     work = work_dir or scratch_folder(spark, "ingest")
     archive = EventArchive(spark, f"{work}/archive")
     arriving = stream_input(spark, data_dir, "landing_files")
-    start_batches(arriving, archive.update, f"{work}/checkpoint", BACKLOG).awaitTermination()
+    drain(start_batches(arriving, archive.update, f"{work}/checkpoint", BACKLOG))
     files = landing_files(spark, data_dir)
-    write_table(archive.remaining(files, keep), f"{work}/landing")
-    return archive.manifest(files, keep)
+    manifest = write_table(archive.manifest(files, keep), f"{work}/manifest")
+    write_table(without_retired(files, manifest), f"{work}/landing")
+    return manifest
 
 
 def published_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the event history as JSON Lines files and read back what was written."""
     folder = scratch_folder(spark, "published")
-    landing.publish_events(interactions(spark, data_dir), folder)
+    landing.publish_events(spread(interactions(spark, data_dir)), folder)
     return landing.read_published(spark, folder)
 
 

@@ -26,7 +26,8 @@ ages AS (
     FROM event_files
 )
 SELECT file_name,
-       CASE WHEN age IS NULL THEN 'ignored' WHEN age <= 300 THEN 'kept' ELSE 'retired' END AS status,
+       CASE WHEN age IS NULL THEN 'ignored' WHEN age <= 300 THEN 'kept'
+            ELSE 'retired' END AS status,
        count(line_no) AS event_count
 FROM landing_files LEFT JOIN ages USING (file_name) LEFT JOIN landed USING (file_name)
 GROUP BY ALL

@@ -34,7 +34,8 @@ GROUP BY hour_start, action
 """
 
 DEMAND = """
-SELECT ['city_category', 'city', 'category', 'total'][1 + grouping(user_city, product_cat)] AS level,
+SELECT CASE grouping(user_city, product_cat) WHEN 0 THEN 'city_category' WHEN 1 THEN 'city'
+            WHEN 2 THEN 'category' ELSE 'total' END AS level,
        user_city, product_cat, count(*) AS action_count,
        count(*) FILTER (action_type = 'ACHAT') AS purchase_count,
        count(DISTINCT user_id) AS unique_users,

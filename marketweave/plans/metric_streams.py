@@ -1,12 +1,13 @@
-"""Jobs that run the metrics streams and the service over stored input and report what they wrote."""
+"""Jobs that run the metrics streams and the service over stored input, and report their output."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketweave.model import INTERACTIONS, LANDING_FILES
 from marketweave.operators.metrics import city_activity
-from marketweave.plans.inputs import interactions, landing_files
+from marketweave.plans.inputs import interactions, landing_files, stream_folders
 from marketweave.settings import StreamSettings, WindowSettings
 from marketweave.sources.landing import is_event_file, parse_events, split_lines, stream_lines
 from marketweave.sources.replay import (
@@ -18,7 +19,6 @@ from marketweave.sources.replay import (
     landing_backlog,
     sliced_replay,
 )
-from marketweave.sources.scratch import scratch_folder
 from marketweave.sources.tables import read_if_written, stream_folder, stream_input
 from marketweave.streaming.health import HealthMonitor
 from marketweave.streaming.ingest import LoadLog
@@ -33,7 +33,7 @@ from marketweave.streaming.service import run_service
 
 NOTHING_LATE = WindowSettings(lateness_seconds=None)
 CATCH_UP = StreamSettings(drain=True)
-_TOTALS = ("window_start", "window_end", "product_cat", "action_type", "action_count", "total_value")
+_TOTALS = ("action_count", "total_value")
 
 
 def landing_metrics(
@@ -43,19 +43,18 @@ def landing_metrics(
     windows: WindowSettings = NOTHING_LATE,
 ) -> DataFrame:
     """Stream the landed JSON events into sliding-window metrics and return the newest versions."""
-    work = scratch_folder(spark, "metrics")
-    store = MetricsStore(spark, f"{work}/metrics")
+    output, checkpoint = stream_folders(spark, "metrics")
+    store = MetricsStore(spark, output)
     lines = stream_lines(spark, landing_backlog(landing_files(spark, data_dir)), settings)
-    start_metrics(parse_events(lines), store, f"{work}/checkpoint", settings, windows).awaitTermination()
+    drain(start_metrics(parse_events(lines), store, checkpoint, settings, windows))
     return store.current()
 
 
 def service_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the metrics and graph streams side by side until drained, and compare what they wrote."""
-    work = scratch_folder(spark, "service")
+    output, checkpoint = stream_folders(spark, "service")
     inbox = landing_backlog(landing_files(spark, data_dir))
-    output = run_service(spark, inbox, f"{work}/output", f"{work}/checkpoints", NOTHING_LATE, BACKLOG)
-    return output.reconciliation()
+    return run_service(spark, inbox, output, checkpoint, NOTHING_LATE, BACKLOG).reconciliation()
 
 
 def restarted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,69 +62,77 @@ def restarted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A third start, for which nothing more has arrived, leaves the table as it is.
     """
-    work = scratch_folder(spark, "restarted-metrics")
-    store = MetricsStore(spark, f"{work}/metrics")
+    output, checkpoint = stream_folders(spark, "restarted-metrics")
+    store = MetricsStore(spark, output, _TOTALS)
     replay = sliced_replay(interactions(spark, data_dir), slices=2)
     for start in range(3):
         replay.deliver(through=start)
-        start_metrics(replay.stream(), store, f"{work}/checkpoint", BACKLOG, NOTHING_LATE).awaitTermination()
-    return store.current().select(*_TOTALS)
+        drain(start_metrics(replay.stream(), store, checkpoint, BACKLOG, NOTHING_LATE))
+    return store.current()
 
 
-def _replayed_metrics(
-    spark: SparkSession, replay: Replay, windows: WindowSettings, settings: StreamSettings = PER_DELIVERY
+def _replayed_totals(
+    spark: SparkSession,
+    replay: Replay,
+    windows: WindowSettings = WindowSettings(),
+    settings: StreamSettings = PER_DELIVERY,
 ) -> MetricsStore:
-    work = scratch_folder(spark, "replayed-metrics")
-    store = MetricsStore(spark, f"{work}/metrics")
-    replay.play(lambda: start_metrics(replay.stream(), store, f"{work}/checkpoint", settings, windows))
+    output, checkpoint = stream_folders(spark, "replayed-metrics")
+    store = MetricsStore(spark, output, _TOTALS)
+    replay.play(partial(start_metrics, replay.stream(), store, checkpoint, settings, windows))
     return store
 
 
 def watermarked_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the history day by day under the live watermark and return every emitted update."""
     replay = daily_replay(interactions(spark, data_dir))
-    store = _replayed_metrics(spark, replay, WindowSettings())
-    return store.updates().select(replay.batch_day(), *_TOTALS)
+    store = _replayed_totals(spark, replay)
+    return store.updates().select(replay.batch_day(), *store.schema.names)
 
 
 def watermarked_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final totals of a daily replay under the live watermark, without what came too late."""
-    store = _replayed_metrics(spark, daily_replay(interactions(spark, data_dir)), WindowSettings())
-    return store.current().select(*_TOTALS)
+    return _replayed_totals(spark, daily_replay(interactions(spark, data_dir))).current()
 
 
 def clocked_totals(spark: SparkSession, data_dir: str, trigger_seconds: float = 1) -> DataFrame:
     """The final totals of a stream that picks up the arriving history at a fixed interval."""
     settings = replace(PER_DELIVERY, trigger_seconds=trigger_seconds)
     replay = sliced_replay(interactions(spark, data_dir), slices=2)
-    return _replayed_metrics(spark, replay, NOTHING_LATE, settings).current().select(*_TOTALS)
+    return _replayed_totals(spark, replay, NOTHING_LATE, settings).current()
 
 
 def closed_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each city's final per-minute activity once the minute can no longer change."""
-    work = scratch_folder(spark, "closed-minutes")
+    output, checkpoint = stream_folders(spark, "closed-minutes")
+    # The whole table comes in the first batch, before there is a watermark to be late for.
     events = stream_input(spark, data_dir, "interactions")
-    start_closed_windows(events, f"{work}/minutes", f"{work}/checkpoint", BACKLOG).awaitTermination()
-    return read_if_written(spark, f"{work}/minutes", city_activity(events, WHOLE_MINUTES).schema)
+    drain(start_closed_windows(events, output, checkpoint, BACKLOG))
+    return read_if_written(spark, output, city_activity(events, WHOLE_MINUTES).schema)
 
 
-def catchup_loads(spark: SparkSession, data_dir: str, settings: StreamSettings = CATCH_UP) -> DataFrame:
-    """Work off hourly backlog files in bounded batches, oldest first, and report each one's load."""
-    work = scratch_folder(spark, "catch-up")
-    log = LoadLog(spark, f"{work}/loads")
-    backlog = stream_folder(spark, hourly_backlog(interactions(spark, data_dir)), INTERACTIONS, settings)
-    rows = backlog.select("landed_at", "_metadata.file_path")
-    drain(start_batches(rows, log.update, f"{work}/checkpoint", settings))
+def catchup_loads(
+    spark: SparkSession, data_dir: str, settings: StreamSettings = CATCH_UP
+) -> DataFrame:
+    """Work off hourly backlog files in bounded batches, oldest first, and report their loads."""
+    output, checkpoint = stream_folders(spark, "catch-up")
+    log = LoadLog(spark, output)
+    backlog = hourly_backlog(interactions(spark, data_dir))
+    rows = stream_folder(spark, backlog, INTERACTIONS, settings)
+    traced = rows.select("landed_at", "_metadata.file_path")
+    drain(start_batches(traced, log.update, checkpoint, settings))
     return log.loads()
 
 
-def stream_health(spark: SparkSession, data_dir: str, settings: StreamSettings = CATCH_UP) -> DataFrame:
+def stream_health(
+    spark: SparkSession, data_dir: str, settings: StreamSettings = CATCH_UP
+) -> DataFrame:
     """Watch the metrics stream catch up on the landing area: rates, backlog, state and drops."""
-    work = scratch_folder(spark, "health")
+    output, checkpoint = stream_folders(spark, "health")
     files = landing_files(spark, data_dir).where(is_event_file())
-    monitor = HealthMonitor(spark, f"{work}/health", lambda: files)
+    store = MetricsStore(spark, f"{output}/metrics")
+    monitor = HealthMonitor(spark, f"{output}/health", lambda: files)
     backlog = stream_folder(spark, hourly_backlog(files, "modified_at"), LANDING_FILES, settings)
     events = parse_events(monitor.observe(split_lines(backlog)))
-    store = MetricsStore(spark, f"{work}/metrics")
-    monitor.watch(start_metrics(events, store, f"{work}/checkpoint", settings))
+    monitor.watch(start_metrics(events, store, checkpoint, replace(settings, drain=True)))
     return monitor.read()

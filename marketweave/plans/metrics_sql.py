@@ -41,7 +41,8 @@ SELECT window_start, window_end, event_time, user_id, product_id, action_type FR
 """
 
 WINDOW_VOLUMES = f"""
-WITH {_WINDOWED} SELECT window_start, window_end, count(*) AS action_count FROM windowed GROUP BY ALL
+WITH {_WINDOWED}
+SELECT window_start, window_end, count(*) AS action_count FROM windowed GROUP BY ALL
 """
 
 CATEGORY_PRICES = f"""

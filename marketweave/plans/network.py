@@ -56,7 +56,8 @@ def component_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The components of the stored graph by size, which shows how fragmented the market is."""
-    return graph_profiles.size_histogram(components.label_stored_graph(stored_graph(spark, data_dir)))
+    labels = components.label_stored_graph(stored_graph(spark, data_dir))
+    return graph_profiles.size_histogram(labels)
 
 
 def slot_indicators(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,9 +25,13 @@ TOTAL_DEGREES = f"{_STORED_DEGREES} SELECT id, degree FROM degrees"
 
 DIRECTED_DEGREES = f"{_STORED_DEGREES} SELECT id, out_degree, in_degree FROM degrees"
 
-OUT_DEGREES = "SELECT src AS id, count(*) AS out_degree FROM snapshot_edges WHERE src NOTNULL GROUP BY 1"
+OUT_DEGREES = """
+SELECT src AS id, count(*) AS out_degree FROM snapshot_edges WHERE src IS NOT NULL GROUP BY src
+"""
 
-IN_DEGREES = "SELECT dst AS id, count(*) AS in_degree FROM snapshot_edges WHERE dst NOTNULL GROUP BY 1"
+IN_DEGREES = """
+SELECT dst AS id, count(*) AS in_degree FROM snapshot_edges WHERE dst IS NOT NULL GROUP BY dst
+"""
 
 VERTICES_WITH_DEGREES = f"""
 {_STORED_DEGREES}
@@ -80,7 +84,8 @@ slotted AS (SELECT *, time_bucket(INTERVAL 5 SECOND, landed_at) AS slot_start FR
 SELECT slot_start, count(*) AS event_count,
        (SELECT count(*) FROM vertices WHERE scope = slot_start) AS vertex_count,
        (SELECT count(*) FROM edges WHERE scope = slot_start) AS edge_count,
-       (SELECT count(DISTINCT component) FROM components WHERE scope = slot_start) AS component_count
+       (SELECT count(DISTINCT component) FROM components WHERE scope = slot_start)
+           AS component_count
 FROM slotted
 GROUP BY slot_start
 """

@@ -26,7 +26,7 @@ class WindowSettings:
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """Which files a stream reads and at what pace.
+    """The pace at which a stream reads files.
 
     ``max_files`` caps the files of one batch (``None``: no cap). With ``drain`` the stream works
     off what is present at its start without pausing and then ends; otherwise it looks for new files
@@ -36,7 +36,6 @@ class StreamSettings:
     max_files: int | None = 20
     trigger_seconds: float = 5
     drain: bool = False
-    file_pattern: str = "*.json"
 
     def __post_init__(self) -> None:
         if self.max_files is not None and self.max_files < 1:

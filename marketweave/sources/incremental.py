@@ -3,18 +3,27 @@
 from collections import deque
 from collections.abc import Callable, Iterable
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketweave.functions.frames import is_small, union_all
 from marketweave.functions.times import utc_day
 from marketweave.sources.locations import Location
 from marketweave.sources.snapshots import SnapshotStore
 from marketweave.sources.tables import empty_table
 
 # A superseded part stays on disk for this many batches, so that running readers can finish.
-_READABLE_VERSIONS = 16
+_READABLE_STATES = 16
+
+
+class _Part(NamedTuple):
+    """The files that one batch wrote, and how many batches are merged in them."""
+
+    batch_id: int
+    batches: int
 
 
 class MergedTable:
@@ -36,12 +45,15 @@ class MergedTable:
         self._store = SnapshotStore(spark, root)
         self._schema = schema
         self._merge = merge
-        self._recent_versions: deque[list[int]] = deque(maxlen=_READABLE_VERSIONS)
+        self._recent_states: deque[list[_Part]] = deque(maxlen=_READABLE_STATES)
 
-    def _parts(self) -> list[tuple[int, int]]:
-        """For each part, oldest first, the batch that wrote it and how many batches it holds."""
+    def _parts(self) -> list[_Part]:
         latest = self._store.latest_batch()
-        return [] if latest is None else [tuple(part) for part in self._store.note(latest)["parts"]]
+        listed = [] if latest is None else self._store.note(latest)["parts"]
+        return [_Part(*part) for part in listed]
+
+    def _scan(self, parts: Iterable[_Part]) -> DataFrame:
+        return self._store.read("rows", self._schema, (part.batch_id for part in parts))
 
     def is_new(self) -> bool:
         """Whether no batch has been applied yet."""
@@ -51,10 +63,14 @@ class MergedTable:
         """Whether this batch is already part of the table."""
         return self._store.is_committed(batch_id)
 
+    def versions(self) -> DataFrame:
+        """The rows of all parts before merging: a plain scan, in which keys can repeat."""
+        return self._scan(self._parts())
+
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows. ``narrow`` may pick keys before their versions are merged."""
-        parts = [batch_id for batch_id, _ in self._parts()]
-        rows = narrow(self._store.read("rows", self._schema, parts))
+        parts = self._parts()
+        rows = narrow(self._scan(parts))
         return (self._merge(rows) if len(parts) > 1 else rows).select(*self._schema.names)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
@@ -62,20 +78,19 @@ class MergedTable:
         if self.has_applied(batch_id):
             return
         parts = self._parts()
-        if parts and batch_id < parts[-1][0]:
-            raise ValueError(f"batch {batch_id} is older than the table's batch {parts[-1][0]}")
+        if parts and batch_id < parts[-1].batch_id:
+            raise ValueError(f"batch {batch_id} is older than the applied {parts[-1].batch_id}")
         absorbed, gathered = [], 1
-        while parts and parts[-1][1] <= gathered:
-            part, batches = parts.pop()
-            absorbed.append(part)
-            gathered += batches
-        rows = self._store.read("rows", self._schema, absorbed).unionByName(changes)
+        while parts and parts[-1].batches <= gathered:
+            absorbed.append(parts.pop())
+            gathered += absorbed[-1].batches
+        merged = self._merge(self._scan(absorbed).unionByName(changes))
         columns = (F.col(field.name).cast(field.dataType) for field in self._schema)
-        self._store.write("rows", batch_id, self._merge(rows).select(*columns))
-        parts.append((batch_id, gathered))
+        self._store.write("rows", batch_id, merged.select(*columns))
+        parts.append(_Part(batch_id, gathered))
         self._store.commit(batch_id, parts=parts)
-        self._recent_versions.append([part for part, _ in parts])
-        self._store.expire(keep={part for version in self._recent_versions for part in version})
+        self._recent_states.append(parts)
+        self._store.expire(keep={part.batch_id for state in self._recent_states for part in state})
 
 
 class DistinctTable:
@@ -108,7 +123,14 @@ class DistinctTable:
         """Append the rows that are not stored yet. ``days``, if given, must cover all of them."""
         rows = rows.select(*self._schema.names)
         stored = self.read(self.days_of(rows) if days is None else days)
-        unseen = rows.distinct().subtract(stored)
-        unseen.withColumn("day", utc_day(self._time)).write.parquet(
-            str(self._folder), mode="append", partitionBy="day"
+        if is_small(rows) and not is_small(stored):
+            # Only the stored rows of the batch's own instants then need to be shuffled.
+            stored = stored.join(F.broadcast(rows.select(self._time)), self._time, "left_semi")
+        unseen = (
+            union_all([rows, stored.withColumn("stored", F.lit(True))])
+            .groupBy(*self._schema.names)
+            .agg(F.count("stored").alias("stored"))
+            .where(F.col("stored") == 0)
+            .select(*self._schema.names, utc_day(self._time).alias("day"))
         )
+        unseen.write.parquet(str(self._folder), mode="append", partitionBy="day")

@@ -13,6 +13,7 @@ from marketweave.functions import wire
 from marketweave.settings import StreamSettings
 from marketweave.sources.locations import Location
 
+_EVENT_FILES = "*.json"
 _NOT_BLANK = r"[^ \t\r]"
 
 
@@ -45,7 +46,7 @@ def stream_lines(
     while a single stream reads the folder.
     """
     reader = spark.readStream.options(
-        lineSep="\n", pathGlobFilter=settings.file_pattern, **settings.source_options
+        lineSep="\n", pathGlobFilter=_EVENT_FILES, **settings.source_options
     )
     if archive_dir is not None:
         reader = reader.options(cleanSource="archive", sourceArchiveDir=archive_dir)
@@ -60,11 +61,11 @@ def stream_lines(
     )
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` and ``modified_at`` of the non-empty files in a landing folder."""
     return (
         spark.read.format("binaryFile")
-        .options(pathGlobFilter=pattern, recursiveFileLookup=True, ignoreMissingFiles=True)
+        .options(pathGlobFilter=_EVENT_FILES, recursiveFileLookup=True, ignoreMissingFiles=True)
         .load(folder)
         .select("_metadata.file_name", F.col("modificationTime").alias("modified_at"))
     )
@@ -89,24 +90,34 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 
 def publish_events(events: DataFrame, folder: str) -> None:
-    """Add events to a landing folder as ``*.json`` files, one per task.
+    """Add typed events to a landing folder in the wire format."""
+    publish_lines(events.select(wire.encode_event().alias("line")), folder)
+
+
+def publish_lines(lines: DataFrame, folder: str) -> None:
+    """Add lines to a landing folder as ``*.json`` files, one per task.
 
     The files are written to a hidden subfolder and renamed into place, so that a reader never sees
     half of one.
     """
-    landing = Location(events.sparkSession, folder)
-    delivery = uuid4().hex
-    drafts = landing / f"_drafts-{delivery}"
-    events.select(wire.encode_event()).write.text(str(drafts), lineSep="\n")
-    for number, name in enumerate(sorted(drafts.names())):
-        (drafts / name).move_to(landing / f"events_{delivery}_{number:06d}.json")
+    landing = Location(lines.sparkSession, folder)
+    drafts = landing / f"_drafts-{uuid4().hex}"
+    lines.select("line").write.text(str(drafts), lineSep="\n")
+    rename_as_event_files(drafts, landing)
     drafts.remove()
 
 
+def rename_as_event_files(written: Location, target: Location) -> None:
+    """Give the text files that Spark wrote to a folder the names that landing streams look for."""
+    delivery = uuid4().hex
+    for number, name in enumerate(sorted(written.names())):
+        (written / name).move_to(target / f"events_{delivery}_{number:06d}.json")
+
+
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
     """The records of a folder of well-formed event files, with the time as it was written."""
     return (
         spark.read.schema(wire.WIRE_SCHEMA)
-        .json(folder, mode="FAILFAST", pathGlobFilter="*.json")
+        .json(folder, mode="FAILFAST", pathGlobFilter=_EVENT_FILES)
         .withColumnRenamed("timestamp", "timestamp_text")
     )

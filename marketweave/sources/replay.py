@@ -11,15 +11,23 @@ from pyspark.sql.streaming import StreamingQuery
 from marketweave.functions.times import DAY, HOUR, period_number
 from marketweave.session import session_options
 from marketweave.settings import StreamSettings
-from marketweave.sources.landing import split_lines
+from marketweave.sources.landing import (
+    publish_lines,
+    rename_as_event_files,
+    split_lines,
+    stream_lines,
+)
 from marketweave.sources.locations import Location
 from marketweave.sources.scratch import scratch_folder
 from marketweave.sources.tables import stream_folder
 
 # A stream fed by ``Replay.play`` takes each delivery whole, as soon as it arrives.
-PER_DELIVERY = StreamSettings(max_files=None, trigger_seconds=0, file_pattern="part-*")
+PER_DELIVERY = StreamSettings(max_files=None, trigger_seconds=0)
 # A stream that finds its whole input waiting, in files of one task each, and then ends.
-BACKLOG = StreamSettings(max_files=10_000, drain=True, file_pattern="part-*")
+BACKLOG = StreamSettings(max_files=10_000, drain=True)
+
+# Extra batches would shift the batch ids and move the watermark ahead of that of a busy stream.
+_ONLY_BATCHES_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 class Replay:
@@ -29,26 +37,21 @@ class Replay:
     Delivering one is a single rename of its folder.
     """
 
-    def __init__(self, rows: DataFrame, delivery: Column, columns: list[str], form: str) -> None:
-        self._spark = rows.sparkSession
-        self._schema = rows.select(*columns).schema
+    def __init__(self, rows: DataFrame, delivery: Column) -> None:
+        self._spark, self._schema = rows.sparkSession, rows.schema
         root = Location(self._spark, scratch_folder(self._spark, "replay"))
         self._waiting, self._inbox = root / "waiting", root / "inbox"
-        rows.select(*columns, delivery.alias("delivery")).write.save(
-            str(self._waiting), format=form, partitionBy="delivery"
-        )
+        self._write(rows.withColumn("delivery", delivery))
         self._inbox.create_folder()
         self.deliveries = sorted(int(name.partition("=")[2]) for name in self._waiting.names())
         self._pending = deque(self.deliveries)
 
-    @property
-    def inbox(self) -> str:
-        """The folder in which the deliveries arrive."""
-        return str(self._inbox)
+    def _write(self, rows: DataFrame) -> None:
+        rows.write.partitionBy("delivery").parquet(str(self._waiting))
 
     def stream(self) -> DataFrame:
-        """The inbox of a Parquet replay as a stream."""
-        return stream_folder(self._spark, self.inbox, self._schema, PER_DELIVERY)
+        """The stream of the rows that have arrived in the inbox."""
+        return stream_folder(self._spark, str(self._inbox), self._schema, PER_DELIVERY)
 
     def deliver(self, through: int | None = None) -> None:
         """Let the pending deliveries arrive, up to the number ``through`` or all of them."""
@@ -58,7 +61,7 @@ class Replay:
 
     def play(self, start: Callable[[], StreamingQuery]) -> None:
         """Start a stream, feed it the pending deliveries as one batch each, and stop it."""
-        with session_options(self._spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        with session_options(self._spark, _ONLY_BATCHES_WITH_DATA):
             query = start()
         try:
             query.processAllAvailable()
@@ -74,25 +77,36 @@ class Replay:
         return F.date_from_unix_date(days[F.col("batch_id").cast("int")]).alias("batch_day")
 
 
-def daily_replay(rows: DataFrame, arrival: str = "landed_at") -> Replay:
-    """One Parquet delivery per UTC day of arrival."""
-    return Replay(rows, period_number(arrival, DAY), rows.columns, "parquet")
+class LandingReplay(Replay):
+    """The event files of a landing table, bundled as JSON Lines, in one delivery per UTC day."""
 
+    def __init__(self, files: DataFrame) -> None:
+        super().__init__(split_lines(files), period_number("modified_at", DAY))
 
-def sliced_replay(rows: DataFrame, slices: int, arrival: str = "landed_at") -> Replay:
-    """Parquet deliveries 0, 1, ... that divide the time from first to last arrival evenly."""
-    return Replay(rows, even_slices(rows, F.unix_micros(arrival), slices), rows.columns, "parquet")
+    def _write(self, rows: DataFrame) -> None:
+        rows.select("line", "delivery").write.partitionBy("delivery").text(str(self._waiting))
+        for name in self._waiting.names():
+            rename_as_event_files(self._waiting / name, self._waiting / name)
+
+    def stream(self) -> DataFrame:
+        """The stream of the lines that have arrived, read as from any landing folder."""
+        return stream_lines(self._spark, str(self._inbox), PER_DELIVERY)
 
 
-def daily_landing_replay(files: DataFrame) -> Replay:
-    """The event files of a landing table as JSON Lines bundles, one delivery per UTC day."""
-    return Replay(split_lines(files), period_number("modified_at", DAY), ["line"], "text")
+def daily_replay(rows: DataFrame, arrival: str = "landed_at") -> Replay:
+    """One delivery per UTC day of arrival."""
+    return Replay(rows, period_number(arrival, DAY))
+
+
+def sliced_replay(rows: DataFrame, slices: int, arrival: str = "landed_at") -> Replay:
+    """Deliveries 0, 1, ... that divide the time from the first to the last arrival evenly."""
+    return Replay(rows, even_slices(rows, F.unix_micros(arrival), slices))
 
 
 def landing_backlog(files: DataFrame) -> str:
-    """A new folder with all event files of a landing table as JSON Lines bundles."""
+    """A new landing folder with the lines of a landing table's event files, bundled per task."""
     folder = scratch_folder(files.sparkSession, "landing")
-    split_lines(files).select("line").write.text(folder)
+    publish_lines(split_lines(files), folder)
     return folder
 
 

@@ -45,9 +45,9 @@ class SnapshotStore:
         """What the writer recorded when it committed this batch."""
         return json.loads((self._commits / str(batch_id)).read_text())
 
-    def batches(self) -> DataFrame:
-        """The ``batch_id`` of every committed batch, even of one whose tables have no rows."""
-        schema = schema_of(batch_id=LONG)
+    def notes(self, schema: StructType = StructType()) -> DataFrame:
+        """One row per committed batch, with its ``batch_id`` and the given fields of its note."""
+        schema = schema_of(schema_of(batch_id=LONG), schema)
         if not self._commits.exists():
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).json(str(self._commits))
@@ -69,9 +69,10 @@ class SnapshotStore:
         return dict(zip(tables, concurrently(self.spark, *writes)))
 
     def write_unless_empty(self, table: str, batch_id: int, rows: DataFrame) -> bool:
-        """Like ``write`` in a single pass, but no rows make no file. Tells whether there were any."""
+        """Write a table in one pass, but no file without rows. Tells whether there were any."""
         writer = rows.withColumn("batch_id", F.lit(batch_id)).write.partitionBy("batch_id")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(str(self._root / table), "overwrite")
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(str(self._root / table))
         folder = Location(self.spark, self.path(table, batch_id))
         if written := folder.exists():
             self._created[batch_id].append(folder)

@@ -1,13 +1,13 @@
 """Parquet tables. A table is one file or a folder of files and is read with a fixed schema."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketweave import model
+from marketweave.functions.frames import union_all
 from marketweave.functions.times import format_utc, period_start
 from marketweave.settings import StreamSettings
 from marketweave.sources.locations import Location
@@ -61,7 +61,7 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_folder(
-    spark: SparkSession, folder: str, schema: StructType, settings: StreamSettings = StreamSettings()
+    spark: SparkSession, folder: str, schema: StructType, settings: StreamSettings
 ) -> DataFrame:
     """The Parquet files that appear below a folder, oldest first and at a limited rate."""
     return spark.readStream.schema(schema).options(**settings.source_options).parquet(folder)
@@ -75,8 +75,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def freshness(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """For each named table, its number of rows and the time its files were last written."""
-    parts = (_sizes_and_times(spark, name, path) for name, path in paths.items())
-    facts = reduce(DataFrame.unionByName, parts)
+    facts = union_all(_sizes_and_times(spark, name, path) for name, path in paths.items())
     clock = F.coalesce(format_utc(F.col("last_modified"), CLOCK_FORMAT), F.lit(NEVER_WRITTEN))
     return (
         facts.groupBy("table_name")

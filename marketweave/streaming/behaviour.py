@@ -19,6 +19,7 @@ from marketweave.operators import behaviour
 from marketweave.operators.skew import lookup_join
 from marketweave.settings import WindowSettings
 from marketweave.sources.incremental import DistinctTable, MergedTable
+from marketweave.sources.scratch import materialize
 from marketweave.sources.tables import empty_table
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -28,20 +29,21 @@ class LiveReport:
     """A stored report in which each batch recomputes the groups that its events belong to.
 
     ``tally`` turns events into mergeable tallies and ``derive`` turns the merged tallies of whole
-    groups into report rows. ``group`` is the column, in both, that names a group.
+    groups into report rows. ``group`` lists the columns, in both, that name a group; it can have
+    many tallies but only a few report rows.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, group: str, tally: Transform, derive: Transform
+        self, spark: SparkSession, root: str, group: list[str], tally: Transform, derive: Transform
     ) -> None:
         self._group, self._tally, self._derive = group, tally, derive
-        tallies = tally(empty_table(spark, EVENTS))
+        tallies, merge = tally(empty_table(spark, EVENTS)), behaviour.merge_tallies
         report = schema_of(derive(tallies).schema, version=LONG)
-        self._tallies = MergedTable(spark, f"{root}/tallies", tallies.schema, behaviour.merge_tallies)
+        self._tallies = MergedTable(spark, f"{root}/tallies", tallies.schema, merge)
         self._report = MergedTable(spark, f"{root}/report", report, self._newest_versions)
 
     def _newest_versions(self, rows: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(self._group).orderBy(F.desc("version")))
+        age = F.rank().over(Window.partitionBy(*self._group).orderBy(F.desc("version")))
         return rows.withColumn("age", age).where(F.col("age") == 1).drop("age")
 
     def update(self, events: DataFrame, batch_id: int) -> None:
@@ -57,10 +59,12 @@ class LiveReport:
         self._report.upsert(self._derive(touched).withColumn("version", F.lit(batch_id)), batch_id)
 
     def _in_groups_of(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
-        # The bounds reach the Parquet scan, so old windows are skipped unread.
-        low, high = batch.agg(F.min(self._group), F.max(self._group)).first()
-        near = stored.where(F.col(self._group).between(low, high))
-        return lookup_join(near, batch.select(self._group).distinct(), self._group, "left_semi")
+        groups = materialize(batch.select(*self._group).distinct(), "touched")
+        # These bounds reach the Parquet scan, so that old windows are skipped unread.
+        leading = F.col(self._group[0])
+        low, high = groups.agg(F.min(leading), F.max(leading)).first()
+        nearby = stored.where(leading.between(low, high))
+        return lookup_join(nearby, groups, self._group, "left_semi")
 
     def read(self) -> DataFrame:
         """The current report."""
@@ -73,7 +77,7 @@ def session_report(
     """Every user's visits, open ones included. A late event can join two visits into one."""
     tally = partial(behaviour.session_tallies, gap_seconds=gap_seconds)
     derive = partial(behaviour.sessions, gap_seconds=gap_seconds)
-    return LiveReport(spark, root, "user_id", tally, derive)
+    return LiveReport(spark, root, ["user_id"], tally, derive)
 
 
 def trend_report(
@@ -81,16 +85,19 @@ def trend_report(
 ) -> LiveReport:
     """The board of the ``k`` most active products of each window."""
     tally = partial(behaviour.trend_tallies, windows=windows)
-    return LiveReport(spark, root, "window_start", tally, partial(behaviour.trend_board, k=k))
+    return LiveReport(spark, root, ["window_start"], tally, partial(behaviour.trend_board, k=k))
 
 
 def burst_report(
-    spark: SparkSession, root: str, windows: WindowSettings = WindowSettings(), min_products: int = 5
+    spark: SparkSession,
+    root: str,
+    windows: WindowSettings = WindowSettings(),
+    min_products: int = 5,
 ) -> LiveReport:
     """One alert per window and user who acts on at least ``min_products`` products in it."""
     tally = partial(behaviour.burst_tallies, windows=windows)
     derive = partial(behaviour.burst_alerts, min_products=min_products)
-    return LiveReport(spark, root, "window_start", tally, derive)
+    return LiveReport(spark, root, ["window_start", "user_id"], tally, derive)
 
 
 class ConversionLog:
@@ -106,7 +113,7 @@ class ConversionLog:
 
     def update(self, events: DataFrame, batch_id: int) -> None:
         """Match a batch with itself and with the stored actions of the days around it."""
-        fresh = behaviour.likes_and_purchases(events)
+        fresh = materialize(behaviour.likes_and_purchases(events), "actions")
         shifts = range(-self._horizon_days, self._horizon_days + 1)
         days = {day + timedelta(shift) for day in self._actions.days_of(fresh) for shift in shifts}
         earlier = self._actions.read(days)

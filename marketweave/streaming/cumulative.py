@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from marketweave.functions.columns import emit, present, record
+from marketweave.functions.frames import is_small
 from marketweave.model import EDGES, LONG, OFFER, TEXT, TIME, schema_of
 from marketweave.operators.components import component_labels, component_sizes
 from marketweave.operators.graph import event_links, sightings
@@ -33,8 +34,9 @@ class WeightedEdges:
 
     def update(self, events: DataFrame, batch_id: int) -> None:
         """Merge in a batch of events."""
-        action = record(src=F.col("user_id"), relationship=F.col("action_type"), actions=1, offered=False)
-        offer = record(src=F.col("seller_id"), relationship=OFFER, actions=0, offered=True)
+        user, seller, code = F.col("user_id"), F.col("seller_id"), F.col("action_type")
+        action = record(src=user, relationship=code, actions=1, offered=False)
+        offer = record(src=seller, relationship=OFFER, actions=0, offered=True)
         support = events.select(
             emit([action, offer]),
             F.col("product_id").alias("dst"),
@@ -45,8 +47,8 @@ class WeightedEdges:
 
     def read(self) -> DataFrame:
         """The edges. Every action adds to the ``weight``; an offer counts once."""
-        weight = F.col("actions") + F.col("offered").cast("long")
-        return self._table.read().select(*EDGES.names, weight.alias("weight"), "first_seen", "last_seen")
+        weight = (F.col("actions") + F.col("offered").cast("long")).alias("weight")
+        return self._table.read().select(*EDGES.names, weight, "first_seen", "last_seen")
 
 
 class CurrentVertices:
@@ -85,7 +87,8 @@ class GrowingComponents:
     """Each id's component in the graph so far, and the graph's fragmentation after each batch.
 
     The stored labels stand in for all earlier events: a batch's links are solved together with one
-    link from each of its known ids to that id's component. Only changed labels are written.
+    link from each of its known ids to that id's component. Unless the table is still small, only
+    the labels that change are written.
     """
 
     _LABELS = schema_of(id=TEXT, component=TEXT)
@@ -107,17 +110,19 @@ class GrowingComponents:
         if not self._summaries.is_committed(batch_id):
             size = F.col("component_size")
             summary = component_sizes(self.read()).agg(F.sum(size), F.count("*"), F.max(size))
-            self._summaries.write("rows", batch_id, summary.toDF(*self._SUMMARY.names).fillna(0))
-            self._summaries.commit(batch_id)
+            figures = summary.toDF(*self._SUMMARY.names).fillna(0).first()
+            self._summaries.commit(batch_id, **figures.asDict())
 
     def _changed_labels(self, events: DataFrame) -> DataFrame:
-        if self._labels.is_new():
-            return component_labels(event_links(events))
-        ids = sightings(events).select("id").distinct()
-        known = self._labels.read(lambda rows: rows.join(ids, "id", "left_semi"))
-        labels = materialize(component_labels(event_links(events).union(known)), "labels")
+        # A superseded label still names a member of the right component, so none is merged.
+        links, stored = event_links(events), self._labels.versions()
+        if self._labels.is_new() or is_small(stored):
+            return component_labels(links.union(stored))
+        ids = materialize(sightings(events).select("id").distinct(), "ids")
+        known = materialize(self._merge(stored.join(ids, "id", "left_semi")), "known")
+        labels = materialize(component_labels(links.union(known)), "labels")
         renamed = labels.where(F.col("id") != F.col("component")).toDF("component", "new_name")
-        moved = lookup_join(self.read(), renamed, "component").select("id", "new_name")
+        moved = lookup_join(stored, renamed, "component").select("id", "new_name")
         return labels.join(known, "id", "left_anti").union(moved)
 
     def read(self) -> DataFrame:
@@ -126,4 +131,4 @@ class GrowingComponents:
 
     def summaries(self) -> DataFrame:
         """The numbers of ids and components and the largest size after each ``batch_id``."""
-        return self._summaries.history("rows", self._SUMMARY)
+        return self._summaries.notes(self._SUMMARY)

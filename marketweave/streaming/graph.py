@@ -1,4 +1,4 @@
-"""The stream that publishes the graph of each batch of events as a snapshot."""
+"""Where the graph stream publishes: a snapshot per batch, or one graph that grows."""
 
 import logging
 from collections import deque
@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType
 
 from marketweave.functions.frames import union_all
@@ -14,9 +13,7 @@ from marketweave.model import COMPONENTS, DEGREES, EDGES, VERTICES, schema_of
 from marketweave.operators.components import label_vertices
 from marketweave.operators.graph import Graph, build_vertices, degrees, tagged_edges
 from marketweave.operators.graph_quality import additions
-from marketweave.settings import StreamSettings
 from marketweave.sources.snapshots import SnapshotStore
-from marketweave.streaming.runner import start_batches
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +68,7 @@ class GraphStore(SnapshotStore):
 
     def summaries(self) -> DataFrame:
         """Per ``batch_id``, the size of its graph and the figures of the indicators it has."""
-        facts = union_all([self.batches(), self._facts(self.all_batches)])
+        facts = union_all([self.notes(), self._facts(self.all_batches)])
         return facts.groupBy("batch_id").agg(*self._figures())
 
     def _facts(self, table: Callable[[str], DataFrame]) -> DataFrame:
@@ -97,7 +94,8 @@ class GraphStore(SnapshotStore):
     def current(self) -> Graph:
         """The vertices and edges of the newest snapshot; no rows before the first."""
         batch_id = self.latest_batch()
-        return Graph(self.table("vertices", batch_id), self.table("edges", batch_id).drop("is_offer"))
+        vertices, edges = self.table("vertices", batch_id), self.table("edges", batch_id)
+        return Graph(vertices, edges.drop("is_offer"))
 
 
 class GrowingGraph(SnapshotStore):
@@ -124,13 +122,3 @@ class GrowingGraph(SnapshotStore):
         if not self.is_committed(delivery):
             self.write_all(delivery, graph._asdict())
             self.commit(delivery)
-
-
-def start_graph(
-    events: DataFrame,
-    store: GraphStore,
-    checkpoint_dir: str,
-    settings: StreamSettings = StreamSettings(),
-) -> StreamingQuery:
-    """Publish a snapshot per batch. There is no watermark: each event counts once, however late."""
-    return start_batches(events, store.publish, checkpoint_dir, settings)

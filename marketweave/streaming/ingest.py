@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketweave.functions.columns import present
+from marketweave.functions.frames import spread
 from marketweave.functions.times import HOUR, period_start, utc_day
 from marketweave.functions.wire import VALID
 from marketweave.model import EVENTS, LONG, TEXT, TIME, schema_of
 from marketweave.sources.incremental import DistinctTable
 from marketweave.sources.landing import is_event_file, check_lines, parse_events, split_lines
+from marketweave.sources.scratch import materialize
 from marketweave.sources.snapshots import SnapshotStore
 
 KEPT_FILES = 300
@@ -21,7 +23,7 @@ class EventArchive(SnapshotStore):
     def update(self, files: DataFrame, batch_id: int) -> None:
         """Store the events of a batch of landing-table rows."""
         if not self.is_committed(batch_id):
-            events = parse_events(split_lines(files), "file_name")
+            events = parse_events(split_lines(spread(files)), "file_name")
             consumed = files.where(is_event_file()).select(*_FILES.names)
             self.write_all(batch_id, {"events": events, "consumed": consumed})
             self.commit(batch_id)
@@ -30,8 +32,8 @@ class EventArchive(SnapshotStore):
         """The stored events with their ``file_name``."""
         return self.history("events", schema_of(EVENTS, file_name=TEXT)).drop("batch_id")
 
-    def with_status(self, files: DataFrame, keep: int = KEPT_FILES) -> DataFrame:
-        """Landing-table rows with a ``status``.
+    def manifest(self, files: DataFrame, keep: int = KEPT_FILES) -> DataFrame:
+        """Each landed file's ``status`` and the number of events stored from it.
 
         The ``keep`` newest consumed files are ``kept`` and older ones ``retired``. A file that is
         not in the ledger is ``ignored``, so nothing is retired before its events are stored.
@@ -40,18 +42,20 @@ class EventArchive(SnapshotStore):
         newest = consumed.orderBy(F.desc("modified_at"), F.desc("file_name")).limit(keep)
         age = F.struct("modified_at", "file_name")
         status = F.when(age >= newest.agg(F.min(age)).scalar(), "kept").otherwise("retired")
-        statuses = consumed.select("file_name", status.alias("status"))
-        return files.join(statuses, "file_name", "left").fillna({"status": "ignored"})
+        counts = self.events().groupBy("file_name").agg(F.count("*").alias("event_count"))
+        return (
+            files.select("file_name")
+            .join(consumed.select("file_name", status.alias("status")), "file_name", "left")
+            .join(counts, "file_name", "left")
+            .fillna({"status": "ignored", "event_count": 0})
+        )
 
-    def remaining(self, files: DataFrame, keep: int = KEPT_FILES) -> DataFrame:
-        """The landing table without its retired files."""
-        return self.with_status(files, keep).where(F.col("status") != "retired").drop("status")
 
-    def manifest(self, files: DataFrame, keep: int = KEPT_FILES) -> DataFrame:
-        """Each file's ``status`` and the number of events stored from it."""
-        counts = self.events().groupBy("file_name").agg(F.count("*").alias("event_count"))
-        statuses = self.with_status(files.select("file_name"), keep)
-        return statuses.join(counts, "file_name", "left").fillna({"event_count": 0})
+def without_retired(files: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The rows of a landing table that a manifest does not retire."""
+    # Stored first, the few remaining names are seen to be small, and no content is shuffled.
+    staying = manifest.where(F.col("status") != "retired").select("file_name")
+    return files.join(materialize(staying, "staying"), "file_name", "left_semi")
 
 
 class ValidatedLanding(SnapshotStore):
@@ -61,7 +65,9 @@ class ValidatedLanding(SnapshotStore):
         """Check a batch of lines and publish both tables."""
         if self.is_committed(batch_id):
             return
-        checked, is_valid = check_lines(lines), F.col("verdict") == VALID
+        is_valid = F.col("verdict") == VALID
+        checked = check_lines(lines).withColumn("line", F.when(~is_valid, F.col("line")))
+        checked = materialize(checked, "checked-lines")
         valid = checked.where(is_valid).select(*_FILES.names, *EVENTS.names)
         rejected = checked.where(~is_valid).select(*_FILES.names, "line", "verdict")
         self.write_all(batch_id, {"events": valid, "quarantine": rejected})
@@ -81,7 +87,10 @@ class ValidatedLanding(SnapshotStore):
         return (
             valid.union(self.quarantine().select(*valid.columns))
             .groupBy(utc_day("modified_at").alias("landing_day"), "verdict")
-            .agg(F.count("*").alias("line_count"), F.count_distinct("file_name").alias("file_count"))
+            .agg(
+                F.count("*").alias("line_count"),
+                F.count_distinct("file_name").alias("file_count"),
+            )
         )
 
 
@@ -108,12 +117,10 @@ class LoadLog(SnapshotStore):
     def update(self, rows: DataFrame, batch_id: int) -> None:
         """Record the load of a batch of interactions that carry their ``file_path``."""
         if not self.is_committed(batch_id):
-            hour = period_start("landed_at", HOUR)
+            hour = F.unix_seconds(period_start("landed_at", HOUR))
             load = rows.agg(F.count_distinct("file_path"), F.min(hour), F.max(hour), F.count("*"))
-            self.write("loads", batch_id, load.toDF(*self._SCHEMA.names))
-            self.commit(batch_id)
+            self.commit(batch_id, **dict(zip(self._SCHEMA.names, load.first())))
 
     def loads(self) -> DataFrame:
         """One row per batch, numbered from 0 in ``batch_no``."""
-        loads = self.history("loads", self._SCHEMA)
-        return loads.select(F.col("batch_id").alias("batch_no"), *self._SCHEMA.names)
+        return self.notes(self._SCHEMA).withColumnRenamed("batch_id", "batch_no")

@@ -1,7 +1,10 @@
 """Streams that aggregate events into event-time windows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from marketweave.model import METRICS
 from marketweave.operators.metrics import city_activity, latest_versions, window_metrics
@@ -9,11 +12,20 @@ from marketweave.settings import StreamSettings, WindowSettings
 from marketweave.sources.snapshots import SnapshotStore
 from marketweave.streaming.runner import paced_writer
 
+MEASURES = ("action_count", "avg_price", "total_value", "unique_users", "active_sellers")
 WHOLE_MINUTES = WindowSettings(length_seconds=60, slide_seconds=60)
 
 
 class MetricsStore(SnapshotStore):
-    """The log of window metrics: each batch adds the new totals of the groups that it changed."""
+    """The log of window metrics: each batch adds the new totals of the groups that it changed.
+
+    A store that is limited to some ``measures`` also spares its stream the state of the others.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, measures: Sequence[str] = MEASURES) -> None:
+        super().__init__(spark, root)
+        group = [field for field in METRICS if field.name not in MEASURES]
+        self.schema = StructType(group + [METRICS[name] for name in measures])
 
     def publish(self, changed: DataFrame, batch_id: int) -> None:
         """Add one batch's changed groups; a batch that changed none leaves no trace."""
@@ -25,7 +37,7 @@ class MetricsStore(SnapshotStore):
 
     def updates(self) -> DataFrame:
         """Every version of every group, with the ``batch_id`` that wrote it."""
-        return self.history("updates", METRICS)
+        return self.history("updates", self.schema)
 
     def current(self) -> DataFrame:
         """The newest version of every group."""
@@ -43,7 +55,8 @@ def start_metrics(
 
     A late event updates those of its windows that are still open and is dropped from the others.
     """
-    writer = paced_writer(window_metrics(events, windows), checkpoint_dir, settings)
+    metrics = window_metrics(events, windows).select(*store.schema.names)
+    writer = paced_writer(metrics, checkpoint_dir, settings)
     return writer.outputMode("update").foreachBatch(store.publish).start()
 
 

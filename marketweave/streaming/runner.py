@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketweave.settings import StreamSettings
+from marketweave.sources.landing import parse_events
 from marketweave.sources.replay import PER_DELIVERY, Replay
-from marketweave.sources.scratch import scratch_folder, scratch_scope
+from marketweave.sources.scratch import materialize, scratch_folder, scratch_scope
 
 BatchHandler = Callable[[DataFrame, int], None]
+Starter = Callable[[], StreamingQuery]
 
 _POLL_SECONDS = 0.05
 
@@ -26,7 +28,9 @@ class LiveTable(Protocol):
         """The table as of the batches so far."""
 
 
-def paced_writer(stream: DataFrame, checkpoint_dir: str, settings: StreamSettings) -> DataStreamWriter:
+def paced_writer(
+    stream: DataFrame, checkpoint_dir: str, settings: StreamSettings
+) -> DataStreamWriter:
     """A writer with the trigger of ``settings`` that resumes from ``checkpoint_dir``."""
     writer = stream.writeStream.option("checkpointLocation", checkpoint_dir)
     if settings.drain:
@@ -50,6 +54,21 @@ def start_batches(
     return paced_writer(stream, checkpoint_dir, settings).foreachBatch(handle_unless_empty).start()
 
 
+def start_landing(
+    lines: DataFrame, handle: BatchHandler, checkpoint_dir: str, settings: StreamSettings
+) -> StreamingQuery:
+    """Call ``handle`` with the typed events of every batch of landed lines.
+
+    There is no watermark, so each event is handled once, however late. A batch is stored after
+    parsing, because handlers read it several times and parsing is the costly part.
+    """
+
+    def handle_parsed(batch: DataFrame, batch_id: int) -> None:
+        handle(materialize(parse_events(batch), "events"), batch_id)
+
+    return start_batches(lines, handle_parsed, checkpoint_dir, settings)
+
+
 def drain(query: StreamingQuery) -> None:
     """Wait until a stream has worked off its input, whatever its trigger, and stop it."""
     try:
@@ -65,7 +84,7 @@ def replay_into(replay: Replay, handle: BatchHandler) -> None:
     replay.play(lambda: start_batches(stream, handle, checkpoint_dir, PER_DELIVERY))
 
 
-def run_together(starters: Sequence[Callable[[], StreamingQuery]], stop: Event | None = None) -> None:
+def run_together(starters: Sequence[Starter], stop: Event | None = None) -> None:
     """Run streams side by side until all have ended, ``stop`` is set or one of them fails.
 
     All are stopped in every case, and a stream's failure is raised.

@@ -13,9 +13,9 @@ from marketweave.settings import StreamSettings, WindowSettings
 from marketweave.sources.landing import parse_events, stream_lines
 from marketweave.sources.locations import Location
 from marketweave.sources.tables import freshness
-from marketweave.streaming.graph import INDICATORS, GraphStore, start_graph
+from marketweave.streaming.graph import INDICATORS, GraphStore
 from marketweave.streaming.metrics import MetricsStore, start_metrics
-from marketweave.streaming.runner import run_together
+from marketweave.streaming.runner import run_together, start_landing
 
 
 @dataclass(frozen=True)
@@ -80,12 +80,12 @@ def run_service(
     for folder in (input_dir, output_dir):
         Location(spark, folder).create_folder()
     output = ServiceOutput.at(spark, output_dir, **graph_options)
-    events = parse_events(stream_lines(spark, input_dir, settings))
-    run_together(
-        [
-            lambda: start_metrics(events, output.metrics, f"{checkpoint_dir}/metrics", settings, windows),
-            lambda: start_graph(events, output.graph, f"{checkpoint_dir}/graph", settings),
-        ],
-        stop,
-    )
+    lines = stream_lines(spark, input_dir, settings)
+    events = parse_events(lines)
+    metrics_state, graph_state = f"{checkpoint_dir}/metrics", f"{checkpoint_dir}/graph"
+    starters = [
+        lambda: start_metrics(events, output.metrics, metrics_state, settings, windows),
+        lambda: start_landing(lines, output.graph.publish, graph_state, settings),
+    ]
+    run_together(starters, stop)
     return output

@@ -14,10 +14,10 @@ from marketweave.operators.metrics import window_metrics
 from marketweave.session import session_options
 from marketweave.settings import StreamSettings, WindowSettings
 from marketweave.sources.landing import list_files, parse_events, stream_lines
-from marketweave.streaming.graph import GraphStore, start_graph
+from marketweave.streaming.graph import GraphStore
 from marketweave.streaming.health import HealthMonitor
 from marketweave.streaming.metrics import MetricsStore, start_closed_windows, start_metrics
-from marketweave.streaming.runner import start_batches
+from marketweave.streaming.runner import start_batches, start_landing
 from marketweave.streaming.service import ServiceOutput, run_service
 from tests.support import at, event, json_line, records, rows
 
@@ -65,7 +65,7 @@ def site(spark, tmp_path):
 
 
 def test_live_defaults():
-    assert StreamSettings() == StreamSettings(20, 5, drain=False, file_pattern="*.json")
+    assert StreamSettings() == StreamSettings(20, 5, drain=False)
     assert WindowSettings() == WindowSettings(60, 30, 120)
     with pytest.raises(ValueError, match="slide"):
         WindowSettings(length_seconds=10)
@@ -164,7 +164,7 @@ def test_old_snapshots_of_a_run_expire(site):
     for second in range(3):
         site.land(event(second))
     store = GraphStore(site.spark, site.output, indicators=(), keep_snapshots=2)
-    start_graph(site.events(), store, site.checkpoint, FILE_BY_FILE).awaitTermination()
+    start_landing(site.lines(), store.publish, site.checkpoint, FILE_BY_FILE).awaitTermination()
     assert rows(store.summaries()) == [(1, 3, 2), (2, 3, 2)]
 
 
