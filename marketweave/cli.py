@@ -13,17 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketweave.model import ACTIONS, EVENTS
 from marketweave.operators.dashboard import drawable_view
-from marketweave.plans.catalog import all_jobs
+from marketweave.plans.catalog import all_jobs, writes_tables
 from marketweave.session import build_session
 from marketweave.settings import StreamSettings, WindowSettings
 from marketweave.sources import landing
 from marketweave.sources.scratch import scratch_scope
 from marketweave.streaming import behaviour, cumulative
 from marketweave.streaming.graph import INDICATORS
-from marketweave.streaming.health import HealthMonitor
+from marketweave.streaming.health import HealthMonitor, read_health
 from marketweave.streaming.ingest import UniqueEvents
 from marketweave.streaming.metrics import MetricsStore, start_closed_windows, start_metrics
-from marketweave.streaming.runner import LiveTable, run_together, start_landing
+from marketweave.streaming.runner import LiveTable, run_together
 from marketweave.streaming.service import ServiceOutput, run_service
 
 LIVE_TABLES: dict[str, Callable[[SparkSession, str], LiveTable]] = {
@@ -31,9 +31,9 @@ LIVE_TABLES: dict[str, Callable[[SparkSession, str], LiveTable]] = {
     "edges": cumulative.WeightedEdges,
     "vertices": cumulative.CurrentVertices,
     "components": cumulative.GrowingComponents,
-    "sessions": behaviour.session_report,
-    "trends": behaviour.trend_report,
-    "bursts": behaviour.burst_report,
+    "sessions": behaviour.Sessions,
+    "trends": behaviour.TrendBoard,
+    "bursts": behaviour.BurstAlerts,
     "conversions": behaviour.ConversionLog,
 }
 
@@ -70,9 +70,9 @@ def follow(args: Namespace) -> None:
     """Keep one live table up to date from a landing folder."""
     spark, settings = build_session(master=args.master), _pace(args)
     table = LIVE_TABLES[args.table](spark, args.output)
-    lines = landing.stream_lines(spark, args.input, settings, args.archive)
+    events = landing.parse_events(landing.stream_lines(spark, args.input, settings, args.archive))
     with _stop_on_signals() as stop:
-        run_together([partial(start_landing, lines, table.update, args.checkpoint, settings)], stop)
+        run_together([partial(table.follow, events, args.checkpoint, settings)], stop)
 
 
 def close(args: Namespace) -> None:
@@ -91,11 +91,13 @@ def show(args: Namespace) -> None:
 
 def dashboard(args: Namespace) -> None:
     """Print or save one part of the dashboard from the output of the service."""
-    output = ServiceOutput.at(build_session(master=args.master), args.output)
+    spark = build_session(master=args.master)
+    output = ServiceOutput.at(spark, args.output)
     parts = {
         "figures": output.figures,
         "graph": lambda: drawable_view(output.graph.current(), args.actions),
         "freshness": output.freshness,
+        "health": partial(read_health, spark, f"{args.output}/health"),
     }
     _deliver(parts[args.part](), args)
 
@@ -114,7 +116,12 @@ def jobs(args: Namespace) -> None:
 
 def run(args: Namespace) -> None:
     """Run one job over a data folder and print or save its result."""
-    _deliver(all_jobs()[args.job](build_session(master=args.master), args.data), args)
+    job = all_jobs()[args.job]
+    if args.output:
+        if not writes_tables(job):
+            raise SystemExit(f"{args.job} writes no tables; use --save to keep its result")
+        job = partial(job, output_dir=args.output)
+    _deliver(job(build_session(master=args.master), args.data), args)
 
 
 def build_parser() -> ArgumentParser:
@@ -151,7 +158,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--output", required=True, help="output folder of the stream")
 
     options = command(dashboard, _result_options)
-    options.add_argument("part", choices=("figures", "graph", "freshness"))
+    options.add_argument("part", choices=("figures", "graph", "freshness", "health"))
     options.add_argument("--output", required=True, help="output folder of the service")
     options.add_argument("--actions", nargs="*", default=ACTIONS, help="actions drawn as edges")
 
@@ -164,6 +171,7 @@ def build_parser() -> ArgumentParser:
     options = command(run, _result_options)
     options.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name listed by 'jobs'")
     options.add_argument("--data", required=True, help="folder with the input tables")
+    options.add_argument("--output", help="keep the tables that the job writes in this folder")
     return parser
 
 

@@ -2,14 +2,16 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, VariantType
 
+from marketweave.functions.columns import lookup
 from marketweave.model import DOUBLE, TEXT, schema_of
 
 # The keys between "timestamp" and "price", those that must be filled, and the written time format.
 TEXT_KEYS = ("user_id", "user_city", "product_id", "product_cat", "seller_id", "action_type")
 REQUIRED_KEYS = ("user_id", "product_id", "seller_id", "action_type")
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
+WRITE_OPTIONS = {"timestampFormat": TIME_FORMAT, "timeZone": "UTC", "lineSep": "\n"}
 
 VALID = "ok"
 
@@ -18,19 +20,21 @@ WIRE_SCHEMA = schema_of(_TEXTS, price=DOUBLE)
 # A variant accepts any JSON value, which lets a malformed price be told from a missing one.
 _UNCHECKED_SCHEMA = schema_of(_TEXTS, price=VariantType())
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The kind of a JSON value by its first character; all others begin a number.
+_KINDS = {'"': "text", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 
 _ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 _MINUTES_BEFORE_ZONE = r"(T\d\d:\d\d)(?=[Z+-])"
 
 
-def decode_line(line: Column) -> Column:
+def decode_line(line: Column, schema: DataType = _UNCHECKED_SCHEMA) -> Column:
     """The unchecked fields of a line, or null if it is not exactly one JSON object.
 
     ``from_json`` ignores whatever follows the first value. Parsed as the head of a two-element
     array, a line with such a tail is malformed, as it should be.
     """
     wrapped = F.concat(F.lit("["), line, F.lit(",null]"))
-    values = F.from_json(wrapped, ArrayType(_UNCHECKED_SCHEMA), _STRICT_JSON)
+    values = F.from_json(wrapped, ArrayType(schema), _STRICT_JSON)
     return F.transform(F.array(values), _lone_object)[0]
 
 
@@ -38,10 +42,21 @@ def _lone_object(values: Column) -> Column:
     return F.when((F.size(values) == 2) & F.get(values, 1).isNull(), F.get(values, 0))
 
 
+def all_entries(line: Column) -> Column:
+    """Every top-level key of a line with its value, expected or not; null for a broken line."""
+    return decode_line(line, MapType(TEXT, VariantType()))
+
+
+def kind_of(value: Column) -> Column:
+    """Whether one of ``all_entries`` is text, a number, a boolean, null, an object or an array."""
+    return lookup(F.substring(F.coalesce(F.to_json(value), F.lit("null")), 1, 1), _KINDS, "number")
+
+
 def parse_instant(text: Column) -> Column:
     """An ISO-8601 time with ``Z`` or an offset as a timestamp; null for anything else."""
     with_seconds = F.regexp_replace(text, _MINUTES_BEFORE_ZONE, "$1:00")
-    return F.when(text.rlike(_ISO_INSTANT), with_seconds.try_cast("timestamp"))
+    instant = F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp"))
+    return F.when(text.rlike(_ISO_INSTANT), instant)
 
 
 def _parse_number(value: Column) -> Column:
@@ -72,7 +87,11 @@ def verdict(fields: Column) -> Column:
     )
 
 
+def record_columns() -> list[Column]:
+    """A row's event under the keys of the wire format, to be written with ``WRITE_OPTIONS``."""
+    return [F.col("event_time").alias("timestamp"), *map(F.col, TEXT_KEYS), F.col("price")]
+
+
 def encode_event() -> Column:
     """A row's event as one JSON line: whole UTC seconds, nulls left out, Unicode unescaped."""
-    fields = F.struct(F.col("event_time").alias("timestamp"), *TEXT_KEYS, "price")
-    return F.to_json(fields, {"timestampFormat": TIME_FORMAT, "timeZone": "UTC"})
+    return F.to_json(F.struct(*record_columns()), WRITE_OPTIONS)

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketweave.functions.columns import present
-from marketweave.functions.frames import union_all
+from marketweave.functions.frames import shuffle_width, union_all
 from marketweave.operators.graph import both_ways
 from marketweave.operators.ordering import sum_before, top_per_group, with_running
 from marketweave.operators.skew import lookup_join
+from marketweave.settings import TILE_ROWS
 from marketweave.sources.scratch import materialize
 
 # Weights are whole numbers of this many parts, so that their sums do not depend on row order.
@@ -65,7 +66,10 @@ def _popular_candidates(seen: DataFrame, k: int) -> DataFrame:
 
 def recommend(events: DataFrame, k: int = 10) -> DataFrame:
     """For each user, the ``k`` unseen products they are most likely to act on next."""
-    seen = materialize(discoveries(events), "discoveries")
+    # Every discovery fans out into many candidates, so a crawler's are shared out among the tasks.
+    stretch = F.floor(F.col("position") / TILE_ROWS.of(events.sparkSession))
+    seen = discoveries(events).repartition(shuffle_width(events), "user_id", stretch)
+    seen = materialize(seen, "discoveries")
     model = materialize(transitions(seen), "transitions")
     related = lookup_join(seen, model, "product_id").select("user_id", "neighbour", "weight")
     scores = (

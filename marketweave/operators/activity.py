@@ -5,10 +5,18 @@ from pyspark.sql import functions as F
 
 from marketweave.functions.columns import cube_level, is_action, present
 from marketweave.functions.money import cents_sum, euros
-from marketweave.functions.times import HOUR, MINUTE, period_number, period_start, utc_day
+from marketweave.functions.times import (
+    HOUR,
+    MICROS_PER_SECOND,
+    MINUTE,
+    micros_between,
+    period_number,
+    period_start,
+    utc_day,
+)
 from marketweave.model import ACTIONS, PURCHASE
 from marketweave.operators.dashboard import action_shares
-from marketweave.operators.ordering import top_per_group
+from marketweave.operators.ordering import max_before, min_after, top_per_group, with_running
 
 
 def top_cities_per_day(events: DataFrame, k: int = 10) -> DataFrame:
@@ -86,3 +94,50 @@ def retention(events: DataFrame) -> DataFrame:
         .withColumn("cohort_users", F.max("active_users").over(Window.partitionBy("cohort_day")))
         .withColumn("retention", F.col("active_users") / F.col("cohort_users"))
     )
+
+
+def city_moves(events: DataFrame) -> DataFrame:
+    """How often, and by how many users, one city is followed by another in a user's events.
+
+    Moves are why a user can have several vertex rows. Of several cities at one instant, the
+    greatest counts.
+    """
+    stays = (
+        events.where(present("user_id", "event_time", "user_city"))
+        .groupBy("user_id", "event_time")
+        .agg(F.max("user_city").alias("city"))
+    )
+    previous = max_before(F.struct("event_time", "city"))
+    return (
+        with_running(stays, ["event_time"], ["user_id"], previous=previous)
+        .where(F.col("previous.city") != F.col("city"))
+        .groupBy(F.col("previous.city").alias("from_city"), F.col("city").alias("to_city"))
+        .agg(F.count("*").alias("moves"), F.count_distinct("user_id").alias("users"))
+    )
+
+
+def action_transitions(events: DataFrame) -> DataFrame:
+    """What a user does next on a product after each known action, how often, and how soon.
+
+    A null ``next_action`` stands for nothing more. Copies of an event count once, and actions at
+    one instant are taken in the order like, VOUT, purchase.
+    """
+    pair, code = ["user_id", "product_id"], F.col("action_type")
+    steps = (
+        events.where(present(*pair, "event_time") & code.isin(*ACTIONS))
+        .select(*pair, "event_time", code.alias("action"))
+        .distinct()
+        .withColumn("step", F.array_position(F.lit(list(ACTIONS)), F.col("action")))
+    )
+    following = min_after(F.struct("event_time", "step", "action"))
+    wait = micros_between("event_time", "following.event_time").cast("decimal(20, 0)")
+    counts = (
+        with_running(steps, ["event_time", "step"], pair, following=following)
+        .groupBy("action", F.col("following.action").alias("next_action"))
+        .agg(
+            F.count("*").alias("transitions"),
+            (F.sum(wait).cast("double") / F.count("*") / MICROS_PER_SECOND).alias("mean_seconds"),
+        )
+    )
+    total = F.sum("transitions").over(Window.partitionBy("action"))
+    return counts.withColumn("share", F.col("transitions") / total)

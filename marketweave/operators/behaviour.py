@@ -1,9 +1,11 @@
 """Visits, trends, bursts and conversions.
 
-Each comes in two steps so that it can be kept up to date batch by batch: *tallies* that can be
-merged whatever the order of arrival, and a result that is derived from the merged tallies.
+Visits and bursts come in two steps so that they can be kept up to date batch by batch: *tallies*
+that can be merged whatever the order of arrival, and a result that is derived from the tallies.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +19,8 @@ from marketweave.functions.times import (
     period_number,
     sliding_window,
 )
-from marketweave.model import LIKE, PURCHASE
-from marketweave.operators.metrics import flatten_window
+from marketweave.model import DOUBLE, LIKE, LONG, PURCHASE, TEXT, TIME, schema_of
+from marketweave.operators.metrics import flatten_window, with_watermark
 from marketweave.operators.ordering import top_per_group
 from marketweave.operators.skew import lookup_join
 from marketweave.settings import WindowSettings
@@ -26,6 +28,18 @@ from marketweave.settings import WindowSettings
 SESSION_GAP_SECONDS = 30 * MINUTE
 TREND_WINDOWS = WindowSettings(length_seconds=HOUR, slide_seconds=30 * MINUTE)
 
+SESSIONS = schema_of(
+    user_id=TEXT,
+    session_start=TIME,
+    session_end=TIME,
+    action_count=LONG,
+    products=LONG,
+    purchase_count=LONG,
+)
+CONVERSIONS = schema_of(
+    user_id=TEXT, product_id=TEXT, purchase_time=TIME, like_time=TIME, lag_seconds=DOUBLE
+)
+
 # How each measure of a tally is merged. All other columns of a tally are its key.
 _MERGE_BY = {
     "action_count": F.sum,
@@ -42,6 +56,12 @@ def merge_tallies(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy(*key).agg(*measures)
 
 
+def highest(versions: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The newest version of rows whose ``measures`` only rise; the other columns are the key."""
+    key = (name for name in versions.columns if name not in measures)
+    return versions.groupBy(*key).agg(*(F.max(name).alias(name) for name in measures))
+
+
 def _counted(events: DataFrame) -> DataFrame:
     purchases = F.when(is_action(PURCHASE), 1).otherwise(0)
     return events.withColumns(
@@ -86,17 +106,21 @@ def sessions(tallies: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Data
     )
 
 
-def trend_tallies(events: DataFrame, windows: WindowSettings = TREND_WINDOWS) -> DataFrame:
-    """Events keyed by window and product."""
-    counted = _counted(events.where(present("product_id")))
+def product_activity(events: DataFrame, windows: WindowSettings = TREND_WINDOWS) -> DataFrame:
+    """Actions and purchases per window and product, from a table or a stream of events."""
     return flatten_window(
-        counted.select(sliding_window(windows), "product_id", "action_count", "purchase_count")
+        with_watermark(events.where(present("product_id")), windows)
+        .groupBy(sliding_window(windows), "product_id")
+        .agg(
+            F.count("*").alias("action_count"),
+            F.count_if(is_action(PURCHASE)).alias("purchase_count"),
+        )
     )
 
 
-def trend_board(tallies: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` most active products of each window, from merged tallies."""
-    board = top_per_group(tallies, ["window_start"], [F.desc("action_count"), "product_id"], k)
+def trend_board(activity: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most active products of each window, from their ``product_activity``."""
+    board = top_per_group(activity, ["window_start"], [F.desc("action_count"), "product_id"], k)
     return board.select(
         "window_start", "window_end", "rank", "product_id", "action_count", "purchase_count"
     )

@@ -39,20 +39,30 @@ def component_labels(links: DataFrame, max_passes: int = MAX_PASSES) -> DataFram
     Direction and repeats do not matter. A link with one null end only introduces its other end.
     """
     ends = links.select(F.coalesce("src", "dst"), F.coalesce("dst", "src")).toDF("src", "dst")
-    groups, bridges = _collapse(ends.where(present("src")))
+    memberships = _collapse(ends.where(present("src")))
+    if _fits_one_block(memberships):
+        return _label_last_block(memberships)
+    groups, bridges = _groups_and_bridges(memberships)
     return _follow(groups, _label_bridges(bridges, max_passes))
 
 
 def label_vertices(vertices: DataFrame, links: DataFrame) -> DataFrame:
     """The vertex rows with their ``component``; an id without links is its own."""
-    labelled = lookup_join(vertices, component_labels(links), "id", "left")
+    return with_components(vertices, component_labels(links))
+
+
+def with_components(vertices: DataFrame, labels: DataFrame) -> DataFrame:
+    """The vertex rows with the ``component`` that ``labels`` gives their id, or else the id."""
+    # Even a hub has just one vertex row per label, so this join needs no salt.
+    labelled = vertices.join(labels, "id", "left")
     return labelled.select(*vertices.columns, F.coalesce("component", "id").alias("component"))
 
 
 def label_stored_graph(graph: Graph) -> DataFrame:
     """The ``component`` of each vertex id, ignoring edges that end at an unknown id."""
-    ids = graph.vertices.where(present("id")).select("id").distinct()
-    return label_vertices(ids, edges_among(graph.edges.select("src", "dst").distinct(), ids))
+    ids = graph.vertices.select("id")
+    loops = ids.select("id", "id").toDF("src", "dst")
+    return component_labels(edges_among(graph.edges.select("src", "dst"), ids).union(loops))
 
 
 def count_components(labels: DataFrame) -> DataFrame:
@@ -68,14 +78,14 @@ def component_sizes(labels: DataFrame) -> DataFrame:
 def _label_bridges(links: DataFrame, max_passes: int) -> DataFrame:
     steps: list[DataFrame] = []
     passes = 0
-    while links.count() > BLOCK_LINKS.of(links.sparkSession):
+    while not _fits_one_block(links):
         if passes == max_passes:
             raise NotConverged(f"components are unfinished after {max_passes} passes")
         passes += 1
         hooks, contracted = _hook(links, seed=passes)
-        groups, links = _collapse(contracted)
+        groups, links = _groups_and_bridges(_collapse(contracted))
         steps += [hooks, groups]
-    labels = _label_blocks(links.coalesce(1))
+    labels = _label_last_block(links)
     if not steps:
         return labels
     for step in reversed(steps):
@@ -85,9 +95,22 @@ def _label_bridges(links: DataFrame, max_passes: int) -> DataFrame:
     return _follow(labels, smallest)
 
 
-def _collapse(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each id's group, and the links between groups that share an id."""
-    memberships = materialize(_label_blocks(links), "memberships")
+def _collapse(links: DataFrame) -> DataFrame:
+    """The group (``component``) of each ``id`` in every block that it occurs in."""
+    # A retried task may cut its blocks differently, so later steps must read one stored attempt.
+    return materialize(_label_blocks(links), "memberships")
+
+
+def _fits_one_block(links: DataFrame) -> bool:
+    return links.count() <= BLOCK_LINKS.of(links.sparkSession)
+
+
+def _label_last_block(links: DataFrame) -> DataFrame:
+    return _label_blocks(links.toDF("src", "dst").coalesce(1))
+
+
+def _groups_and_bridges(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One group for each id, and the links between groups that share an id."""
     first = F.min("component").over(Window.partitionBy("id"))
     bridges = memberships.select(F.col("component").alias("src"), first.alias("dst"))
     return (
@@ -124,8 +147,10 @@ def _label_blocks(links: DataFrame) -> DataFrame:
     # Nested functions are shipped by value, so executors do not need this package installed.
     def label(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         ends = pa.concat_arrays([batch[end] for end in ("src", "dst") for batch in batches])
-        ids = pc.unique(ends).sort()
-        src, dst = pc.index_in(ends, ids).to_numpy().reshape(2, -1)
+        encoded = ends.dictionary_encode()
+        order = pc.sort_indices(encoded.dictionary).to_numpy()
+        ids, place = encoded.dictionary.take(order), np.argsort(order)
+        src, dst = place[encoded.indices.to_numpy()].reshape(2, -1)
         root = np.arange(len(ids))
         while len(src):
             np.minimum.at(root, np.maximum(src, dst), np.minimum(src, dst))

@@ -14,6 +14,10 @@ from marketweave.functions.columns import emit, present, record
 from marketweave.model import ACTIONS, OFFER, PRODUCT, SELLER, USER, VERTEX_TYPES
 from marketweave.operators.skew import lookup_join
 
+# The event columns that name vertices, and all those that a graph is built from.
+ID_COLUMNS = ("user_id", "seller_id", "product_id")
+GRAPH_COLUMNS = (*ID_COLUMNS, "user_city", "product_cat", "action_type")
+
 # The event columns that give the id and the label of each type of vertex.
 _VERTEX_COLUMNS = {
     USER: ("user_id", "user_city"),
@@ -97,7 +101,7 @@ def degrees(edges: DataFrame) -> DataFrame:
 
 def with_degrees(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """The vertex rows that have an id, with its degrees; 0 for an id without edges."""
-    counted = lookup_join(vertices.where(present("id")), degrees(edges), "id", "left")
+    counted = vertices.where(present("id")).join(degrees(edges), "id", "left")
     return counted.fillna(0, ["out_degree", "in_degree", "degree"])
 
 

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketweave.functions.columns import is_action, present
+from marketweave.functions.columns import emit, is_action, present, record
 from marketweave.functions.frames import union_all
 from marketweave.functions.money import money_sum
 from marketweave.functions.times import period_number
-from marketweave.model import OFFER, PRODUCT, PURCHASE
+from marketweave.model import OFFER, PRODUCT, PURCHASE, USER
 from marketweave.operators.components import component_labels, component_sizes
 from marketweave.operators.graph import (
+    ID_COLUMNS,
     Graph,
     build_graph,
     event_links,
@@ -39,7 +40,7 @@ def top_products(graph: Graph, k: int = 10) -> DataFrame:
         F.count_if(F.col("relationship") == PURCHASE).alias("purchase_edges"),
         F.count_if(F.col("relationship") == OFFER).alias("offer_edges"),
     )
-    counted = lookup_join(products, entering, "id", "left").fillna(0)
+    counted = products.join(entering, "id", "left").fillna(0)
     return top_per_group(counted, ["label"], [F.desc("in_degree"), "id"], k).select(
         F.col("label").alias("product_cat"),
         "rank",
@@ -56,6 +57,58 @@ def size_histogram(labels: DataFrame) -> DataFrame:
     return sizes.groupBy("component_size").agg(F.count("*").alias("component_count"))
 
 
+def component_origins(old: DataFrame, new: DataFrame) -> DataFrame:
+    """For each component in the labels ``new``, where its ids stood in the labels ``old``.
+
+    Its ``origin`` is ``new``, ``continued`` or ``merged`` as they come from none, one or several of
+    the old components.
+    """
+    sources = F.col("old_components")
+    origin = F.when(sources == 0, "new").when(sources == 1, "continued").otherwise("merged")
+    return (
+        new.join(old.withColumnRenamed("component", "old_component"), "id", "left")
+        .groupBy("component")
+        .agg(
+            F.count("*").alias("id_count"),
+            F.count_if(~present("old_component")).alias("new_ids"),
+            F.count_distinct("old_component").alias("old_components"),
+        )
+        .withColumn("origin", origin)
+    )
+
+
+def community_profiles(user_products: DataFrame, members: DataFrame) -> DataFrame:
+    """The size of each community in ``members``, and how well it holds its links together.
+
+    ``modularity`` is the share of all links that lie inside it, less the share expected by chance
+    (Barber, "Modularity and Community Detection in Bipartite Networks", 2007). The nearer the
+    column's sum is to 1, the more the marketplace really falls into separate markets.
+    """
+    links = user_products
+    for vertex_type, end in ((USER, "user"), (PRODUCT, "product")):
+        labels = of_type(members, vertex_type).select("id", "community").toDF(f"{end}_id", end)
+        links = lookup_join(links, labels, f"{end}_id", keys_from=user_products)
+    user, product = F.col("user"), F.col("product")
+    ends = [
+        record(community=user, side=USER, inside=user == product),
+        record(community=product, side=PRODUCT, inside=False),
+    ]
+    total = user_products.agg(F.count("*")).scalar()
+    by_chance = (F.col("user_links") / total) * (F.col("product_links") / total)
+    return (
+        union_all([members.select("community", "type"), links.select(emit(ends))])
+        .groupBy("community")
+        .agg(
+            F.count_if(F.col("type") == USER).alias("users"),
+            F.count_if(F.col("type") == PRODUCT).alias("products"),
+            F.count_if(F.col("side") == USER).alias("user_links"),
+            F.count_if(F.col("side") == PRODUCT).alias("product_links"),
+            F.count_if("inside").alias("inner_links"),
+        )
+        .withColumn("modularity", F.col("inner_links") / total - by_chance)
+    )
+
+
 def purchase_networks(events: DataFrame) -> DataFrame:
     """The members and the turnover of each network that purchases alone connect."""
     purchases = events.where(is_action(PURCHASE) & present("product_id"))
@@ -77,8 +130,8 @@ def slot_indicators(events: DataFrame, slot_seconds: int = 5) -> DataFrame:
     """The size and the number of components of each arrival slot's own graph, all in one job."""
     slotted = events.withColumn("slot", period_number("landed_at", slot_seconds))
     # With its slot in front, an id is a different vertex in every slot.
-    ids = ("user_id", "seller_id", "product_id")
-    separated = slotted.withColumns({name: F.concat("slot", F.lit("/"), name) for name in ids})
+    prefixed = {name: F.concat("slot", F.lit("/"), name) for name in ID_COLUMNS}
+    separated = slotted.withColumns(prefixed)
     roots = component_labels(event_links(separated)).where(F.col("id") == F.col("component"))
     components = roots.select(
         F.substring_index("id", "/", 1).cast("long").alias("slot"),

@@ -12,9 +12,16 @@ from pyspark.sql import functions as F
 
 from marketweave.functions.columns import emit, present, record
 from marketweave.functions.money import money_sum
-from marketweave.functions.times import period_number, sliding_window
+from marketweave.functions.times import (
+    HOUR,
+    MICROS_PER_SECOND,
+    micros_between,
+    period_number,
+    period_start,
+    sliding_window,
+)
 from marketweave.operators.metrics import flatten_window
-from marketweave.operators.ordering import max_before, with_running
+from marketweave.operators.ordering import exact_median, max_before, with_running
 from marketweave.operators.skew import lookup_join
 from marketweave.settings import WindowSettings
 from marketweave.sources.scratch import materialize
@@ -84,6 +91,28 @@ def understated_windows(events: DataFrame, windows: WindowSettings = WindowSetti
     return flatten_window(groups.where(F.col("live_count") < F.col("true_count")))
 
 
+def arrival_lags(events: DataFrame, allowed_seconds: int = 120) -> DataFrame:
+    """Per hour of arrival, how long timed events took to land.
+
+    ``early_events`` landed before their own time, which points to a producer's clock, and
+    ``late_events`` took more than ``allowed_seconds``.
+    """
+    lag = F.col("lag")
+    lags = events.where(present("event_time")).select(
+        period_start("landed_at", HOUR).alias("hour_start"),
+        micros_between("event_time", "landed_at").alias("lag"),
+    )
+    counts = lags.groupBy("hour_start").agg(
+        F.count("*").alias("event_count"),
+        F.count_if(lag < 0).alias("early_events"),
+        F.count_if(lag > allowed_seconds * MICROS_PER_SECOND).alias("late_events"),
+        (F.max(lag) / MICROS_PER_SECOND).alias("max_lag_seconds"),
+    )
+    median = (F.col("median") / MICROS_PER_SECOND).alias("median_lag_seconds")
+    medians = exact_median(lags, ["hour_start"], lag).select("hour_start", median)
+    return counts.join(medians, "hour_start")
+
+
 def missing_ranges(rows: DataFrame, number: str = "file_no") -> DataFrame:
     """The runs of values that are absent between the least and the greatest of a numbering.
 

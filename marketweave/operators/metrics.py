@@ -1,16 +1,27 @@
 """Sliding-window activity metrics, and reports over their stored versions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketweave.functions.columns import is_action
+from marketweave.functions.columns import is_action, present
 from marketweave.functions.money import cents_sum, euros, money_mean, money_sum
 from marketweave.functions.times import HOUR, MINUTE, period_start, sliding_window, window_bounds
-from marketweave.model import METRICS, PURCHASE
-from marketweave.operators.ordering import sum_before, with_running
+from marketweave.model import DOUBLE, LONG, METRICS, PURCHASE, TEXT, TIME, schema_of
+from marketweave.operators.ordering import max_before, sum_before, with_running
 from marketweave.settings import WindowSettings
 
 METRIC_KEY = ("window_start", "product_cat", "action_type")
+MEASURES = ("action_count", "avg_price", "total_value", "unique_users", "active_sellers")
+CITY_ACTIVITY = schema_of(
+    window_start=TIME,
+    window_end=TIME,
+    user_city=TEXT,
+    action_count=LONG,
+    purchase_count=LONG,
+    purchase_value=DOUBLE,
+)
 
 
 def with_watermark(events: DataFrame, windows: WindowSettings) -> DataFrame:
@@ -26,9 +37,12 @@ def flatten_window(rows: DataFrame) -> DataFrame:
 
 
 def window_metrics(
-    events: DataFrame, windows: WindowSettings = WindowSettings(), exact_counts: bool = False
+    events: DataFrame,
+    windows: WindowSettings = WindowSettings(),
+    exact_counts: bool = False,
+    measures: Sequence[str] = MEASURES,
 ) -> DataFrame:
-    """Activity per window, category and action, from a table or a stream of events.
+    """The chosen ``measures`` per window, category and action, from a table or a stream of events.
 
     Users and sellers are estimated with sketches of fixed size, so that the state of a window does
     not grow with its audience. On a table, ``exact_counts`` counts them exactly.
@@ -36,16 +50,17 @@ def window_metrics(
     if exact_counts and events.isStreaming:
         raise ValueError("exact distinct counts need a table; a stream can only estimate them")
     count_distinct = F.count_distinct if exact_counts else F.approx_count_distinct
+    aggregates = {
+        "action_count": F.count("*"),
+        "avg_price": money_mean(F.col("price")),
+        "total_value": money_sum(F.col("price")),
+        "unique_users": count_distinct("user_id"),
+        "active_sellers": count_distinct("seller_id"),
+    }
     return flatten_window(
         with_watermark(events, windows)
         .groupBy(sliding_window(windows), "product_cat", "action_type")
-        .agg(
-            F.count("*").alias("action_count"),
-            money_mean(F.col("price")).alias("avg_price"),
-            money_sum(F.col("price")).alias("total_value"),
-            count_distinct("user_id").alias("unique_users"),
-            count_distinct("seller_id").alias("active_sellers"),
-        )
+        .agg(*(aggregates[name].alias(name) for name in measures))
     )
 
 
@@ -104,3 +119,26 @@ def hourly_rollup(metrics: DataFrame) -> DataFrame:
         F.count("*").alias("active_minutes"),
         F.max("actions").alias("peak_minute_count"),
     )
+
+
+def audit_updates(updates: DataFrame, windows: WindowSettings = WindowSettings()) -> DataFrame:
+    """The number of ``violations`` of each check on a log of changed metrics, by ``check_name``.
+
+    A count that does not rise from one version to the next means that the stream lost its state,
+    and a misplaced window that it ran with other settings.
+    """
+    versions = updates.groupBy(*updates.columns).agg(F.count("*").alias("copies"))
+    count = F.col("action_count")
+    ordered = with_running(versions, ["batch_id"], METRIC_KEY, earlier_count=max_before(count))
+    start, end = F.col("window_start"), F.col("window_end")
+    misplaced = (start != period_start(start, windows.slide_seconds)) | (
+        F.unix_seconds(end) - F.unix_seconds(start) != windows.length_seconds
+    )
+    counts = ordered.agg(
+        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("replayed_row"),
+        F.count_if(count <= F.col("earlier_count")).alias("count_not_rising"),
+        F.count_if(misplaced).alias("misplaced_window"),
+        F.count_if(present("avg_price") != present("total_value")).alias("mean_or_sum_alone"),
+        F.count_if(F.greatest("unique_users", "active_sellers") > count).alias("audience_too_high"),
+    )
+    return counts.unpivot([], counts.columns, "check_name", "violations")

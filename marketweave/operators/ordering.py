@@ -15,11 +15,15 @@ _BLOCK = "_block"
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of the rows strictly before a row or, with ``backward``, strictly after it."""
+    """An aggregate of the rows strictly before a row or, with ``backward``, strictly after it.
+
+    ``combine`` merges two partial results in Spark, and ``fold`` does so for a list in Python.
+    """
 
     value: Column
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
+    fold: Callable[[list], object]
     backward: bool = False
 
     def frame(self, partition_by: Sequence[str], order_by: Sequence[str]) -> WindowSpec:
@@ -29,6 +33,15 @@ class Running:
         window = Window.partitionBy(*partition_by).orderBy(*order)
         return window.rowsBetween(Window.unboundedPreceding, -1)
 
+    def carries(self, totals: Sequence[object]) -> list[object]:
+        """What each of a series of blocks starts from, given the aggregates of the blocks."""
+        carried, carries = None, []
+        for total in reversed(totals) if self.backward else totals:
+            carries.append(carried)
+            if total is not None:
+                carried = total if carried is None else self.fold([carried, total])
+        return carries[::-1] if self.backward else carries
+
 
 def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
@@ -36,22 +49,22 @@ def _add(left: Column, right: Column) -> Column:
 
 def sum_before(value: Column) -> Running:
     """The sum of ``value`` over the earlier rows; 0 if there is none."""
-    return Running(value, F.sum, _add)
+    return Running(value, F.sum, _add, sum)
 
 
 def sum_after(value: Column) -> Running:
     """The sum of ``value`` over the later rows; 0 if there is none."""
-    return Running(value, F.sum, _add, backward=True)
+    return Running(value, F.sum, _add, sum, backward=True)
 
 
 def max_before(value: Column) -> Running:
     """The greatest non-null ``value`` of the earlier rows."""
-    return Running(value, F.max, F.greatest)
+    return Running(value, F.max, F.greatest, max)
 
 
 def min_after(value: Column) -> Running:
     """The least non-null ``value`` of the later rows."""
-    return Running(value, F.min, F.least, backward=True)
+    return Running(value, F.min, F.least, min, backward=True)
 
 
 def with_running(
@@ -60,10 +73,11 @@ def with_running(
     """Add running aggregates in ascending order of ``order_by``, which must be unique per group.
 
     Groups of ordinary size get a plain window. Hot groups, and the single group that there is
-    without ``partition_by``, are cut into ranges that are handled in parallel.
+    without ``partition_by``, are cut into ranges that are handled in parallel. Over a whole table
+    the aggregated values have to be numbers.
     """
     if not partition_by:
-        return _run_in_ranges(rows, order_by, partition_by, columns)
+        return _run_over_table(rows, order_by, columns)
     if not is_small(rows):
         # Finding and separating the hot groups takes several passes.
         rows = materialize(rows, "groups")
@@ -92,20 +106,40 @@ def _run_in_groups(
     )
 
 
+def _cut_into_blocks(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    # Range bounds are sampled, so the cut is stored: totals and rows must see the same blocks.
+    ranges = rows.repartitionByRange(*order_by)
+    return materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()), "ranges")
+
+
+def _block_totals(blocks: DataFrame, key: Sequence[str], runs: Mapping[str, Running]) -> DataFrame:
+    totals = (run.aggregate(run.value).alias(name) for name, run in runs.items())
+    return blocks.groupBy(*key, _BLOCK).agg(*totals)
+
+
+def _run_over_table(
+    rows: DataFrame, order_by: Sequence[str], columns: Mapping[str, Running]
+) -> DataFrame:
+    blocks = _cut_into_blocks(rows, order_by)
+    # One row per task of the shuffle, whatever the size of the table.
+    totals = {row[_BLOCK]: row.asDict() for row in _block_totals(blocks, [], columns).collect()}
+    in_order = [totals.get(block, {}) for block in range(max(totals, default=0) + 1)]
+
+    def carried(name: str) -> Column:
+        return F.lit(columns[name].carries([total.get(name) for total in in_order]))[F.col(_BLOCK)]
+
+    return _run_in_groups(blocks, order_by, [_BLOCK], columns, carried).drop(_BLOCK)
+
+
 def _run_in_ranges(
     rows: DataFrame,
     order_by: Sequence[str],
     partition_by: Sequence[str],
     columns: Mapping[str, Running],
 ) -> DataFrame:
-    # Range bounds are sampled, so the cut is stored: totals and rows must see the same blocks.
-    ranges = rows.repartitionByRange(*partition_by, *order_by)
-    blocks = materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()), "ranges")
+    blocks = _cut_into_blocks(rows, [*partition_by, *order_by])
     blocks = blocks.withColumn("_part", F.struct(*partition_by, _BLOCK))
-    totals = blocks.groupBy("_part", *partition_by, _BLOCK).agg(
-        *(run.aggregate(run.value).alias(name) for name, run in columns.items())
-    )
-    carries = totals.select(
+    carries = _block_totals(blocks, ["_part", *partition_by], columns).select(
         "_part",
         *(
             run.aggregate(F.col(name)).over(run.frame(partition_by, [_BLOCK])).alias(name)

@@ -1,6 +1,6 @@
 """Asking prices: their history, their spread and their outliers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketweave.functions.columns import present
@@ -57,3 +57,34 @@ def price_quantiles(events: DataFrame, accuracy: int = 2000) -> DataFrame:
         .withColumns({name: F.col("estimates")[index] for index, name in enumerate(QUANTILES)})
         .drop("estimates")
     )
+
+
+def price_index(events: DataFrame, factor: int = 10) -> DataFrame:
+    """A daily index of each category's asking prices that starts at 100.
+
+    The average price moves whenever other listings draw the traffic. The index only compares a
+    listing's lowest positive price with its own of the day before, and chains the geometric means
+    of those ratios. A ratio beyond ``factor`` either way is taken for a typing error.
+    """
+    price, day = F.col("price"), F.col("event_day")
+    quotes = (
+        events.where(present("product_id", "product_cat", "event_time") & (price > 0))
+        .groupBy("product_id", "product_cat", utc_day("event_time").alias("event_day"))
+        .agg(F.min(cents(price)).alias("price"))
+    )
+    # Both windows hold one row per day, however many events a listing or a category draws.
+    listing = Window.partitionBy("product_id", "product_cat").orderBy(day)
+    so_far = Window.partitionBy("product_cat").orderBy(day)
+    before = F.when(F.lag(day).over(listing) == day - 1, F.lag(price).over(listing))
+    plausible = (price <= before * factor) & (before <= price * factor)
+    return (
+        quotes.withColumn("change", F.when(plausible, F.log(price / before)))
+        .groupBy("product_cat", day)
+        .agg(
+            F.count("*").alias("listings"),
+            F.count("change").alias("matched_listings"),
+            F.coalesce(F.avg("change"), F.lit(0.0)).alias("change"),
+        )
+        .withColumn("price_index", 100 * F.exp(F.sum("change").over(so_far)))
+        .drop("change")
+    )

@@ -1,15 +1,16 @@
 """How interest turns into purchases, and how sellers fare against each other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketweave.functions.columns import is_action, lookup, present
-from marketweave.functions.money import money_sum
-from marketweave.functions.times import MICROS_PER_SECOND, micros_between
+from marketweave.functions.columns import is_action, present
+from marketweave.functions.frames import union_all
+from marketweave.functions.money import cents_sum, euros, money_sum
+from marketweave.functions.times import HOUR, MICROS_PER_SECOND, micros_between
 from marketweave.model import LIKE, PURCHASE, VOUT
 from marketweave.operators.ordering import (
     exact_median,
-    min_after,
+    most_frequent,
     sum_after,
     sum_before,
     with_running,
@@ -18,57 +19,109 @@ from marketweave.operators.overlap import attach_to_pairs, jaccard, match_within
 from marketweave.operators.skew import lookup_join
 from marketweave.sources.scratch import materialize
 
-_FUNNEL_STEPS = {LIKE: 1, VOUT: 2, PURCHASE: 3}
+_JOURNEY = ("user_id", "product_id")
 
 
-def journeys(events: DataFrame) -> DataFrame:
-    """One row per user and product with a like: how far it led, and how long that took.
+def _first_likes(events: DataFrame) -> DataFrame:
+    """Each user's first like of a product, with the category that it gave."""
+    first = F.min(F.struct("event_time", F.isnull("product_cat"), "product_cat"))
+    likes = events.where(is_action(LIKE)).groupBy(*_JOURNEY).agg(first.alias("like"))
+    time = F.col("like.event_time")
+    starts = likes.select(*_JOURNEY, "like.product_cat", time.alias("started"), time.alias("since"))
+    return materialize(starts, "journeys")
 
-    A journey starts at the first like, goes on with the first VOUT from then on and ends with the
-    first purchase from that VOUT on.
-    """
-    pair, time, step = ["user_id", "product_id"], F.col("event_time"), F.col("step")
-    steps = (
-        events.where(present(*pair, "event_time") & F.col("action_type").isin(*_FUNNEL_STEPS))
-        .groupBy(*pair, time, lookup(F.col("action_type"), _FUNNEL_STEPS, None).alias("step"))
-        .agg(F.min("product_cat").alias("product_cat"))
-    )
-    in_context = with_running(
-        steps,
-        ["event_time", "step"],
-        pair,
-        earlier_likes=sum_before((step == 1).cast("int")),
-        next_purchase=min_after(F.when(step == 3, time)),
+
+def _next_step(journeys: DataFrame, events: DataFrame, action: str) -> DataFrame:
+    """The journeys that go on with ``action``, which is then their last step ``since``."""
+    steps = events.where(is_action(action)).select(*_JOURNEY, "event_time")
+    advanced = (
+        lookup_join(steps, journeys, _JOURNEY)
+        .where(F.col("event_time") >= F.col("since"))
+        .groupBy(*_JOURNEY, "product_cat", "started")
+        .agg(F.min("event_time").alias("since"))
     )
-    like_time = F.when(step == 1, time)
-    follows_like = (step == 2) & (F.col("earlier_likes") > 0)
+    return materialize(advanced, "journeys")
+
+
+def funnel(events: DataFrame) -> DataFrame:
+    """Per category, the journeys that reach each step and the median time to purchase.
+
+    A journey of a user and a product starts at the first like, goes on with the first VOUT from
+    then on and ends with the first purchase from that VOUT on.
+    """
+    timed = events.where(present(*_JOURNEY, "event_time"))
+    liked = _first_likes(timed)
+    continued = _next_step(liked, timed, VOUT)
+    bought = _next_step(continued, timed, PURCHASE)
+    steps = {"journeys": liked, "reached_vout": continued, "reached_purchase": bought}
+    reached = [rows.select("product_cat", F.lit(1).alias(name)) for name, rows in steps.items()]
+    medians = exact_median(bought, ["product_cat"], micros_between("started", "since"))
     return (
-        in_context.groupBy(*pair)
+        union_all([*reached, medians])
+        .groupBy("product_cat")
         .agg(
-            F.min(like_time).alias("liked_at"),
-            F.min_by("product_cat", like_time).alias("product_cat"),
-            F.bool_or(follows_like).alias("reached_vout"),
-            F.min(F.when(follows_like, F.col("next_purchase"))).alias("purchased_at"),
+            *(F.count(name).alias(name) for name in steps),
+            (F.count("reached_purchase") / F.count("journeys")).alias("conversion"),
+            (F.max("median") / MICROS_PER_SECOND).alias("median_seconds"),
         )
-        .where(present("liked_at"))
     )
 
 
-def funnel(events: DataFrame) -> DataFrame:
-    """Per category, the journeys that reach each step and the median time to purchase."""
-    duration = micros_between("liked_at", "purchased_at").alias("micros")
-    outcomes = journeys(events).select("product_cat", "reached_vout", duration)
-    outcomes = materialize(outcomes, "journeys")
-    counts = outcomes.groupBy("product_cat").agg(
-        F.count("*").alias("journeys"),
-        F.count_if("reached_vout").alias("reached_vout"),
-        F.count("micros").alias("reached_purchase"),
+def time_to_sale(events: DataFrame) -> DataFrame:
+    """Per category, the share of listings still unsold a number of hours after their first event.
+
+    This is a Kaplan-Meier curve: a listing that is unsold when the history ends counts as on offer
+    for as long as it could be watched, so new listings do not make the market look slow.
+    """
+    timed = events.where(present("product_id", "event_time"))
+    lives = timed.groupBy("product_id").agg(
+        F.min("event_time").alias("listed_at"),
+        F.min(F.when(is_action(PURCHASE), F.col("event_time"))).alias("sold_at"),
+    )
+    watched_until = F.coalesce("sold_at", timed.agg(F.max("event_time")).scalar())
+    age = F.floor(micros_between("listed_at", watched_until) / (HOUR * MICROS_PER_SECOND))
+    exits = (
+        lives.join(most_frequent(timed, ["product_id"], "product_cat"), "product_id", "left")
+        .withColumn("age_hours", age)
+        .groupBy("product_cat", "age_hours")
+        .agg(F.count("*").alias("exits"), F.count("sold_at").alias("sold"))
+    )
+    # A category has one row per hour of history here, however many listings it holds.
+    category = Window.partitionBy("product_cat")
+    stays = 1 - F.col("sold") / F.col("on_offer")
+    return (
+        exits.withColumn("on_offer", F.sum("exits").over(category.orderBy(F.desc("age_hours"))))
+        .where(F.col("sold") > 0)
+        .select("product_cat", "age_hours", "on_offer", "sold")
+        .withColumn("unsold_share", F.product(stays).over(category.orderBy("age_hours")))
+    )
+
+
+def concentration(events: DataFrame) -> DataFrame:
+    """How unevenly the turnover of each category, from positive prices, is spread over sellers.
+
+    ``top_share`` is the largest seller's share, ``herfindahl`` the sum of the squared shares, and
+    ``gini`` is 0 if all sellers take the same and near 1 if one takes everything.
+    """
+    price, taken, sellers = F.col("price"), F.col("cents"), F.col("count")
+    levels = (
+        events.where(is_action(PURCHASE) & present("seller_id") & (price > 0))
+        .groupBy("product_cat", "seller_id")
+        .agg(cents_sum(price).alias("cents"))
+        .groupBy("product_cat", "cents")
+        .count()
+    )
+    placed = with_running(
+        levels, ["cents"], ["product_cat"], below=sum_before(sellers), above=sum_after(sellers)
     )
-    medians = exact_median(outcomes, ["product_cat"], F.col("micros")).toDF("category", "median")
-    return counts.join(medians, F.col("product_cat").eqNullSafe(F.col("category")), "left").select(
-        *counts.columns,
-        (F.col("reached_purchase") / F.col("journeys")).alias("conversion"),
-        (F.col("median") / MICROS_PER_SECOND).alias("median_seconds"),
+    total = F.sum(taken * sellers).cast("double")
+    differences = F.sum(taken * sellers * (F.col("below") - F.col("above")))
+    return placed.groupBy("product_cat").agg(
+        F.sum(sellers).alias("sellers"),
+        euros(F.sum(taken * sellers)).alias("turnover"),
+        (F.max(taken) / total).alias("top_share"),
+        (F.sum(taken * taken * sellers) / (total * total)).alias("herfindahl"),
+        (differences / (total * F.sum(sellers))).alias("gini"),
     )
 
 

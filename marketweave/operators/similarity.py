@@ -5,16 +5,17 @@ in the audience of a large share of all products and a popular product is in mos
 search therefore has a way to settle those members without pairing over them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketweave.functions.columns import emit, lookup, record
 from marketweave.operators.ordering import sum_after, sum_before, top_per_group, with_running
-from marketweave.operators.overlap import attach_to_pairs, jaccard, match_within
+from marketweave.operators.overlap import jaccard, match_within
 from marketweave.operators.skew import lookup_join
 from marketweave.sources.scratch import materialize
 
-# Bounds the list of heavy users that a product carries. Any others are paired like ordinary users.
-_MOST_HEAVY_USERS = 1024
+# The bits of a positive long. Any further heavy users are paired, in tiles, like ordinary ones.
+_MASK_BITS = 63
 
 
 def _stored_visits(user_products: DataFrame) -> DataFrame:
@@ -27,70 +28,93 @@ def nearest_products(
 ) -> DataFrame:
     """Each product's ``k`` products with the most similar audience, by the Jaccard index.
 
-    Products are paired through their ordinary users only. Users with more than ``heavy_basket``
-    products are listed on each product instead, and two products' lists are intersected. Products
-    that share nothing but heavy users are found by ``_linked_by_heavy_users``.
+    Products are paired through their ordinary users only. A user with more than ``heavy_basket``
+    products becomes a bit in a mask on each of them instead, and two products' masks are
+    intersected. Products that share nothing but heavy users are found without pairing them all.
     """
     visits = _stored_visits(user_products)
-    baskets = visits.groupBy("user").count().where(F.col("count") > heavy_basket)
-    heavy_users = baskets.orderBy(F.desc("count"), "user").limit(_MOST_HEAVY_USERS)
-    is_heavy = F.col("user").isin([row.user for row in heavy_users.collect()])
-    audiences = materialize(
-        visits.groupBy("product").agg(
-            F.count("*").alias("size"),
-            F.array_sort(F.collect_list(F.when(is_heavy, F.col("user")))).alias("heavy"),
-        ),
-        "audiences",
-    )
-    ordinary = match_within(visits.where(~is_heavy), "user", "product")
-    candidates = (
-        ordinary.select("product_a", "product_b", F.lit(1).alias("ordinary"))
-        .union(_linked_by_heavy_users(audiences, k, min_shared).withColumn("ordinary", F.lit(0)))
-        .groupBy("product_a", "product_b")
-        .agg(F.sum("ordinary").alias("ordinary"))
+    bit = _bit_of_heavy_user(visits, heavy_basket)
+    audiences = visits.groupBy("product").agg(
+        F.count("*").alias("size"), F.bit_or(bit).alias("mask")
     )
-    shared = F.col("ordinary") + F.size(F.array_intersect("heavy_a", "heavy_b"))
-    scored = (
-        attach_to_pairs(materialize(candidates, "candidates"), audiences, "product")
-        .withColumn("shared_users", shared)
-        .where(F.col("shared_users") >= min_shared)
-        .select(
-            F.col("product_a").alias("product_id"),
-            F.col("product_b").alias("related_id"),
-            "shared_users",
-            jaccard("shared_users"),
+    audiences = materialize(audiences.where(F.col("size") >= min_shared), "audiences")
+    ordinary = materialize(lookup_join(visits.where(bit == 0), audiences, "product"), "ordinary")
+    related = _linked_by_ordinary_users(ordinary, min_shared)
+    crowded = audiences.where(F.bit_count("mask") >= min_shared)
+    if not crowded.isEmpty():
+        # A pair that is found both ways has its true figures where ordinary users were counted.
+        related = (
+            related.unionByName(_linked_by_heavy_users(crowded, k, min_shared))
+            .groupBy("product_id", "related_id")
+            .agg(F.max("shared_users").alias("shared_users"), F.max("jaccard").alias("jaccard"))
         )
-    )
-    best = top_per_group(scored, ["product_id"], [F.desc("jaccard"), "related_id"], k)
+    best = top_per_group(related, ["product_id"], [F.desc("jaccard"), "related_id"], k)
     return best.select("product_id", "rank", "related_id", "shared_users", "jaccard")
 
 
+def _bit_of_heavy_user(visits: DataFrame, heavy_basket: int) -> Column:
+    """A bit of its own for each heavy ``user``, the lowest for the heaviest, and 0 for others."""
+    baskets = visits.groupBy("user").count().where(F.col("count") > heavy_basket)
+    heaviest = baskets.orderBy(F.desc("count"), "user").take(_MASK_BITS)
+    bits = {row.user: 1 << place for place, row in enumerate(heaviest)}
+    return (lookup(F.col("user"), bits, 0) if bits else F.lit(0)).cast("long")
+
+
+def _common_bits() -> Column:
+    return F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b"))).cast("long")
+
+
+def _linked_by_ordinary_users(visits: DataFrame, min_shared: int) -> DataFrame:
+    """In both directions, the products with enough users in common, one of them ordinary."""
+    first, second = F.col("product_a"), F.col("product_b")
+    directions = [
+        record(product_id=first, related_id=second),
+        record(product_id=second, related_id=first),
+    ]
+    return (
+        match_within(visits, "user", "product")
+        .where(first < second)
+        .groupBy(first, second, "size_a", "size_b", _common_bits().alias("heavy_users"))
+        .count()
+        .withColumn("shared_users", F.col("count") + F.col("heavy_users"))
+        .where(F.col("shared_users") >= min_shared)
+        .select(emit(directions), "shared_users", jaccard("shared_users"))
+    )
+
+
 def _linked_by_heavy_users(audiences: DataFrame, k: int, min_shared: int) -> DataFrame:
     """The pairs that can reach a product's top ``k`` on shared heavy users alone.
 
-    Products with the same heavy users form a crowd. Among the partners with which a product shares
-    a given number of heavy users, a smaller audience means a higher index, and common ordinary
-    users only raise it. So only the ``k`` smallest matter, plus one that may be the product itself.
+    Among the partners with which a product shares a given number of heavy users, a smaller audience
+    means a higher index, and common ordinary users only raise it. So only the ``k`` smallest
+    matter, plus one that may be the product itself, and they are the same for all with its mask.
     """
-    members = audiences.where(F.size("heavy") >= min_shared)
-    members = members.withColumn("crowd", F.sha2(F.to_json("heavy"), 256))
-    if members.isEmpty():
-        return members.select("product", "product").toDF("product_a", "product_b").limit(0)
-    smallest = materialize(top_per_group(members, ["crowd"], ["size", "product"], k + 1), "crowds")
-    crowds = smallest.where(F.col("rank") == 1)
-    overlaps = (
-        match_within(crowds.select("crowd", F.explode("heavy").alias("user")), "user", "crowd")
-        .groupBy("crowd_a", "crowd_b")
-        .count()
-        .where(F.col("count") >= min_shared)
-        .union(crowds.select("crowd", "crowd", F.size("heavy")))
+    smallest = materialize(top_per_group(audiences, ["mask"], ["size", "product"], k + 1), "masks")
+    masks = smallest.where(F.col("rank") == 1).select("mask")
+    partners = smallest.select("mask", "product", "size").toDF("mask_b", "related_id", "size_b")
+    options = lookup_join(_overlapping_masks(masks, min_shared), partners, "mask_b")
+    shortlists = top_per_group(options, ["mask_a", "shared_users"], ["size_b", "related_id"], k + 1)
+    seekers = audiences.select("mask", "product", "size").toDF("mask_a", "product_id", "size_a")
+    return (
+        lookup_join(seekers, materialize(shortlists, "shortlists"), "mask_a")
+        .where(F.col("product_id") != F.col("related_id"))
+        .select("product_id", "related_id", "shared_users", jaccard("shared_users"))
+    )
+
+
+def _overlapping_masks(masks: DataFrame, min_shared: int) -> DataFrame:
+    """The pairs of masks, equal ones included, with at least ``min_shared`` bits in common."""
+    places = F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))
+    bits = F.filter(places, lambda place: F.bit_get("mask", place) == 1)
+    # They still share a bit without each one's heaviest users, who would pair the most masks.
+    lighter = F.explode(F.slice(bits, min_shared, _MASK_BITS)).alias("bit")
+    pairs = (
+        match_within(masks.select("mask", lighter), "bit", "mask")
+        .select("mask_a", "mask_b")
+        .union(masks.select("mask", "mask"))
+        .withColumn("shared_users", _common_bits())
     )
-    partners = smallest.select("crowd", "product", "size").toDF("crowd_b", "product_b", "size")
-    options = lookup_join(materialize(overlaps, "overlaps"), partners, "crowd_b")
-    shortlists = top_per_group(options, ["crowd_a", "count"], ["size", "product_b"], k + 1)
-    seekers = members.select("crowd", "product").toDF("crowd_a", "product_a")
-    pairs = lookup_join(seekers, shortlists, "crowd_a").select("product_a", "product_b")
-    return pairs.where(F.col("product_a") != F.col("product_b"))
+    return materialize(pairs.where(F.col("shared_users") >= min_shared).distinct(), "overlaps")
 
 
 def similar_users(

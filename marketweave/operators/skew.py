@@ -1,39 +1,48 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketweave.functions.frames import is_small, shuffle_width
+from marketweave.functions.frames import is_small
 from marketweave.settings import HOT_KEY_ROWS
 
+SALT = "_salt"
 # A key that is not among this many largest holds less than a thousandth of the rows.
 _MOST_HOT_KEYS = 1000
-SALT = "_salt"
+# Key sizes are estimated from this many rows per piece, which puts them within about 10%.
+_PROBES_PER_PIECE = 100
+# Values of these types are the same in every attempt of a task; a sum of doubles need not be.
+_REPEATABLE_TYPES = ("string", "int", "bigint", "date", "timestamp")
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the keys with too many rows for one task, and how to spread them."""
+    """The keys with too many rows for one task: by hash, the number of pieces to cut each into.
+
+    They only decide which task handles a row. Every row is handled, whichever keys are listed.
+    """
 
     columns: tuple[str, ...]
-    hashes: tuple[int, ...]
-    fan_out: int
+    pieces: Mapping[int, int]
 
     @classmethod
     def find(cls, rows: DataFrame, columns: Sequence[str]) -> "HotKeys":
-        """Count the keys of ``rows``, unless all rows together are few enough for one task."""
-        hashes = ()
-        if not is_small(rows):
-            counts = rows.groupBy(F.xxhash64(*columns).alias("hash")).count()
-            hot = counts.where(F.col("count") > HOT_KEY_ROWS.of(rows.sparkSession))
-            hashes = tuple(row.hash for row in hot.orderBy(F.desc("count")).take(_MOST_HOT_KEYS))
-        return cls(tuple(columns), hashes, shuffle_width(rows))
+        """Estimate the largest keys of ``rows`` in a pass that shuffles next to nothing."""
+        if is_small(rows):
+            return cls(tuple(columns), {})
+        piece_rows = HOT_KEY_ROWS.of(rows.sparkSession)
+        per_piece = min(piece_rows, _PROBES_PER_PIECE)
+        probes = rows.select(*columns).sample(per_piece / piece_rows, seed=0)
+        counts = probes.groupBy(F.xxhash64(*columns)).count().where(F.col("count") > per_piece)
+        largest = counts.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
+        return cls(tuple(columns), {key: ceil(count / per_piece) for key, count in largest})
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.pieces)
 
     @property
     def join_columns(self) -> list[str]:
@@ -42,25 +51,30 @@ class HotKeys:
 
     def contains_row(self) -> Column:
         """True for the rows that have a hot key."""
-        return F.xxhash64(*self.columns).isin(*self.hashes)
+        return F.xxhash64(*self.columns).isin(*self.pieces)
+
+    def _pieces_of_row(self) -> Column:
+        entries = ", ".join(f"{key}L, {pieces}" for key, pieces in self.pieces.items())
+        pieces = F.element_at(F.expr(f"map({entries})"), F.xxhash64(*self.columns))
+        return F.when(self.contains_row(), pieces).otherwise(1)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Give each row of a hot key one of ``fan_out`` salts.
+        """Give each row of a hot key the salt of one of its pieces.
 
         The salt depends on a row's values and partition but not on its position, so a retried task
         gives the same salts, and even identical rows are spread.
         """
         if not self:
             return rows
-        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(self.fan_out))
-        return rows.withColumn(SALT, F.when(self.contains_row(), salt).otherwise(0))
+        values = (name for name, kind in rows.dtypes if kind in _REPEATABLE_TYPES)
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *values), self._pieces_of_row())
+        return rows.withColumn(SALT, salt.cast("int"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row of a hot key once per salt."""
         if not self:
             return rows
-        last = F.when(self.contains_row(), self.fan_out - 1).otherwise(0)
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._pieces_of_row() - 1)))
 
 
 def lookup_join(
@@ -70,7 +84,7 @@ def lookup_join(
     how: str = "inner",
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows``, whose keys may be skewed, with a ``lookup`` that has few rows per key.
+    """Join ``rows``, whose keys may be skewed, with a ``lookup`` that has fewer rows per key.
 
     A lookup within the broadcast limit is left to Spark, which then does not shuffle ``rows`` at
     all. Beyond that limit the hot keys of ``rows`` are salted. Finding them takes a pass of its

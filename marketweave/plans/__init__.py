@@ -1,5 +1,8 @@
 """Ready-to-run jobs. Each takes a session and a data folder and returns its result.
 
+A job that writes tables also takes an ``output_dir``, without which they go to a new working
+folder. Run again with the same one, a batch job replaces its table and a stream resumes.
+
 A ``*_sql`` module beside each group of jobs states their results in DuckDB SQL; the tests compare
 the two.
 """

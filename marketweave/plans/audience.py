@@ -6,10 +6,10 @@ from marketweave.operators import audience
 from marketweave.plans.inputs import interactions, save
 
 
-def sketch_rollup(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def sketch_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a user sketch per day and category, and count wider groups from those alone."""
-    sketches = save(audience.daily_sketches(interactions(spark, data_dir)), "sketches", path)
-    return audience.roll_up_sketches(sketches)
+    sketches = audience.daily_sketches(interactions(spark, data_dir))
+    return audience.roll_up_sketches(save(sketches, output_dir, "sketches"))
 
 
 def rolling_audience(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,3 +44,8 @@ def all_jobs() -> dict[str, Job]:
         for name, member in inspect.getmembers(group, inspect.isfunction)
         if member.__module__ == group.__name__ and not name.startswith("_")
     }
+
+
+def writes_tables(job: Job) -> bool:
+    """Whether a job writes tables, and so takes an ``output_dir``."""
+    return "output_dir" in inspect.signature(job).parameters

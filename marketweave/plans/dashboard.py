@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from marketweave.functions import styling
 from marketweave.model import ACTIONS, PURCHASE, USER
 from marketweave.operators import dashboard, graph
-from marketweave.plans.inputs import landed_lines, metric_updates, stored_graph
+from marketweave.plans.inputs import landed_lines, metric_updates, output_folder, stored_graph
 from marketweave.sources.landing import parse_events
-from marketweave.sources.scratch import materialize, scratch_folder
+from marketweave.sources.scratch import materialize
 from marketweave.sources.tables import freshness, table_path
 from marketweave.streaming.graph import GraphStore
 
@@ -22,10 +22,13 @@ def refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.figures(stored_graph(spark, data_dir), metric_updates(spark, data_dir))
 
 
-def figures_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def figures_from_landing(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run the whole chain once: from raw JSON files through a written graph to its figures."""
-    store = GraphStore(spark, scratch_folder(spark, "landed-graph"), indicators=())
-    store.publish(materialize(parse_events(landed_lines(spark, data_dir)), "events"), batch_id=0)
+    store = GraphStore(spark, output_folder(spark, output_dir, "landed-graph"), indicators=())
+    events = parse_events(landed_lines(spark, data_dir)).select(*graph.GRAPH_COLUMNS)
+    store.publish(materialize(events, "events"), store.next_batch())
     return dashboard.graph_figures(store.current())
 
 

@@ -1,49 +1,65 @@
 """Jobs that stream the event history into tables of what users do."""
 
-from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketweave.plans.inputs import interactions, stream_folders
-from marketweave.sources.replay import BACKLOG, sliced_replay
-from marketweave.sources.scratch import scratch_folder
+from marketweave.model import EVENTS
+from marketweave.operators.behaviour import TREND_WINDOWS
+from marketweave.plans.inputs import interactions, work_folders
 from marketweave.sources.tables import stream_input
-from marketweave.streaming import behaviour
+from marketweave.streaming.behaviour import BurstAlerts, ConversionLog, Sessions, TrendBoard
 from marketweave.streaming.ingest import UniqueEvents
-from marketweave.streaming.runner import LiveTable, drain, replay_into, start_batches
+from marketweave.streaming.replay import BACKLOG, sliced_replay
+from marketweave.streaming.runner import drain
 
 
-def unique_events(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Store each streamed event once, before its copies inflate counts and degrees."""
-    table = UniqueEvents(spark, scratch_folder(spark, "unique-events"))
-    replay_into(sliced_replay(interactions(spark, data_dir), batches), table.update)
-    return table.read()
+def _user_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Spark cannot prune columns across a batch handler, so they are chosen before it.
+    events = stream_input(spark, data_dir, "interactions", BACKLOG)
+    return events.select("event_time", "user_id", "product_id", "action_type")
 
 
-def _fed_with_history(
-    spark: SparkSession, data_dir: str, open_table: Callable[[SparkSession, str], LiveTable]
+def unique_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    output, checkpoint = stream_folders(spark, "live-table")
-    table, events = open_table(spark, output), stream_input(spark, data_dir, "interactions")
-    drain(start_batches(events, table.update, checkpoint, BACKLOG))
+    """Store each streamed event once, before its copies inflate counts and degrees."""
+    work = work_folders(spark, output_dir, "unique-events")
+    table = UniqueEvents(spark, work.tables)
+    replay = sliced_replay(interactions(spark, data_dir), batches, work.replay, EVENTS.names)
+    replay.feed(table.update, work.checkpoint)
     return table.read()
 
 
-def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group each user's streamed actions into visits separated by half an hour of silence."""
-    return _fed_with_history(spark, data_dir, behaviour.session_report)
+    work = work_folders(spark, output_dir, "sessions")
+    sessions = Sessions(spark, work.tables)
+    drain(sessions.follow(_user_actions(spark, data_dir), work.checkpoint, BACKLOG))
+    return sessions.read()
 
 
-def trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def trending_products(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep a live board of the ten most active products of each sliding hour."""
-    return _fed_with_history(spark, data_dir, behaviour.trend_report)
+    work = work_folders(spark, output_dir, "trends")
+    board = TrendBoard(spark, work.tables, replace(TREND_WINDOWS, lateness_seconds=None))
+    drain(board.follow(_user_actions(spark, data_dir), work.checkpoint, BACKLOG))
+    return board.read()
 
 
-def burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def burst_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raise an alert when one user acts on many products within a minute, as crawlers do."""
-    return _fed_with_history(spark, data_dir, behaviour.burst_report)
+    work = work_folders(spark, output_dir, "bursts")
+    alerts = BurstAlerts(spark, work.tables)
+    drain(alerts.follow(_user_actions(spark, data_dir), work.checkpoint, BACKLOG))
+    return alerts.read()
 
 
-def conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match streamed purchases with the buyer's likes of the product in the preceding 24 hours."""
-    return _fed_with_history(spark, data_dir, behaviour.ConversionLog)
+    work = work_folders(spark, output_dir, "conversions")
+    matches = ConversionLog(spark, work.tables)
+    drain(matches.follow(_user_actions(spark, data_dir), work.checkpoint, BACKLOG))
+    return matches.read()

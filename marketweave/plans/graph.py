@@ -5,24 +5,45 @@ from pyspark.sql import functions as F
 
 from marketweave.model import PRODUCT, SELLER, USER
 from marketweave.operators import graph, graph_quality
-from marketweave.plans.inputs import interactions, save, stored_graph
-from marketweave.sources.scratch import scratch_folder
-from marketweave.streaming.graph import GrowingGraph
+from marketweave.plans.inputs import interactions, output_folder, save, stored_graph
+from marketweave.streaming.graph import GraphStore, GrowingGraph
 
 
-def vertex_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def vertex_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the users, sellers and products of the event history with their labels."""
-    return save(graph.build_vertices(interactions(spark, data_dir)), "vertices", path)
+    return save(graph.build_vertices(interactions(spark, data_dir)), output_dir, "vertices")
 
 
-def edge_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def edge_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the users' actions and the sellers' offers of the event history."""
-    return save(graph.build_edges(interactions(spark, data_dir)), "edges", path)
+    return save(graph.build_edges(interactions(spark, data_dir)), output_dir, "edges")
 
 
-def degree_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def degree_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the leaving, entering and total edges of every vertex of the event history."""
-    return save(graph.degrees(graph.build_edges(interactions(spark, data_dir))), "degrees", path)
+    edges = graph.build_edges(interactions(spark, data_dir))
+    return save(graph.degrees(edges), output_dir, "degrees")
+
+
+def history_snapshot(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Make the graph of the whole history the current snapshot, and describe its four tables."""
+    store = GraphStore(spark, output_folder(spark, output_dir, "snapshot"))
+    batch_id = store.next_batch()
+    store.publish(interactions(spark, data_dir), batch_id)
+    return store.summaries().where(F.col("batch_id") == batch_id).drop("batch_id")
+
+
+def known_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users, sellers and products of the event history or the stored graph, each row once."""
+    seen = graph.sightings(interactions(spark, data_dir))
+    return seen.unionByName(stored_graph(spark, data_dir).vertices).distinct()
+
+
+def tagged_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The actions and the offers of the event history in one table that tells them apart."""
+    return graph.tagged_edges(interactions(spark, data_dir))
 
 
 def user_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,12 +87,12 @@ def history_composition(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("table_name", "kind").agg(F.count("*").alias("row_count"))
 
 
-def merged_delivery(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def merged_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the events into a copy of the stored graph, and count what was there and what came.
 
-    With the same ``root``, a second run finds the delivery merged and changes nothing.
+    With the same ``output_dir``, a second run finds the delivery merged and changes nothing.
     """
-    store = GrowingGraph(spark, root or scratch_folder(spark, "merged-graph"))
+    store = GrowingGraph(spark, output_folder(spark, output_dir, "merged-graph"))
     store.seed(stored_graph(spark, data_dir))
     store.merge(interactions(spark, data_dir), delivery=1)
     return (

@@ -1,6 +1,6 @@
 """What the jobs that build, merge and check graph tables return, stated in DuckDB SQL."""
 
-from marketweave.plans.inputs_sql import DEGREES, HISTORY, graph_of
+from marketweave.plans.inputs_sql import COMPONENTS, DEGREES, HISTORY, graph_of
 
 _GRAPH = f"{HISTORY}, {graph_of('history')}"
 
@@ -22,6 +22,18 @@ OFFER_EDGES = f"{EDGE_TABLE} WHERE is_offer"
 
 DEGREE_TABLE = f"WITH {_GRAPH}, {DEGREES} SELECT * EXCLUDE (scope) FROM degrees"
 
+HISTORY_SNAPSHOT = f"""
+WITH RECURSIVE {_GRAPH}, {DEGREES}, {COMPONENTS}
+SELECT (SELECT count(*) FROM vertices) AS vertex_count, (SELECT count(*) FROM edges) AS edge_count,
+       (SELECT coalesce(max(degree), 0) FROM degrees) AS max_degree,
+       (SELECT count(DISTINCT component) FROM components) AS component_count
+WHERE EXISTS (FROM history)
+"""
+
+KNOWN_VERTICES = f"{VERTEX_TABLE} UNION SELECT id, type, label FROM snapshot_vertices"
+
+TAGGED_EDGES = f"WITH {_GRAPH} SELECT src, dst, relationship, is_offer FROM edges"
+
 HISTORY_SIZE = f"""
 WITH {_GRAPH}
 SELECT (SELECT count(*) FROM vertices) AS vertex_count, (SELECT count(*) FROM edges) AS edge_count

@@ -4,32 +4,71 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketweave.plans.inputs import interactions, landing_files, stream_folders
-from marketweave.sources.replay import PER_DELIVERY, LandingReplay, daily_replay, sliced_replay
-from marketweave.sources.scratch import scratch_folder
+from marketweave.functions.columns import is_action
+from marketweave.model import COMPONENTS, EDGES, PURCHASE
+from marketweave.operators.graph import GRAPH_COLUMNS, ID_COLUMNS
+from marketweave.plans.inputs import WorkFolders, interactions, landing_files, work_folders
 from marketweave.streaming.cumulative import CurrentVertices, GrowingComponents, WeightedEdges
 from marketweave.streaming.graph import GraphStore
-from marketweave.streaming.runner import replay_into, start_batches, start_landing
+from marketweave.streaming.replay import PER_DELIVERY, LandingReplay, daily_replay, sliced_replay
+from marketweave.streaming.runner import start_batches, start_landing
 
 
-def daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def _publish_landing_days(store: GraphStore, data_dir: str, work: WorkFolders) -> LandingReplay:
+    replay = LandingReplay(landing_files(store.spark, data_dir), work.replay)
+    lines = replay.stream()
+    replay.play(lambda: start_landing(lines, store.publish, work.checkpoint, PER_DELIVERY))
+    return replay
+
+
+def daily_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each landing day's graph with degrees and components, and describe the snapshots."""
-    output, checkpoint = stream_folders(spark, "snapshots")
-    store = GraphStore(spark, output)
-    replay = LandingReplay(landing_files(spark, data_dir))
-    replay.play(lambda: start_landing(replay.stream(), store.publish, checkpoint, PER_DELIVERY))
+    work = work_folders(spark, output_dir, "snapshots")
+    store = GraphStore(spark, work.tables)
+    replay = _publish_landing_days(store, data_dir, work)
     figures = ["vertex_count", "edge_count", "max_degree", "component_count"]
     return store.summaries().select(replay.batch_day(), *figures)
 
 
-def daily_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish each landing day's graph and list all its edges: every event once, however late."""
+    work = work_folders(spark, output_dir, "edge-snapshots")
+    store = GraphStore(spark, work.tables, indicators=())
+    replay = _publish_landing_days(store, data_dir, work)
+    return store.all_batches("edges").select(replay.batch_day(), *EDGES.names)
+
+
+def daily_components(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish each landing day's graph and list its vertices with their sub-networks."""
+    work = work_folders(spark, output_dir, "component-snapshots")
+    store = GraphStore(spark, work.tables, indicators=("components",))
+    replay = _publish_landing_days(store, data_dir, work)
+    return store.all_batches("components").select(replay.batch_day(), *COMPONENTS.names)
+
+
+def daily_degrees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each day's graph with degrees but no components, and return all degree tables."""
-    store = GraphStore(spark, scratch_folder(spark, "degree-snapshots"), indicators=("degrees",))
-    replay = daily_replay(interactions(spark, data_dir))
-    replay_into(replay, store.publish)
+    work = work_folders(spark, output_dir, "degree-snapshots")
+    store = GraphStore(spark, work.tables, indicators=("degrees",))
+    replay = daily_replay(interactions(spark, data_dir), work.replay, GRAPH_COLUMNS)
+    replay.feed(store.publish, work.checkpoint)
     return store.all_batches("degrees").select(replay.batch_day(), "id", "out_degree", "in_degree")
 
 
+def purchase_snapshots(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the graph of each day's purchases; a day without any keeps the snapshot before it."""
+    work = work_folders(spark, output_dir, "purchase-snapshots")
+    store = GraphStore(spark, work.tables, indicators=())
+    replay = daily_replay(interactions(spark, data_dir), work.replay, GRAPH_COLUMNS)
+    purchases = replay.stream().where(is_action(PURCHASE))
+    replay.play(lambda: start_batches(purchases, store.publish, work.checkpoint, PER_DELIVERY))
+    return store.summaries().select(replay.batch_day(), "vertex_count", "edge_count")
+
+
 class _CrashingStore(GraphStore):
     """A graph store for the recovery drill. It fails in one batch between vertices and edges."""
 
@@ -38,50 +77,64 @@ class _CrashingStore(GraphStore):
         self._failing_batch = failing_batch
         self.crashed = False
 
-    def write(self, table: str, batch_id: int, rows: DataFrame) -> DataFrame:
-        if (table, batch_id) == ("edges", self._failing_batch):
-            self.crashed = True
-            raise OSError("recovery drill: crash before the edges are written")
-        return super().write(table, batch_id, rows)
+    def write_all(self, batch_id: int, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        if batch_id != self._failing_batch:
+            return super().write_all(batch_id, tables)
+        self.write("vertices", batch_id, tables["vertices"])
+        self.crashed = True
+        raise OSError("recovery drill: crash after the vertices and before the edges")
 
 
-def recovery_drill(spark: SparkSession, data_dir: str) -> DataFrame:
+def recovery_drill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Crash the graph stream within its last batch, restart it, and list the snapshots."""
-    output, checkpoint = stream_folders(spark, "recovery-drill")
-    replay = daily_replay(interactions(spark, data_dir))
+    work = work_folders(spark, output_dir, "recovery-drill")
+    replay = daily_replay(interactions(spark, data_dir), work.replay, GRAPH_COLUMNS)
     last_batch = len(replay.deliveries) - 1
-    doomed, store = _CrashingStore(spark, output, last_batch), GraphStore(spark, output, ())
-    events = replay.stream()
+    doomed = _CrashingStore(spark, work.tables, last_batch)
+    store = GraphStore(spark, work.tables, indicators=())
     try:
-        replay.play(lambda: start_batches(events, doomed.publish, checkpoint, PER_DELIVERY))
-    except StreamingQueryException:
+        replay.feed(doomed.publish, work.checkpoint)
+    except StreamingQueryException as failure:
         if not doomed.crashed:
             raise
-    if store.latest_batch() == last_batch:
-        raise RuntimeError("readers can see the snapshot of a batch that crashed")
-    replay.play(lambda: start_batches(events, store.publish, checkpoint, PER_DELIVERY))
+        if store.latest_batch() == last_batch:
+            raise RuntimeError("readers can see the snapshot of a batch that crashed") from failure
+        replay.feed(store.publish, work.checkpoint)
     is_current = (F.col("batch_id") == store.latest_batch()).alias("is_current")
     return store.summaries().select(replay.batch_day(), "vertex_count", "edge_count", is_current)
 
 
-def cumulative_edges(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def cumulative_edges(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Keep one growing, weighted edge table up to date from the stream."""
-    edges = WeightedEdges(spark, scratch_folder(spark, "weighted-edges"))
-    replay_into(sliced_replay(interactions(spark, data_dir), batches), edges.update)
+    work = work_folders(spark, output_dir, "weighted-edges")
+    edges = WeightedEdges(spark, work.tables)
+    columns = ["event_time", "action_type", *ID_COLUMNS]
+    replay = sliced_replay(interactions(spark, data_dir), batches, work.replay, columns)
+    replay.feed(edges.update, work.checkpoint)
     return edges.read()
 
 
-def current_vertices(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def current_vertices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Keep one current row per user, seller and product, with its latest label, by upserts."""
-    vertices = CurrentVertices(spark, scratch_folder(spark, "current-vertices"))
-    replay_into(sliced_replay(interactions(spark, data_dir), batches), vertices.update)
+    work = work_folders(spark, output_dir, "current-vertices")
+    vertices = CurrentVertices(spark, work.tables)
+    columns = ["event_time", "user_city", "product_cat", *ID_COLUMNS]
+    replay = sliced_replay(interactions(spark, data_dir), batches, work.replay, columns)
+    replay.feed(vertices.update, work.checkpoint)
     return vertices.read()
 
 
-def growing_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def growing_components(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Maintain the components of the growing graph day by day, and track how they merge."""
-    components = GrowingComponents(spark, scratch_folder(spark, "growing-components"))
-    replay = daily_replay(interactions(spark, data_dir))
-    replay_into(replay, components.update)
+    work = work_folders(spark, output_dir, "growing-components")
+    components = GrowingComponents(spark, work.tables)
+    replay = daily_replay(interactions(spark, data_dir), work.replay, ID_COLUMNS)
+    replay.feed(components.update, work.checkpoint)
     figures = ["id_count", "component_count", "largest_size"]
     return components.summaries().select(replay.batch_day(), *figures)

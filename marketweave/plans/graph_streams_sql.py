@@ -3,9 +3,10 @@
 from marketweave.plans.inputs_sql import COMPONENTS, DEGREES, HISTORY, LANDED, graph_of
 
 _DAILY_GRAPHS = f"{HISTORY}, {graph_of('history', 'CAST(landed_at AS DATE)')}"
+_LANDED_GRAPHS = f"{LANDED}, {graph_of('landed', 'CAST(modified_at AS DATE)')}"
 
 DAILY_SNAPSHOTS = f"""
-WITH RECURSIVE {LANDED}, {graph_of('landed', 'CAST(modified_at AS DATE)')}, {DEGREES}, {COMPONENTS}
+WITH RECURSIVE {_LANDED_GRAPHS}, {DEGREES}, {COMPONENTS}
 SELECT batch_day,
        (SELECT count(*) FROM vertices WHERE scope = batch_day) AS vertex_count,
        (SELECT count(*) FROM edges WHERE scope = batch_day) AS edge_count,
@@ -14,6 +15,24 @@ SELECT batch_day,
 FROM (SELECT DISTINCT CAST(modified_at AS DATE) AS batch_day FROM landed)
 """
 
+DAILY_EDGES = f"WITH {_LANDED_GRAPHS} SELECT scope AS batch_day, src, dst, relationship FROM edges"
+
+DAILY_COMPONENTS = f"""
+WITH RECURSIVE {_LANDED_GRAPHS}, {COMPONENTS}
+SELECT scope AS batch_day, id, type, label, component
+FROM vertices JOIN components USING (scope, id)
+"""
+
+PURCHASE_SNAPSHOTS = f"""
+WITH {HISTORY},
+purchases AS (SELECT * FROM history WHERE action_type = 'ACHAT'),
+{graph_of('purchases', 'CAST(landed_at AS DATE)')}
+SELECT batch_day,
+       (SELECT count(*) FROM vertices WHERE scope = batch_day) AS vertex_count,
+       (SELECT count(*) FROM edges WHERE scope = batch_day) AS edge_count
+FROM (SELECT DISTINCT CAST(landed_at AS DATE) AS batch_day FROM purchases)
+"""
+
 DAILY_DEGREES = f"""
 WITH {_DAILY_GRAPHS}, {DEGREES} SELECT scope AS batch_day, id, out_degree, in_degree FROM degrees
 """

@@ -1,5 +1,7 @@
 """The tables of a data folder that jobs read, and where their outputs go."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketweave.functions.frames import spread
@@ -37,12 +39,25 @@ def metric_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_output(spark, data_dir, "metric_updates")
 
 
-def save(rows: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Write a job's table to ``path``, or to a working folder without one, and read it back."""
-    return write_table(rows, path or scratch_folder(rows.sparkSession, name))
+def output_folder(spark: SparkSession, output_dir: str | None, purpose: str) -> str:
+    """The folder that the caller chose for a job's output, or else a new working folder."""
+    return output_dir or scratch_folder(spark, purpose)
+
+
+def save(rows: DataFrame, output_dir: str | None, purpose: str) -> DataFrame:
+    """Write a job's table to its output folder, in place of an earlier one, and read it back."""
+    return write_table(rows, output_folder(rows.sparkSession, output_dir, purpose))
+
+
+class WorkFolders(NamedTuple):
+    """Where a streaming job keeps its tables, its checkpoint and its replayed input."""
+
+    tables: str
+    checkpoint: str
+    replay: str
 
 
-def stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
-    """New output and checkpoint folders for one run of a stream."""
-    work = scratch_folder(spark, name)
-    return f"{work}/output", f"{work}/checkpoint"
+def work_folders(spark: SparkSession, output_dir: str | None, purpose: str) -> WorkFolders:
+    """The subfolders of a streaming job's output folder."""
+    root = output_folder(spark, output_dir, purpose)
+    return WorkFolders(f"{root}/tables", f"{root}/checkpoint", f"{root}/replay")

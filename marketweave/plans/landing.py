@@ -6,14 +6,19 @@ from pyspark.sql import functions as F
 from marketweave.functions import wire
 from marketweave.functions.frames import spread
 from marketweave.functions.times import format_utc
-from marketweave.model import EVENTS
-from marketweave.plans.inputs import interactions, landed_lines, landing_files, stream_folders
+from marketweave.model import EVENTS, LANDING_FILES
+from marketweave.plans.inputs import (
+    interactions,
+    landed_lines,
+    landing_files,
+    output_folder,
+    work_folders,
+)
 from marketweave.sources import landing
-from marketweave.sources.replay import BACKLOG, landing_backlog
-from marketweave.sources.scratch import scratch_folder
 from marketweave.sources.tables import read_if_written, stream_input, write_table
 from marketweave.streaming.ingest import KEPT_FILES, EventArchive, ValidatedLanding, without_retired
-from marketweave.streaming.runner import drain, paced_writer, start_batches
+from marketweave.streaming.replay import BACKLOG, landing_backlog
+from marketweave.streaming.runner import drain, start_appending, start_batches, start_publishing
 
 
 def parsed_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,33 +26,47 @@ def parsed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.parse_events(landed_lines(spark, data_dir), "file_name", "line_no")
 
 
-def streamed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def folder_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Unpack the landing table into a folder of JSON files and read that as typed events."""
+    root = output_folder(spark, output_dir, "landing")
+    folder = landing_backlog(landing_files(spark, data_dir), root)
+    return landing.parse_events(landing.read_lines(spark, folder))
+
+
+def streamed_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the landed JSON files into a Parquet table of typed events."""
-    output, checkpoint = stream_folders(spark, "events")
-    inbox = landing_backlog(landing_files(spark, data_dir))
+    work = work_folders(spark, output_dir, "events")
+    inbox = landing_backlog(landing_files(spark, data_dir), work.replay)
     events = landing.parse_events(landing.stream_lines(spark, inbox, BACKLOG))
-    drain(paced_writer(events, checkpoint, BACKLOG).start(output, format="parquet"))
-    return read_if_written(spark, output, EVENTS)
+    drain(start_appending(events, work.tables, work.checkpoint, BACKLOG))
+    return read_if_written(spark, work.tables, EVENTS)
 
 
-def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store valid events, quarantine the other lines, and count both per day and verdict."""
-    tables = ValidatedLanding(spark, scratch_folder(spark, "validated"))
+    tables = ValidatedLanding(spark, output_folder(spark, output_dir, "validated"))
     tables.update(landed_lines(spark, data_dir), batch_id=0)
     return tables.daily_verdicts()
 
 
+def key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys and kinds of values that producers send each day, to notice a drifting format."""
+    return landing.key_profile(landed_lines(spark, data_dir))
+
+
 def ingest_and_retire(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, keep: int = KEPT_FILES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, keep: int = KEPT_FILES
 ) -> DataFrame:
     """Ingest the landed files, retire all but the newest consumed ones, and list what befell each.
 
-    ``work_dir`` receives the event table, the manifest, the checkpoint and ``landing``, a copy of
+    ``output_dir`` receives the event table, the manifest, the checkpoint and ``landing``, a copy of
     the landing area without the retired files. A second run there ingests nothing twice.
     """
-    work = work_dir or scratch_folder(spark, "ingest")
+    work = output_folder(spark, output_dir, "ingest")
     archive = EventArchive(spark, f"{work}/archive")
-    arriving = stream_input(spark, data_dir, "landing_files")
+    arriving = stream_input(spark, data_dir, "landing_files", BACKLOG)
     drain(start_batches(arriving, archive.update, f"{work}/checkpoint", BACKLOG))
     files = landing_files(spark, data_dir)
     manifest = write_table(archive.manifest(files, keep), f"{work}/manifest")
@@ -55,13 +74,30 @@ def ingest_and_retire(
     return manifest
 
 
-def published_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the event history as JSON Lines files and read back what was written."""
-    folder = scratch_folder(spark, "published")
+def remaining_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The landing area as it is left once consumed files beyond the newest have been retired."""
+    work = output_folder(spark, output_dir, "ingest")
+    ingest_and_retire(spark, data_dir, work)
+    return read_if_written(spark, f"{work}/landing", LANDING_FILES)
+
+
+def published_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Add the event history to a landing folder as JSON Lines and read the folder back."""
+    folder = output_folder(spark, output_dir, "published")
     landing.publish_events(spread(interactions(spark, data_dir)), folder)
     return landing.read_published(spark, folder)
 
 
+def relayed_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the event history out as JSON Lines and return the events that a consumer gets."""
+    work = work_folders(spark, output_dir, "relay")
+    events = stream_input(spark, data_dir, "interactions", BACKLOG)
+    drain(start_publishing(events, work.tables, work.checkpoint, BACKLOG))
+    return landing.parse_events(landing.read_lines(spark, work.tables))
+
+
 def wire_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored event as one line of the wire format."""
     return interactions(spark, data_dir).select(wire.encode_event().alias("json"))

@@ -1,11 +1,14 @@
 """What the landing jobs return, stated in DuckDB SQL."""
 
+from marketweave.functions.wire import WIRE_SCHEMA
 from marketweave.plans.inputs_sql import EVENT_COLUMNS, HISTORY, LANDED
 
 PARSED_EVENTS = f"WITH {LANDED} SELECT file_name, line_no, {EVENT_COLUMNS} FROM landed"
 
 STREAMED_EVENTS = f"WITH {LANDED} SELECT {EVENT_COLUMNS} FROM landed"
 
+FOLDER_EVENTS = STREAMED_EVENTS
+
 QUARANTINE_REPORT = f"""
 WITH {LANDED}
 SELECT CAST(modified_at AS DATE) AS landing_day,
@@ -19,6 +22,17 @@ FROM landed
 GROUP BY ALL
 """
 
+KEY_PROFILE = f"""
+WITH {LANDED},
+entries AS (SELECT modified_at, key, type FROM objects, json_each(object))
+SELECT CAST(modified_at AS DATE) AS landing_day, key,
+       CASE WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+            WHEN type = 'VARCHAR' THEN 'text' ELSE lower(type) END AS kind,
+       count(*) AS value_count, key IN {tuple(WIRE_SCHEMA.names)} AS is_known_key
+FROM entries
+GROUP BY ALL
+"""
+
 INGEST_AND_RETIRE = f"""
 WITH {LANDED},
 ages AS (
@@ -33,6 +47,18 @@ FROM landing_files LEFT JOIN ages USING (file_name) LEFT JOIN landed USING (file
 GROUP BY ALL
 """
 
+REMAINING_FILES = f"""
+SELECT file_name, make_timestamp(epoch_us(modified_at)) AS modified_at, content
+FROM landing_files JOIN ({INGEST_AND_RETIRE}) USING (file_name)
+WHERE status <> 'retired'
+"""
+
+RELAYED_EVENTS = f"""
+WITH {HISTORY}
+SELECT * REPLACE (date_trunc('second', event_time) AS event_time)
+FROM (SELECT {EVENT_COLUMNS} FROM history)
+"""
+
 PUBLISHED_EVENTS = f"""
 WITH {HISTORY}
 SELECT strftime(event_time, '%Y-%m-%dT%H:%M:%SZ') AS timestamp_text,

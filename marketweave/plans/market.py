@@ -31,11 +31,31 @@ def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.retention(interactions(spark, data_dir))
 
 
+def city_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flows of users from one city to another."""
+    return activity.city_moves(interactions(spark, data_dir))
+
+
+def action_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What users do next on a product after each action, how often and how soon."""
+    return activity.action_transitions(interactions(spark, data_dir))
+
+
 def category_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, how many likes lead to a VOUT and then a purchase, and how long that takes."""
     return sales.funnel(interactions(spark, data_dir))
 
 
+def time_to_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, the share of listings that are still unsold as the hours go by."""
+    return sales.time_to_sale(interactions(spark, data_dir))
+
+
+def seller_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the turnover of each category depends on a few sellers."""
+    return sales.concentration(interactions(spark, data_dir))
+
+
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every seller's catalogue size, audience, purchases, turnover and rank."""
     return sales.scorecard(interactions(spark, data_dir))
@@ -59,3 +79,8 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated spread of prices per day, category and action."""
     return prices.price_quantiles(interactions(spark, data_dir))
+
+
+def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's asking prices as a daily index that a changing mix of listings leaves be."""
+    return prices.price_index(interactions(spark, data_dir))

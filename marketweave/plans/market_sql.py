@@ -166,3 +166,103 @@ SELECT product_id, product_cat, price, middle / 100 AS category_median,
 FROM quotes JOIN medians USING (product_cat)
 WHERE cents > 10 * middle OR 10 * cents < middle
 """
+
+CITY_MOVES = f"""
+WITH {HISTORY},
+stays AS (
+    SELECT user_id, max(user_city) AS to_city,
+           lag(max(user_city)) OVER (PARTITION BY user_id ORDER BY event_time) AS from_city
+    FROM history WHERE user_id NOTNULL AND event_time NOTNULL AND user_city NOTNULL
+    GROUP BY user_id, event_time
+)
+SELECT from_city, to_city, count(*) AS moves, count(DISTINCT user_id) AS users
+FROM stays
+WHERE from_city <> to_city
+GROUP BY ALL
+"""
+
+ACTION_TRANSITIONS = f"""
+WITH {HISTORY},
+steps AS (
+    SELECT DISTINCT user_id, product_id, event_time, action_type AS action,
+           list_position(['AIME', 'VOUT', 'ACHAT'], action_type) AS step
+    FROM history WHERE user_id NOTNULL AND product_id NOTNULL AND event_time NOTNULL AND step > 0
+),
+followed AS (
+    SELECT action, lead(action) OVER journey AS next_action,
+           epoch_us(lead(event_time) OVER journey) - epoch_us(event_time) AS micros
+    FROM steps WINDOW journey AS (PARTITION BY user_id, product_id ORDER BY event_time, step)
+)
+SELECT action, next_action, count(*) AS transitions, avg(micros) / 1e6 AS mean_seconds,
+       count(*) / sum(count(*)) OVER (PARTITION BY action) AS share
+FROM followed
+GROUP BY action, next_action
+"""
+
+TIME_TO_SALE = f"""
+WITH {HISTORY},
+timed AS (SELECT * FROM history WHERE product_id NOTNULL AND event_time NOTNULL),
+categories AS (
+    SELECT product_id, product_cat FROM timed WHERE product_cat NOTNULL
+    GROUP BY product_id, product_cat
+    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY count(*) DESC, product_cat) = 1
+),
+lives AS (
+    SELECT product_id, min(event_time) FILTER (action_type = 'ACHAT') AS sold_at,
+           min(event_time) AS listed_at, max(max(event_time)) OVER () AS history_end
+    FROM timed GROUP BY product_id
+),
+exits AS (
+    SELECT product_cat, date_sub('hour', listed_at, coalesce(sold_at, history_end)) AS age_hours,
+           CAST(sum(count(*)) OVER (
+               PARTITION BY product_cat ORDER BY age_hours DESC
+           ) AS BIGINT) AS on_offer,
+           count(sold_at) AS sold
+    FROM lives LEFT JOIN categories USING (product_id)
+    GROUP BY product_cat, age_hours
+)
+SELECT *, product(1 - sold / on_offer) OVER (
+    PARTITION BY product_cat ORDER BY age_hours
+) AS unsold_share
+FROM exits
+WHERE sold > 0
+"""
+
+SELLER_CONCENTRATION = f"""
+WITH {HISTORY},
+takings AS (
+    SELECT product_cat, sum(money) AS taken,
+           row_number() OVER (PARTITION BY product_cat ORDER BY taken) AS place,
+           count(*) OVER category AS sellers, sum(taken) OVER category AS total
+    FROM history WHERE action_type = 'ACHAT' AND seller_id NOTNULL AND price > 0
+    GROUP BY product_cat, seller_id
+    WINDOW category AS (PARTITION BY product_cat)
+)
+SELECT product_cat, sellers, CAST(total AS DOUBLE) AS turnover, max(taken / total) AS top_share,
+       fsum((taken / total) ** 2) AS herfindahl,
+       sum((2 * place - sellers - 1) * taken) / (sellers * total) AS gini
+FROM takings
+GROUP BY product_cat, sellers, total
+"""
+
+PRICE_INDEX = f"""
+WITH {HISTORY},
+quotes AS (
+    SELECT product_id, product_cat, CAST(event_time AS DATE) AS event_day, min(money) AS money
+    FROM history
+    WHERE product_id NOTNULL AND product_cat NOTNULL AND event_time NOTNULL AND price > 0
+    GROUP BY ALL
+),
+days AS (
+    SELECT q.product_cat, q.event_day, count(*) AS listings, count(b.money) AS matched_listings,
+           coalesce(geomean(q.money / b.money), 1) AS ratio
+    FROM quotes AS q
+    LEFT JOIN quotes AS b
+      ON b.product_id = q.product_id AND b.product_cat = q.product_cat
+     AND b.event_day = q.event_day - 1 AND q.money <= b.money * 10 AND b.money <= q.money * 10
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (ratio),
+       100 * product(ratio) OVER (PARTITION BY product_cat ORDER BY event_day) AS price_index
+FROM days
+"""

@@ -5,134 +5,203 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketweave.model import INTERACTIONS, LANDING_FILES
-from marketweave.operators.metrics import city_activity
-from marketweave.plans.inputs import interactions, landing_files, stream_folders
+from marketweave.model import INTERACTIONS
+from marketweave.operators.metrics import CITY_ACTIVITY
+from marketweave.plans.inputs import WorkFolders, interactions, landing_files, work_folders
 from marketweave.settings import StreamSettings, WindowSettings
 from marketweave.sources.landing import is_event_file, parse_events, split_lines, stream_lines
-from marketweave.sources.replay import (
+from marketweave.sources.tables import read_if_written, stream_folder, stream_input
+from marketweave.streaming.health import HealthMonitor, ProgressLog
+from marketweave.streaming.ingest import LoadLog
+from marketweave.streaming.metrics import MetricsStore, start_closed_windows, start_metrics
+from marketweave.streaming.replay import (
+    AT_ONCE,
     BACKLOG,
     PER_DELIVERY,
+    LandingReplay,
     Replay,
     daily_replay,
     hourly_backlog,
     landing_backlog,
     sliced_replay,
 )
-from marketweave.sources.tables import read_if_written, stream_folder, stream_input
-from marketweave.streaming.health import HealthMonitor
-from marketweave.streaming.ingest import LoadLog
-from marketweave.streaming.metrics import (
-    WHOLE_MINUTES,
-    MetricsStore,
-    start_closed_windows,
-    start_metrics,
-)
 from marketweave.streaming.runner import drain, start_batches
 from marketweave.streaming.service import run_service
 
 NOTHING_LATE = WindowSettings(lateness_seconds=None)
 CATCH_UP = StreamSettings(drain=True)
+
+# The measures that need no sketch, and the event columns that they are computed from.
 _TOTALS = ("action_count", "total_value")
+_TOTALLED = ("event_time", "product_cat", "action_type", "price")
 
 
 def landing_metrics(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     settings: StreamSettings = BACKLOG,
     windows: WindowSettings = NOTHING_LATE,
 ) -> DataFrame:
-    """Stream the landed JSON events into sliding-window metrics and return the newest versions."""
-    output, checkpoint = stream_folders(spark, "metrics")
-    store = MetricsStore(spark, output)
-    lines = stream_lines(spark, landing_backlog(landing_files(spark, data_dir)), settings)
-    drain(start_metrics(parse_events(lines), store, checkpoint, settings, windows))
+    """Stream the landed JSON events into sliding-window metrics and return the newest versions.
+
+    The defaults suit a stored backlog. ``StreamSettings()`` and ``WindowSettings()`` are those of a
+    live run: 20 files every 5 seconds, and windows that close after 2 minutes.
+    """
+    work = work_folders(spark, output_dir, "metrics")
+    store = MetricsStore(spark, work.tables)
+    inbox = landing_backlog(landing_files(spark, data_dir), work.replay)
+    events = parse_events(stream_lines(spark, inbox, settings))
+    drain(start_metrics(events, store, work.checkpoint, settings, windows))
+    return store.current()
+
+
+def throttled_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The window totals of the landed events, read at the live limit on files per batch."""
+    metrics = landing_metrics(spark, data_dir, output_dir, CATCH_UP)
+    return metrics.select("window_start", "window_end", "product_cat", "action_type", *_TOTALS)
+
+
+def landing_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the landing area day by day and return the new totals of the groups each changed."""
+    work = work_folders(spark, output_dir, "metric-updates")
+    store = MetricsStore(spark, work.tables, _TOTALS)
+    replay = LandingReplay(landing_files(spark, data_dir), work.replay)
+    events = parse_events(replay.stream())
+    replay.play(partial(start_metrics, events, store, work.checkpoint, PER_DELIVERY, NOTHING_LATE))
+    return store.updates().select(replay.batch_day(), *store.schema.names)
+
+
+def nightly_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The window totals of a stream that is started once per landing day, from its checkpoint."""
+    work = work_folders(spark, output_dir, "nightly-metrics")
+    store = MetricsStore(spark, work.tables, _TOTALS)
+    replay = LandingReplay(landing_files(spark, data_dir), work.replay)
+    events = parse_events(replay.stream(BACKLOG))
+    for day in replay.deliveries:
+        replay.deliver(through=day)
+        drain(start_metrics(events, store, work.checkpoint, BACKLOG, NOTHING_LATE))
     return store.current()
 
 
-def service_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def service_reconciliation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run the metrics and graph streams side by side until drained, and compare what they wrote."""
-    output, checkpoint = stream_folders(spark, "service")
-    inbox = landing_backlog(landing_files(spark, data_dir))
-    return run_service(spark, inbox, output, checkpoint, NOTHING_LATE, BACKLOG).reconciliation()
+    work = work_folders(spark, output_dir, "service")
+    inbox = landing_backlog(landing_files(spark, data_dir), work.replay)
+    output = run_service(spark, inbox, work.tables, work.checkpoint, NOTHING_LATE, BACKLOG)
+    return output.reconciliation()
+
 
+def service_figures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run both streams over the landing area as one batch, and return the dashboard's figures."""
+    work = work_folders(spark, output_dir, "service")
+    inbox = landing_backlog(landing_files(spark, data_dir), work.replay)
+    output = run_service(spark, inbox, work.tables, work.checkpoint, NOTHING_LATE, AT_ONCE)
+    return output.figures()
 
-def restarted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def restarted_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stop the metrics stream halfway through the history and resume it from its checkpoint.
 
     A third start, for which nothing more has arrived, leaves the table as it is.
     """
-    output, checkpoint = stream_folders(spark, "restarted-metrics")
-    store = MetricsStore(spark, output, _TOTALS)
-    replay = sliced_replay(interactions(spark, data_dir), slices=2)
+    work = work_folders(spark, output_dir, "restarted-metrics")
+    store = MetricsStore(spark, work.tables, _TOTALS)
+    replay = sliced_replay(interactions(spark, data_dir), 2, work.replay, _TOTALLED)
     for start in range(3):
         replay.deliver(through=start)
-        drain(start_metrics(replay.stream(), store, checkpoint, BACKLOG, NOTHING_LATE))
+        drain(start_metrics(replay.stream(BACKLOG), store, work.checkpoint, BACKLOG, NOTHING_LATE))
     return store.current()
 
 
-def _replayed_totals(
-    spark: SparkSession,
-    replay: Replay,
-    windows: WindowSettings = WindowSettings(),
-    settings: StreamSettings = PER_DELIVERY,
-) -> MetricsStore:
-    output, checkpoint = stream_folders(spark, "replayed-metrics")
-    store = MetricsStore(spark, output, _TOTALS)
-    replay.play(partial(start_metrics, replay.stream(), store, checkpoint, settings, windows))
-    return store
+def _daily_totals(
+    spark: SparkSession, data_dir: str, work: WorkFolders
+) -> tuple[Replay, MetricsStore, ProgressLog]:
+    store = MetricsStore(spark, f"{work.tables}/metrics", _TOTALS)
+    progress = ProgressLog(spark, f"{work.tables}/progress")
+    replay = daily_replay(interactions(spark, data_dir), work.replay, _TOTALLED)
+    start = partial(start_metrics, replay.stream(), store, work.checkpoint, PER_DELIVERY)
+    replay.play(start, progress.record_new_batches)
+    return replay, store, progress
 
 
-def watermarked_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def watermarked_updates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Replay the history day by day under the live watermark and return every emitted update."""
-    replay = daily_replay(interactions(spark, data_dir))
-    store = _replayed_totals(spark, replay)
+    replay, store, _ = _daily_totals(spark, data_dir, work_folders(spark, output_dir, "late"))
     return store.updates().select(replay.batch_day(), *store.schema.names)
 
 
-def watermarked_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def watermarked_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The final totals of a daily replay under the live watermark, without what came too late."""
-    return _replayed_totals(spark, daily_replay(interactions(spark, data_dir))).current()
+    _, store, _ = _daily_totals(spark, data_dir, work_folders(spark, output_dir, "late"))
+    return store.current()
 
 
-def clocked_totals(spark: SparkSession, data_dir: str, trigger_seconds: float = 1) -> DataFrame:
+def daily_watermarks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The watermark of each batch of a daily replay, and how many groups it leaves in state."""
+    replay, _, progress = _daily_totals(spark, data_dir, work_folders(spark, output_dir, "late"))
+    return progress.read().select(replay.batch_day(), "watermark", "state_rows")
+
+
+def clocked_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger_seconds: float = 1
+) -> DataFrame:
     """The final totals of a stream that picks up the arriving history at a fixed interval."""
+    work = work_folders(spark, output_dir, "clocked-metrics")
+    store = MetricsStore(spark, work.tables, _TOTALS)
     settings = replace(PER_DELIVERY, trigger_seconds=trigger_seconds)
-    replay = sliced_replay(interactions(spark, data_dir), slices=2)
-    return _replayed_totals(spark, replay, NOTHING_LATE, settings).current()
+    replay = sliced_replay(interactions(spark, data_dir), 2, work.replay, _TOTALLED)
+    events = replay.stream()
+    replay.play(partial(start_metrics, events, store, work.checkpoint, settings, NOTHING_LATE))
+    return store.current()
 
 
-def closed_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+def closed_minutes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append each city's final per-minute activity once the minute can no longer change."""
-    output, checkpoint = stream_folders(spark, "closed-minutes")
-    # The whole table comes in the first batch, before there is a watermark to be late for.
-    events = stream_input(spark, data_dir, "interactions")
-    drain(start_closed_windows(events, output, checkpoint, BACKLOG))
-    return read_if_written(spark, output, city_activity(events, WHOLE_MINUTES).schema)
+    work = work_folders(spark, output_dir, "closed-minutes")
+    events = stream_input(spark, data_dir, "interactions", AT_ONCE)
+    drain(start_closed_windows(events, work.tables, work.checkpoint, AT_ONCE))
+    return read_if_written(spark, work.tables, CITY_ACTIVITY)
 
 
 def catchup_loads(
-    spark: SparkSession, data_dir: str, settings: StreamSettings = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: StreamSettings = CATCH_UP,
 ) -> DataFrame:
     """Work off hourly backlog files in bounded batches, oldest first, and report their loads."""
-    output, checkpoint = stream_folders(spark, "catch-up")
-    log = LoadLog(spark, output)
-    backlog = hourly_backlog(interactions(spark, data_dir))
+    work = work_folders(spark, output_dir, "catch-up")
+    log = LoadLog(spark, work.tables)
+    backlog = hourly_backlog(interactions(spark, data_dir), work.replay)
     rows = stream_folder(spark, backlog, INTERACTIONS, settings)
     traced = rows.select("landed_at", "_metadata.file_path")
-    drain(start_batches(traced, log.update, checkpoint, settings))
+    drain(start_batches(traced, log.update, work.checkpoint, settings))
     return log.loads()
 
 
 def stream_health(
-    spark: SparkSession, data_dir: str, settings: StreamSettings = CATCH_UP
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 4
 ) -> DataFrame:
     """Watch the metrics stream catch up on the landing area: rates, backlog, state and drops."""
-    output, checkpoint = stream_folders(spark, "health")
+    work = work_folders(spark, output_dir, "health")
     files = landing_files(spark, data_dir).where(is_event_file())
-    store = MetricsStore(spark, f"{output}/metrics")
-    monitor = HealthMonitor(spark, f"{output}/health", lambda: files)
-    backlog = stream_folder(spark, hourly_backlog(files, "modified_at"), LANDING_FILES, settings)
-    events = parse_events(monitor.observe(split_lines(backlog)))
-    monitor.watch(start_metrics(events, store, checkpoint, replace(settings, drain=True)))
+    store = MetricsStore(spark, f"{work.tables}/metrics")
+    monitor = HealthMonitor(spark, f"{work.tables}/health", lambda: files)
+    replay = sliced_replay(files, batches, work.replay, arrival="modified_at")
+    events = parse_events(monitor.observe(split_lines(replay.stream())))
+    start = partial(start_metrics, events, store, work.checkpoint, PER_DELIVERY)
+    replay.play(start, monitor.record_new_batches)
     return monitor.read()

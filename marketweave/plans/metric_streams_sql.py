@@ -1,5 +1,6 @@
 """What the metrics streams and the service leave behind, stated in DuckDB SQL."""
 
+from marketweave.plans.dashboard_sql import FIGURES_FROM_LANDING
 from marketweave.plans.inputs_sql import HISTORY, LANDED, TOTAL_VALUE, windowed
 
 SERVICE_RECONCILIATION = f"""
@@ -17,14 +18,46 @@ FROM facts
 GROUP BY ALL
 """
 
-RESTARTED_METRICS = f"""
-WITH {HISTORY}, {windowed('history')}
+SERVICE_FIGURES = f"""
+(
+    WITH {LANDED}, {windowed('landed')}
+    SELECT 'timeline' AS panel, action_type AS item, window_start, product_cat, count(*) AS value
+    FROM windowed GROUP BY ALL
+)
+UNION ALL BY NAME ({FIGURES_FROM_LANDING})
+"""
+
+_TOTALS = f"""
 SELECT window_start, window_end, product_cat, action_type, count(*) AS action_count,
        {TOTAL_VALUE} AS total_value
 FROM windowed
 GROUP BY ALL
 """
 
+_TOTALS_SO_FAR = """
+SELECT batch_day, window_start, window_end, product_cat, action_type,
+       CAST(sum(actions) OVER so_far AS BIGINT) AS action_count,
+       CAST(sum(money) OVER so_far AS DOUBLE) AS total_value
+FROM accepted
+WINDOW so_far AS (PARTITION BY window_start, product_cat, action_type ORDER BY batch_day)
+"""
+
+THROTTLED_TOTALS = f"WITH {LANDED}, {windowed('landed')} {_TOTALS}"
+
+NIGHTLY_TOTALS = THROTTLED_TOTALS
+
+LANDING_UPDATES = f"""
+WITH {LANDED}, {windowed('landed')},
+accepted AS (
+    SELECT CAST(modified_at AS DATE) AS batch_day, window_start, window_end, product_cat,
+           action_type, count(*) AS actions, sum(money) AS money
+    FROM windowed GROUP BY ALL
+)
+{_TOTALS_SO_FAR}
+"""
+
+RESTARTED_METRICS = f"WITH {HISTORY}, {windowed('history')} {_TOTALS}"
+
 CLOCKED_TOTALS = RESTARTED_METRICS
 
 WATERMARKED_UPDATES = f"""
@@ -43,11 +76,26 @@ accepted AS (
     WHERE watermark IS NULL OR window_end > watermark
     GROUP BY ALL
 )
-SELECT batch_day, window_start, window_end, product_cat, action_type,
-       CAST(sum(actions) OVER so_far AS BIGINT) AS action_count,
-       CAST(sum(money) OVER so_far AS DOUBLE) AS total_value
-FROM accepted
-WINDOW so_far AS (PARTITION BY window_start, product_cat, action_type ORDER BY batch_day)
+{_TOTALS_SO_FAR}
+"""
+
+DAILY_WATERMARKS = f"""
+WITH {HISTORY},
+marks AS (
+    SELECT CAST(landed_at AS DATE) AS batch_day,
+           max(max(date_trunc('millisecond', event_time))) OVER (
+               ORDER BY batch_day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+           ) - INTERVAL 2 MINUTE AS watermark
+    FROM history GROUP BY batch_day
+),
+opened AS (
+    SELECT min(batch_day) AS first_day, window_end FROM ({WATERMARKED_UPDATES})
+    GROUP BY window_end, product_cat, action_type
+)
+SELECT batch_day, watermark, count(window_end) AS state_rows
+FROM marks
+LEFT JOIN opened ON first_day <= batch_day AND (watermark IS NULL OR window_end > watermark)
+GROUP BY ALL
 """
 
 WATERMARKED_TOTALS = f"""

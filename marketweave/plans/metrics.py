@@ -7,11 +7,10 @@ from marketweave.functions.money import money_mean, money_sum
 from marketweave.functions.times import sliding_window
 from marketweave.model import METRIC_UPDATES
 from marketweave.operators import lateness, metrics
-from marketweave.plans.inputs import interactions, metric_updates, save
+from marketweave.plans.inputs import interactions, metric_updates, output_folder, save
 from marketweave.settings import WindowSettings
 from marketweave.sources.incremental import MergedTable
-from marketweave.sources.replay import even_slices
-from marketweave.sources.scratch import scratch_folder
+from marketweave.streaming.replay import even_slices
 
 
 def activity_metrics(
@@ -24,12 +23,12 @@ def activity_metrics(
 def backfill(
     spark: SparkSession,
     data_dir: str,
-    path: str | None = None,
+    output_dir: str | None = None,
     windows: WindowSettings = WindowSettings(),
 ) -> DataFrame:
     """Recompute the metrics table from all stored events, with exact distinct counts."""
     table = metrics.window_metrics(interactions(spark, data_dir), windows, exact_counts=True)
-    return save(table, "metrics", path)
+    return save(table, output_dir, "metrics")
 
 
 def _series(spark: SparkSession, data_dir: str, measure: str) -> DataFrame:
@@ -86,14 +85,16 @@ def newest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.last_batch(metric_updates(spark, data_dir))
 
 
-def upserted_metrics(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+def upserted_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """Merge the log of changed metrics, in several deliveries, into a table of newest versions."""
     log = metric_updates(spark, data_dir)
-    root = scratch_folder(spark, "current-metrics")
+    root = output_folder(spark, output_dir, "current-metrics")
     table = MergedTable(spark, root, METRIC_UPDATES, metrics.latest_versions)
     delivery = even_slices(log, F.col("batch_id"), deliveries)
     for number in range(deliveries):
-        table.upsert(log.where(delivery == number), number)
+        table.upsert(log.where(delivery == number), table.next_batch())
     return table.read()
 
 
@@ -107,6 +108,16 @@ def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.hourly_rollup(metrics.latest_versions(metric_updates(spark, data_dir)))
 
 
+def log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the log of changed metrics for replays, lost state and windows that do not fit."""
+    return metrics.audit_updates(metric_updates(spark, data_dir))
+
+
+def arrival_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour, how long events take to land and how many overrun the allowed lateness."""
+    return lateness.arrival_lags(interactions(spark, data_dir))
+
+
 def delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that each candidate watermark delay would lose, to choose one by real lateness."""
     return lateness.delay_sweep(interactions(spark, data_dir))

@@ -114,3 +114,42 @@ SELECT previous + 1 AS first_missing, file_no - 1 AS last_missing,
 FROM (SELECT file_no, lag(file_no) OVER (ORDER BY file_no) AS previous FROM interactions)
 WHERE file_no - previous > 1
 """
+
+LOG_AUDIT = f"""
+WITH {UPDATES},
+versions AS (
+    SELECT *, max(action_count) OVER (
+        PARTITION BY window_start, product_cat, action_type ORDER BY batch_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ) AS earlier_count
+    FROM updates
+),
+counts AS (
+    SELECT (SELECT count(*) FROM metric_updates) - count(*) AS replayed_row,
+           count(*) FILTER (action_count <= earlier_count) AS count_not_rising,
+           count(*) FILTER (
+               epoch_us(window_start) % 30000000 <> 0
+               OR window_end <> window_start + INTERVAL 1 MINUTE
+           ) AS misplaced_window,
+           count(*) FILTER ((avg_price ISNULL) <> (total_value ISNULL)) AS mean_or_sum_alone,
+           count(*) FILTER (
+               unique_users > action_count OR active_sellers > action_count
+           ) AS audience_too_high
+    FROM versions
+)
+UNPIVOT counts ON COLUMNS(*) INTO NAME check_name VALUE violations
+"""
+
+ARRIVAL_LAGS = f"""
+WITH {HISTORY},
+lags AS (
+    SELECT date_trunc('hour', landed_at) AS hour_start,
+           epoch_us(landed_at) - epoch_us(event_time) AS micros
+    FROM history WHERE event_time IS NOT NULL
+)
+SELECT hour_start, count(*) AS event_count, count(*) FILTER (micros < 0) AS early_events,
+       count(*) FILTER (micros > 120e6) AS late_events, max(micros) / 1e6 AS max_lag_seconds,
+       median(micros) / 1e6 AS median_lag_seconds
+FROM lags
+GROUP BY ALL
+"""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marketweave.operators import components, graph, graph_profiles, propagation, sales, similarity
 from marketweave.plans.inputs import interactions, save, stored_graph
+from marketweave.sources.scratch import materialize
 
 
 def total_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,11 +43,11 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph_profiles.top_products(stored_graph(spark, data_dir))
 
 
-def component_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def component_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every vertex of the event history with the isolated sub-network it belongs to."""
     events = interactions(spark, data_dir)
     labelled = components.label_vertices(graph.build_vertices(events), graph.event_links(events))
-    return save(labelled, "components", path)
+    return save(labelled, output_dir, "components")
 
 
 def component_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +61,13 @@ def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph_profiles.size_histogram(labels)
 
 
+def component_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sub-networks of the new events are new, continue a stored one or join several."""
+    old = components.label_stored_graph(stored_graph(spark, data_dir))
+    new = components.component_labels(graph.event_links(interactions(spark, data_dir)))
+    return graph_profiles.component_origins(old, new)
+
+
 def slot_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graph indicators of every five-second batch of the history, each a graph of its own."""
     return graph_profiles.slot_indicators(interactions(spark, data_dir))
@@ -80,6 +88,12 @@ def communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return propagation.communities(graph.user_products(interactions(spark, data_dir)))
 
 
+def community_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each local market and how much it keeps to itself."""
+    links = materialize(graph.user_products(interactions(spark, data_dir)), "links")
+    return graph_profiles.community_profiles(links, propagation.communities(links))
+
+
 def dense_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The engaged core, in which everyone keeps three connections without the casual visitors."""
     return propagation.dense_core(graph.neighbour_pairs(interactions(spark, data_dir)))

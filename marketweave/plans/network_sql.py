@@ -70,6 +70,15 @@ COMPONENT_COUNT = f"""
 {_STORED_COMPONENTS} SELECT count(DISTINCT component) AS component_count FROM components
 """
 
+COMPONENT_ORIGINS = f"""
+SELECT now.component, count(*) AS id_count, count(*) - count(before.id) AS new_ids,
+       count(DISTINCT before.component) AS old_components,
+       CASE old_components WHEN 0 THEN 'new' WHEN 1 THEN 'continued' ELSE 'merged' END AS origin
+FROM (SELECT DISTINCT id, component FROM ({COMPONENT_TABLE})) AS now
+LEFT JOIN ({_STORED_COMPONENTS} SELECT id, component FROM components) AS before USING (id)
+GROUP BY now.component
+"""
+
 COMPONENT_SIZES = f"""
 {_STORED_COMPONENTS}
 SELECT component_size, count(*) AS component_count
@@ -191,3 +200,27 @@ FROM sized AS a JOIN sized AS b ON a.product_id = b.product_id AND a.user_id < b
 GROUP BY a.user_id, b.user_id, a.size, b.size
 HAVING jaccard >= 0.5
 """
+
+COMMUNITY_PROFILES = f"""
+WITH members AS MATERIALIZED ({COMMUNITIES}), {VISITS},
+links AS (
+    SELECT u.community AS of_user, p.community AS of_product
+    FROM visits
+    JOIN members AS u ON u.type = 'USER' AND u.id = user_id
+    JOIN members AS p ON p.type = 'PRODUCT' AND p.id = product_id
+),
+profiles AS (
+    SELECT community, count(*) FILTER (type = 'USER') AS users,
+           count(*) FILTER (type = 'PRODUCT') AS products,
+           (SELECT count(*) FROM links WHERE of_user = community) AS user_links,
+           (SELECT count(*) FROM links WHERE of_product = community) AS product_links,
+           (
+               SELECT count(*) FROM links WHERE of_user = community AND of_product = of_user
+           ) AS inner_links,
+           (SELECT count(*) FROM links) AS total
+    FROM members GROUP BY community
+)
+SELECT * EXCLUDE (total),
+       inner_links / total - (user_links / total) * (product_links / total) AS modularity
+FROM profiles
+"""

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -50,9 +51,10 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order.
 
-    They inherit the caller's job group, so stopping a stream cancels them. If one fails, the others
-    are awaited before its error is raised.
+    They inherit the caller's context and job group, so stopping a stream cancels them. If one
+    fails, the others are awaited before its error is raised.
     """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
     return [action.result() for action in running]

@@ -49,6 +49,13 @@ class StreamSettings:
         limit = {} if self.max_files is None else {"maxFilesPerTrigger": self.max_files}
         return {"recursiveFileLookup": True, **limit}
 
+    @property
+    def trigger(self) -> dict[str, object]:
+        """The arguments that make a stream writer's trigger follow these settings."""
+        if self.drain:
+            return {"availableNow": True}
+        return {"processingTime": f"{round(self.trigger_seconds * 1000)} milliseconds"}
+
 
 @dataclass(frozen=True)
 class Limit:

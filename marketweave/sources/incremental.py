@@ -13,7 +13,7 @@ from marketweave.functions.frames import is_small, union_all
 from marketweave.functions.times import utc_day
 from marketweave.sources.locations import Location
 from marketweave.sources.snapshots import SnapshotStore
-from marketweave.sources.tables import empty_table
+from marketweave.sources.tables import empty_table, table_writer
 
 # A superseded part stays on disk for this many batches, so that running readers can finish.
 _READABLE_STATES = 16
@@ -59,6 +59,10 @@ class MergedTable:
         """Whether no batch has been applied yet."""
         return self._store.latest_batch() is None
 
+    def next_batch(self) -> int:
+        """The lowest id that a further batch can have."""
+        return self._store.next_batch()
+
     def has_applied(self, batch_id: int) -> bool:
         """Whether this batch is already part of the table."""
         return self._store.is_committed(batch_id)
@@ -133,4 +137,4 @@ class DistinctTable:
             .where(F.col("stored") == 0)
             .select(*self._schema.names, utc_day(self._time).alias("day"))
         )
-        unseen.write.parquet(str(self._folder), mode="append", partitionBy="day")
+        table_writer(unseen).save(str(self._folder), mode="append", partitionBy="day")

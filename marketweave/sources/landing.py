@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketweave.functions import wire
+from marketweave.functions.times import utc_day
 from marketweave.settings import StreamSettings
 from marketweave.sources.locations import Location
 
@@ -50,14 +51,20 @@ def stream_lines(
     )
     if archive_dir is not None:
         reader = reader.options(cleanSource="archive", sourceArchiveDir=archive_dir)
-    return (
-        reader.text(folder)
-        .where(F.col("value").rlike(_NOT_BLANK))
-        .select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-            F.col("value").alias("line"),
-        )
+    return _as_lines(reader.text(folder))
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The non-blank lines of the files that are now in a landing folder."""
+    reader = spark.read.options(lineSep="\n", pathGlobFilter=_EVENT_FILES, recursiveFileLookup=True)
+    return _as_lines(reader.text(folder))
+
+
+def _as_lines(text: DataFrame) -> DataFrame:
+    return text.where(F.col("value").rlike(_NOT_BLANK)).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("value").alias("line"),
     )
 
 
@@ -89,20 +96,29 @@ def check_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def publish_events(events: DataFrame, folder: str) -> None:
-    """Add typed events to a landing folder in the wire format."""
-    publish_lines(events.select(wire.encode_event().alias("line")), folder)
+def key_profile(lines: DataFrame) -> DataFrame:
+    """Per day of landing, how often producers send each key with each kind of JSON value.
 
+    The parser passes over unknown keys and wrong kinds in silence; here they show.
+    """
+    entries = lines.select("modified_at", F.explode(wire.all_entries(F.col("line"))))
+    kind = wire.kind_of(F.col("value")).alias("kind")
+    return (
+        entries.groupBy(utc_day("modified_at").alias("landing_day"), "key", kind)
+        .agg(F.count("*").alias("value_count"))
+        .withColumn("is_known_key", F.col("key").isin(*wire.WIRE_SCHEMA.names))
+    )
 
-def publish_lines(lines: DataFrame, folder: str) -> None:
-    """Add lines to a landing folder as ``*.json`` files, one per task.
 
-    The files are written to a hidden subfolder and renamed into place, so that a reader never sees
-    half of one.
+def publish_events(events: DataFrame, folder: str) -> None:
+    """Add typed events to a landing folder in the wire format, one ``*.json`` file per task.
+
+    The files are written to a hidden subfolder of their own and renamed into place, so a reader
+    never sees half of one and several producers can publish at once.
     """
-    landing = Location(lines.sparkSession, folder)
+    landing = Location(events.sparkSession, folder)
     drafts = landing / f"_drafts-{uuid4().hex}"
-    lines.select("line").write.text(str(drafts), lineSep="\n")
+    events.select(*wire.record_columns()).write.options(**wire.WRITE_OPTIONS).json(str(drafts))
     rename_as_event_files(drafts, landing)
     drafts.remove()
 

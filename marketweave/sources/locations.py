@@ -25,6 +25,11 @@ class Location:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def is_local(self) -> bool:
+        """Whether this path lies on a disk of this machine."""
+        system, _ = self._resolve()
+        return system.getUri().getScheme() == "file"
+
     def exists(self) -> bool:
         """Whether anything lies at this path."""
         system, path = self._resolve()
@@ -60,13 +65,14 @@ class Location:
         with closing(system.open(path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Add a small file to this folder so that it appears whole or not at all."""
-        draft = self / f".{name}.{uuid4().hex}"
+    def publish_text(self, text: str) -> None:
+        """Create this small file so that it appears whole or not at all."""
+        folder, _, name = self._text.rpartition("/")
+        draft = Location(self.spark, folder) / f".{name}.{uuid4().hex}"
         system, path = draft._resolve()
         with closing(system.create(path)) as stream:
             stream.write(text.encode())
-        draft.move_to(self / name)
+        draft.move_to(self)
 
     def remove(self) -> None:
         """Delete this path. Callers only pass paths that they created earlier in the same run."""

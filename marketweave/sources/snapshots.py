@@ -2,8 +2,8 @@
 
 ::
 
-    <root>/<table>/batch_id=<n>/    the rows that batch n wrote to a table
-    <root>/commits/<n>              present once all tables of batch n are complete
+    <root>/<table>/batch_id=<n>/     the rows that batch n wrote to a table
+    <root>/commits/<n // 1000>/<n>   present once all tables of batch n are complete
 
 Readers only look at committed batches. A crash between two tables therefore leaves the previous
 snapshot in place, and the replayed batch overwrites its own partial output. A root has one writer.
@@ -21,7 +21,10 @@ from pyspark.sql.types import StructType
 from marketweave.model import LONG, schema_of
 from marketweave.session import concurrently
 from marketweave.sources.locations import Location
-from marketweave.sources.tables import empty_table, write_table
+from marketweave.sources.tables import empty_table, table_writer, write_table
+
+# A stream commits thousands of batches a day. In folders of this many, the newest is quick to find.
+_COMMITS_PER_FOLDER = 1000
 
 
 class SnapshotStore:
@@ -33,24 +36,35 @@ class SnapshotStore:
         self._commits = self._root / "commits"
         self._created: dict[int, list[Location]] = defaultdict(list)
 
+    def _commit_file(self, batch_id: int) -> Location:
+        return self._commits / f"{batch_id // _COMMITS_PER_FOLDER}/{batch_id}"
+
     def latest_batch(self) -> int | None:
         """The newest committed batch, if there is one."""
-        return max(map(int, self._commits.names()), default=None)
+        for folder in sorted(self._commits.names(), key=int, reverse=True):
+            if names := (self._commits / folder).names():
+                return max(map(int, names))
+        return None
+
+    def next_batch(self) -> int:
+        """The lowest id that a further batch can have."""
+        latest = self.latest_batch()
+        return 0 if latest is None else latest + 1
 
     def is_committed(self, batch_id: int) -> bool:
         """Whether this batch is already published, in which case a replay has nothing to do."""
-        return (self._commits / str(batch_id)).exists()
+        return self._commit_file(batch_id).exists()
 
     def note(self, batch_id: int) -> dict:
         """What the writer recorded when it committed this batch."""
-        return json.loads((self._commits / str(batch_id)).read_text())
+        return json.loads(self._commit_file(batch_id).read_text())
 
     def notes(self, schema: StructType = StructType()) -> DataFrame:
         """One row per committed batch, with its ``batch_id`` and the given fields of its note."""
         schema = schema_of(schema_of(batch_id=LONG), schema)
         if not self._commits.exists():
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).json(str(self._commits))
+        return self.spark.read.schema(schema).json(str(self._commits), recursiveFileLookup=True)
 
     def path(self, table: str, batch_id: int) -> str:
         """The folder with one batch's rows of a table."""
@@ -70,9 +84,8 @@ class SnapshotStore:
 
     def write_unless_empty(self, table: str, batch_id: int, rows: DataFrame) -> bool:
         """Write a table in one pass, but no file without rows. Tells whether there were any."""
-        writer = rows.withColumn("batch_id", F.lit(batch_id)).write.partitionBy("batch_id")
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(str(self._root / table))
+        writer = table_writer(rows.withColumn("batch_id", F.lit(batch_id))).partitionBy("batch_id")
+        writer.save(str(self._root / table), mode="overwrite", partitionOverwriteMode="dynamic")
         folder = Location(self.spark, self.path(table, batch_id))
         if written := folder.exists():
             self._created[batch_id].append(folder)
@@ -80,8 +93,9 @@ class SnapshotStore:
 
     def commit(self, batch_id: int, **note: object) -> None:
         """Publish all tables of a batch at once."""
-        self._commits.publish_text(str(batch_id), json.dumps({"batch_id": batch_id, **note}))
-        self._created[batch_id].append(self._commits / str(batch_id))
+        commit_file = self._commit_file(batch_id)
+        commit_file.publish_text(json.dumps({"batch_id": batch_id, **note}))
+        self._created[batch_id].append(commit_file)
 
     def read(self, table: str, schema: StructType, batch_ids: Iterable[int | None]) -> DataFrame:
         """The rows that the given batches wrote to a table; ``None`` stands for no batch."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +25,10 @@ SCHEMAS = {
 CLOCK_FORMAT = "HH:mm:ss"
 NEVER_WRITTEN = "—"
 
+# The columns with few different values. On ids and times, Parquet spends a third of a write on a
+# dictionary that it then outgrows and discards.
+_DICTIONARY_COLUMNS = ("user_city", "product_cat", "action_type", "type", "relationship")
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a data folder."""
@@ -54,10 +58,12 @@ def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataF
     return empty_table(spark, schema)
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_input(
+    spark: SparkSession, data_dir: str, name: str, settings: StreamSettings
+) -> DataFrame:
     """A table as a stream of the files it holds."""
     # A file stream takes a plain path for a folder; as a glob it may also name a single file.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))
+    return stream_folder(spark, table_path(data_dir, f"{{{name}}}"), SCHEMAS[name], settings)
 
 
 def stream_folder(
@@ -67,9 +73,16 @@ def stream_folder(
     return spark.readStream.schema(schema).options(**settings.source_options).parquet(folder)
 
 
+def table_writer(rows: DataFrame) -> DataFrameWriter:
+    """A Parquet writer with the encodings that suit the marketplace's columns."""
+    option = "parquet.enable.dictionary"
+    exceptions = {f"{option}#{name}": True for name in rows.columns if name in _DICTIONARY_COLUMNS}
+    return rows.write.format("parquet").options(**{option: False}, **exceptions)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as the Parquet table at ``path``, in place of an earlier one, and scan it."""
-    rows.write.mode("overwrite").parquet(path)
+    table_writer(rows).save(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,125 +1,224 @@
-"""Live tables of visits, trends, bursts and conversions.
+"""Live tables of trends, bursts, visits and conversions.
 
-Their working data lives in stored tables and not in stream state. That lets a batch be combined
-before it is shuffled, lets a hot user or window be spread over tasks, and leaves room for events
-that arrive days late.
+Trends are plain counts and live in stream state. The others need exact distinct counts or a join,
+which stream state can only do by sending all rows of a key to one task. They keep their working
+data in stored tables instead: a batch is then combined before it is shuffled, a hot user is spread
+over tasks, and there is room for events that arrive days late.
 """
 
-from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from marketweave.functions.times import DAY
+from marketweave.functions.times import DAY, MICROS_PER_SECOND
 from marketweave.model import EVENTS, LONG, schema_of
 from marketweave.operators import behaviour
 from marketweave.operators.skew import lookup_join
-from marketweave.settings import WindowSettings
+from marketweave.session import concurrently
+from marketweave.settings import StreamSettings, WindowSettings
 from marketweave.sources.incremental import DistinctTable, MergedTable
 from marketweave.sources.scratch import materialize
 from marketweave.sources.tables import empty_table
+from marketweave.streaming.runner import LiveTable, save_state, start_batches
 
-Transform = Callable[[DataFrame], DataFrame]
 
+def _time_range(rows: DataFrame, start: str, end: str) -> tuple[Column, Column]:
+    """The least ``start`` and the greatest ``end`` as literals, by which a scan can skip files."""
+    bounds = rows.agg(F.min(F.unix_micros(start)), F.max(F.unix_micros(end))).first()
+    return tuple(F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
 
-class LiveReport:
-    """A stored report in which each batch recomputes the groups that its events belong to.
 
-    ``tally`` turns events into mergeable tallies and ``derive`` turns the merged tallies of whole
-    groups into report rows. ``group`` lists the columns, in both, that name a group; it can have
-    many tallies but only a few report rows.
+class TrendBoard(LiveTable):
+    """The ``k`` most active products of each window.
+
+    Counts only rise, so a window's new leaders are among its old leaders and the products that a
+    batch changed. Nothing else has to be stored or read.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, group: list[str], tally: Transform, derive: Transform
+        self,
+        spark: SparkSession,
+        root: str,
+        windows: WindowSettings = behaviour.TREND_WINDOWS,
+        k: int = 10,
     ) -> None:
-        self._group, self._tally, self._derive = group, tally, derive
-        tallies, merge = tally(empty_table(spark, EVENTS)), behaviour.merge_tallies
-        report = schema_of(derive(tallies).schema, version=LONG)
-        self._tallies = MergedTable(spark, f"{root}/tallies", tallies.schema, merge)
-        self._report = MergedTable(spark, f"{root}/report", report, self._newest_versions)
-
-    def _newest_versions(self, rows: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*self._group).orderBy(F.desc("version")))
-        return rows.withColumn("age", age).where(F.col("age") == 1).drop("age")
-
-    def update(self, events: DataFrame, batch_id: int) -> None:
-        """Count a batch of events in and replace the report rows of the groups it touches."""
-        if self._report.has_applied(batch_id):
+        self._windows, self._k = windows, k
+        counts = behaviour.product_activity(empty_table(spark, EVENTS), windows)
+        self._leaders = MergedTable(spark, root, counts.schema, self._merge)
+
+    def _merge(self, counts: DataFrame) -> DataFrame:
+        newest = behaviour.highest(counts, ("action_count", "purchase_count"))
+        return behaviour.trend_board(newest, self._k).drop("rank")
+
+    def follow(
+        self, events: DataFrame, checkpoint_dir: str, settings: StreamSettings = StreamSettings()
+    ) -> StreamingQuery:
+        """Count a stream of events per window and product, and update the board from the counts."""
+        counts = behaviour.product_activity(events, self._windows)
+        return start_batches(counts, self.update, checkpoint_dir, settings, mode="update")
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in the new totals of the products that a batch changed."""
+        if self._leaders.has_applied(batch_id):
+            save_state(batch)
+        else:
+            self._leaders.upsert(behaviour.trend_board(batch, self._k).drop("rank"), batch_id)
+
+    def read(self) -> DataFrame:
+        """The board."""
+        return behaviour.trend_board(self._leaders.read(), self._k)
+
+
+class BurstAlerts(LiveTable):
+    """One alert per window and user who acts on at least ``min_products`` products in it."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        windows: WindowSettings = WindowSettings(),
+        min_products: int = 5,
+    ) -> None:
+        self._tally = partial(behaviour.burst_tallies, windows=windows)
+        self._detect = partial(behaviour.burst_alerts, min_products=min_products)
+        tallies = self._tally(empty_table(spark, EVENTS))
+        newest = partial(behaviour.highest, measures=("products", "action_count"))
+        self._tallies = MergedTable(
+            spark, f"{root}/tallies", tallies.schema, behaviour.merge_tallies
+        )
+        self._alerts = MergedTable(spark, f"{root}/alerts", self._detect(tallies).schema, newest)
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        """Count a batch of events in and look again at the windows of the users it names."""
+        if self._alerts.has_applied(batch_id):
             return
-        tallies = self._tally(events)
-        self._tallies.upsert(tallies, batch_id)
-        if self._report.is_new():
+        fresh = self._tally(batch)
+        self._tallies.upsert(fresh, batch_id)
+        if self._alerts.is_new():
             touched = self._tallies.read()
         else:
-            touched = self._tallies.read(partial(self._in_groups_of, tallies))
-        self._report.upsert(self._derive(touched).withColumn("version", F.lit(batch_id)), batch_id)
+            touched = self._tallies.read(partial(self._in_groups_of, fresh))
+        self._alerts.upsert(self._detect(touched), batch_id)
+
+    @staticmethod
+    def _in_groups_of(fresh: DataFrame, tallies: DataFrame) -> DataFrame:
+        groups = materialize(fresh.select("window_start", "user_id").distinct(), "touched")
+        first, last = _time_range(groups, "window_start", "window_start")
+        nearby = tallies.where(F.col("window_start").between(first, last))
+        return lookup_join(nearby, groups, groups.columns, "left_semi")
 
-    def _in_groups_of(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
-        groups = materialize(batch.select(*self._group).distinct(), "touched")
-        # These bounds reach the Parquet scan, so that old windows are skipped unread.
-        leading = F.col(self._group[0])
-        low, high = groups.agg(F.min(leading), F.max(leading)).first()
-        nearby = stored.where(leading.between(low, high))
-        return lookup_join(nearby, groups, self._group, "left_semi")
+    def read(self) -> DataFrame:
+        """The alerts."""
+        return self._alerts.read()
+
+
+class Sessions(LiveTable):
+    """Every user's visits, open ones included.
+
+    A batch rebuilds only the visits that lie within the gap of its events. A late event can join
+    two visits into one; the one that is swallowed stays behind with no actions and is not read.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, gap_seconds: int = behaviour.SESSION_GAP_SECONDS
+    ) -> None:
+        self._gap = gap_seconds
+        tallies = behaviour.session_tallies(empty_table(spark, EVENTS), gap_seconds)
+        versions = schema_of(behaviour.SESSIONS, version=LONG)
+        self._tallies = MergedTable(
+            spark, f"{root}/tallies", tallies.schema, behaviour.merge_tallies
+        )
+        self._sessions = MergedTable(spark, f"{root}/sessions", versions, self._merge)
+
+    @staticmethod
+    def _merge(versions: DataFrame) -> DataFrame:
+        state = F.struct("version", "action_count", "session_end", "products", "purchase_count")
+        newest = versions.groupBy("user_id", "session_start").agg(F.max(state).alias("newest"))
+        return newest.select("user_id", "session_start", "newest.*")
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        """Count a batch of events in and replace the visits that it starts, extends or joins."""
+        if self._sessions.has_applied(batch_id):
+            return
+        fresh = behaviour.session_tallies(batch, self._gap)
+        self._tallies.upsert(fresh, batch_id)
+        if self._sessions.is_new():
+            changes = behaviour.sessions(self._tallies.versions(), self._gap)
+        else:
+            changes = self._rebuild_around(fresh.select("user_id", "first_time", "last_time"))
+        self._sessions.upsert(changes.withColumn("version", F.lit(batch_id)), batch_id)
+
+    def _rebuild_around(self, stretches: DataFrame) -> DataFrame:
+        active = _spans(stretches)
+        gap = self._gap * MICROS_PER_SECOND
+        within_gap = active.select(
+            "user_id",
+            F.timestamp_micros(F.unix_micros("since") - gap).alias("since"),
+            F.timestamp_micros(F.unix_micros("until") + gap).alias("until"),
+        )
+        nearby = partial(_overlapping, within_gap, "session_start", "session_end")
+        replaced = materialize(_with_actions(self._sessions.read(nearby)), "replaced")
+        affected = _spans(active.union(replaced.select("user_id", "session_start", "session_end")))
+        tallies = _overlapping(affected, "first_time", "last_time", self._tallies.versions())
+        rebuilt = behaviour.sessions(materialize(tallies, "tallies"), self._gap)
+        return rebuilt.unionByName(replaced.withColumn("action_count", F.lit(0)))
 
     def read(self) -> DataFrame:
-        """The current report."""
-        return self._report.read().drop("version")
+        """The visits."""
+        return _with_actions(self._sessions.read())
 
 
-def session_report(
-    spark: SparkSession, root: str, gap_seconds: int = behaviour.SESSION_GAP_SECONDS
-) -> LiveReport:
-    """Every user's visits, open ones included. A late event can join two visits into one."""
-    tally = partial(behaviour.session_tallies, gap_seconds=gap_seconds)
-    derive = partial(behaviour.sessions, gap_seconds=gap_seconds)
-    return LiveReport(spark, root, ["user_id"], tally, derive)
+def _with_actions(versions: DataFrame) -> DataFrame:
+    return versions.where(F.col("action_count") > 0).drop("version")
 
 
-def trend_report(
-    spark: SparkSession, root: str, windows: WindowSettings = behaviour.TREND_WINDOWS, k: int = 10
-) -> LiveReport:
-    """The board of the ``k`` most active products of each window."""
-    tally = partial(behaviour.trend_tallies, windows=windows)
-    return LiveReport(spark, root, ["window_start"], tally, partial(behaviour.trend_board, k=k))
+def _spans(stretches: DataFrame) -> DataFrame:
+    """Per user, the time from the start of the first given stretch to the end of the last."""
+    spans = (
+        stretches.toDF("user_id", "since", "until")
+        .groupBy("user_id")
+        .agg(F.min("since").alias("since"), F.max("until").alias("until"))
+    )
+    return materialize(spans, "spans")
 
 
-def burst_report(
-    spark: SparkSession,
-    root: str,
-    windows: WindowSettings = WindowSettings(),
-    min_products: int = 5,
-) -> LiveReport:
-    """One alert per window and user who acts on at least ``min_products`` products in it."""
-    tally = partial(behaviour.burst_tallies, windows=windows)
-    derive = partial(behaviour.burst_alerts, min_products=min_products)
-    return LiveReport(spark, root, ["window_start", "user_id"], tally, derive)
+def _overlapping(spans: DataFrame, start: str, end: str, rows: DataFrame) -> DataFrame:
+    """The rows whose time from ``start`` to ``end`` touches the span of their user."""
+    first, last = _time_range(spans, "since", "until")
+    nearby = rows.where((F.col(end) >= first) & (F.col(start) <= last))
+    touches = (F.col(end) >= F.col("since")) & (F.col(start) <= F.col("until"))
+    return lookup_join(nearby, spans, "user_id").where(touches).select(*rows.columns)
 
 
-class ConversionLog:
+class ConversionLog(LiveTable):
     """Each purchase with each like that preceded it, appended once whichever side lands first."""
 
     def __init__(self, spark: SparkSession, root: str, horizon_seconds: int = DAY) -> None:
         self._match = partial(behaviour.conversions, horizon_seconds=horizon_seconds)
         self._horizon_days = ceil(horizon_seconds / DAY)
         actions = behaviour.likes_and_purchases(empty_table(spark, EVENTS))
-        matches = self._match(actions, actions)
         self._actions = DistinctTable(spark, f"{root}/actions", actions.schema, "event_time")
-        self._matches = DistinctTable(spark, f"{root}/matches", matches.schema, "purchase_time")
+        self._matches = DistinctTable(
+            spark, f"{root}/matches", behaviour.CONVERSIONS, "purchase_time"
+        )
 
-    def update(self, events: DataFrame, batch_id: int) -> None:
-        """Match a batch with itself and with the stored actions of the days around it."""
-        fresh = materialize(behaviour.likes_and_purchases(events), "actions")
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        """Match a batch of events with itself and with the stored actions of the days around it."""
+        fresh = materialize(behaviour.likes_and_purchases(batch), "actions")
         shifts = range(-self._horizon_days, self._horizon_days + 1)
         days = {day + timedelta(shift) for day in self._actions.days_of(fresh) for shift in shifts}
         earlier = self._actions.read(days)
         matches = self._match(fresh.union(earlier), fresh).union(self._match(fresh, earlier))
-        self._matches.add(matches, days)
-        self._actions.add(fresh, days)
+        # Whichever of the two a crash leaves undone, a replay finds the same matches again.
+        concurrently(
+            batch.sparkSession,
+            partial(self._matches.add, matches, days),
+            partial(self._actions.add, fresh, days),
+        )
 
     def read(self) -> DataFrame:
         """The matches so far."""

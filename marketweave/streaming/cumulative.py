@@ -8,14 +8,15 @@ from marketweave.functions.columns import emit, present, record
 from marketweave.functions.frames import is_small
 from marketweave.model import EDGES, LONG, OFFER, TEXT, TIME, schema_of
 from marketweave.operators.components import component_labels, component_sizes
-from marketweave.operators.graph import event_links, sightings
+from marketweave.operators.graph import both_ways, event_links, sightings
 from marketweave.operators.skew import lookup_join
 from marketweave.sources.incremental import MergedTable
 from marketweave.sources.scratch import materialize
 from marketweave.sources.snapshots import SnapshotStore
+from marketweave.streaming.runner import LiveTable
 
 
-class WeightedEdges:
+class WeightedEdges(LiveTable):
     """One row per source, target and relationship, weighted by the events that support it."""
 
     _SCHEMA = schema_of(EDGES, actions=LONG, offered=BooleanType(), first_seen=TIME, last_seen=TIME)
@@ -32,12 +33,12 @@ class WeightedEdges:
             F.max("last_seen").alias("last_seen"),
         )
 
-    def update(self, events: DataFrame, batch_id: int) -> None:
+    def update(self, batch: DataFrame, batch_id: int) -> None:
         """Merge in a batch of events."""
         user, seller, code = F.col("user_id"), F.col("seller_id"), F.col("action_type")
         action = record(src=user, relationship=code, actions=1, offered=False)
         offer = record(src=seller, relationship=OFFER, actions=0, offered=True)
-        support = events.select(
+        support = batch.select(
             emit([action, offer]),
             F.col("product_id").alias("dst"),
             F.col("event_time").alias("first_seen"),
@@ -51,7 +52,7 @@ class WeightedEdges:
         return self._table.read().select(*EDGES.names, weight, "first_seen", "last_seen")
 
 
-class CurrentVertices:
+class CurrentVertices(LiveTable):
     """One row per id and type, with the label of its latest event that had one."""
 
     _SCHEMA = schema_of(
@@ -72,9 +73,9 @@ class CurrentVertices:
             F.sum("event_count").alias("event_count"),
         )
 
-    def update(self, events: DataFrame, batch_id: int) -> None:
+    def update(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert the vertices that a batch of events names."""
-        seen = sightings(events, ["event_time"]).withColumnRenamed("event_time", "last_seen")
+        seen = sightings(batch, ["event_time"]).withColumnRenamed("event_time", "last_seen")
         changes = seen.withColumns({"labelled_at": F.col("last_seen"), "event_count": F.lit(1)})
         self._table.upsert(changes, batch_id)
 
@@ -83,7 +84,7 @@ class CurrentVertices:
         return self._table.read().drop("labelled_at")
 
 
-class GrowingComponents:
+class GrowingComponents(LiveTable):
     """Each id's component in the graph so far, and the graph's fragmentation after each batch.
 
     The stored labels stand in for all earlier events: a batch's links are solved together with one
@@ -103,10 +104,10 @@ class GrowingComponents:
         # Components only ever merge, so an id's smallest label is its newest.
         return rows.groupBy("id").agg(F.min("component").alias("component"))
 
-    def update(self, events: DataFrame, batch_id: int) -> None:
+    def update(self, batch: DataFrame, batch_id: int) -> None:
         """Connect a batch of events to the graph."""
         if not self._labels.has_applied(batch_id):
-            self._labels.upsert(self._changed_labels(events), batch_id)
+            self._labels.upsert(self._changed_labels(batch), batch_id)
         if not self._summaries.is_committed(batch_id):
             size = F.col("component_size")
             summary = component_sizes(self.read()).agg(F.sum(size), F.count("*"), F.max(size))
@@ -118,7 +119,7 @@ class GrowingComponents:
         links, stored = event_links(events), self._labels.versions()
         if self._labels.is_new() or is_small(stored):
             return component_labels(links.union(stored))
-        ids = materialize(sightings(events).select("id").distinct(), "ids")
+        ids = materialize(both_ways(links).select("id").distinct(), "ids")
         known = materialize(self._merge(stored.join(ids, "id", "left_semi")), "known")
         labels = materialize(component_labels(links.union(known)), "labels")
         renamed = labels.where(F.col("id") != F.col("component")).toDF("component", "new_name")

@@ -3,6 +3,7 @@
 import logging
 from collections import deque
 from collections.abc import Callable, Iterator
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,18 +11,15 @@ from pyspark.sql.types import BooleanType
 
 from marketweave.functions.frames import union_all
 from marketweave.model import COMPONENTS, DEGREES, EDGES, VERTICES, schema_of
-from marketweave.operators.components import label_vertices
-from marketweave.operators.graph import Graph, build_vertices, degrees, tagged_edges
+from marketweave.operators.components import component_labels, with_components
+from marketweave.operators.graph import Graph, build_vertices, degrees, event_links, tagged_edges
 from marketweave.operators.graph_quality import additions
+from marketweave.session import concurrently
 from marketweave.sources.snapshots import SnapshotStore
 
 log = logging.getLogger(__name__)
 
-_INDICATORS = {
-    "degrees": lambda graph: degrees(graph.edges),
-    "components": lambda graph: label_vertices(graph.vertices, graph.edges),
-}
-INDICATORS = tuple(_INDICATORS)
+INDICATORS = ("degrees", "components")
 _SCHEMAS = {
     "vertices": VERTICES,
     "edges": schema_of(EDGES, is_offer=BooleanType()),
@@ -53,12 +51,10 @@ class GraphStore(SnapshotStore):
         self._kept: deque[int] = deque(maxlen=keep_snapshots)
 
     def publish(self, events: DataFrame, batch_id: int) -> None:
-        """Write the tables of a batch and make them the current snapshot."""
-        if self.is_committed(batch_id):
+        """Write the tables of a batch and make them the current snapshot, unless it is empty."""
+        if self.is_committed(batch_id) or events.isEmpty():
             return
-        tables = {"vertices": build_vertices(events), "edges": tagged_edges(events)}
-        graph = Graph(**self.write_all(batch_id, tables))
-        self.write_all(batch_id, {name: _INDICATORS[name](graph) for name in self._indicators})
+        self._write_tables(events, batch_id)
         self.commit(batch_id)
         if log.isEnabledFor(logging.INFO):
             summary = self._facts(lambda name: self.table(name, batch_id)).agg(*self._figures())
@@ -66,6 +62,21 @@ class GraphStore(SnapshotStore):
         self._kept.append(batch_id)
         self.expire(keep=set(self._kept))
 
+    def _write_tables(self, events: DataFrame, batch_id: int) -> None:
+        # Nearly everything starts from the events at once, to finish within a trigger interval.
+        tables = {"vertices": build_vertices(events), "edges": tagged_edges(events)}
+        if "degrees" in self._indicators:
+            tables["degrees"] = degrees(tables["edges"])
+        if "components" not in self._indicators:
+            self.write_all(batch_id, tables)
+            return
+        written, labels = concurrently(
+            self.spark,
+            partial(self.write_all, batch_id, tables),
+            partial(component_labels, event_links(events)),
+        )
+        self.write("components", batch_id, with_components(written["vertices"], labels))
+
     def summaries(self) -> DataFrame:
         """Per ``batch_id``, the size of its graph and the figures of the indicators it has."""
         facts = union_all([self.notes(), self._facts(self.all_batches)])

@@ -1,7 +1,8 @@
-"""A health record per batch of a stream, with a warning when it falls behind its producer."""
+"""Records of a stream's batches, with a warning when it falls behind its producer."""
 
 import logging
 from collections.abc import Callable
+from datetime import datetime
 from threading import Event
 from uuid import uuid4
 
@@ -17,30 +18,83 @@ from marketweave.sources.snapshots import SnapshotStore
 
 log = logging.getLogger(__name__)
 
-HEALTH = schema_of(
+PROGRESS = schema_of(
     started_at=TIME,
-    input_rows=LONG,
     duration_seconds=DOUBLE,
+    watermark=TIME,
+    state_rows=LONG,
+    state_bytes=LONG,
+    dropped_rows=LONG,
+)
+HEALTH = schema_of(
+    PROGRESS,
+    input_rows=LONG,
     read_rows_per_second=DOUBLE,
     landed_rows_per_second=DOUBLE,
     backlog_files=LONG,
     backlog_seconds=DOUBLE,
-    state_rows=LONG,
-    state_bytes=LONG,
-    dropped_rows=LONG,
     falling_behind=BooleanType(),
 )
-_POLL_SECONDS = 0.1
+_POLL_SECONDS = 1
+
+
+class ProgressLog:
+    """What Spark reports about each batch of one stream, kept beyond the life of the session."""
+
+    schema = PROGRESS
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._store = SnapshotStore(spark, root)
+        self._next_batch = self._store.next_batch()
+
+    def watch(self, query: StreamingQuery, stop: Event | None = None) -> None:
+        """Record the batches of a stream until it ends or ``stop`` is set, and then stop it."""
+        stop, running = stop or Event(), True
+        try:
+            while running:
+                running = not (stop.is_set() or query.awaitTermination(_POLL_SECONDS))
+                self.record_new_batches(query)
+        finally:
+            query.stop()
+
+    def record_new_batches(self, query: StreamingQuery) -> None:
+        """Record the batches that a stream has finished since the last call."""
+        last = query.lastProgress
+        if last is None or last.batchId < self._next_batch:
+            return
+        is_next = last.batchId == self._next_batch and _ran_a_batch(last)
+        for progress in [last] if is_next else query.recentProgress:
+            if progress.batchId >= self._next_batch and _ran_a_batch(progress):
+                self._store.commit(progress.batchId, **self._measure(progress))
+                self._next_batch = progress.batchId + 1
+
+    def read(self) -> DataFrame:
+        """The records by ``batch_id``."""
+        return self._store.notes(self.schema)
+
+    def _measure(self, progress: StreamingQueryProgress) -> dict[str, object]:
+        state = progress.stateOperators
+        return {
+            "started_at": progress.timestamp,
+            "duration_seconds": progress.batchDuration / 1000,
+            "watermark": _watermark(progress),
+            "state_rows": sum(operator.numRowsTotal for operator in state),
+            "state_bytes": sum(operator.memoryUsedBytes for operator in state),
+            "dropped_rows": sum(operator.numRowsDroppedByWatermark for operator in state),
+        }
 
 
-class HealthMonitor:
-    """Watches one stream of landed lines from outside its batches.
+class HealthMonitor(ProgressLog):
+    """A progress log for a stream of landed lines that also measures its rates and its backlog.
 
     ``landed_files`` returns the ``modified_at`` of the files now in the landing area. A batch is
     ``falling_behind`` if unread files reach more than ``max_backlog_seconds`` beyond it, or if
-    there are any and it read its rows more slowly than they had landed.
+    there are any and it read its rows more slowly than they had landed. A batch without lines
+    tells nothing about either.
     """
 
+    schema = HEALTH
+
     def __init__(
         self,
         spark: SparkSession,
@@ -48,7 +102,7 @@ class HealthMonitor:
         landed_files: Callable[[], DataFrame],
         max_backlog_seconds: float = 60,
     ) -> None:
-        self._store = SnapshotStore(spark, root)
+        super().__init__(spark, root)
         self._landed_files = landed_files
         self._max_backlog_seconds = max_backlog_seconds
         self._metric = f"arrivals_{uuid4().hex}"
@@ -63,62 +117,53 @@ class HealthMonitor:
             F.max(landed).alias("newest"),
         )
 
-    def watch(self, query: StreamingQuery, stop: Event | None = None) -> None:
-        """Record the batches of a stream until it ends or ``stop`` is set, and then stop it."""
-        stop, recorded, running = stop or Event(), -1, True
-        try:
-            while running:
-                running = not (stop.is_set() or query.awaitTermination(_POLL_SECONDS))
-                last = query.lastProgress
-                if running and (last is None or last.batchId == recorded):
-                    continue
-                for progress in query.recentProgress:
-                    if progress.batchId > recorded and progress.numInputRows:
-                        self._record(progress)
-                        recorded = progress.batchId
-        finally:
-            query.stop()
-
-    def read(self) -> DataFrame:
-        """The health records by ``batch_id``."""
-        return self._store.history("batches", HEALTH).select("batch_id", *HEALTH.names)
-
-    def _record(self, progress: StreamingQueryProgress) -> None:
-        if self._store.is_committed(progress.batchId):
-            return
-        health = self._store.write("batches", progress.batchId, self._measure(progress)).first()
-        self._store.commit(progress.batchId)
-        if health.falling_behind:
+    def _measure(self, progress: StreamingQueryProgress) -> dict[str, object]:
+        measures = super()._measure(progress)
+        rows, oldest, newest = progress.observedMetrics.get(self._metric, (0, None, None))
+        if not rows:
+            return {**measures, "input_rows": 0}
+        read_rate = _rate(rows, measures["duration_seconds"])
+        landed_rate = _rate(rows, (newest - oldest) / MICROS_PER_SECOND)
+        files, seconds = self._backlog(newest)
+        outpaced = bool(files and read_rate and landed_rate and read_rate < landed_rate)
+        if behind := outpaced or seconds > self._max_backlog_seconds:
             log.warning(
                 "batch %d is behind the producer: %d files and %.0f seconds of input are waiting",
                 progress.batchId,
-                health.backlog_files,
-                health.backlog_seconds,
+                files,
+                seconds,
             )
-
-    def _measure(self, progress: StreamingQueryProgress) -> DataFrame:
-        arrivals, state = progress.observedMetrics[self._metric], progress.stateOperators
-        oldest, newest = (F.lit(arrivals[end]).cast("long") for end in ("oldest", "newest"))
-        rows, seconds = F.lit(arrivals["rows"]), F.lit(progress.batchDuration / 1000)
-        read_rate = F.try_divide(rows, seconds)
-        landed_rate = F.try_divide(rows, (newest - oldest) / MICROS_PER_SECOND)
-        wait = (F.unix_micros("modified_at") - newest) / MICROS_PER_SECOND
-        backlog_files, backlog_seconds = F.count("*"), F.coalesce(F.max(wait), F.lit(0.0))
-        outpaced = (backlog_files > 0) & F.coalesce(read_rate < landed_rate, F.lit(False))
-        measures = {
-            "started_at": F.lit(progress.timestamp),
+        return {
+            **measures,
             "input_rows": rows,
-            "duration_seconds": seconds,
             "read_rows_per_second": read_rate,
             "landed_rows_per_second": landed_rate,
-            "backlog_files": backlog_files,
-            "backlog_seconds": backlog_seconds,
-            "state_rows": F.lit(sum(operator.numRowsTotal for operator in state)),
-            "state_bytes": F.lit(sum(operator.memoryUsedBytes for operator in state)),
-            "dropped_rows": F.lit(sum(operator.numRowsDroppedByWatermark for operator in state)),
-            "falling_behind": outpaced | (backlog_seconds > self._max_backlog_seconds),
+            "backlog_files": files,
+            "backlog_seconds": seconds,
+            "falling_behind": behind,
         }
-        unread = self._landed_files().where(wait > 0)
-        return unread.agg(
-            *(measures[field.name].cast(field.dataType).alias(field.name) for field in HEALTH)
-        )
+
+    def _backlog(self, read_until_micros: int) -> tuple[int, float]:
+        wait = (F.unix_micros("modified_at") - read_until_micros) / MICROS_PER_SECOND
+        files, seconds = self._landed_files().where(wait > 0).agg(F.count("*"), F.max(wait)).first()
+        return files, seconds or 0.0
+
+
+def read_health(spark: SparkSession, root: str) -> DataFrame:
+    """The records that a ``HealthMonitor`` has kept below ``root``, by ``batch_id``."""
+    return SnapshotStore(spark, root).notes(HEALTH)
+
+
+def _ran_a_batch(progress: StreamingQueryProgress) -> bool:
+    # A stream that is idle reports progress too, under the id of the batch it is waiting for.
+    return "addBatch" in progress.durationMs
+
+
+def _watermark(progress: StreamingQueryProgress) -> str | None:
+    # Until a stream has seen an event time, it reports the epoch.
+    text = progress.eventTime.get("watermark")
+    return text if text and datetime.fromisoformat(text).timestamp() else None
+
+
+def _rate(rows: int, seconds: float) -> float | None:
+    return rows / seconds if seconds else None

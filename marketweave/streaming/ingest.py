@@ -9,9 +9,10 @@ from marketweave.functions.times import HOUR, period_start, utc_day
 from marketweave.functions.wire import VALID
 from marketweave.model import EVENTS, LONG, TEXT, TIME, schema_of
 from marketweave.sources.incremental import DistinctTable
-from marketweave.sources.landing import is_event_file, check_lines, parse_events, split_lines
+from marketweave.sources.landing import check_lines, is_event_file, parse_events, split_lines
 from marketweave.sources.scratch import materialize
 from marketweave.sources.snapshots import SnapshotStore
+from marketweave.streaming.runner import LiveTable
 
 KEPT_FILES = 300
 _FILES = schema_of(file_name=TEXT, modified_at=TIME)
@@ -94,15 +95,15 @@ class ValidatedLanding(SnapshotStore):
         )
 
 
-class UniqueEvents:
+class UniqueEvents(LiveTable):
     """Every distinct timed event once, however far apart its copies land."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = DistinctTable(spark, path, EVENTS, "event_time")
 
-    def update(self, events: DataFrame, batch_id: int) -> None:
+    def update(self, batch: DataFrame, batch_id: int) -> None:
         """Append the events of a batch that are not stored yet."""
-        self._table.add(events.where(present("event_time")))
+        self._table.add(batch.where(present("event_time")))
 
     def read(self) -> DataFrame:
         """The stored events."""
@@ -118,7 +119,9 @@ class LoadLog(SnapshotStore):
         """Record the load of a batch of interactions that carry their ``file_path``."""
         if not self.is_committed(batch_id):
             hour = F.unix_seconds(period_start("landed_at", HOUR))
-            load = rows.agg(F.count_distinct("file_path"), F.min(hour), F.max(hour), F.count("*"))
+            # The set is no larger than the stream's limit on the files of a batch.
+            files = F.size(F.collect_set("file_path"))
+            load = rows.agg(files, F.min(hour), F.max(hour), F.count("*"))
             self.commit(batch_id, **dict(zip(self._SCHEMA.names, load.first())))
 
     def loads(self) -> DataFrame:

@@ -7,12 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from marketweave.model import METRICS
-from marketweave.operators.metrics import city_activity, latest_versions, window_metrics
+from marketweave.operators.metrics import MEASURES, city_activity, latest_versions, window_metrics
 from marketweave.settings import StreamSettings, WindowSettings
 from marketweave.sources.snapshots import SnapshotStore
-from marketweave.streaming.runner import paced_writer
+from marketweave.streaming.runner import save_state, start_appending, start_batches
 
-MEASURES = ("action_count", "avg_price", "total_value", "unique_users", "active_sellers")
 WHOLE_MINUTES = WindowSettings(length_seconds=60, slide_seconds=60)
 
 
@@ -25,13 +24,13 @@ class MetricsStore(SnapshotStore):
     def __init__(self, spark: SparkSession, root: str, measures: Sequence[str] = MEASURES) -> None:
         super().__init__(spark, root)
         group = [field for field in METRICS if field.name not in MEASURES]
+        self.measures = measures
         self.schema = StructType(group + [METRICS[name] for name in measures])
 
     def publish(self, changed: DataFrame, batch_id: int) -> None:
         """Add one batch's changed groups; a batch that changed none leaves no trace."""
         if self.is_committed(batch_id):
-            # A replayed batch still has to run, because running it is what saves the window state.
-            changed.write.format("noop").mode("append").save()
+            save_state(changed)
         elif self.write_unless_empty("updates", batch_id, changed):
             self.commit(batch_id)
 
@@ -55,9 +54,8 @@ def start_metrics(
 
     A late event updates those of its windows that are still open and is dropped from the others.
     """
-    metrics = window_metrics(events, windows).select(*store.schema.names)
-    writer = paced_writer(metrics, checkpoint_dir, settings)
-    return writer.outputMode("update").foreachBatch(store.publish).start()
+    metrics = window_metrics(events, windows, measures=store.measures)
+    return start_batches(metrics, store.publish, checkpoint_dir, settings, mode="update")
 
 
 def start_closed_windows(
@@ -68,6 +66,4 @@ def start_closed_windows(
     windows: WindowSettings = WHOLE_MINUTES,
 ) -> StreamingQuery:
     """Append each city's activity in a window exactly once, when the watermark closes it."""
-    return paced_writer(city_activity(events, windows), checkpoint_dir, settings).start(
-        path, format="parquet", outputMode="append"
-    )
+    return start_appending(city_activity(events, windows), path, checkpoint_dir, settings)

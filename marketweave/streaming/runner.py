@@ -1,57 +1,80 @@
 """Starting streams with shared settings, and waiting for them."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from threading import Event
-from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from marketweave.functions import wire
+from marketweave.session import session_options
 from marketweave.settings import StreamSettings
 from marketweave.sources.landing import parse_events
-from marketweave.sources.replay import PER_DELIVERY, Replay
-from marketweave.sources.scratch import materialize, scratch_folder, scratch_scope
+from marketweave.sources.locations import Location
+from marketweave.sources.scratch import materialize, scratch_scope
 
 BatchHandler = Callable[[DataFrame, int], None]
 Starter = Callable[[], StreamingQuery]
 
 _POLL_SECONDS = 0.05
 
+# On a local disk renames are atomic and Hadoop already keeps a checksum beside every file. The
+# defaults, made for remote stores, would only add several child processes per file there.
+_LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 
-class LiveTable(Protocol):
-    """A stored table that a stream keeps up to date."""
 
-    def update(self, events: DataFrame, batch_id: int) -> None:
-        """Take in one batch. Doing so again with the same id changes nothing."""
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, settings: StreamSettings
+) -> StreamingQuery:
+    options = _LOCAL_CHECKPOINTS if Location(spark, checkpoint_dir).is_local() else {}
+    unset = {key: value for key, value in options.items() if spark.conf.get(key, None) is None}
+    with session_options(spark, unset):
+        return writer.trigger(**settings.trigger).start(checkpointLocation=checkpoint_dir)
 
-    def read(self) -> DataFrame:
-        """The table as of the batches so far."""
+
+def start_appending(
+    stream: DataFrame, path: str, checkpoint_dir: str, settings: StreamSettings
+) -> StreamingQuery:
+    """Append each row of a stream exactly once to the Parquet table at ``path``."""
+    writer = stream.writeStream.format("parquet").option("path", path)
+    return _start(stream.sparkSession, writer, checkpoint_dir, settings)
 
 
-def paced_writer(
-    stream: DataFrame, checkpoint_dir: str, settings: StreamSettings
-) -> DataStreamWriter:
-    """A writer with the trigger of ``settings`` that resumes from ``checkpoint_dir``."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir)
-    if settings.drain:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=f"{int(settings.trigger_seconds * 1000)} milliseconds")
+def start_publishing(
+    events: DataFrame, folder: str, checkpoint_dir: str, settings: StreamSettings
+) -> StreamingQuery:
+    """Write each event of a stream exactly once to a landing folder of its own, as JSON Lines."""
+    records = events.select(*wire.record_columns())
+    writer = records.writeStream.format("json").options(path=folder, **wire.WRITE_OPTIONS)
+    return _start(events.sparkSession, writer, checkpoint_dir, settings)
 
 
 def start_batches(
-    stream: DataFrame, handle: BatchHandler, checkpoint_dir: str, settings: StreamSettings
+    stream: DataFrame,
+    handle: BatchHandler,
+    checkpoint_dir: str,
+    settings: StreamSettings,
+    mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``handle`` with every batch of a stateless stream that has rows.
+    """Call ``handle`` with every batch: its new rows or, in ``update`` mode, its changed groups.
 
-    After a failure Spark repeats a batch under the same id; handlers have to allow for that.
+    After a failure Spark repeats a batch under the same id; handlers have to allow for that. The
+    working tables that a handler makes are removed when it returns.
     """
 
-    def handle_unless_empty(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            with scratch_scope():
-                handle(batch, batch_id)
+    def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(batch, batch_id)
 
-    return paced_writer(stream, checkpoint_dir, settings).foreachBatch(handle_unless_empty).start()
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_in_scope)
+    return _start(stream.sparkSession, writer, checkpoint_dir, settings)
 
 
 def start_landing(
@@ -63,10 +86,33 @@ def start_landing(
     parsing, because handlers read it several times and parsing is the costly part.
     """
 
-    def handle_parsed(batch: DataFrame, batch_id: int) -> None:
-        handle(materialize(parse_events(batch), "events"), batch_id)
+    def handle_stored(events: DataFrame, batch_id: int) -> None:
+        handle(materialize(events, "events"), batch_id)
+
+    return start_batches(parse_events(lines), handle_stored, checkpoint_dir, settings)
+
+
+def save_state(changed: DataFrame) -> None:
+    """Run a replayed batch of an aggregation for nothing but its state, which only a run saves."""
+    changed.write.format("noop").mode("append").save()
 
-    return start_batches(lines, handle_parsed, checkpoint_dir, settings)
+
+class LiveTable(ABC):
+    """A stored table that a stream of events keeps up to date."""
+
+    @abstractmethod
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in one batch. Doing so again with the same id changes nothing."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table as of the batches so far."""
+
+    def follow(
+        self, events: DataFrame, checkpoint_dir: str, settings: StreamSettings = StreamSettings()
+    ) -> StreamingQuery:
+        """Start updating the table from a stream of events."""
+        return start_batches(events, self.update, checkpoint_dir, settings)
 
 
 def drain(query: StreamingQuery) -> None:
@@ -77,13 +123,6 @@ def drain(query: StreamingQuery) -> None:
         query.stop()
 
 
-def replay_into(replay: Replay, handle: BatchHandler) -> None:
-    """Stream all deliveries of a replay through ``handle``, one batch each."""
-    stream = replay.stream()
-    checkpoint_dir = scratch_folder(stream.sparkSession, "checkpoint")
-    replay.play(lambda: start_batches(stream, handle, checkpoint_dir, PER_DELIVERY))
-
-
 def run_together(starters: Sequence[Starter], stop: Event | None = None) -> None:
     """Run streams side by side until all have ended, ``stop`` is set or one of them fails.
 

@@ -18,7 +18,8 @@ ODD_TEXTS = ["", " ", "é", "e\u0301", 'say "hi"\t\\', "two\nlines", "x" * 3000,
 CITIES = [f"Town {number}" for number in range(9)] + ["town 1", "Town 1 ", None, *ODD_TEXTS]
 CATEGORIES = ["House"] * 8 + ["Flat"] * 5 + ["Plot", "house", None, *ODD_TEXTS[-2:], ""]
 ACTIONS = ["AIME"] * 8 + ["VOUT"] * 6 + ["ACHAT"] * 5 + ["aime", "ACHAT ", "PROPOSE", "", None]
-PRICES = [100.0, 100.01, 100.02, 99.99, 0.1, 0.2, 0.0, -1.0, -100.01, 1000.1, 10.0, 9e9 + 0.07, None]
+ODD_PRICES = [0.1, 0.2, 0.0, -1.0, -100.01, 1000.1, 10.0, 9e9 + 0.07, None]
+PRICES = [100.0, 100.01, 100.02, 99.99, *ODD_PRICES]
 # Some ids appear in several roles.
 USERS = [f"u{number}" for number in range(25)] + ["", "shared", None, *ODD_TEXTS[-2:]]
 SELLERS = [f"s{number}" for number in range(8)] + ["u1", "shared", "", None]
@@ -27,7 +28,15 @@ PRODUCTS = [f"p{number}" for number in range(22)] + ["shared", "u2", None, *ODD_
 OFFSETS = [0, 1e-6, 5, 29.999999, 30, 60, 61.5, 120, 150, 180, 1800, 3600, 5400.000001, 50_400]
 DELAYS = [0, 0, 0, 0.5, 4, 9, 90, 130, 200, 700, 4000, 2 * DAY, -20]
 
-BROKEN_LINES = ['{"user_id": "u1"', "not json", "42", '"text"', "null", '{"user_id": "u1"} tail', "{}"]
+BROKEN_LINES = [
+    '{"user_id": "u1"',
+    "not json",
+    "42",
+    '"text"',
+    "null",
+    '{"user_id": "u1"} tail',
+    "{}",
+]
 ODD_FIELDS = [
     {"timestamp": "yesterday"},
     {"timestamp": "2025-02-30T10:00:00Z"},
@@ -114,7 +123,8 @@ def _landing_line(chance, row):
 
 
 def _landing_files(chance, events):
-    names = ["{}.json"] * 25 + ["{}.tmp", ".{}.json", "_{}.json", "{}.json.bak", "{}.JSON", "é {}.json"]
+    odd_names = ["{}.tmp", ".{}.json", "_{}.json", "{}.json.bak", "{}.JSON", "é {}.json"]
+    names = ["{}.json"] * 25 + odd_names
     files = []
     for number in range(420):
         lines = [_landing_line(chance, row) for row in chance.sample(events, chance.randrange(4))]
@@ -131,7 +141,11 @@ def _landing_files(chance, events):
 
 
 def _stored_graph(chance):
-    roles = [("USER", USERS, CITIES), ("SELLER", SELLERS, SELLERS), ("PRODUCT", PRODUCTS[2:], CATEGORIES)]
+    roles = [
+        ("USER", USERS, CITIES),
+        ("SELLER", SELLERS, SELLERS),
+        ("PRODUCT", PRODUCTS[2:], CATEGORIES),
+    ]
     drawn = [
         (chance.choice(ids), kind, chance.choice(labels))
         for kind, ids, labels in roles
@@ -160,7 +174,8 @@ def _metric_updates(chance):
             "product_cat": chance.choice(CATEGORIES),
             "action_type": chance.choice(ACTIONS),
         }
-        counts = {name: chance.randrange(1, 9) for name in ("action_count", "unique_users", "active_sellers")}
+        counted = ("action_count", "unique_users", "active_sellers")
+        counts = {name: chance.randrange(1, 9) for name in counted}
         values = {"window_end": at(start + 60), "avg_price": value, "total_value": value}
         updates[tuple(key.values())] = {**key, **counts, **values}
     unique = list(updates.values())

@@ -50,8 +50,11 @@ def test_close_appends_finished_minutes(spark, folders, tmp_path):
 
 def test_monitor_records_the_batch(spark, folders, tmp_path):
     main(["monitor", *folders])
-    health = spark.read.parquet(str(tmp_path / "output/health/batches"))
-    assert rows(health.select("input_rows", "falling_behind")) == [(3, False)]
+    main(["dashboard", "health", folders[1], f"--save={tmp_path}/health"])
+    health = spark.read.parquet(str(tmp_path / "health"))
+    # The second batch only advances the watermark.
+    expected = [(0, 3, False), (1, 0, None)]
+    assert rows(health.select("batch_id", "input_rows", "falling_behind")) == expected
 
 
 def test_jobs_are_listed_with_their_purpose_and_can_be_run(spark, small_data, capsys):
@@ -63,6 +66,14 @@ def test_jobs_are_listed_with_their_purpose_and_can_be_run(spark, small_data, ca
     assert "ACHAT" in capsys.readouterr().out
 
 
+def test_a_job_keeps_its_tables_in_the_chosen_folder(spark, small_data, tmp_path):
+    options = ["--data", small_data, f"--output={tmp_path}/degrees"]
+    main(["run", "graph.degree_table", *options])
+    assert spark.read.parquet(str(tmp_path / "degrees")).count() > 0
+    with pytest.raises(SystemExit, match="writes no tables"):
+        main(["run", "dashboard.totals", *options])
+
+
 def test_ranked_reports_come_in_order(spark, awkward_data):
     numbers = [row.row_no for row in metrics.timeline(spark, awkward_data).collect()]
     assert numbers == list(range(1, len(numbers) + 1))

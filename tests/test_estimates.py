@@ -32,7 +32,7 @@ def history(data, *filled):
 
 
 def assert_close(found, exact, share=0.05, scale=None):
-    """99% of the estimates are within the share (or 2) of their scale, and all within thrice that."""
+    """99% of estimates are within the share (or 2) of their scale, and all within thrice that."""
     assert found.keys() == exact.keys()
     scale = scale or exact
     errors = [abs(found[key] - exact[key]) / max(2, share * scale[key]) for key in exact]
@@ -100,7 +100,7 @@ def test_seller_reach(spark, data):
         audiences[row["product_id"]].add(row["user_id"])
         offers[row["seller_id"]].add(row["product_id"])
     offers.pop(None, None)
-    reach = {seller: set().union(*map(audiences.get, offered)) for seller, offered in offers.items()}
+    reach = {seller: set().union(*map(audiences.get, own)) for seller, own in offers.items()}
     found = rows(audience.seller_reach(spark, data))
     assert [row[:2] for row in found] == sorted(sizes(offers).items())
     assert_close({row[0]: row[2] for row in found}, sizes(reach))
@@ -140,7 +140,9 @@ def test_sketches_hold_their_bounds_with_far_more_ids_than_slots(spark):
     events = spark.range(900_000, numPartitions=6).select(
         user.cast("string").alias("user_id"),
         (number % 2).cast("string").alias("product_cat"),
-        *(F.lit(None).cast("string").alias(name) for name in ("user_city", "seller_id", "product_id")),
+        F.lit(None).cast("string").alias("user_city"),
+        F.lit(None).cast("string").alias("seller_id"),
+        F.lit(None).cast("string").alias("product_id"),
     )
     counts = Counter(events.select("user_id").toArrow()["user_id"].to_pylist())
     found = {name: count for _, name, count in rows(sketches.heavy_hitters(events))}
@@ -154,7 +156,8 @@ def test_sketches_hold_their_bounds_with_far_more_ids_than_slots(spark):
 def test_price_quantiles(spark, data):
     prices = defaultdict(list)
     for row in history(data, "event_time", "price"):
-        prices[row["event_time"].date(), row["product_cat"], row["action_type"]].append(row["price"])
+        group = row["event_time"].date(), row["product_cat"], row["action_type"]
+        prices[group].append(row["price"])
     found = {row[:3]: row[3:] for row in rows(market.price_quantiles(spark, data))}
     assert found.keys() == prices.keys()
     for key, (count, *estimates) in found.items():

@@ -1,17 +1,26 @@
 """Live tables end up the same however their input is cut, ordered, replayed or interrupted."""
 
+from dataclasses import replace
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
-from marketweave.cli import LIVE_TABLES
+from marketweave import cli
 from marketweave.model import METRIC_UPDATES
+from marketweave.operators.behaviour import TREND_WINDOWS
 from marketweave.operators.metrics import latest_versions
 from marketweave.plans import event_streams_sql, graph_streams_sql, metrics_sql, network_sql
 from marketweave.plans.inputs import interactions, metric_updates
 from marketweave.sources.incremental import MergedTable
 from marketweave.sources.snapshots import SnapshotStore
+from marketweave.streaming.behaviour import TrendBoard
+from marketweave.streaming.replay import AT_ONCE, PER_DELIVERY, Replay
+from marketweave.streaming.runner import drain
 from tests.support import assert_same_table, at, event, frame, rows, run_sql
 
+NOTHING_LATE = replace(TREND_WINDOWS, lateness_seconds=None)
+LIVE_TABLES = {**cli.LIVE_TABLES, "trends": partial(TrendBoard, windows=NOTHING_LATE)}
 FINAL_STATE = {
     "events": event_streams_sql.UNIQUE_EVENTS,
     "edges": graph_streams_sql.CUMULATIVE_EDGES,
@@ -24,18 +33,52 @@ FINAL_STATE = {
 }
 
 
+def shuffled(spark, data, folder, batches):
+    """A replay that deals the history into batches without regard to time."""
+    batch = F.pmod(F.hash("file_no", "landed_at"), F.lit(batches))
+    return Replay(interactions(spark, data), batch, str(folder / "replay"))
+
+
+def restart(spark, name, replay, folder):
+    """Open a live table afresh and let it take in what has been delivered."""
+    table = LIVE_TABLES[name](spark, str(folder / "table"))
+    drain(table.follow(replay.stream(), str(folder / "checkpoint"), AT_ONCE))
+    return table
+
+
 @pytest.mark.parametrize("name", LIVE_TABLES)
 def test_shuffled_and_replayed_batches(at_scale, awkward_data, tmp_path, name):
-    events = interactions(at_scale, awkward_data)
+    replay = shuffled(at_scale, awkward_data, tmp_path, batches=3)
     for batch_id in (0, 1, 1, 2):
-        batch = events.where(F.pmod(F.hash("file_no", "landed_at"), F.lit(3)) == batch_id)
-        restarted = LIVE_TABLES[name](at_scale, str(tmp_path))
-        restarted.update(batch, batch_id)
-    assert_same_table(restarted.read(), run_sql(awkward_data, FINAL_STATE[name]))
+        # Without its entry in the commit log, Spark takes a finished batch for a crashed one.
+        for entry in (f"{batch_id}", f".{batch_id}.crc"):
+            (tmp_path / "checkpoint/commits" / entry).unlink(missing_ok=True)
+        replay.deliver(through=batch_id)
+        table = restart(at_scale, name, replay, tmp_path)
+    assert_same_table(table.read(), run_sql(awkward_data, FINAL_STATE[name]))
+
+
+@pytest.mark.parametrize("name", ["sessions", "trends", "bursts"])
+def test_many_small_batches(spark, awkward_data, tmp_path, name):
+    replay = shuffled(spark, awkward_data, tmp_path, batches=7)
+    table = LIVE_TABLES[name](spark, str(tmp_path / "table"))
+    replay.play(partial(table.follow, replay.stream(), str(tmp_path / "checkpoint"), PER_DELIVERY))
+    assert_same_table(table.read(), run_sql(awkward_data, FINAL_STATE[name]))
+
+
+@pytest.mark.parametrize("name", LIVE_TABLES)
+def test_batches_without_rows_change_nothing(spark, awkward_data, tmp_path, name):
+    history = interactions(spark, awkward_data)
+    copies = history.withColumn("copy", F.explode(F.lit([0, 1, 2])))
+    replay = Replay(copies, F.col("copy"), str(tmp_path / "replay"))
+    table, events = LIVE_TABLES[name](spark, str(tmp_path / "table")), replay.stream()
+    checkpoint = str(tmp_path / "checkpoint")
+    replay.play(partial(table.follow, events.where("copy = 1"), checkpoint, PER_DELIVERY))
+    assert_same_table(table.read(), run_sql(awkward_data, FINAL_STATE[name]))
 
 
-@pytest.mark.parametrize("name", ["components", "sessions", "trends"])
-def test_a_crash_between_the_two_commits_of_a_batch(spark, awkward_data, tmp_path, monkeypatch, name):
+@pytest.mark.parametrize("name", ["components", "sessions", "bursts"])
+def test_a_crash_between_two_commits_of_a_batch(spark, awkward_data, tmp_path, monkeypatch, name):
     events, early = interactions(spark, awkward_data), F.col("landed_at") < at(100_000)
     table = LIVE_TABLES[name](spark, str(tmp_path))
     table.update(events.where(early), 0)

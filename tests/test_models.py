@@ -98,7 +98,8 @@ def test_recommendations(spark, data, medium_data):
 
 
 def test_short_catalogues_give_short_recommendation_lists(spark, tmp_path):
-    events = [event(0, "keen", product) for product in "abc"] + [event(0, "new", "a"), event(90_000)]
+    events = [event(0, "keen", product) for product in "abc"]
+    events += [event(0, "new", "a"), event(90_000)]
     data = datasets.write_tables(tmp_path, interactions=events)
     found = models.product_recommendations(spark, data).select("user_id", "product_id")
     assert rows(found) == [("new", "b"), ("new", "c")]
@@ -204,7 +205,7 @@ def rewrite_held_out(**changes):
         (models.imputed_categories, rewrite_held_out(product_cat="Castle"), ["known_cat"]),
     ],
 )
-def test_held_out_rows_do_not_affect_predictions(spark, small_data, tmp_path, job, rewrite, outcome):
+def test_held_out_rows_affect_no_prediction(spark, small_data, tmp_path, job, rewrite, outcome):
     altered = datasets.write_tables(tmp_path, interactions=rewrite(history(small_data)))
     assert rows(job(spark, altered).drop(*outcome)) == rows(job(spark, small_data).drop(*outcome))
 
@@ -212,7 +213,8 @@ def test_held_out_rows_do_not_affect_predictions(spark, small_data, tmp_path, jo
 def test_embeddings_put_future_links_closer_than_random_pairs(spark, medium_data):
     earlier, last_day = split_last_day(history(medium_data))
     vectors = {row[0]: np.array(row[2]) for row in rows(embed_vertices(frame(spark, earlier)))}
-    future = sorted(pair for pair in pairs(last_day) - pairs(earlier) if vectors.keys() >= set(pair))
+    unseen = pairs(last_day) - pairs(earlier)
+    future = sorted(pair for pair in unseen if vectors.keys() >= set(pair))
     products, chance = sorted({product for _, product in pairs(earlier)}), random.Random(0)
     unrelated = [(user, chance.choice(products)) for user, _ in future]
     closeness = [vectors[user] @ vectors[product] for user, product in future + unrelated]
@@ -257,5 +259,6 @@ def test_planted_misbehaviour_gets_the_highest_scores(at_scale):
 def test_models_cope_with_nothing_to_learn_from(spark, empty_data, tmp_path, name):
     assert MODEL_JOBS[name](spark, empty_data).count() == 0
     events = [event(product="p5"), event(None, None, None, None, None, None)]
-    for row in records(MODEL_JOBS[name](spark, datasets.write_tables(tmp_path, interactions=events))):
+    data = datasets.write_tables(tmp_path, interactions=events)
+    for row in records(MODEL_JOBS[name](spark, data)):
         assert all(math.isfinite(value) for value in row.values() if isinstance(value, float))

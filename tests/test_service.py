@@ -119,7 +119,8 @@ def test_the_service_resumes_and_skips_drafts_and_empty_batches(site, caplog):
         site.land(event(0, user="never read"), name=name)
     with caplog.at_level(logging.INFO, "marketweave"):
         site.serve()
-    assert "'vertex_count': 3, 'edge_count': 2, 'max_degree': 2, 'component_count': 1" in caplog.text
+    counts = {"vertex_count": 3, "edge_count": 2, "max_degree": 2, "component_count": 1}
+    assert str(counts) in caplog.text
     site.land(event(1, user="second"))
     site.land()
     output = site.serve()
@@ -199,7 +200,8 @@ def test_the_monitor_records_backlog_state_and_drops(site, tmp_path, caplog):
         site.land(*map(event, times))
     landed = partial(list_files, site.spark, str(site.landing))
     monitor = HealthMonitor(site.spark, str(tmp_path / "health"), landed, max_backlog_seconds=150)
-    events, store = parse_events(monitor.observe(site.lines())), MetricsStore(site.spark, site.output)
+    events = parse_events(monitor.observe(site.lines()))
+    store = MetricsStore(site.spark, site.output)
     monitor.watch(start_metrics(events, store, site.checkpoint, FILE_BY_FILE))
     facts = ["input_rows", "backlog_files", "backlog_seconds", "dropped_rows", "falling_behind"]
     assert rows(monitor.read().select("batch_id", "state_rows", *facts)) == [

@@ -32,12 +32,12 @@ def nearest_by_brute_force(visits, k):
     return nearest
 
 
-@pytest.mark.parametrize("crawlers", [0, 1, 2, 6])
+@pytest.mark.parametrize("crawlers", [0, 1, 2, 6, 70])
 def test_nearest_products_count_every_crawler(spark, crawlers):
     chance = random.Random(crawlers)
     products = [f"p{number}" for number in range(120)]
     visits = [(f"u{user}", p) for user in range(90) for p in chance.sample(products[:70], 4)]
-    visits += [(f"crawler{user}", p) for user in range(crawlers) for p in chance.sample(products, 80)]
+    visits += [(f"bot{user}", p) for user in range(crawlers) for p in chance.sample(products, 80)]
     found = nearest_products(frame(spark, visits, SCHEMA), k=3, heavy_basket=10)
     assert rows(found) == nearest_by_brute_force(visits, k=3)
 

@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from marketweave.operators import ordering
 from marketweave.operators.overlap import match_within
 from marketweave.operators.skew import HotKeys, lookup_join
+from marketweave.session import session_options
+from marketweave.settings import HOT_KEY_ROWS
 from tests.support import frame, rows
 
 KEYS = ["hot"] * 40 + [None] * 15 + ["warm"] * 6 + ["a", "a", "b", "unknown"]
@@ -25,7 +28,7 @@ def facts(at_scale):
 def test_a_salted_join_equals_a_plain_join(at_scale, facts, how):
     names = [("hot", "x"), ("hot", "y"), ("a", "z"), (None, "n"), ("unused", "u")]
     lookup = frame(at_scale, names, "key string, name string")
-    assert len(HotKeys.find(facts, ["key"]).hashes) == 3
+    assert len(HotKeys.find(facts, ["key"]).pieces) == 3
     assert rows(lookup_join(facts, lookup, "key", how)) == rows(facts.join(lookup, "key", how))
 
 
@@ -37,9 +40,20 @@ def test_joins_that_salting_would_falsify_are_refused(facts):
 def test_even_identical_rows_of_a_hot_key_are_spread(at_scale):
     copies = at_scale.range(3000, numPartitions=30).select(F.lit("hot").alias("key"))
     hot = HotKeys.find(copies, ["key"])
-    shares = [row["count"] for row in hot.scatter(copies).groupBy(hot.join_columns).count().collect()]
-    assert len(shares) == hot.fan_out
-    assert max(shares) < 2000
+    shares = [share for *_, share in rows(hot.scatter(copies).groupBy(hot.join_columns).count())]
+    assert len(shares) > 20
+    assert max(shares) <= 300
+
+
+def test_keys_are_cut_into_pieces_in_proportion_to_their_size(at_scale):
+    number = F.col("id")
+    key = F.when(number % 3 == 0, -1).when(number % 30 == 1, -2).otherwise(number)
+    table = at_scale.range(600_000).withColumn("key", key)
+    with session_options(at_scale, {HOT_KEY_ROWS.key: "5000"}):
+        hot = HotKeys.find(table, ["key"])
+    assert list(hot.pieces.values()) == [pytest.approx(40, abs=4), pytest.approx(4, abs=1)]
+    pieces = hot.scatter(table).groupBy(hot.join_columns).count()
+    assert pieces.agg(F.sum("count"), F.max("count") < 7500).first() == (600_000, True)
 
 
 @pytest.mark.parametrize("partition_by", [[], ["key"]])
@@ -73,5 +87,5 @@ def test_medians_are_exact_for_hot_and_small_groups(at_scale):
 
 def test_tiles_match_every_two_members_once_per_direction(facts):
     members = rows(facts.select("key", "step"))
-    expected = [(k, a, b) for k, a in members for other, b in members if k and k == other and a != b]
+    expected = [(k, a, b) for (k, a), (other, b) in permutations(members, 2) if k and k == other]
     assert rows(match_within(facts.select("key", "step"), "key", "step")) == expected

@@ -36,6 +36,16 @@ def test_readers_see_a_batch_only_once_it_is_committed(spark, tmp_path):
     assert rows(store.history("counts", COUNTS)) == [("a", 1, 0), ("b", 2, 1)]
 
 
+def test_the_newest_commit_is_found_across_folders(spark, tmp_path):
+    store = SnapshotStore(spark, tmp_path)
+    for batch_id in (999, 9_999, 10_000, 11_000):
+        store.commit(batch_id)
+        assert store.latest_batch() == batch_id
+    store.expire(keep={999, 10_000})
+    assert store.latest_batch() == 10_000
+    assert rows(store.notes()) == [(999,), (10_000,)]
+
+
 def test_expiry_spares_what_an_earlier_run_wrote(spark, tmp_path):
     for run in ([0], [1, 2]):
         store = SnapshotStore(spark, tmp_path)
@@ -74,7 +84,8 @@ def test_a_distinct_table_appends_only_unseen_rows(spark, tmp_path):
 
 
 def test_an_absent_table_is_empty_and_a_corrupt_one_is_an_error(spark, tmp_path):
-    assert rows(dashboard.refresh(spark, str(tmp_path)).select("panel", "value")) == [("kpi", 0)] * 4
+    figures = dashboard.refresh(spark, str(tmp_path))
+    assert rows(figures.select("panel", "value")) == [("kpi", 0)] * 4
     # Made-up damage: this is no Parquet file.
     (tmp_path / "snapshot_edges.parquet").write_text("half a file")
     with pytest.raises(Exception, match="(?i)parquet"):

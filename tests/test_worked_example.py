@@ -82,7 +82,8 @@ def test_figures_count_vertex_rows_and_not_ids(events):
 
 def test_half_a_graph_shows_only_zero_totals(spark, events):
     vertices, edges = graph.build_graph(events)
-    shown = dashboard.figures(graph.Graph(vertices, edges.limit(0)), empty_table(spark, METRIC_UPDATES))
+    half = graph.Graph(vertices, edges.limit(0))
+    shown = dashboard.figures(half, empty_table(spark, METRIC_UPDATES))
     assert rows(shown.select("panel", "value")) == [("kpi", 0)] * 4
 
 
