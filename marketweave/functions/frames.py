@@ -3,7 +3,9 @@
 from collections.abc import Iterable
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Spark does not cut a scan finer than the first size. For JSON the second is already worth a task.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -30,9 +32,19 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
-def shuffle_width(rows: DataFrame) -> int:
-    """The number of tasks that the session gives to a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks for a shuffle that Spark cannot resize at run time.
+
+    That is the session's setting, or one per core on a single machine where nobody has chosen one.
+    """
+    if is_single_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ _REPORTED_FROM = 3.0
 def account_signals(events: DataFrame) -> DataFrame:
     """The ``SIGNALS`` of each account, by ``id`` and ``type``."""
     timed = events.withColumn("minute", period_number("event_time", MINUTE))
-    accounts = sightings(timed, ["product_id", "minute"], (USER, SELLER))
+    accounts = sightings(timed, ["product_id", "minute"], (USER, SELLER)).drop("label")
     contacts = materialize(accounts.groupBy(*accounts.columns).count(), "contacts")
     parts = [
         contacts.groupBy("id", "type").agg(F.count_distinct("product_id").alias("breadth")),

@@ -8,7 +8,7 @@ walks, this needs no vocabulary that fits on one machine.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketweave.functions.frames import union_all
@@ -19,33 +19,28 @@ from marketweave.sources.scratch import materialize
 
 def embed_vertices(events: DataFrame, dimensions: int = 16, iterations: int = 6) -> DataFrame:
     """A unit-length ``embedding`` for each id and type; the types of one id share it."""
+    # A column per axis, unlike an array, can be summed before the shuffle in generated code.
     axes = [f"x{axis}" for axis in range(dimensions)]
     pairs = materialize(neighbour_pairs(events), "pairs")
     start = {axis: F.hash("id", F.lit(axis)) / 2.0**31 for axis in axes}
-    vectors = _normalized(neighbour_counts(pairs).withColumns(start), axes)
+    sums = [F.sum(name).alias(name) for name in ["neighbours", *axes]]
+    vectors = neighbour_counts(pairs).withColumns(start)
     with messenger(pairs) as send:
         for _ in range(iterations):
             # A hub says little about any one neighbour, so its voice is turned down.
-            voice = F.pow("neighbours", -0.5)
-            heard = send(vectors.select("id", *_scaled(axes, voice)))
-            mixed = (
-                union_all([vectors.select("id", "neighbours", *_scaled(axes, voice)), heard])
-                .groupBy("id")
-                .agg(*(F.sum(name).alias(name) for name in ["neighbours", *axes]))
-            )
-            vectors = materialize(_normalized(mixed, axes), "vectors")
+            voices = _with_length(vectors, axes, "1 / sqrt(neighbours)")
+            heard = union_all([voices, send(voices.drop("neighbours"))])
+            vectors = materialize(heard.groupBy("id").agg(*sums), "vectors")
     vertices = sightings(events).select("id", "type").distinct().join(vectors, "id", "left")
     unlinked_too = vertices.withColumns({axis: F.coalesce(axis, start[axis]) for axis in axes})
-    embedding = F.array(*(F.round(axis, 6) for axis in axes)).alias("embedding")
-    return _normalized(unlinked_too, axes).select("id", "type", embedding)
+    embedding = F.array(*(F.rint(F.col(axis) * 1e6) / 1e6 for axis in axes)).alias("embedding")
+    return _with_length(unlinked_too, axes, "1").select("id", "type", embedding)
 
 
-def _scaled(axes: Sequence[str], factor: Column) -> list[Column]:
-    return [(F.col(axis) * factor).alias(axis) for axis in axes]
-
-
-def _normalized(vectors: DataFrame, axes: Sequence[str]) -> DataFrame:
-    length = F.sqrt(sum(F.col(axis) * F.col(axis) for axis in axes))
+def _with_length(vectors: DataFrame, axes: Sequence[str], length: str) -> DataFrame:
+    """Scale each vector to the ``length`` that a SQL expression gives; a zero vector stays one."""
+    squares = " + ".join(f"{axis} * {axis}" for axis in axes)
+    scale = F.expr(f"coalesce(try_divide({length}, sqrt({squares})), 0)")
     others = (name for name in vectors.columns if name not in axes)
-    scale = F.coalesce(F.try_divide(F.lit(1.0), length), F.lit(0.0))
-    return vectors.withColumn("scale", scale).select(*others, *_scaled(axes, F.col("scale")))
+    scaled = (f"{axis} * scale AS {axis}" for axis in axes)
+    return vectors.withColumn("scale", scale).selectExpr(*others, *scaled)

@@ -68,7 +68,7 @@ def recommend(events: DataFrame, k: int = 10) -> DataFrame:
     """For each user, the ``k`` unseen products they are most likely to act on next."""
     # Every discovery fans out into many candidates, so a crawler's are shared out among the tasks.
     stretch = F.floor(F.col("position") / TILE_ROWS.of(events.sparkSession))
-    seen = discoveries(events).repartition(shuffle_width(events), "user_id", stretch)
+    seen = discoveries(events).repartition(shuffle_width(events.sparkSession), "user_id", stretch)
     seen = materialize(seen, "discoveries")
     model = materialize(transitions(seen), "transitions")
     related = lookup_join(seen, model, "product_id").select("user_id", "neighbour", "weight")

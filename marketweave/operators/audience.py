@@ -117,7 +117,7 @@ def heavy_hitters(events: DataFrame, one_in: int = 1000) -> DataFrame:
     A frequent-items sketch never underestimates, so none of them is missed. The tasks' sketches
     are merged in two levels, lest one task receive all of them.
     """
-    branch = F.pmod(F.spark_partition_id(), F.lit(shuffle_width(events))).alias("branch")
+    branch = (F.spark_partition_id() % shuffle_width(events.sparkSession)).alias("branch")
     sketch = F.call_function("approx_top_k_accumulate", F.col("id"), F.lit(_COUNTERS))
     branches = (
         sightings(events)

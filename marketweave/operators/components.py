@@ -38,14 +38,24 @@ def component_labels(links: DataFrame, max_passes: int = MAX_PASSES) -> DataFram
 
     Direction and repeats do not matter. A link with one null end only introduces its other end.
     """
-    ends = links.select(F.coalesce("src", "dst"), F.coalesce("dst", "src")).toDF("src", "dst")
-    memberships = _collapse(ends.where(present("src")))
+    memberships = _collapse(links)
     if _fits_one_block(memberships):
         return _label_last_block(memberships)
     groups, bridges = _groups_and_bridges(memberships)
     return _follow(groups, _label_bridges(bridges, max_passes))
 
 
+def component_names(links: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
+    """Each ``component`` once. This spares the step that hands the names down to all the ids."""
+    memberships = _collapse(links)
+    is_root = F.col("id") == F.col("component")
+    if _fits_one_block(memberships):
+        return _label_last_block(memberships).where(is_root).select("component")
+    _, bridges = _groups_and_bridges(memberships)
+    absorbed = _label_bridges(bridges, max_passes).where(~is_root)
+    return memberships.where(is_root).select("component").subtract(absorbed.select("id"))
+
+
 def label_vertices(vertices: DataFrame, links: DataFrame) -> DataFrame:
     """The vertex rows with their ``component``; an id without links is its own."""
     return with_components(vertices, component_labels(links))
@@ -97,8 +107,9 @@ def _label_bridges(links: DataFrame, max_passes: int) -> DataFrame:
 
 def _collapse(links: DataFrame) -> DataFrame:
     """The group (``component``) of each ``id`` in every block that it occurs in."""
+    ends = links.select(F.coalesce("src", "dst"), F.coalesce("dst", "src")).toDF("src", "dst")
     # A retried task may cut its blocks differently, so later steps must read one stored attempt.
-    return materialize(_label_blocks(links), "memberships")
+    return materialize(_label_blocks(ends.where(present("src"))), "memberships")
 
 
 def _fits_one_block(links: DataFrame) -> bool:

@@ -8,7 +8,7 @@ from marketweave.functions.frames import union_all
 from marketweave.functions.money import money_sum
 from marketweave.functions.times import period_number
 from marketweave.model import OFFER, PRODUCT, PURCHASE, USER
-from marketweave.operators.components import component_labels, component_sizes
+from marketweave.operators.components import component_labels, component_names, component_sizes
 from marketweave.operators.graph import (
     ID_COLUMNS,
     Graph,
@@ -132,9 +132,8 @@ def slot_indicators(events: DataFrame, slot_seconds: int = 5) -> DataFrame:
     # With its slot in front, an id is a different vertex in every slot.
     prefixed = {name: F.concat("slot", F.lit("/"), name) for name in ID_COLUMNS}
     separated = slotted.withColumns(prefixed)
-    roots = component_labels(event_links(separated)).where(F.col("id") == F.col("component"))
-    components = roots.select(
-        F.substring_index("id", "/", 1).cast("long").alias("slot"),
+    components = component_names(event_links(separated)).select(
+        F.substring_index("component", "/", 1).cast("long").alias("slot"),
         F.lit(1).alias("component_count"),
     )
     sizes = graph_size(build_graph(slotted, ["slot"]), ["slot"])

@@ -31,7 +31,7 @@ def match_within(
     def side(name: str, candidates: DataFrame, row: Column, column: Column) -> DataFrame:
         placed = candidates.select(*rows.columns, row.alias("_row"), column.alias("_column"))
         # A fixed width keeps Spark from merging tasks whose small input has a large output.
-        return _suffixed(placed, name, *cell).repartition(shuffle_width(rows), *cell)
+        return _suffixed(placed, name, *cell).repartition(shuffle_width(rows.sparkSession), *cell)
 
     first = side("a", members if eligible_a is None else members.where(eligible_a), own, every)
     matched = first.join(side("b", members, every, own), cell).drop("_row", "_column")

@@ -29,8 +29,8 @@ def messenger(pairs: DataFrame) -> Iterator[Send]:
     shuffles the senders' rows; the pairs of hubs are spread over all partitions.
     """
     hubs = HotKeys.find(pairs, ["id"])
-    key = hubs.join_columns
-    layout = hubs.scatter(pairs).repartition(shuffle_width(pairs), *key).sortWithinPartitions(*key)
+    key, width = hubs.join_columns, shuffle_width(pairs.sparkSession)
+    layout = hubs.scatter(pairs).repartition(width, *key).sortWithinPartitions(*key)
 
     def send(senders: DataFrame) -> DataFrame:
         values = [name for name in senders.columns if name != "id"]

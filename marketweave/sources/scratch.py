@@ -13,6 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketweave.functions.frames import is_single_machine
 from marketweave.sources.locations import Location
 from marketweave.sources.tables import write_table
 
@@ -21,10 +22,10 @@ _made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope",
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single machine may fall back on a temporary one."""
-    context = spark.sparkContext
-    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if shared:
         return shared
-    if context.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     return _single_machine_root()
 

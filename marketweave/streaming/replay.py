@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketweave.functions.times import DAY, HOUR, period_number
-from marketweave.session import session_options
 from marketweave.settings import StreamSettings
 from marketweave.sources.landing import rename_as_event_files, split_lines, stream_lines
 from marketweave.sources.locations import Location
 from marketweave.sources.tables import stream_folder, table_writer
-from marketweave.streaming.runner import BatchHandler, Starter, start_batches
+from marketweave.streaming.runner import BatchHandler, Starter, start_batches, start_with
 
 # A stream fed by ``Replay.play`` takes each delivery whole, as soon as it arrives.
 PER_DELIVERY = StreamSettings(max_files=None, trigger_seconds=0)
@@ -70,8 +69,7 @@ class Replay:
     ) -> None:
         """Start a stream, feed it the pending deliveries as one batch each, and stop it."""
         resuming = len(self._pending) < len(self.deliveries)
-        with session_options(self._spark, _ONLY_BATCHES_WITH_DATA):
-            query = start()
+        query = start_with(self._spark, _ONLY_BATCHES_WITH_DATA, start)
         try:
             if resuming:
                 query.processAllAvailable()

@@ -1,13 +1,14 @@
 """Starting streams with shared settings, and waiting for them."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
-from threading import Event
+from collections.abc import Callable, Mapping, Sequence
+from threading import Event, RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketweave.functions import wire
+from marketweave.functions.frames import SHUFFLE_PARTITIONS, shuffle_width
 from marketweave.session import session_options
 from marketweave.settings import StreamSettings
 from marketweave.sources.landing import parse_events
@@ -18,6 +19,7 @@ BatchHandler = Callable[[DataFrame, int], None]
 Starter = Callable[[], StreamingQuery]
 
 _POLL_SECONDS = 0.05
+_starting = RLock()
 
 # On a local disk renames are atomic and Hadoop already keeps a checksum beside every file. The
 # defaults, made for remote stores, would only add several child processes per file there.
@@ -30,13 +32,23 @@ _LOCAL_CHECKPOINTS = {
 }
 
 
+def start_with(spark: SparkSession, options: Mapping[str, str], start: Starter) -> StreamingQuery:
+    """Start a stream with session options that hold for it alone."""
+    # A stream copies its session when it starts, so no other may start in the meantime.
+    with _starting, session_options(spark, options):
+        return start()
+
+
 def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, settings: StreamSettings
 ) -> StreamingQuery:
-    options = _LOCAL_CHECKPOINTS if Location(spark, checkpoint_dir).is_local() else {}
-    unset = {key: value for key, value in options.items() if spark.conf.get(key, None) is None}
-    with session_options(spark, unset):
-        return writer.trigger(**settings.trigger).start(checkpointLocation=checkpoint_dir)
+    options = {SHUFFLE_PARTITIONS: str(shuffle_width(spark))}
+    if Location(spark, checkpoint_dir).is_local():
+        options |= _LOCAL_CHECKPOINTS
+    writer = writer.trigger(**settings.trigger).option("checkpointLocation", checkpoint_dir)
+    with _starting:
+        unset = {key: value for key, value in options.items() if spark.conf.get(key, None) is None}
+        return start_with(spark, unset, writer.start)
 
 
 def start_appending(

@@ -1,34 +1,54 @@
-"""Every job that has a statement in its ``*_sql`` module returns what DuckDB computes from it."""
+"""Every job that has a statement in its ``*_sql`` module returns what DuckDB computes from it.
 
+Each runs on sample tables, on empty tables, and on awkward rows with the strategies that are meant
+for very large tables.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from marketweave.plans.catalog import all_jobs
-from tests.support import assert_same_table, run_sql
+from marketweave.sources.scratch import scratch_scope
+from tests.support import AT_SCALE, assert_same_table, run_sql
+
+SESSION_OPTIONS = {"small_data": {}, "awkward_data": AT_SCALE, "empty_data": {}}
 
 
-def stated_jobs():
-    for name, job in all_jobs().items():
-        module = f"{job.__module__}_sql"
-        statement = find_spec(module) and getattr(import_module(module), job.__name__.upper(), None)
-        if statement:
-            yield pytest.param(job, statement, id=name)
+def statement_of(job):
+    module = f"{job.__module__}_sql"
+    return find_spec(module) and getattr(import_module(module), job.__name__.upper(), None)
 
 
-pytestmark = pytest.mark.parametrize(("job", "statement"), list(stated_jobs()))
+STATED_JOBS = {name: job for name, job in all_jobs().items() if statement_of(job)}
 
 
-def test_on_sample_tables(spark, small_data, job, statement):
-    assert_same_table(job(spark, small_data), run_sql(small_data, statement))
+def run_job(spark, options, job, data_dir):
+    session = spark.newSession()
+    for key, value in options.items():
+        session.conf.set(key, value)
+    with scratch_scope():
+        return job(session, data_dir).toArrow()
 
 
-def test_on_awkward_rows_with_large_scale_strategies(at_scale, awkward_data, job, statement):
-    expected = run_sql(awkward_data, statement)
-    assert len(expected) > 0
-    assert_same_table(job(at_scale, awkward_data), expected)
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """The selected cases, started side by side: on small tables one job leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool, started = ThreadPoolExecutor(max_workers=5), {}
+    for case in cases:
+        name, data = case["name"], case["data"]
+        arguments = SESSION_OPTIONS[data], STATED_JOBS[name], request.getfixturevalue(data)
+        started[name, data] = pool.submit(run_job, spark, *arguments)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, empty_data, job, statement):
-    assert_same_table(job(spark, empty_data), run_sql(empty_data, statement))
+@pytest.mark.parametrize("data", SESSION_OPTIONS)
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_job_matches_its_statement(request, runs, name, data):
+    expected = run_sql(request.getfixturevalue(data), statement_of(STATED_JOBS[name]))
+    assert data != "awkward_data" or len(expected) > 0
+    assert_same_table(runs[name, data].result(), expected)
