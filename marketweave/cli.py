@@ -23,7 +23,7 @@ from marketweave.streaming.graph import INDICATORS
 from marketweave.streaming.health import HealthMonitor, read_health
 from marketweave.streaming.ingest import UniqueEvents
 from marketweave.streaming.metrics import MetricsStore, start_closed_windows, start_metrics
-from marketweave.streaming.runner import LiveTable, run_together
+from marketweave.streaming.runner import LiveTable, check_resumable, run_together
 from marketweave.streaming.service import ServiceOutput, run_service
 
 LIVE_TABLES: dict[str, Callable[[SparkSession, str], LiveTable]] = {
@@ -57,7 +57,7 @@ def serve(args: Namespace) -> None:
 
 def monitor(args: Namespace) -> None:
     """Run the metrics stream alone, record the health of each batch and warn if it lags."""
-    spark, settings = build_session(master=args.master), _pace(args)
+    spark, settings = _stream_session(args), _pace(args)
     landed = partial(landing.list_files, spark, args.input)
     health = HealthMonitor(spark, f"{args.output}/health", landed)
     events = landing.parse_events(health.observe(landing.stream_lines(spark, args.input, settings)))
@@ -68,7 +68,7 @@ def monitor(args: Namespace) -> None:
 
 def follow(args: Namespace) -> None:
     """Keep one live table up to date from a landing folder."""
-    spark, settings = build_session(master=args.master), _pace(args)
+    spark, settings = _stream_session(args), _pace(args)
     table = LIVE_TABLES[args.table](spark, args.output)
     events = landing.parse_events(landing.stream_lines(spark, args.input, settings, args.archive))
     with _stop_on_signals() as stop:
@@ -77,7 +77,7 @@ def follow(args: Namespace) -> None:
 
 def close(args: Namespace) -> None:
     """Append each city's final per-minute activity from a landing folder to a Parquet table."""
-    spark, settings = build_session(master=args.master), _pace(args)
+    spark, settings = _stream_session(args), _pace(args)
     events = landing.parse_events(landing.stream_lines(spark, args.input, settings))
     start = partial(start_closed_windows, events, args.output, args.checkpoint, settings)
     with _stop_on_signals() as stop:
@@ -96,6 +96,7 @@ def dashboard(args: Namespace) -> None:
     parts = {
         "figures": output.figures,
         "graph": lambda: drawable_view(output.graph.current(), args.actions),
+        "timeline": output.timeline,
         "freshness": output.freshness,
         "health": partial(read_health, spark, f"{args.output}/health"),
     }
@@ -158,7 +159,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--output", required=True, help="output folder of the stream")
 
     options = command(dashboard, _result_options)
-    options.add_argument("part", choices=("figures", "graph", "freshness", "health"))
+    options.add_argument("part", choices=("figures", "graph", "timeline", "freshness", "health"))
     options.add_argument("--output", required=True, help="output folder of the service")
     options.add_argument("--actions", nargs="*", default=ACTIONS, help="actions drawn as edges")
 
@@ -197,6 +198,12 @@ def _result_options(options: ArgumentParser) -> None:
     options.add_argument("--rows", type=int, default=50, help="rows to print without --save")
 
 
+def _stream_session(args: Namespace) -> SparkSession:
+    spark = build_session(master=args.master)
+    check_resumable(spark, args.output, args.checkpoint)
+    return spark
+
+
 def _pace(args: Namespace) -> StreamSettings:
     return StreamSettings(args.max_files, args.trigger, args.drain)
 

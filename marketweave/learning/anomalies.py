@@ -5,7 +5,7 @@ Four signals are counted for every user and every seller:
 ``breadth``
     distinct products acted on or offered; crawlers touch far more than anybody else.
 ``pace``
-    the most distinct products in one minute.
+    the most distinct products that a user acts on in one minute.
 ``self_dealing``
     actions of an account on products that it offers itself.
 ``ring_likes``
@@ -33,33 +33,37 @@ _REPORTED_FROM = 3.0
 
 def account_signals(events: DataFrame) -> DataFrame:
     """The ``SIGNALS`` of each account, by ``id`` and ``type``."""
-    timed = events.withColumn("minute", period_number("event_time", MINUTE))
-    accounts = sightings(timed, ["product_id", "minute"], (USER, SELLER)).drop("label")
-    contacts = materialize(accounts.groupBy(*accounts.columns).count(), "contacts")
-    parts = [
-        contacts.groupBy("id", "type").agg(F.count_distinct("product_id").alias("breadth")),
-        contacts.where(present("minute"))
-        .groupBy("id", "type", "minute")
-        .agg(F.count("product_id").alias("pace")),
-        _self_dealing(contacts),
-        _ring_likes(events),
-    ]
-    facts = union_all(parts).fillna(0)
+    facts = union_all([_contacts(events), _pace(events), _ring_likes(events)]).fillna(0)
     return facts.groupBy("id", "type").agg(*(F.max(name).alias(name) for name in SIGNALS))
 
 
-def _self_dealing(contacts: DataFrame) -> DataFrame:
-    return (
-        contacts.where(present("product_id"))
+def _contacts(events: DataFrame) -> DataFrame:
+    """The signals ``breadth`` and ``self_dealing``, from what each id does with each product."""
+    roles, named = (USER, SELLER), present("product_id")
+    own_product = named & (F.col(SELLER) > 0)
+    ids = (
+        sightings(events, ["product_id"], roles)
         .groupBy("id", "product_id")
+        .agg(*(F.count_if(F.col("type") == role).alias(role) for role in roles))
+        .groupBy("id")
         .agg(
-            F.sum(F.when(F.col("type") == USER, F.col("count"))).alias("actions"),
-            F.bool_or(F.col("type") == SELLER).alias("offers"),
+            *(F.sum(role).alias(role) for role in roles),
+            *(F.count_if(named & (F.col(role) > 0)).alias(f"products_{role}") for role in roles),
+            F.sum(F.when(own_product, F.col(USER))).alias("self_dealing"),
         )
-        .where(F.col("offers") & present("actions"))
-        .groupBy("id")
-        .agg(F.sum("actions").alias("self_dealing"))
-        .withColumn("type", F.explode(F.lit([USER, SELLER])))
+    )
+    accounts = (
+        record(type=role, events=F.col(role), breadth=F.col(f"products_{role}")) for role in roles
+    )
+    return ids.select("id", "self_dealing", emit(accounts)).where(F.col("events") > 0)
+
+
+def _pace(events: DataFrame) -> DataFrame:
+    return (
+        events.where(present("user_id", "event_time"))
+        .groupBy(F.col("user_id").alias("id"), period_number("event_time", MINUTE))
+        .agg(F.count_distinct("product_id").alias("pace"))
+        .select("id", F.lit(USER).alias("type"), "pace")
     )
 
 

@@ -1,11 +1,11 @@
 """Next-product recommendations from the order in which users discover products.
 
-The model is a table of transitions: for each product, the products that users most often came to
-just before or after it. A user's score for a product adds up its transitions from everything they
+The model is a table of transitions: for each product, the products that users often came to just
+before or after it. A user's score for a product adds up its transitions from everything they
 have seen. Popularity fills the list where those run out.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketweave.functions.columns import present
@@ -32,20 +32,24 @@ def discoveries(events: DataFrame) -> DataFrame:
     return numbered.drop("first_contact")
 
 
-def transitions(seen: DataFrame, reach: int = 2, per_product: int = 20) -> DataFrame:
-    """The strongest transitions of each product, with weights that sum to one.
+def transitions(seen: DataFrame, reach: int = 2, min_confidence: float = 0.05) -> DataFrame:
+    """The rules "whoever comes to this product also comes to that ``neighbour``".
 
-    A discovery is linked with the next ``reach`` ones only, so the work is linear even for a user
-    who has seen everything.
+    A rule's ``weight`` is its confidence, its share of all transitions of the product. A discovery
+    is linked with the next ``reach`` ones, so the work is linear even for a user who has seen
+    everything; and a product that everybody sees leads everywhere, so it gives no rule.
     """
     following = F.explode(F.sequence(F.col("position") + 1, F.col("position") + reach))
     origins = seen.select("user_id", following.alias("position"), F.col("product_id").alias("src"))
     links = origins.join(seen.withColumnRenamed("product_id", "dst"), ["user_id", "position"])
-    counts = both_ways(links).groupBy("id", "neighbour").count()
-    strongest = top_per_group(counts, ["id"], [F.desc("count"), "neighbour"], per_product)
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("id"))
-    return strongest.select(
-        F.col("id").alias("product_id"), "neighbour", F.floor(share * _PARTS).alias("weight")
+    counts = materialize(both_ways(links).groupBy("id", "neighbour").count(), "transitions")
+    totals = counts.groupBy("id").agg(F.sum("count").alias("total"))
+    confidence = F.col("count") / F.col("total")
+    return (
+        lookup_join(counts, totals, "id")
+        .where(confidence >= min_confidence)
+        .select("id", "neighbour", F.floor(confidence * _PARTS))
+        .toDF("product_id", "neighbour", "weight")
     )
 
 
@@ -70,7 +74,7 @@ def recommend(events: DataFrame, k: int = 10) -> DataFrame:
     stretch = F.floor(F.col("position") / TILE_ROWS.of(events.sparkSession))
     seen = discoveries(events).repartition(shuffle_width(events.sparkSession), "user_id", stretch)
     seen = materialize(seen, "discoveries")
-    model = materialize(transitions(seen), "transitions")
+    model = materialize(transitions(seen), "rules")
     related = lookup_join(seen, model, "product_id").select("user_id", "neighbour", "weight")
     scores = (
         union_all([_popular_candidates(seen, k).union(related), seen])

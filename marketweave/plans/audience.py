@@ -9,7 +9,7 @@ from marketweave.plans.inputs import interactions, save
 def sketch_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a user sketch per day and category, and count wider groups from those alone."""
     sketches = audience.daily_sketches(interactions(spark, data_dir))
-    return audience.roll_up_sketches(save(sketches, output_dir, "sketches"))
+    return audience.roll_up_sketches(save(sketches, output_dir, "audience_sketches"))
 
 
 def rolling_audience(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,18 +11,19 @@ from marketweave.streaming.graph import GraphStore, GrowingGraph
 
 def vertex_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the users, sellers and products of the event history with their labels."""
-    return save(graph.build_vertices(interactions(spark, data_dir)), output_dir, "vertices")
+    vertices = graph.build_vertices(interactions(spark, data_dir))
+    return save(vertices, output_dir, "snapshot_vertices")
 
 
 def edge_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the users' actions and the sellers' offers of the event history."""
-    return save(graph.build_edges(interactions(spark, data_dir)), output_dir, "edges")
+    return save(graph.build_edges(interactions(spark, data_dir)), output_dir, "snapshot_edges")
 
 
 def degree_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the leaving, entering and total edges of every vertex of the event history."""
     edges = graph.build_edges(interactions(spark, data_dir))
-    return save(graph.degrees(edges), output_dir, "degrees")
+    return save(graph.degrees(edges), output_dir, "snapshot_degrees")
 
 
 def history_snapshot(

@@ -8,7 +8,7 @@ from marketweave.functions.frames import spread
 from marketweave.operators.graph import Graph
 from marketweave.sources.landing import split_lines
 from marketweave.sources.scratch import scratch_folder
-from marketweave.sources.tables import read_input, read_output, write_table
+from marketweave.sources.tables import read_input, read_output, table_path, write_table
 
 
 def interactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +44,12 @@ def output_folder(spark: SparkSession, output_dir: str | None, purpose: str) ->
     return output_dir or scratch_folder(spark, purpose)
 
 
-def save(rows: DataFrame, output_dir: str | None, purpose: str) -> DataFrame:
-    """Write a job's table to its output folder, in place of an earlier one, and read it back."""
-    return write_table(rows, output_folder(rows.sparkSession, output_dir, purpose))
+def save(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
+    """Write the table ``name`` of an output folder, in place of an earlier one, and read it back.
+
+    The folder is laid out like a data folder, so other jobs can take it as theirs.
+    """
+    return write_table(rows, table_path(output_folder(rows.sparkSession, output_dir, name), name))
 
 
 class WorkFolders(NamedTuple):

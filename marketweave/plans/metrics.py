@@ -28,7 +28,7 @@ def backfill(
 ) -> DataFrame:
     """Recompute the metrics table from all stored events, with exact distinct counts."""
     table = metrics.window_metrics(interactions(spark, data_dir), windows, exact_counts=True)
-    return save(table, output_dir, "metrics")
+    return save(table, output_dir, "window_metrics")
 
 
 def _series(spark: SparkSession, data_dir: str, measure: str) -> DataFrame:

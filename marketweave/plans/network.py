@@ -47,7 +47,7 @@ def component_table(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Write every vertex of the event history with the isolated sub-network it belongs to."""
     events = interactions(spark, data_dir)
     labelled = components.label_vertices(graph.build_vertices(events), graph.event_links(events))
-    return save(labelled, output_dir, "components")
+    return save(labelled, output_dir, "snapshot_components")
 
 
 def component_count(spark: SparkSession, data_dir: str) -> DataFrame:

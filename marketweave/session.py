@@ -54,7 +54,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     They inherit the caller's context and job group, so stopping a stream cancels them. If one
     fails, the others are awaited before its error is raised.
     """
-    inheriting = inheritable_thread_target(spark)
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
-        running = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [action.result() for action in running]

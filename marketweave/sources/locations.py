@@ -65,10 +65,14 @@ class Location:
         with closing(system.open(path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def new_draft(self) -> Location:
+        """An unused hidden path beside this one, to be filled and then moved here."""
+        folder, _, name = self._text.rpartition("/")
+        return Location(self.spark, folder) / f".{name}.{uuid4().hex}"
+
     def publish_text(self, text: str) -> None:
         """Create this small file so that it appears whole or not at all."""
-        folder, _, name = self._text.rpartition("/")
-        draft = Location(self.spark, folder) / f".{name}.{uuid4().hex}"
+        draft = self.new_draft()
         system, path = draft._resolve()
         with closing(system.create(path)) as stream:
             stream.write(text.encode())

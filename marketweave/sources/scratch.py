@@ -17,6 +17,9 @@ from marketweave.functions.frames import is_single_machine
 from marketweave.sources.locations import Location
 from marketweave.sources.tables import write_table
 
+# A row group is read by one task. Small ones let the next step use more tasks than wrote them.
+WORKING_FILES = {"parquet.block.size": 4 << 20}
+
 _made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -49,7 +52,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage, and it gives the optimizer the true size of the rows in place of an
     estimate that is multiplied at every join.
     """
-    return write_table(rows, scratch_folder(rows.sparkSession, purpose))
+    return write_table(rows, scratch_folder(rows.sparkSession, purpose), **WORKING_FILES)
 
 
 @contextmanager

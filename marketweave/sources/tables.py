@@ -80,9 +80,9 @@ def table_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("parquet").options(**{option: False}, **exceptions)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, **options: object) -> DataFrame:
     """Write ``rows`` as the Parquet table at ``path``, in place of an earlier one, and scan it."""
-    table_writer(rows).save(path, mode="overwrite")
+    table_writer(rows).save(path, mode="overwrite", **options)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

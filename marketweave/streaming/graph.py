@@ -130,6 +130,9 @@ class GrowingGraph(SnapshotStore):
         )
 
     def _add(self, graph: Graph, delivery: int) -> None:
-        if not self.is_committed(delivery):
-            self.write_all(delivery, graph._asdict())
-            self.commit(delivery)
+        if self.is_committed(delivery):
+            return
+        if delivery < self.next_batch():
+            raise ValueError(f"delivery {delivery} is older than the merged {self.latest_batch()}")
+        self.write_all(delivery, graph._asdict())
+        self.commit(delivery)

@@ -12,6 +12,7 @@ from marketweave.functions.times import DAY, HOUR, period_number
 from marketweave.settings import StreamSettings
 from marketweave.sources.landing import rename_as_event_files, split_lines, stream_lines
 from marketweave.sources.locations import Location
+from marketweave.sources.scratch import WORKING_FILES
 from marketweave.sources.tables import stream_folder, table_writer
 from marketweave.streaming.runner import BatchHandler, Starter, start_batches, start_with
 
@@ -45,14 +46,16 @@ class Replay:
         self._spark, self._schema = rows.sparkSession, rows.select(*columns).schema
         self._waiting = Location(self._spark, root) / "waiting"
         self.inbox = Location(self._spark, root) / "inbox"
-        if not self.inbox.exists():
-            self._write(rows.select(*columns, delivery.alias("delivery")))
-            self.inbox.create_folder()
+        if not self._waiting.exists():
+            draft = self._waiting.new_draft()
+            self._write(rows.select(*columns, delivery.alias("delivery")), draft)
+            draft.move_to(self._waiting)
+        self.inbox.create_folder()
         self._pending = deque(_numbers(self._waiting, _WAITING))
         self.deliveries = [*_numbers(self.inbox, _ARRIVED), *self._pending]
 
-    def _write(self, rows: DataFrame) -> None:
-        table_writer(rows).save(str(self._waiting), mode="overwrite", partitionBy="delivery")
+    def _write(self, rows: DataFrame, folder: Location) -> None:
+        table_writer(rows).save(str(folder), partitionBy="delivery", **WORKING_FILES)
 
     def stream(self, settings: StreamSettings = PER_DELIVERY) -> DataFrame:
         """The stream of the rows that have arrived in the inbox."""
@@ -97,10 +100,10 @@ class LandingReplay(Replay):
     def __init__(self, files: DataFrame, root: str) -> None:
         super().__init__(split_lines(files), period_number("modified_at", DAY), root, ["line"])
 
-    def _write(self, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").partitionBy("delivery").text(str(self._waiting))
-        for name in self._waiting.names():
-            rename_as_event_files(self._waiting / name, self._waiting / name)
+    def _write(self, rows: DataFrame, folder: Location) -> None:
+        rows.write.partitionBy("delivery").text(str(folder))
+        for name in folder.names():
+            rename_as_event_files(folder / name, folder / name)
 
     def stream(self, settings: StreamSettings = PER_DELIVERY) -> DataFrame:
         """The stream of the lines that have arrived, read as from any landing folder."""
@@ -146,12 +149,11 @@ def hourly_backlog(rows: DataFrame, root: str) -> str:
     Older hours get older modification times, by which a stream orders them. A file is the work of
     one task; ``Replay`` has no such limit and suits a history with very large hours better.
     """
-    root = Location(rows.sparkSession, root)
-    written, backlog = root / "written", root / "backlog"
+    backlog = Location(rows.sparkSession, root) / "backlog"
     if not backlog.exists():
+        written = backlog.new_draft()
         hourly = rows.withColumn("hour", period_number("landed_at", HOUR)).repartition("hour")
-        writer = table_writer(hourly).option("maxRecordsPerFile", 0)
-        writer.save(str(written), mode="overwrite", partitionBy="hour")
+        table_writer(hourly).save(str(written), partitionBy="hour", maxRecordsPerFile=0)
         hours, gathered = _numbers(written, "hour="), written / "gathered"
         gathered.create_folder()
         for second, hour in enumerate(hours, start=int(time.time()) - len(hours)):

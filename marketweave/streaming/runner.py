@@ -104,6 +104,15 @@ def start_landing(
     return start_batches(parse_events(lines), handle_stored, checkpoint_dir, settings)
 
 
+def check_resumable(spark: SparkSession, output_dir: str, checkpoint_dir: str) -> None:
+    """Refuse to add to a stream's output without the checkpoint that it was written with.
+
+    The batches would be numbered from 0 again, taken for replays and silently passed over.
+    """
+    if Location(spark, output_dir).names() and not Location(spark, checkpoint_dir).names():
+        raise ValueError(f"{output_dir} is in use, but {checkpoint_dir} holds no checkpoint for it")
+
+
 def save_state(changed: DataFrame) -> None:
     """Run a replayed batch of an aggregation for nothing but its state, which only a run saves."""
     changed.write.format("noop").mode("append").save()

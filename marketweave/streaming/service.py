@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from marketweave.functions.columns import present
 from marketweave.model import METRICS
 from marketweave.operators import dashboard
+from marketweave.operators.metrics import timeline
 from marketweave.settings import StreamSettings, WindowSettings
 from marketweave.sources.landing import parse_events, stream_lines
 from marketweave.sources.locations import Location
 from marketweave.sources.tables import freshness
 from marketweave.streaming.graph import INDICATORS, GraphStore
 from marketweave.streaming.metrics import MetricsStore, start_metrics
-from marketweave.streaming.runner import run_together, start_landing
+from marketweave.streaming.runner import check_resumable, run_together, start_landing
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,10 @@ class ServiceOutput:
         changed = self.metrics.read("updates", METRICS, [batch_id])
         return dashboard.figures(self.graph.current(), changed.withColumn("batch_id", F.lit(0)))
 
+    def timeline(self) -> DataFrame:
+        """The newest version of every window's metrics, in the order of the activity chart."""
+        return timeline(self.metrics.current())
+
     def freshness(self) -> DataFrame:
         """The size and the time of the newest graph and of the newest batch of metrics."""
         graph, metrics = self.graph, self.metrics
@@ -83,6 +88,8 @@ def run_service(
     lines = stream_lines(spark, input_dir, settings)
     events = parse_events(lines)
     metrics_state, graph_state = f"{checkpoint_dir}/metrics", f"{checkpoint_dir}/graph"
+    check_resumable(spark, f"{output_dir}/metrics", metrics_state)
+    check_resumable(spark, f"{output_dir}/graph", graph_state)
     starters = [
         lambda: start_metrics(events, output.metrics, metrics_state, settings, windows),
         lambda: start_landing(lines, output.graph.publish, graph_state, settings),

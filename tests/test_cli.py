@@ -5,7 +5,7 @@ import logging
 import pytest
 
 from marketweave.cli import main
-from marketweave.plans import dashboard, metrics
+from marketweave.plans import dashboard, graph, metrics
 from marketweave.plans.catalog import all_jobs
 from tests.support import event, frame, rows
 
@@ -31,6 +31,9 @@ def test_serve_then_dashboard(spark, folders, tmp_path, capsys):
     figures = spark.read.parquet(str(tmp_path / "figures"))
     totals = rows(figures.groupBy("panel").sum("value"))
     assert totals == [("actions", 3), ("cities", 2), ("kpi", 8), ("timeline", 3)]
+    main(["dashboard", "timeline", folders[1], f"--save={tmp_path}/timeline"])
+    timeline = spark.read.parquet(str(tmp_path / "timeline")).select("row_no", "action_type")
+    assert rows(timeline) == [(1, "ACHAT"), (2, "AIME"), (3, "AIME")]
     main(["dashboard", "graph", folders[1], "--actions", "ACHAT"])
     drawn = capsys.readouterr().out
     assert "PROPOSE" in drawn and "ACHAT" in drawn and "AIME" not in drawn
@@ -66,14 +69,23 @@ def test_jobs_are_listed_with_their_purpose_and_can_be_run(spark, small_data, ca
     assert "ACHAT" in capsys.readouterr().out
 
 
-def test_a_job_keeps_its_tables_in_the_chosen_folder(spark, small_data, tmp_path):
-    options = ["--data", small_data, f"--output={tmp_path}/degrees"]
-    main(["run", "graph.degree_table", *options])
-    assert spark.read.parquet(str(tmp_path / "degrees")).count() > 0
+def test_jobs_fill_a_folder_that_other_jobs_can_read(spark, small_data, tmp_path):
+    options = ["--data", small_data, f"--output={tmp_path}"]
+    main(["run", "graph.vertex_table", *options])
+    main(["run", "graph.edge_table", *options])
+    ((*vertices_by_type, edges),) = rows(dashboard.totals(spark, str(tmp_path)))
+    assert [(sum(vertices_by_type), edges)] == rows(graph.history_size(spark, small_data))
     with pytest.raises(SystemExit, match="writes no tables"):
         main(["run", "dashboard.totals", *options])
 
 
+@pytest.mark.parametrize("command", [["serve"], ["follow", "edges"]])
+def test_a_stream_refuses_old_output_with_a_new_checkpoint(folders, tmp_path, command):
+    main([*command, *folders])
+    with pytest.raises(ValueError, match="checkpoint"):
+        main([*command, *folders, f"--checkpoint={tmp_path}/another"])
+
+
 def test_ranked_reports_come_in_order(spark, awkward_data):
     numbers = [row.row_no for row in metrics.timeline(spark, awkward_data).collect()]
     assert numbers == list(range(1, len(numbers) + 1))
