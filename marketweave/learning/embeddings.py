@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marketweave.functions.frames import union_all
 from marketweave.operators.graph import neighbour_pairs, sightings
 from marketweave.operators.propagation import messenger, neighbour_counts
-from marketweave.sources.scratch import materialize
+from marketweave.sources.scratch import WorkingTable, materialize
 
 
 def embed_vertices(events: DataFrame, dimensions: int = 16, iterations: int = 6) -> DataFrame:
@@ -24,13 +24,13 @@ def embed_vertices(events: DataFrame, dimensions: int = 16, iterations: int = 6)
     pairs = materialize(neighbour_pairs(events), "pairs")
     start = {axis: F.hash("id", F.lit(axis)) / 2.0**31 for axis in axes}
     sums = [F.sum(name).alias(name) for name in ["neighbours", *axes]]
-    vectors = neighbour_counts(pairs).withColumns(start)
+    vectors, stored = neighbour_counts(pairs).withColumns(start), WorkingTable("vectors")
     with messenger(pairs) as send:
         for _ in range(iterations):
             # A hub says little about any one neighbour, so its voice is turned down.
             voices = _with_length(vectors, axes, "1 / sqrt(neighbours)")
             heard = union_all([voices, send(voices.drop("neighbours"))])
-            vectors = materialize(heard.groupBy("id").agg(*sums), "vectors")
+            vectors = stored.replace(heard.groupBy("id").agg(*sums))
     vertices = sightings(events).select("id", "type").distinct().join(vectors, "id", "left")
     unlinked_too = vertices.withColumns({axis: F.coalesce(axis, start[axis]) for axis in axes})
     embedding = F.array(*(F.rint(F.col(axis) * 1e6) / 1e6 for axis in axes)).alias("embedding")

@@ -12,7 +12,7 @@ from marketweave.model import PRODUCT, USER
 from marketweave.operators.graph import both_ways
 from marketweave.operators.ordering import most_frequent
 from marketweave.operators.skew import HotKeys, lookup_join
-from marketweave.sources.scratch import materialize
+from marketweave.sources.scratch import WorkingTable, materialize
 
 # How many iterations are chained in one plan before their result is stored.
 _ITERATIONS_PER_PLAN = 5
@@ -56,11 +56,12 @@ def pagerank(pairs: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     share = (F.col("score") / F.col("neighbours")).alias("share")
     neighbours = F.count("*").alias("neighbours")
     score = (1 - damping + damping * F.sum("share")).alias("score")
+    stored = WorkingTable("pagerank")
     with messenger(numbered_pairs) as send:
         for remaining in reversed(range(iterations)):
             scores = send(scores.select("id", share)).groupBy("id").agg(neighbours, score)
             if remaining % _ITERATIONS_PER_PLAN == 0:
-                scores = materialize(scores, "pagerank")
+                scores = stored.replace(scores)
     scored = vertices.join(scores.select(F.col("id").alias("number"), "score"), "number")
     return scored.select("id", "neighbours", "score")
 
@@ -87,12 +88,13 @@ def communities(user_products: DataFrame, iterations: int = 5) -> DataFrame:
         raise ValueError("label propagation needs at least one iteration")
     links = materialize(user_products.select("user_id", "product_id"), "links")
     products = links.select("product_id", "product_id").toDF("id", "community").distinct()
+    stored = WorkingTable("users")
     with (
         messenger(links.toDF("neighbour", "id")) as to_users,
         messenger(links.toDF("id", "neighbour")) as to_products,
     ):
         for _ in range(iterations):
-            users = materialize(most_frequent(to_users(products), ["id"], "community"), "users")
+            users = stored.replace(most_frequent(to_users(products), ["id"], "community"))
             products = most_frequent(to_products(users), ["id"], "community")
         products = materialize(products, "products")
     return users.select("id", F.lit(USER).alias("type"), "community").union(
@@ -106,8 +108,8 @@ def dense_core(pairs: DataFrame, k: int = 3) -> DataFrame:
     Ids below ``k`` drop out together and tell their neighbours, until none is left to drop.
     """
     pairs = materialize(pairs, "pairs")
-    counts = neighbour_counts(pairs)
-    alive = materialize(counts.withColumn("core_degree", F.col("neighbours")), "core")
+    stored = WorkingTable("core")
+    alive = stored.replace(neighbour_counts(pairs).withColumn("core_degree", F.col("neighbours")))
     weak = F.col("core_degree") < k
     with messenger(pairs) as send:
         while not alive.where(weak).isEmpty():
@@ -117,7 +119,7 @@ def dense_core(pairs: DataFrame, k: int = 3) -> DataFrame:
                 .groupBy("id")
                 .agg(*(F.sum(name).alias(name) for name in ("neighbours", "core_degree")))
             )
-            alive = materialize(updated.where(present("neighbours")), "core")
+            alive = stored.replace(updated.where(present("neighbours")))
     return alive.select("id", "core_degree", "neighbours")
 
 

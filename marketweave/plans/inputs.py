@@ -23,7 +23,7 @@ def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the event files in the landing area, ready to be parsed."""
-    return split_lines(spread(landing_files(spark, data_dir)))
+    return spread(split_lines(landing_files(spark, data_dir)))
 
 
 def stored_graph(spark: SparkSession, data_dir: str) -> Graph:

@@ -52,7 +52,25 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage, and it gives the optimizer the true size of the rows in place of an
     estimate that is multiplied at every join.
     """
-    return write_table(rows, scratch_folder(rows.sparkSession, purpose), **WORKING_FILES)
+    return WorkingTable(purpose).replace(rows)
+
+
+class WorkingTable:
+    """The state of an iteration. It is stored at every step, and only the newest version stays."""
+
+    def __init__(self, purpose: str) -> None:
+        self._purpose = purpose
+        self._stored: Location | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` and return a scan of them. Scans of the version before stop working."""
+        spark, earlier = rows.sparkSession, self._stored
+        folder = scratch_folder(spark, self._purpose)
+        scan = write_table(rows, folder, **WORKING_FILES)
+        self._stored = Location(spark, folder)
+        if earlier is not None:
+            earlier.remove()
+        return scan
 
 
 @contextmanager

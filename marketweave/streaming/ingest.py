@@ -24,7 +24,7 @@ class EventArchive(SnapshotStore):
     def update(self, files: DataFrame, batch_id: int) -> None:
         """Store the events of a batch of landing-table rows."""
         if not self.is_committed(batch_id):
-            events = parse_events(split_lines(spread(files)), "file_name")
+            events = parse_events(spread(split_lines(files)), "file_name")
             consumed = files.where(is_event_file()).select(*_FILES.names)
             self.write_all(batch_id, {"events": events, "consumed": consumed})
             self.commit(batch_id)

@@ -2,6 +2,8 @@
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -108,3 +110,18 @@ def _same_value(found, wanted):
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-12)
     return found == wanted
+
+
+@contextmanager
+def side_by_side(request, run):
+    """Start ``run`` for each selected test that uses the requesting fixture, a few at a time.
+
+    On small tables one job leaves most cores idle. ``run`` gets a test's parameters, and the
+    futures are yielded by the test's id.
+    """
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    pool = ThreadPoolExecutor(max_workers=5)
+    try:
+        yield {item.nodeid: pool.submit(run, **item.callspec.params) for item in users}
+    finally:
+        pool.shutdown(cancel_futures=True)

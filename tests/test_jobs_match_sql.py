@@ -4,15 +4,15 @@ Each runs on sample tables, on empty tables, and on awkward rows with the strate
 for very large tables.
 """
 
-from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from marketweave.plans.catalog import all_jobs
+from marketweave.session import session_options
 from marketweave.sources.scratch import scratch_scope
-from tests.support import AT_SCALE, assert_same_table, run_sql
+from tests.support import AT_SCALE, assert_same_table, run_sql, side_by_side
 
 SESSION_OPTIONS = {"small_data": {}, "awkward_data": AT_SCALE, "empty_data": {}}
 
@@ -25,30 +25,22 @@ def statement_of(job):
 STATED_JOBS = {name: job for name, job in all_jobs().items() if statement_of(job)}
 
 
-def run_job(spark, options, job, data_dir):
-    session = spark.newSession()
-    for key, value in options.items():
-        session.conf.set(key, value)
-    with scratch_scope():
-        return job(session, data_dir).toArrow()
+@pytest.fixture(scope="module")
+def job_results(request, spark):
+    folders = {data: request.getfixturevalue(data) for data in SESSION_OPTIONS}
 
+    def run(name, data):
+        session = spark.newSession()
+        with session_options(session, SESSION_OPTIONS[data]), scratch_scope():
+            return STATED_JOBS[name](session, folders[data]).toArrow()
 
-@pytest.fixture(scope="module")
-def runs(request, spark):
-    """The selected cases, started side by side: on small tables one job leaves most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
-    pool, started = ThreadPoolExecutor(max_workers=5), {}
-    for case in cases:
-        name, data = case["name"], case["data"]
-        arguments = SESSION_OPTIONS[data], STATED_JOBS[name], request.getfixturevalue(data)
-        started[name, data] = pool.submit(run_job, spark, *arguments)
-    yield started
-    pool.shutdown(cancel_futures=True)
+    with side_by_side(request, run) as results:
+        yield results
 
 
 @pytest.mark.parametrize("data", SESSION_OPTIONS)
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(request, runs, name, data):
+def test_job_matches_its_statement(request, job_results, name, data):
     expected = run_sql(request.getfixturevalue(data), statement_of(STATED_JOBS[name]))
     assert data != "awkward_data" or len(expected) > 0
-    assert_same_table(runs[name, data].result(), expected)
+    assert_same_table(job_results[request.node.nodeid].result(), expected)

@@ -1,6 +1,8 @@
 """What the batch jobs ask Spark to do, the writes of their working tables included."""
 
 import re
+from contextvars import ContextVar
+from unittest.mock import patch
 
 import pytest
 
@@ -18,27 +20,34 @@ HAZARDS = {
 }
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(result):
-        result.explain()
-        return capsys.readouterr().out
+def plan_of(result):
+    return result._jdf.queryExecution().simpleString()
 
-    return explain
 
-
-@pytest.mark.parametrize("name", BATCH_JOBS)
-def test_no_plan_has_a_step_that_cannot_scale(spark, awkward_data, monkeypatch, plan_of, name):
-    plans, table_writer = [], tables.table_writer
+@pytest.fixture(scope="module")
+def job_plans(request, spark, awkward_data):
+    written, table_writer = ContextVar("written"), tables.table_writer
 
     def explaining_writer(rows):
-        plans.append(plan_of(rows))
+        # The batches of a stream run in a thread of Spark's, outside the job's context.
+        written.get([]).append(plan_of(rows))
         return table_writer(rows)
 
-    monkeypatch.setattr(tables, "table_writer", explaining_writer)
-    plans.append(plan_of(BATCH_JOBS[name](spark, awkward_data)))
-    everything = "".join(plans)
-    assert [hazard for hazard, step in HAZARDS.items() if re.search(step, everything)] == []
+    def run(name):
+        written.set([])
+        with scratch_scope():
+            return "".join([plan_of(BATCH_JOBS[name](spark, awkward_data)), *written.get()])
+
+    with patch.object(tables, "table_writer", explaining_writer):
+        with side_by_side(request, run) as plans:
+            yield plans
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_no_plan_has_a_step_that_cannot_scale(request, job_plans, name):
+    plans = job_plans[request.node.nodeid].result()
+    assert "FileScan" in plans
+    assert [hazard for hazard, step in HAZARDS.items() if re.search(step, plans)] == []
 
 
 @pytest.mark.parametrize(
@@ -50,17 +59,17 @@ def test_no_plan_has_a_step_that_cannot_scale(spark, awkward_data, monkeypatch,
         (dashboard.action_mix, {"relationship"}),
     ],
 )
-def test_scans_read_only_the_columns_in_use(spark, small_data, plan_of, job, columns):
+def test_scans_read_only_the_columns_in_use(spark, small_data, job, columns):
     (scanned,) = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(job(spark, small_data)))
     assert set(re.findall(r"(\w+)#", scanned)) == columns
 
 
-def test_the_action_filter_reaches_the_scan(spark, small_data, plan_of):
+def test_the_action_filter_reaches_the_scan(spark, small_data):
     plan = plan_of(dashboard.chosen_edges(spark, small_data))
     assert "PushedFilters: [In(relationship, [ACHAT,PROPOSE])]" in plan
 
 
-def test_window_metrics_need_one_shuffle_after_a_partial_aggregate(spark, small_data, plan_of):
+def test_window_metrics_need_one_shuffle_after_a_partial_aggregate(spark, small_data):
     plan = plan_of(metrics.activity_metrics(spark, small_data))
     assert plan.count("Exchange") == 1
     assert "partial_count" in plan

@@ -11,7 +11,7 @@ from marketweave.model import LONG, TEXT, TIME, schema_of
 from marketweave.plans import dashboard, graph, landing, metrics
 from marketweave.sources.incremental import DistinctTable, MergedTable
 from marketweave.sources.locations import Location
-from marketweave.sources.scratch import materialize, scratch_scope, shared_root
+from marketweave.sources.scratch import WorkingTable, materialize, scratch_scope, shared_root
 from marketweave.sources.snapshots import SnapshotStore
 from marketweave.sources.tables import read_output
 from tests import datasets
@@ -134,6 +134,14 @@ def test_a_scope_removes_its_own_working_tables_only(spark):
     assert outer.count() == 3
 
 
+def test_an_iteration_keeps_only_its_newest_state(spark):
+    state = WorkingTable("counter")
+    first = state.replace(spark.range(2).coalesce(1))
+    (first_file,) = first.inputFiles()
+    assert rows(state.replace(first.withColumn("id", F.col("id") + 1))) == [(1,), (2,)]
+    assert not Location(spark, first_file).exists()
+
+
 def cluster_session(checkpoint_dir):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": checkpoint_dir})
