@@ -34,7 +34,7 @@ def degree_histogram(graph: Graph) -> DataFrame:
 
 def top_products(graph: Graph, k: int = 10) -> DataFrame:
     """The ``k`` products of each category with the most entering edges."""
-    products = of_type(graph.vertices, PRODUCT).where(present("id", "label"))
+    products = of_type(graph.vertices, PRODUCT).where(present("id", "label")).distinct()
     entering = graph.edges.groupBy(F.col("dst").alias("id")).agg(
         F.count("*").alias("in_degree"),
         F.count_if(F.col("relationship") == PURCHASE).alias("purchase_edges"),

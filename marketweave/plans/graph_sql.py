@@ -89,7 +89,7 @@ SELECT 'null_vertex_id' AS check_name, count(*) AS violations
 FROM snapshot_vertices WHERE id IS NULL
 UNION ALL
 SELECT 'multi_label_id', count(DISTINCT id)
-FROM (SELECT id FROM named GROUP BY id, type HAVING count(*) > 1)
+FROM (SELECT id FROM named GROUP BY id, type HAVING count(DISTINCT [label]) > 1)
 UNION ALL
 SELECT 'multi_type_id', count(*)
 FROM (SELECT id FROM named GROUP BY id HAVING count(DISTINCT type) > 1)

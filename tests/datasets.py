@@ -161,7 +161,7 @@ def _stored_graph(chance):
         }
         for _ in range(130)
     ]
-    return vertices, edges + edges[:15]
+    return vertices + vertices[-3:], edges + edges[:15]
 
 
 def _metric_updates(chance):

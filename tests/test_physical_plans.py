@@ -9,6 +9,8 @@ import pytest
 from marketweave.plans import dashboard, graph, market, metrics
 from marketweave.plans.catalog import all_jobs
 from marketweave.sources import tables
+from marketweave.sources.scratch import scratch_scope
+from tests.support import side_by_side
 
 BATCH_JOBS = {name: job for name, job in all_jobs().items() if "streams." not in name}
 

@@ -4,6 +4,7 @@ import pytest
 
 from marketweave.model import METRIC_UPDATES
 from marketweave.operators import components, dashboard, graph
+from marketweave.operators.graph_quality import audit
 from marketweave.operators.metrics import window_metrics
 from marketweave.settings import WindowSettings
 from marketweave.sources.tables import empty_table
@@ -100,3 +101,10 @@ def test_a_subgraph_keeps_parallel_edges_without_multiplying_them(events):
         ("u1", "p1", "AIME"),
         ("u1", "p1", "AIME"),
     ]
+
+
+def test_a_copy_of_a_vertex_row_is_no_second_label(events):
+    vertices, edges = graph.build_graph(events)
+    violations = dict(rows(audit(graph.Graph(vertices.union(vertices), edges))))
+    assert violations.pop("multi_label_id") == 2
+    assert set(violations.values()) == {0}
