@@ -32,7 +32,7 @@ def discoveries(events: DataFrame) -> DataFrame:
     return numbered.drop("first_contact")
 
 
-def transitions(seen: DataFrame, reach: int = 2, min_confidence: float = 0.05) -> DataFrame:
+def transitions(seen: DataFrame, reach: int = 2, min_confidence: float = 0.03) -> DataFrame:
     """The rules "whoever comes to this product also comes to that ``neighbour``".
 
     A rule's ``weight`` is its confidence, its share of all transitions of the product. A discovery

@@ -46,8 +46,10 @@ def quarantine_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store valid events, quarantine the other lines, and count both per day and verdict."""
-    tables = ValidatedLanding(spark, output_folder(spark, output_dir, "validated"))
-    tables.update(landed_lines(spark, data_dir), batch_id=0)
+    work = work_folders(spark, output_dir, "validated")
+    tables = ValidatedLanding(spark, work.tables)
+    lines = landing.split_lines(stream_input(spark, data_dir, "landing_files", BACKLOG))
+    drain(start_batches(lines, tables.update, work.checkpoint, BACKLOG))
     return tables.daily_verdicts()
 
 

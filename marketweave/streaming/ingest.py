@@ -67,7 +67,7 @@ class ValidatedLanding(SnapshotStore):
         if self.is_committed(batch_id):
             return
         is_valid = F.col("verdict") == VALID
-        checked = check_lines(lines).withColumn("line", F.when(~is_valid, F.col("line")))
+        checked = check_lines(spread(lines)).withColumn("line", F.when(~is_valid, F.col("line")))
         checked = materialize(checked, "checked-lines")
         valid = checked.where(is_valid).select(*_FILES.names, *EVENTS.names)
         rejected = checked.where(~is_valid).select(*_FILES.names, "line", "verdict")

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from marketweave.operators.components import NotConverged, component_labels
+from marketweave.operators.components import NotConverged, component_labels, component_names
 from marketweave.session import session_options
 from marketweave.settings import BLOCK_LINKS
 from tests.support import frame, rows
@@ -56,6 +56,11 @@ def test_labels_when_the_graph_is_far_larger_than_a_block(at_scale, name):
     assert rows(labels) == union_find(GRAPHS[name])
 
 
+def test_names_alone_are_those_of_the_labels(at_scale):
+    names = {(component,) for _, component in union_find(GRAPHS["sparse"])}
+    assert rows(component_names(scattered(at_scale, GRAPHS["sparse"]))) == sorted(names)
+
+
 def test_contraction_alone_finishes_a_graph(at_scale):
     with session_options(at_scale, {BLOCK_LINKS.key: "1"}):
         assert rows(component_labels(scattered(at_scale, CHAIN[:20]))) == union_find(CHAIN[:20])

@@ -92,6 +92,12 @@ def test_late_events_count_only_in_windows_that_are_still_open(site):
     assert (state.numRowsDroppedByWatermark, state.numRowsTotal) == (3, 5)
 
 
+def test_starting_a_stream_leaves_the_session_as_it_was(site):
+    before = site.spark.conf.getAll
+    site.drain_metrics()
+    assert site.spark.conf.getAll == before
+
+
 def test_a_stream_cannot_count_distinct_users_exactly(site):
     with pytest.raises(ValueError, match="stream"):
         window_metrics(site.events(), exact_counts=True)

@@ -14,8 +14,9 @@ from marketweave.sources.locations import Location
 from marketweave.sources.scratch import WorkingTable, materialize, scratch_scope, shared_root
 from marketweave.sources.snapshots import SnapshotStore
 from marketweave.sources.tables import read_output
+from marketweave.streaming.graph import GrowingGraph
 from tests import datasets
-from tests.support import at, frame, rows
+from tests.support import at, event, frame, rows
 
 COUNTS = schema_of(key=TEXT, total=LONG)
 
@@ -73,6 +74,13 @@ def test_a_merged_table_refuses_batches_out_of_order(spark, tmp_path):
         table.upsert(frame(spark, [("a", 1)], COUNTS), 4)
 
 
+def test_a_growing_graph_refuses_deliveries_out_of_order(spark, tmp_path):
+    store, events = GrowingGraph(spark, tmp_path), frame(spark, [event()])
+    store.merge(events, delivery=5)
+    with pytest.raises(ValueError, match="older"):
+        store.merge(events, delivery=4)
+
+
 def test_a_distinct_table_appends_only_unseen_rows(spark, tmp_path):
     schema = schema_of(time=TIME, name=TEXT)
     first = [(at(0), None), (at(0), None), (at(86_400), "a")]
@@ -113,7 +121,9 @@ def test_a_rerun_replaces_the_table(spark, awkward_data, small_data, tmp_path, j
     assert rows(job(spark, awkward_data, str(tmp_path / "table"))) == rows(job(spark, awkward_data))
 
 
-@pytest.mark.parametrize("job", [graph.merged_delivery, landing.ingest_and_retire])
+@pytest.mark.parametrize(
+    "job", [graph.merged_delivery, landing.ingest_and_retire, landing.quarantine_report]
+)
 def test_a_second_run_adds_nothing(spark, awkward_data, tmp_path, job):
     first = rows(job(spark, awkward_data, str(tmp_path)))
     assert rows(job(spark, awkward_data, str(tmp_path))) == first
