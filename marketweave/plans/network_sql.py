@@ -55,7 +55,7 @@ SELECT label AS product_cat,
        id AS product_id, count(dst) AS in_degree,
        count(*) FILTER (relationship = 'ACHAT') AS purchase_edges,
        count(*) FILTER (relationship = 'PROPOSE') AS offer_edges
-FROM snapshot_vertices LEFT JOIN snapshot_edges ON dst = id
+FROM (SELECT DISTINCT * FROM snapshot_vertices) LEFT JOIN snapshot_edges ON dst = id
 WHERE type = 'PRODUCT' AND id IS NOT NULL AND label IS NOT NULL
 GROUP BY label, id
 QUALIFY rank <= 10
