@@ -182,4 +182,5 @@ def _label_blocks(links: DataFrame) -> DataFrame:
         if room < block_links:
             yield label(block)
 
-    return links.mapInArrow(label_partition, "id string, component string")
+    kind = links.schema["src"].dataType.simpleString()
+    return links.mapInArrow(label_partition, f"id {kind}, component {kind}")

@@ -25,6 +25,11 @@ class Location:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """This path with the scheme and host that the session would give it."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def is_local(self) -> bool:
         """Whether this path lies on a disk of this machine."""
         system, _ = self._resolve()
@@ -71,11 +76,15 @@ class Location:
         return Location(self.spark, folder) / f".{name}.{uuid4().hex}"
 
     def publish_text(self, text: str) -> None:
+        """Create this small UTF-8 file so that it appears whole or not at all."""
+        self.publish_bytes(text.encode())
+
+    def publish_bytes(self, content: bytes) -> None:
         """Create this small file so that it appears whole or not at all."""
         draft = self.new_draft()
         system, path = draft._resolve()
         with closing(system.create(path)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         draft.move_to(self)
 
     def remove(self) -> None:
