@@ -26,20 +26,21 @@ def sketch_texts(texts: pa.Array, scale: int, shingle_words: int) -> pa.Array:
     return Ragged(hashes[is_new], np.bincount(owners[is_new], minlength=len(texts))).as_lists()
 
 
-def with_sketch(
-    rows: DataFrame, text: str = "text", name: str = "sketch", scale: int = 8, shingle_words: int = 5
-) -> DataFrame:
-    """Add the sketch of the column ``text`` as an array of longs.
+def sketch(spark: SparkSession, text: str = "text", scale: int = 8, shingle_words: int = 5) -> Column:
+    """The sketch of the column ``text``, as an array of longs.
 
     Texts with the same words, apart from the case of A to Z, have the same sketch. That of a null or
-    empty text is empty, and that of a text with only a few times ``scale`` words may be.
+    empty text is empty, and that of a text with only a few times ``scale`` words may be. A long
+    text's sketch is not capped.
     """
     if scale < 2:
         raise ValueError("the scale must be at least 2")
-    sketch = per_text(
-        rows.sparkSession, lambda t: sketch_texts(t, scale, shingle_words), "array<long>", text
-    )
-    return rows.withColumn(name, sketch)
+    return per_text(spark, lambda t: sketch_texts(t, scale, shingle_words), "array<long>", text)
+
+
+def with_sketch(documents: DataFrame, scale: int = 8, shingle_words: int = 5) -> DataFrame:
+    """Add the ``sketch`` of ``text`` to every row, whatever its other columns hold."""
+    return documents.withColumn("sketch", sketch(documents.sparkSession, "text", scale, shingle_words))
 
 
 def merge(first: Column, second: Column) -> Column:
@@ -47,9 +48,9 @@ def merge(first: Column, second: Column) -> Column:
     return F.sort_array(F.array_union(first, second))
 
 
-def merge_groups(rows: DataFrame, *group: str, sketch: str = "sketch") -> DataFrame:
-    """The merged sketch of each group, with a row per ``hash`` so that it may be of any size."""
-    return rows.select(*group, F.explode(sketch).alias("hash")).distinct()
+def merge_groups(rows: DataFrame, *group: str) -> DataFrame:
+    """The merged ``sketch`` of each group, with a row per ``hash`` so that it may be of any size."""
+    return rows.select(*group, F.explode("sketch").alias("hash")).distinct()
 
 
 def _shared(first: Column, second: Column) -> Column:
@@ -71,9 +72,9 @@ def resemblance(first: Column, second: Column) -> Column:
     return F.coalesce(F.try_divide(both, both - _shared(first, second)) - 1, F.lit(1.0))
 
 
-def as_text(sketch: Column) -> Column:
+def as_text(hashes: Column) -> Column:
     """A sketch as a JSON array, for storing and comparing as a string."""
-    return F.to_json(sketch)
+    return F.to_json(hashes)
 
 
 def from_text(text: Column) -> Column:

@@ -50,6 +50,8 @@ _ROLE_SETS = {role: set(words.split()) for role, words in ROLE_WORDS.items()}
 _NAME_PART = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 # A class such as has-sidebar or tag-social describes the page, not the element that carries it.
 _QUALIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
+# Python refuses to read a number with thousands of digits; far fewer already name no character.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -86,7 +88,7 @@ def leaf_blocks(html: str) -> list[Block]:
     Any text can be parsed: missing end tags are implied and stray ones are ignored.
     """
     parser = _BlockParser()
-    parser.feed(html.removeprefix("﻿"))
+    parser.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     parser.close()
     parser.end_block()
     return parser.blocks
