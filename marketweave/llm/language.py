@@ -32,6 +32,8 @@ _SPACE = ord(" ")
 _FILLER = 0xFF
 # Bytes are far from independent, so a score counts a text as at most this many of them.
 _EVIDENCE_BYTES = 4
+# The cost of a byte that no reference helps to code. This stands for all languages not learned.
+_UNKNOWN_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -135,9 +137,10 @@ class LanguageModel:
             judged = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
             normalized = normalize(texts)
             entropies = self.entropies(normalized)
-            behind = entropies - entropies.min(axis=1, keepdims=True)
-            odds = np.exp2(-behind * np.minimum(normalized.lengths, _EVIDENCE_BYTES)[:, None])
-            winners, scores = np.where(judged, behind.argmin(axis=1), winners), judged / odds.sum(1)
+            rivals = np.column_stack([entropies, np.full(len(texts), _UNKNOWN_BITS)])
+            odds = np.exp2(-rivals * np.minimum(normalized.lengths, _EVIDENCE_BYTES)[:, None])
+            winners = np.where(judged, entropies.argmin(axis=1), winners)
+            scores = judged * odds[:, :-1].max(axis=1) / odds.sum(axis=1)
         return struct_of(lang_pred=names.take(winners), score=scores)
 
 
@@ -168,7 +171,7 @@ def _identified(documents: DataFrame, model: LanguageModel) -> Column:
 
 
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and its ``score``, its share of the odds of all languages.
+    """Add ``lang_pred`` and its ``score``, its share of the odds of all languages, known or not.
 
     Only the text decides, so equal texts get equal results, and a tie goes to the first name. A text
     that is null or has no letter is ``und`` with score 0, and so is any if nothing was learned.
