@@ -1,5 +1,7 @@
 """The wire format: one JSON object per line, with eight fixed keys."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, VariantType
@@ -17,29 +19,36 @@ VALID = "ok"
 
 _TEXTS = schema_of(timestamp=TEXT, **dict.fromkeys(TEXT_KEYS, TEXT))
 WIRE_SCHEMA = schema_of(_TEXTS, price=DOUBLE)
-# A variant accepts any JSON value, which lets a malformed price be told from a missing one.
+# A variant keeps the kind of a JSON value, so that a number in quotes is not taken for a price.
 _UNCHECKED_SCHEMA = schema_of(_TEXTS, price=VariantType())
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # The kind of a JSON value by its first character; all others begin a number.
 _KINDS = {'"': "text", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 
-_ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
-_MINUTES_BEFORE_ZONE = r"(T\d\d:\d\d)(?=[Z+-])"
+_ZONE = r"(Z|[+-]\d\d(?::?\d\d)?)"
+_USUAL_INSTANT = rf"^\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?{_ZONE}\z"
+# ISO-8601 also allows leaving out separators, seconds and minutes, and a comma before fractions.
+_CALENDAR_INSTANT = (
+    rf"^(\d{{4}})-?(\d\d)-?(\d\d)T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?{_ZONE}\z"
+)
+# Drawn when the library is loaded and never written anywhere, so no line can contain it.
+_END_MARK = uuid4().hex
 
 
 def decode_line(line: Column, schema: DataType = _UNCHECKED_SCHEMA) -> Column:
     """The unchecked fields of a line, or null if it is not exactly one JSON object.
 
-    ``from_json`` ignores whatever follows the first value. Parsed as the head of a two-element
-    array, a line with such a tail is malformed, as it should be.
+    ``from_json`` ignores whatever follows the first value. So the line is parsed as the head of an
+    array, in which it has to be followed by just one element: that which was put after it here.
     """
-    wrapped = F.concat(F.lit("["), line, F.lit(",null]"))
+    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"timestamp":"{_END_MARK}"}}]'))
     values = F.from_json(wrapped, ArrayType(schema), _STRICT_JSON)
     return F.transform(F.array(values), _lone_object)[0]
 
 
 def _lone_object(values: Column) -> Column:
-    return F.when((F.size(values) == 2) & F.get(values, 1).isNull(), F.get(values, 0))
+    is_marked = F.get(values, 1)["timestamp"].cast("string") == _END_MARK
+    return F.when((F.size(values) == 2) & is_marked, F.get(values, 0))
 
 
 def all_entries(line: Column) -> Column:
@@ -53,10 +62,11 @@ def kind_of(value: Column) -> Column:
 
 
 def parse_instant(text: Column) -> Column:
-    """An ISO-8601 time with ``Z`` or an offset as a timestamp; null for anything else."""
-    with_seconds = F.regexp_replace(text, _MINUTES_BEFORE_ZONE, "$1:00")
-    instant = F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp"))
-    return F.when(text.rlike(_ISO_INSTANT), instant)
+    """An ISO-8601 calendar date and time with ``Z`` or an offset; null for anything else."""
+    separated = F.regexp_replace(text, _CALENDAR_INSTANT, "$1-$2-$3T$4:$5:$6.$70$8")
+    spelled_out = F.regexp_replace(separated, ":(?=[:.])", ":00")
+    usual = F.when(text.rlike(_USUAL_INSTANT), text).when(text.rlike(_CALENDAR_INSTANT), spelled_out)
+    return usual.try_cast("timestamp")
 
 
 def _parse_number(value: Column) -> Column:
@@ -73,16 +83,17 @@ def event_columns(fields: Column) -> list[Column]:
     ]
 
 
-def verdict(fields: Column) -> Column:
-    """The first reason to reject a decoded line, or ``ok``."""
+def verdict(line: Column, fields: Column) -> Column:
+    """The first reason to reject a line, given its decoded ``fields``, or ``ok``."""
     price = fields["price"]
-    states_price = price.isNotNull() & ~F.is_variant_null(price)
+    # Not all JSON makes a variant, so only the line itself can tell that it has no price.
+    states_price = F.get_json_object(line, "$.price").isNotNull()
     lacks_field = F.greatest(*(fields[key].isNull() for key in REQUIRED_KEYS))
     return (
         F.when(fields.isNull(), "broken_json")
         .when(parse_instant(fields["timestamp"]).isNull(), "bad_time")
         .when(lacks_field, "missing_field")
-        .when(states_price & _parse_number(price).isNull(), "bad_price")
+        .when(_parse_number(price).isNull() & states_price, "bad_price")
         .otherwise(VALID)
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketweave.functions import wire
 from marketweave.functions.times import utc_day
 from marketweave.settings import StreamSettings
-from marketweave.sources.locations import Location
+from marketweave.sources.locations import Location, move_all
 
 _EVENT_FILES = "*.json"
 _NOT_BLANK = r"[^ \t\r]"
@@ -91,9 +91,8 @@ def parse_events(lines: DataFrame, *keep: str) -> DataFrame:
 def check_lines(lines: DataFrame) -> DataFrame:
     """The lines with their typed events and a ``verdict`` on whether they are valid."""
     fields = F.col("fields")
-    return _decode(lines).select(
-        *lines.columns, *wire.event_columns(fields), wire.verdict(fields).alias("verdict")
-    )
+    verdict = wire.verdict(F.col("line"), fields).alias("verdict")
+    return _decode(lines).select(*lines.columns, *wire.event_columns(fields), verdict)
 
 
 def key_profile(lines: DataFrame) -> DataFrame:
@@ -113,27 +112,25 @@ def key_profile(lines: DataFrame) -> DataFrame:
 def publish_events(events: DataFrame, folder: str) -> None:
     """Add typed events to a landing folder in the wire format, one ``*.json`` file per task.
 
-    The files are written to a hidden subfolder of their own and renamed into place, so a reader
-    never sees half of one and several producers can publish at once.
+    The files are written to a hidden subfolder of their own, which one rename makes visible. So a
+    reader never sees half of a delivery, and several producers can publish at once.
     """
-    landing = Location(events.sparkSession, folder)
-    drafts = landing / f"_drafts-{uuid4().hex}"
-    events.select(*wire.record_columns()).write.options(**wire.WRITE_OPTIONS).json(str(drafts))
-    rename_as_event_files(drafts, landing)
-    drafts.remove()
+    delivery = Location(events.sparkSession, folder) / f"events_{uuid4().hex}"
+    draft = delivery.new_draft()
+    events.select(*wire.record_columns()).write.options(**wire.WRITE_OPTIONS).json(str(draft))
+    draft.move_to(delivery)
 
 
-def rename_as_event_files(written: Location, target: Location) -> None:
-    """Give the text files that Spark wrote to a folder the names that landing streams look for."""
-    delivery = uuid4().hex
-    for number, name in enumerate(sorted(written.names())):
-        (written / name).move_to(target / f"events_{delivery}_{number:06d}.json")
+def rename_as_event_files(written: Location) -> None:
+    """Give the text files that Spark wrote below a folder the suffix that streams look for."""
+    names = [file.name for file in written.walk()]
+    move_all((written / name, written / f"{name.removesuffix('.txt')}.json") for name in names)
 
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
     """The records of a folder of well-formed event files, with the time as it was written."""
     return (
         spark.read.schema(wire.WIRE_SCHEMA)
-        .json(folder, mode="FAILFAST", pathGlobFilter=_EVENT_FILES)
+        .json(folder, mode="FAILFAST", pathGlobFilter=_EVENT_FILES, recursiveFileLookup=True)
         .withColumnRenamed("timestamp", "timestamp_text")
     )

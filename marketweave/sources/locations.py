@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_PARALLEL_MOVES = 16
+
+
+class FoundFile(NamedTuple):
+    """A file below a folder: its path from there, its full URI and when it was last written."""
+
+    name: str
+    uri: str
+    modified_millis: int
+
 
 class Location:
     """A file or folder, local or remote. It is used for names and markers, never for rows."""
@@ -53,6 +66,18 @@ class Location:
         names = (status.getPath().getName() for status in system.listStatus(path))
         return [name for name in names if not name.startswith((".", "_"))]
 
+    def walk(self) -> Iterator[FoundFile]:
+        """The visible files below this folder, empty ones included; none if it is absent."""
+        system, path = self._resolve()
+        for status in system.listStatus(path) if system.exists(path) else ():
+            entry = status.getPath()
+            if (name := entry.getName()).startswith((".", "_")):
+                continue
+            if status.isDirectory():
+                yield from (f._replace(name=f"{name}/{f.name}") for f in (self / name).walk())
+            else:
+                yield FoundFile(name, entry.toUri().toString(), status.getModificationTime())
+
     def move_to(self, target: Location) -> None:
         """Rename this file or folder."""
         system, path = self._resolve()
@@ -91,3 +116,9 @@ class Location:
         """Delete this path. Callers only pass paths that they created earlier in the same run."""
         system, path = self._resolve()
         system.delete(path, True)
+
+
+def move_all(moves: Iterable[tuple[Location, Location]]) -> None:
+    """Rename many files, several at a time, as each rename waits for the file system."""
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        list(pool.map(lambda move: Location.move_to(*move), moves))

@@ -26,6 +26,8 @@ def test_anything_but_one_complete_object_gives_eight_nulls(spark):
         GOOD + GOOD,
         f"{GOOD},{GOOD}",
         f"{GOOD}]",
+        f"{GOOD},null] junk",
+        f"{GOOD},{GOOD}] junk",
         f"[{GOOD}]",
         GOOD.replace('"', "'"),
         GOOD.replace("100.0", "NaN"),
@@ -48,6 +50,11 @@ def test_times_need_a_zone_and_keep_their_fractions(at_scale):
         "2025-03-29T08:00:00-0200": at(0),
         "2025-03-29T12:00:00+02": at(0),
         "2025-03-29T10:01Z": at(60),
+        "2025-03-29T11Z": at(3600),
+        "20250329T100136Z": at(96),
+        "20250329T1130+0130": at(0),
+        "2025-03-29T10:01:36,5Z": at(96.5),
+        "20250329T100136": None,
         "2025-03-29T10:00:00": None,
         "2025-03-29 10:00:00Z": None,
         "2025-03-29T10:00:00Z\n": None,
@@ -70,6 +77,12 @@ def test_a_price_must_be_a_number_and_spoils_nothing_else(spark):
     assert {row["seller_id"] for row in checked} == {"s1"}
 
 
+def test_a_price_that_is_any_other_json_is_bad(spark):
+    odd = ['{"a":1,"a":2}', '[{"a":1,"a":2}]', '"null"', "[]", "{}"]
+    checked = check(spark, [GOOD.replace("100.0", price) for price in odd])
+    assert [(row["verdict"], row["user_id"]) for row in checked] == [("bad_price", "u1")] * 5
+
+
 def test_the_first_reason_to_reject_wins(spark):
     lines = [
         json_line(event(time=None, user=None, price="free")),
@@ -92,14 +105,15 @@ def test_published_events_parse_back_unchanged(spark, tmp_path_factory, events):
     folder = tmp_path_factory.mktemp("landing")
     original = frame(spark, events)
     landing.publish_events(original, str(folder))
-    lines = spark.read.text(str(folder), lineSep="\n").toDF("line")
+    lines = spark.read.text(str(folder), lineSep="\n", recursiveFileLookup=True).toDF("line")
     assert rows(landing.parse_events(lines)) == rows(original.select(*EVENTS.names))
 
 
 def test_publishing_adds_whole_json_files_with_plain_unicode(at_scale, tmp_path):
     for _ in range(2):
         landing.publish_events(frame(at_scale, [event(1.999, city="Évreux")]), str(tmp_path))
-    visible = [path for path in tmp_path.iterdir() if not path.name.startswith(".")]
+    assert [path.name.partition("_")[0] for path in tmp_path.iterdir()] == ["events"] * 2
+    visible = list(tmp_path.glob("*/[!._]*"))
     assert {path.suffix for path in visible} == {".json"}
     lines = [line for path in visible for line in path.read_text("utf-8").splitlines()]
     assert len(lines) == 2
