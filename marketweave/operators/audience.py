@@ -1,5 +1,7 @@
 """Audience sizes from mergeable sketches, whose size does not depend on the number of users."""
 
+from math import isqrt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from marketweave.functions.columns import cube_level, present
 from marketweave.functions.frames import shuffle_width
 from marketweave.functions.times import HOUR, period_number, utc_day
 from marketweave.operators.graph import offer_edges, sightings
-from marketweave.operators.overlap import match_within
+from marketweave.operators.overlap import pairs_within
 from marketweave.operators.skew import lookup_join
 from marketweave.sources.scratch import materialize
 
@@ -101,11 +103,10 @@ def category_overlap(events: DataFrame) -> DataFrame:
     )
     # The result is the full matrix of categories, so they all belong to one tiled group.
     sketches = materialize(sketches.withColumn("matrix", F.lit(0)), "sketches")
-    matrix = match_within(sketches, "matrix", "cat")
     both = F.theta_sketch_estimate(F.theta_intersection("users_a", "users_b"))
     either = F.theta_sketch_estimate(F.theta_union("users_a", "users_b", SKETCH_BITS))
     return (
-        matrix.where(F.col("cat_a") < F.col("cat_b"))
+        pairs_within(sketches, "matrix", "cat")
         .select("cat_a", "cat_b", both.alias("shared_users"), either.alias("either_users"))
         .withColumn("shared_users", F.least("shared_users", "either_users"))
     )
@@ -115,9 +116,9 @@ def heavy_hitters(events: DataFrame, one_in: int = 1000) -> DataFrame:
     """The users, sellers and products that fill at least one in ``one_in`` of their column.
 
     A frequent-items sketch never underestimates, so none of them is missed. The tasks' sketches
-    are merged in two levels, lest one task receive all of them.
+    are merged in two levels, so that a task receives about the square root of their number.
     """
-    branch = (F.spark_partition_id() % shuffle_width(events.sparkSession)).alias("branch")
+    branch = (F.spark_partition_id() % isqrt(shuffle_width(events.sparkSession))).alias("branch")
     sketch = F.call_function("approx_top_k_accumulate", F.col("id"), F.lit(_COUNTERS))
     branches = (
         sightings(events)

@@ -22,6 +22,7 @@ from marketweave.functions.times import (
 from marketweave.model import DOUBLE, LIKE, LONG, PURCHASE, TEXT, TIME, schema_of
 from marketweave.operators.metrics import flatten_window, with_watermark
 from marketweave.operators.ordering import top_per_group
+from marketweave.operators.overlap import tiled_join
 from marketweave.operators.skew import lookup_join
 from marketweave.settings import WindowSettings
 
@@ -154,7 +155,7 @@ def conversions(liking: DataFrame, buying: DataFrame, horizon_seconds: int = DAY
     """The purchases in ``buying``, each with the likes in ``liking`` that led up to it.
 
     Time is cut into spans as long as the horizon and made part of the join key, so that a purchase
-    only meets the likes of its own span and of the one before.
+    only meets the likes of its own span and of the one before. A pair with many of either is tiled.
     """
     pair, span = ["user_id", "product_id"], period_number("event_time", horizon_seconds)
     likes = liking.where(is_action(LIKE)).select(
@@ -167,7 +168,7 @@ def conversions(liking: DataFrame, buying: DataFrame, horizon_seconds: int = DAY
     )
     lag = micros_between("like_time", "purchase_time")
     return (
-        lookup_join(likes, purchases, [*pair, "span"])
+        tiled_join(likes, purchases, [*pair, "span"])
         .where(lag.between(0, horizon_seconds * MICROS_PER_SECOND))
         .select(*pair, "purchase_time", "like_time", (lag / MICROS_PER_SECOND).alias("lag_seconds"))
     )

@@ -33,11 +33,16 @@ class NotConverged(RuntimeError):
     """The graph was not fully contracted within the allowed number of passes."""
 
 
-def component_labels(links: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
+def component_labels(
+    links: DataFrame, max_passes: int = MAX_PASSES, link_count: int | None = None
+) -> DataFrame:
     """For each id in ``links`` (``src``, ``dst``), the smallest id it is connected to.
 
-    Direction and repeats do not matter. A link with one null end only introduces its other end.
+    Direction and repeats do not matter. A link with one null end only introduces its other end. A
+    caller that has counted the links spares a graph of one block the first pass.
     """
+    if link_count is not None and link_count <= BLOCK_LINKS.of(links.sparkSession):
+        return _label_last_block(_without_null_ends(links))
     memberships = _collapse(links)
     if _fits_one_block(memberships):
         return _label_last_block(memberships)
@@ -105,11 +110,15 @@ def _label_bridges(links: DataFrame, max_passes: int) -> DataFrame:
     return _follow(labels, smallest)
 
 
+def _without_null_ends(links: DataFrame) -> DataFrame:
+    ends = links.select(F.coalesce("src", "dst"), F.coalesce("dst", "src")).toDF("src", "dst")
+    return ends.where(present("src"))
+
+
 def _collapse(links: DataFrame) -> DataFrame:
     """The group (``component``) of each ``id`` in every block that it occurs in."""
-    ends = links.select(F.coalesce("src", "dst"), F.coalesce("dst", "src")).toDF("src", "dst")
     # A retried task may cut its blocks differently, so later steps must read one stored attempt.
-    return materialize(_label_blocks(ends.where(present("src"))), "memberships")
+    return materialize(_label_blocks(_without_null_ends(links)), "memberships")
 
 
 def _fits_one_block(links: DataFrame) -> bool:

@@ -84,8 +84,9 @@ def with_running(
     hot = HotKeys.find(rows, partition_by)
     if not hot:
         return _run_in_groups(rows, order_by, partition_by, columns)
-    small = _run_in_groups(rows.where(~hot.contains_row()), order_by, partition_by, columns)
-    large = _run_in_ranges(rows.where(hot.contains_row()), order_by, partition_by, columns)
+    ordinary, crowded = hot.split(rows)
+    small = _run_in_groups(ordinary, order_by, partition_by, columns)
+    large = _run_in_ranges(crowded, order_by, partition_by, columns)
     return small.unionByName(large)
 
 
@@ -146,8 +147,9 @@ def _run_in_ranges(
             for name, run in columns.items()
         ),
     )
-    # There is at most one carry per block plus one per hot key, whatever the number of rows.
-    carrying = blocks.join(F.broadcast(carries), "_part")
+    # Only a group that a block's border cuts carries anything: at most two rows per block.
+    needed = carries.dropna(how="all", subset=list(columns))
+    carrying = blocks.join(F.broadcast(needed), "_part", "left")
     return _run_in_groups(carrying, order_by, ["_part"], columns, F.col).drop("_part", _BLOCK)
 
 

@@ -1,43 +1,113 @@
 """Building blocks for finding and measuring sets that have members in common."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketweave.functions.frames import shuffle_width
 from marketweave.operators.skew import lookup_join
 from marketweave.settings import TILE_ROWS
+from marketweave.sources.scratch import materialize
+
+_TILE = ("_row", "_column")
 
 
 def _suffixed(rows: DataFrame, side: str, *shared: str) -> DataFrame:
     return rows.toDF(*(name if name in shared else f"{name}_{side}" for name in rows.columns))
 
 
+def _each(first: Column | int, beyond: Column) -> Column:
+    return F.explode(F.sequence(F.lit(first), beyond - 1))
+
+
+def _dealt(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    # A fixed width keeps Spark from merging tasks whose small input has a large output.
+    return rows.repartition(shuffle_width(rows.sparkSession), *key, *_TILE)
+
+
+def _with_tiles(rows: DataFrame, key: str) -> DataFrame:
+    """The rows that are not alone with their key, and the ``_tiles`` on a side of its grid."""
+    tiles = F.ceil(F.col("count") / TILE_ROWS.of(rows.sparkSession)).cast("int")
+    grids = rows.groupBy(key).count().where(F.col("count") > 1).select(key, tiles.alias("_tiles"))
+    return lookup_join(rows, grids, key)
+
+
+def _side(members: DataFrame, key: str, name: str, row: Column, column: Column) -> DataFrame:
+    placed = members.withColumns(dict(zip(_TILE, (row, column)))).drop("_tiles")
+    return _dealt(_suffixed(placed, name, key, *_TILE), [key])
+
+
 def match_within(
-    rows: DataFrame, key: str, member: str, eligible_a: Column | None = None
+    rows: DataFrame,
+    key: str,
+    member: str,
+    eligible_a: Column | bool = True,
+    eligible_b: Column | bool = True,
 ) -> DataFrame:
     """Join different members that share a ``key``; their columns get the suffixes _a and _b.
 
     The result grows with the square of a key's members, so callers first reduce the rows to those
     that can matter. A key with many members is then cut into a grid of tiles, which are joined in
-    different tasks. Only rows that meet ``eligible_a`` take the first side.
+    different tasks. Only eligible rows take a side.
     """
-    tiles = F.ceil(F.col("count") / TILE_ROWS.of(rows.sparkSession)).cast("int")
-    grids = rows.groupBy(key).count().where(F.col("count") > 1).select(key, tiles.alias("_tiles"))
-    members = lookup_join(rows, grids, key)
-    own = F.pmod(F.hash(member), "_tiles")
-    every = F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
-    cell = [key, "_row", "_column"]
-
-    def side(name: str, candidates: DataFrame, row: Column, column: Column) -> DataFrame:
-        placed = candidates.select(*rows.columns, row.alias("_row"), column.alias("_column"))
-        # A fixed width keeps Spark from merging tasks whose small input has a large output.
-        return _suffixed(placed, name, *cell).repartition(shuffle_width(rows.sparkSession), *cell)
-
-    first = side("a", members if eligible_a is None else members.where(eligible_a), own, every)
-    matched = first.join(side("b", members, every, own), cell).drop("_row", "_column")
+    members = _with_tiles(rows, key)
+    own, every = F.pmod(F.hash(member), "_tiles"), _each(0, F.col("_tiles"))
+    first = _side(members.where(F.lit(eligible_a)), key, "a", own, every)
+    second = _side(members.where(F.lit(eligible_b)), key, "b", every, own)
+    matched = first.join(second, [key, *_TILE]).drop(*_TILE)
     return matched.where(F.col(f"{member}_a") != F.col(f"{member}_b"))
 
 
+def pairs_within(rows: DataFrame, key: str, member: str) -> DataFrame:
+    """The matches of ``match_within`` that have the smaller member on side a, at half the cost."""
+    members, own = _with_tiles(rows, key), F.pmod(F.hash(member), "_tiles")
+    first = _side(members, key, "a", own, _each(own, F.col("_tiles")))
+    second = _side(members, key, "b", _each(0, own + 1), own)
+    in_order = F.col(f"{member}_a") < F.col(f"{member}_b")
+    once = first.join(second, [key, *_TILE]).where((F.col("_row") < F.col("_column")) | in_order)
+    ordered = (
+        F.when(in_order, F.col(f"{name}_{side}"))
+        .otherwise(F.col(f"{name}_{other}"))
+        .alias(f"{name}_{side}")
+        for side, other in ("ab", "ba")
+        for name in rows.drop(key).columns
+    )
+    return once.select(key, *ordered)
+
+
+def tiled_sides(left: DataFrame, right: DataFrame, key: Sequence[str]) -> list[DataFrame]:
+    """Two tables, ready for a many-to-many join on all columns that they have in common.
+
+    If a key has too many matches for one tile, both sides are cut, each by its own number of rows,
+    and every part of one is sent to meet every part of the other.
+    """
+    size = TILE_ROWS.of(left.sparkSession)
+    both = left.select(*key, F.lit(0).alias("side")).union(right.select(*key, F.lit(1)))
+    counts = both.groupBy(*key).agg(
+        *(F.count_if(F.col("side") == side).alias(name) for side, name in enumerate(_TILE))
+    )
+    large = counts.where(F.col("_row").cast("double") * F.col("_column") > size * size)
+    parts = {name: F.ceil(F.col(name) / size).cast("int") for name in _TILE}
+    grids = materialize(large.withColumns(parts), "grids")
+    if grids.isEmpty():
+        return [left, right]
+
+    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = lookup_join(rows, grids, key, "left").fillna(1, list(_TILE))
+        tile = {own: F.pmod(F.hash(*rows.columns), own), other: _each(0, F.col(other))}
+        return _dealt(sized.withColumns(tile), key)
+
+    return [placed(left, "_row", "_column"), placed(right, "_column", "_row")]
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner join in which a key that is frequent on either side or both is shared out."""
+    first, second = tiled_sides(left, right, key)
+    tile = [name for name in _TILE if name in first.columns]
+    return first.join(second, [*key, *tile]).drop(*tile)
+
+
 def attach_to_pairs(pairs: DataFrame, facts: DataFrame, member: str) -> DataFrame:
     """Add the ``facts`` of both members of each pair, with the suffixes _a and _b."""
     joined = pairs

@@ -2,20 +2,27 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from math import ceil
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketweave.functions.columns import present
 from marketweave.functions.frames import shuffle_width, union_all
 from marketweave.model import PRODUCT, USER
+from marketweave.operators.components import component_labels
 from marketweave.operators.graph import both_ways
 from marketweave.operators.ordering import most_frequent
 from marketweave.operators.skew import HotKeys, lookup_join
+from marketweave.settings import BLOCK_LINKS
 from marketweave.sources.scratch import WorkingTable, materialize
 
 # How many iterations are chained in one plan before their result is stored.
 _ITERATIONS_PER_PLAN = 5
+# An id with more than this many times the neighbours that a core needs is not peeled in a block.
+_SAFE_MULTIPLE = 8
 
 Send = Callable[[DataFrame], DataFrame]
 
@@ -105,22 +112,57 @@ def communities(user_products: DataFrame, iterations: int = 5) -> DataFrame:
 def dense_core(pairs: DataFrame, k: int = 3) -> DataFrame:
     """The k-core of symmetric pairs: the ids that keep ``k`` neighbours when all others are gone.
 
-    Ids below ``k`` drop out together and tell their neighbours, until none is left to drop.
+    Each pass hands the ids that are at risk, with all their pairs, to blocks of bounded size. A block
+    peels them as far as it can on its own, taking every id outside it to stay, and the pairs of the
+    peeled ids are removed. A long chain thus falls in one pass, not in one per link.
     """
-    pairs = materialize(pairs, "pairs")
-    stored = WorkingTable("core")
-    alive = stored.replace(neighbour_counts(pairs).withColumn("core_degree", F.col("neighbours")))
-    weak = F.col("core_degree") < k
-    with messenger(pairs) as send:
-        while not alive.where(weak).isEmpty():
-            losses = send(alive.where(weak).select("id")).withColumn("core_degree", F.lit(-1))
-            updated = (
-                union_all([alive.where(~weak), losses])
-                .groupBy("id")
-                .agg(*(F.sum(name).alias(name) for name in ("neighbours", "core_degree")))
-            )
-            alive = stored.replace(updated.where(present("neighbours")))
-    return alive.select("id", "core_degree", "neighbours")
+    remaining, stored = materialize(pairs, "pairs"), WorkingTable("core")
+    counts = at_first = materialize(neighbour_counts(remaining), "neighbours")
+    while not counts.where(F.col("neighbours") < k).isEmpty():
+        at_risk = counts.where(F.col("neighbours") <= _SAFE_MULTIPLE * k)
+        peeled = materialize(_peel(_in_blocks(remaining, at_risk), k), "peeled")
+        kept = lookup_join(remaining, peeled, "id", "left_anti")
+        kept = lookup_join(kept, peeled.toDF("neighbour"), "neighbour", "left_anti", remaining)
+        remaining = stored.replace(kept)
+        counts = materialize(neighbour_counts(remaining), "neighbours")
+    return counts.withColumnRenamed("neighbours", "core_degree").join(at_first, "id")
+
+
+def _in_blocks(pairs: DataFrame, counts: DataFrame) -> DataFrame:
+    """The pairs of the counted ids, in partitions that keep connected ids together if they can."""
+    ids = counts.select("id")
+    own = lookup_join(pairs, ids, "id", "left_semi")
+    blocks = ceil(counts.agg(F.sum("neighbours")).first()[0] / BLOCK_LINKS.of(pairs.sparkSession))
+    if blocks == 1:
+        return own.repartition(1)
+    own = materialize(own, "at-risk")
+    inner = lookup_join(own, ids.toDF("neighbour"), "neighbour", "left_semi")
+    labelled = materialize(own.join(component_labels(inner.toDF("src", "dst")), "id", "left"), "near")
+    return labelled.repartitionByRange(blocks, "component", "id").drop("component")
+
+
+def _peel(blocks: DataFrame, k: int) -> DataFrame:
+    # A nested function is shipped by value, so executors do not need this package installed.
+    def peel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        block = pa.Table.from_batches(batches)
+        ids = pc.unique(block["id"])
+        owners = pc.index_in(block["id"], ids).to_numpy()
+        others = pc.index_in(block["neighbour"], ids).fill_null(-1).to_numpy()
+        others, degrees = others[np.argsort(owners)].tolist(), np.bincount(owners)
+        starts, left = [0, *np.cumsum(degrees).tolist()], degrees.tolist()
+        fallen = np.flatnonzero(degrees < k).tolist()
+        # The list grows as it is walked: an id joins it the moment that it drops below k.
+        for gone in fallen:
+            for other in others[starts[gone] : starts[gone + 1]]:
+                if other >= 0:
+                    left[other] -= 1
+                    if left[other] == k - 1:
+                        fallen.append(other)
+        yield pa.record_batch([ids.take(pa.array(fallen, pa.int64()))], names=["id"])
+
+    return blocks.mapInArrow(peel, blocks.select("id").schema)
 
 
 def neighbourhood(pairs: DataFrame, origins: DataFrame, max_hops: int = 4) -> DataFrame:

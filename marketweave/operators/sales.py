@@ -15,7 +15,7 @@ from marketweave.operators.ordering import (
     sum_before,
     with_running,
 )
-from marketweave.operators.overlap import attach_to_pairs, jaccard, match_within
+from marketweave.operators.overlap import attach_to_pairs, jaccard, pairs_within
 from marketweave.operators.skew import lookup_join
 from marketweave.sources.scratch import materialize
 
@@ -167,8 +167,7 @@ def competitors(events: DataFrame) -> DataFrame:
         "offers",
     )
     rivalries = (
-        match_within(offers, "product_id", "seller")
-        .where(F.col("seller_a") < F.col("seller_b"))
+        pairs_within(offers, "product_id", "seller")
         .groupBy("seller_a", "seller_b")
         .agg(
             F.count("*").alias("shared_products"),

@@ -5,17 +5,18 @@ in the audience of a large share of all products and a popular product is in mos
 search therefore has a way to settle those members without pairing over them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketweave.functions.columns import emit, lookup, record
+from marketweave.functions.columns import emit, present, record
+from marketweave.operators.crowds import nearest_by_crowd
 from marketweave.operators.ordering import sum_after, sum_before, top_per_group, with_running
-from marketweave.operators.overlap import jaccard, match_within
+from marketweave.operators.overlap import jaccard, match_within, pairs_within
 from marketweave.operators.skew import lookup_join
 from marketweave.sources.scratch import materialize
 
-# The bits of a positive long. Any further heavy users are paired, in tiles, like ordinary ones.
-_MASK_BITS = 63
+# Baskets up to this size meet under two products at once. The pairs of a larger one are too many.
+_SMALL_BASKET = 64
 
 
 def _stored_visits(user_products: DataFrame) -> DataFrame:
@@ -28,120 +29,82 @@ def nearest_products(
 ) -> DataFrame:
     """Each product's ``k`` products with the most similar audience, by the Jaccard index.
 
-    Products are paired through their ordinary users only. A user with more than ``heavy_basket``
-    products becomes a bit in a mask on each of them instead, and two products' masks are
-    intersected. Products that share nothing but heavy users are found without pairing them all.
+    Products are paired through their ordinary users only. Those with more than ``heavy_basket``
+    products, however many they are, are then counted for each pair that was found. Pairs that share
+    nothing but heavy users are searched for separately, and only for the products whose ``k``-th
+    best such a pair could still beat.
     """
     visits = _stored_visits(user_products)
-    bit = _bit_of_heavy_user(visits, heavy_basket)
-    audiences = visits.groupBy("product").agg(
-        F.count("*").alias("size"), F.bit_or(bit).alias("mask")
-    )
-    audiences = materialize(audiences.where(F.col("size") >= min_shared), "audiences")
-    ordinary = materialize(lookup_join(visits.where(bit == 0), audiences, "product"), "ordinary")
-    related = _linked_by_ordinary_users(ordinary, min_shared)
-    crowded = audiences.where(F.bit_count("mask") >= min_shared)
-    if not crowded.isEmpty():
-        # A pair that is found both ways has its true figures where ordinary users were counted.
-        related = (
-            related.unionByName(_linked_by_heavy_users(crowded, k, min_shared))
-            .groupBy("product_id", "related_id")
-            .agg(F.max("shared_users").alias("shared_users"), F.max("jaccard").alias("jaccard"))
-        )
-    best = top_per_group(related, ["product_id"], [F.desc("jaccard"), "related_id"], k)
-    return best.select("product_id", "rank", "related_id", "shared_users", "jaccard")
-
-
-def _bit_of_heavy_user(visits: DataFrame, heavy_basket: int) -> Column:
-    """A bit of its own for each heavy ``user``, the lowest for the heaviest, and 0 for others."""
     baskets = visits.groupBy("user").count().where(F.col("count") > heavy_basket)
-    heaviest = baskets.orderBy(F.desc("count"), "user").take(_MASK_BITS)
-    bits = {row.user: 1 << place for place, row in enumerate(heaviest)}
-    return (lookup(F.col("user"), bits, 0) if bits else F.lit(0)).cast("long")
-
-
-def _common_bits() -> Column:
-    return F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b"))).cast("long")
+    numbers = baskets.select("user", F.monotonically_increasing_id().alias("heavy"))
+    marked = lookup_join(visits, materialize(numbers, "heavy-users"), "user", "left")
+    heavy = materialize(marked.where(present("heavy")).select("product", "heavy"), "heavy-visits")
+    sizes = marked.groupBy("product").agg(F.count("*").alias("size"), F.count("heavy").alias("crowd"))
+    audiences = materialize(sizes.where(F.col("size") >= min_shared), "audiences")
+    ordinary = marked.where(~present("heavy")).drop("heavy")
+    ordinary = materialize(lookup_join(ordinary, audiences, "product", keys_from=visits), "ordinary")
+
+    def best(related: DataFrame) -> DataFrame:
+        ranked = top_per_group(related, ["product_id"], [F.desc("jaccard"), "related_id"], k)
+        return ranked.select("product_id", "rank", "related_id", "shared_users", "jaccard")
+
+    leaders = best(_linked_by_ordinary_users(ordinary, heavy, min_shared))
+    crowded = audiences.where(F.col("crowd") >= min_shared)
+    if crowded.isEmpty():
+        return leaders
+    leaders = materialize(leaders, "leaders")
+    to_beat = leaders.where(F.col("rank") == k).select("product_id", "jaccard")
+    seeks = F.col("crowd") / F.col("size") >= F.coalesce("to_beat", F.lit(0))
+    crowds = (
+        crowded.join(to_beat.toDF("product", "to_beat"), "product", "left")
+        .select("product", "size", seeks.alias("seeks"))
+        .join(heavy.groupBy("product").agg(F.collect_list("heavy").alias("crowd")), "product")
+        .withColumn("crowd", F.sort_array("crowd"))
+    )
+    # A pair that is found both ways has its true figures where ordinary users were counted.
+    return best(
+        leaders.drop("rank")
+        .unionByName(nearest_by_crowd(crowds, k, min_shared))
+        .groupBy("product_id", "related_id")
+        .agg(F.max("shared_users").alias("shared_users"), F.max("jaccard").alias("jaccard"))
+    )
 
 
-def _linked_by_ordinary_users(visits: DataFrame, min_shared: int) -> DataFrame:
+def _linked_by_ordinary_users(visits: DataFrame, heavy: DataFrame, min_shared: int) -> DataFrame:
     """In both directions, the products with enough users in common, one of them ordinary."""
-    first, second = F.col("product_a"), F.col("product_b")
+    first, second, key = F.col("product_a"), F.col("product_b"), ["product_a", "product_b"]
+    pair = [*key, "size_a", "size_b"]
+    counted = pairs_within(visits, "user", "product").groupBy(*pair, "crowd_a", "crowd_b").count()
+    most_heavy = F.least("crowd_a", "crowd_b")
+    pairs = materialize(counted.where(F.col("count") + most_heavy >= min_shared), "pairs")
+    # The heavy users of the product that has fewer are looked up among those of the other.
+    ends = F.when(F.col("crowd_a") == most_heavy, F.array(*key)).otherwise(F.array(*key[::-1]))
+    asked = pairs.where(most_heavy > 0).select(*pair, ends[0].alias("product"), ends[1].alias("other"))
+    probes = lookup_join(asked, heavy, "product")
+    common = probes.join(heavy.toDF("other", "heavy"), ["other", "heavy"], "left_semi")
     directions = [
         record(product_id=first, related_id=second),
         record(product_id=second, related_id=first),
     ]
     return (
-        match_within(visits, "user", "product")
-        .where(first < second)
-        .groupBy(first, second, "size_a", "size_b", _common_bits().alias("heavy_users"))
-        .count()
-        .withColumn("shared_users", F.col("count") + F.col("heavy_users"))
+        pairs.select(*pair, "count")
+        .union(common.select(*pair, F.lit(1)))
+        .groupBy(*pair)
+        .agg(F.sum("count").alias("shared_users"))
         .where(F.col("shared_users") >= min_shared)
         .select(emit(directions), "shared_users", jaccard("shared_users"))
     )
 
 
-def _linked_by_heavy_users(audiences: DataFrame, k: int, min_shared: int) -> DataFrame:
-    """The pairs that can reach a product's top ``k`` on shared heavy users alone.
-
-    Among the partners with which a product shares a given number of heavy users, a smaller audience
-    means a higher index, and common ordinary users only raise it. So only the ``k`` smallest
-    matter, plus one that may be the product itself, and they are the same for all with its mask.
-    """
-    smallest = materialize(top_per_group(audiences, ["mask"], ["size", "product"], k + 1), "masks")
-    masks = smallest.where(F.col("rank") == 1).select("mask")
-    partners = smallest.select("mask", "product", "size").toDF("mask_b", "related_id", "size_b")
-    options = lookup_join(_overlapping_masks(masks, min_shared), partners, "mask_b")
-    shortlists = top_per_group(options, ["mask_a", "shared_users"], ["size_b", "related_id"], k + 1)
-    seekers = audiences.select("mask", "product", "size").toDF("mask_a", "product_id", "size_a")
-    return (
-        lookup_join(seekers, materialize(shortlists, "shortlists"), "mask_a")
-        .where(F.col("product_id") != F.col("related_id"))
-        .select("product_id", "related_id", "shared_users", jaccard("shared_users"))
-    )
-
-
-def _overlapping_masks(masks: DataFrame, min_shared: int) -> DataFrame:
-    """The pairs of masks, equal ones included, with at least ``min_shared`` bits in common."""
-    places = F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))
-    bits = F.filter(places, lambda place: F.bit_get("mask", place) == 1)
-    # They still share a bit without each one's heaviest users, who would pair the most masks.
-    lighter = F.explode(F.slice(bits, min_shared, _MASK_BITS)).alias("bit")
-    pairs = (
-        match_within(masks.select("mask", lighter), "bit", "mask")
-        .select("mask_a", "mask_b")
-        .union(masks.select("mask", "mask"))
-        .withColumn("shared_users", _common_bits())
-    )
-    return materialize(pairs.where(F.col("shared_users") >= min_shared).distinct(), "overlaps")
-
-
 def similar_users(
     user_products: DataFrame, threshold: float = 0.5, min_products: int = 5
 ) -> DataFrame:
     """All pairs of users with baskets of ``min_products`` and a Jaccard index of ``threshold``.
 
-    Candidates come from ``_candidate_users`` and are then checked against their whole baskets.
+    Candidates come from ``candidate_users`` and are then checked against their whole baskets.
     """
-    visits = _stored_visits(user_products)
-    popularity = visits.groupBy("product").agg(F.count("*").alias("users"))
-    one = F.lit(1)
-    ordered = with_running(
-        lookup_join(visits, popularity, "product"),
-        ["users", "product"],
-        ["user"],
-        rarer=sum_before(one),
-        commoner=sum_after(one),
-    )
-    baskets = ordered.select(
-        "user",
-        "product",
-        (F.col("rarer") + F.col("commoner") + 1).alias("size"),
-        (F.col("commoner") + 1).alias("rest"),
-    )
-    baskets = materialize(baskets.where(F.col("size") >= min_products), "baskets")
-    candidates = materialize(_candidate_users(baskets, threshold, min_products), "candidates")
+    baskets = ordered_baskets(user_products, min_products)
+    candidates = materialize(candidate_users(baskets, threshold, min_products), "candidates")
     contents = baskets.select("user", "product")
     probes = lookup_join(contents.toDF("user_a", "product"), candidates, "user_a")
     return (
@@ -158,23 +121,58 @@ def similar_users(
     )
 
 
-def _candidate_users(baskets: DataFrame, threshold: float, min_products: int) -> DataFrame:
-    """A superset of the similar pairs, with the smaller basket on side a.
+def ordered_baskets(user_products: DataFrame, min_products: int) -> DataFrame:
+    """Each ``user`` and ``product``, with the basket's ``size`` and its ``rest`` from there on.
+
+    Baskets are ordered from the product with the fewest ``users`` to that with the most.
+    """
+    visits = _stored_visits(user_products)
+    popularity = visits.groupBy("product").agg(F.count("*").alias("users"))
+    one = F.lit(1)
+    ordered = with_running(
+        lookup_join(visits, popularity, "product"),
+        ["users", "product"],
+        ["user"],
+        rarer=sum_before(one),
+        commoner=sum_after(one),
+    )
+    size, rest = F.col("rarer") + F.col("commoner") + 1, F.col("commoner") + 1
+    baskets = ordered.select("user", "product", "users", size.alias("size"), rest.alias("rest"))
+    return materialize(baskets.where(F.col("size") >= min_products), "baskets")
+
+
+def candidate_users(baskets: DataFrame, threshold: float, min_products: int) -> DataFrame:
+    """A superset of the similar pairs of ``ordered_baskets``, with the smaller on side a.
 
-    Baskets are ordered from their rarest product to their most popular. The first product that two
-    of them have in common must leave a ``rest`` in both that is long enough for the overlap they
-    need, so popular products never pair anybody (Xiao, Wang, Lin and Yu, "Efficient Similarity
-    Joins for Near Duplicate Detection", 2008).
+    The first product that two baskets have in common must leave a ``rest`` in both that is long
+    enough for the overlap they need, so a basket's most popular products never pair it (Xiao, Wang,
+    Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection", 2008). The same holds for
+    the second, so small baskets only meet if they agree in two, which is rare even if all of their
+    products are popular.
     """
     # Two baskets need this share of their summed sizes in common; the margin absorbs rounding.
     needed = threshold / (1 + threshold) * (1 - 1e-9)
+    small = _SMALL_BASKET if 2 * min_products * needed > 1 else 0
     size, rest = F.col("size"), F.col("rest")
-    smallest_partner = F.greatest(F.lit(min_products), size * threshold)
-    leading = baskets.where(rest >= (size + smallest_partner) * needed)
+    least_overlap = (size + F.greatest(F.lit(min_products), size * threshold)) * needed
+    shared = baskets.where(F.col("users") > 1).drop("users")
+    singles = shared.where((rest >= least_overlap) & (size >= small * threshold))
+    couples = _couples(shared.where((rest + 1 >= least_overlap) & (size <= small)))
+    as_smaller = rest >= 2 * size * needed
     return (
-        match_within(leading, "product", "user", eligible_a=rest >= 2 * size * needed)
+        match_within(singles, "product", "user", as_smaller, size > small)
+        .drop("product")
+        .unionByName(match_within(couples, "products", "user", as_smaller).drop("products"))
         .where(F.struct("size_a", "user_a") < F.struct("size_b", "user_b"))
         .where(F.least("rest_a", "rest_b") >= (F.col("size_a") + F.col("size_b")) * needed)
         .select("user_a", "user_b", "size_a", "size_b")
         .distinct()
     )
+
+
+def _couples(leading: DataFrame) -> DataFrame:
+    """Every two of a small basket's leading ``products``; the first counts towards the ``rest``."""
+    first = leading.select("user", F.col("product").alias("first"), F.col("rest").alias("longer"))
+    couples = first.join(leading, "user").where(F.col("rest") < F.col("longer"))
+    products = F.xxhash64("first", "product").alias("products")
+    return couples.select(products, "user", "size", (F.col("rest") + 1).alias("rest"))

@@ -7,12 +7,15 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketweave.functions.frames import is_small
+from marketweave.functions.frames import is_small, shuffle_width
 from marketweave.settings import HOT_KEY_ROWS
+from marketweave.sources.scratch import materialize
 
 SALT = "_salt"
-# A key that is not among this many largest holds less than a thousandth of the rows.
-_MOST_HOT_KEYS = 1000
+_PIECES = "_pieces"
+# This many of the largest keys are written into the plan. Each other holds less than one in so many
+# rows, and is looked up by a join.
+_LISTED_KEYS = 1000
 # Key sizes are estimated from this many rows per piece, which puts them within about 10%.
 _PROBES_PER_PIECE = 100
 # Values of these types are the same in every attempt of a task; a sum of doubles need not be.
@@ -23,11 +26,13 @@ _REPEATABLE_TYPES = ("string", "int", "bigint", "date", "timestamp")
 class HotKeys:
     """The keys with too many rows for one task: by hash, the number of pieces to cut each into.
 
-    They only decide which task handles a row. Every row is handled, whichever keys are listed.
+    ``pieces`` lists the largest. If there are more, all are in the stored ``table``. They only decide
+    which task handles a row; every row is handled, whichever keys are found.
     """
 
     columns: tuple[str, ...]
     pieces: Mapping[int, int]
+    table: DataFrame | None = None
 
     @classmethod
     def find(cls, rows: DataFrame, columns: Sequence[str]) -> "HotKeys":
@@ -38,8 +43,11 @@ class HotKeys:
         per_piece = min(piece_rows, _PROBES_PER_PIECE)
         probes = rows.select(*columns).sample(per_piece / piece_rows, seed=0)
         counts = probes.groupBy(F.xxhash64(*columns)).count().where(F.col("count") > per_piece)
-        largest = counts.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
-        return cls(tuple(columns), {key: ceil(count / per_piece) for key, count in largest})
+        hot = counts.toDF("_key", "count").withColumn(_PIECES, F.ceil(F.col("count") / per_piece))
+        largest = dict(hot.orderBy(F.desc("count")).drop("count").take(_LISTED_KEYS))
+        if len(largest) < _LISTED_KEYS:
+            return cls(tuple(columns), largest)
+        return cls(tuple(columns), largest, materialize(hot.drop("count"), "hot-keys"))
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -49,14 +57,25 @@ class HotKeys:
         """The columns on which scattered rows meet replicated ones."""
         return [*self.columns, SALT] if self else list(self.columns)
 
-    def contains_row(self) -> Column:
-        """True for the rows that have a hot key."""
-        return F.xxhash64(*self.columns).isin(*self.pieces)
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows with an ordinary key, and those with a hot one."""
+        marked, is_hot = self._with_pieces(rows), F.col(_PIECES) > 1
+        return marked.where(~is_hot).drop(_PIECES), marked.where(is_hot).drop(_PIECES)
 
-    def _pieces_of_row(self) -> Column:
+    def _with_pieces(self, rows: DataFrame) -> DataFrame:
+        key = F.xxhash64(*self.columns)
         entries = ", ".join(f"{key}L, {pieces}" for key, pieces in self.pieces.items())
-        pieces = F.element_at(F.expr(f"map({entries})"), F.xxhash64(*self.columns))
-        return F.when(self.contains_row(), pieces).otherwise(1)
+        listed = F.when(key.isin(*self.pieces), F.element_at(F.expr(f"map({entries})"), key))
+        if self.table is None:
+            return rows.withColumn(_PIECES, F.coalesce(listed, F.lit(1)))
+        # This join is salted too: listed keys by their pieces, the others just enough for their
+        # share of the rows.
+        lanes = ceil(shuffle_width(rows.sparkSession) / _LISTED_KEYS)
+        table = self.table.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        lane = _salt(rows, F.coalesce(listed, F.lit(lanes)))
+        found = rows.withColumns({"_key": key, "_lane": lane}).join(table, ["_key", "_lane"], "left")
+        pieces = F.coalesce(listed, F.col(_PIECES).cast("int"), F.lit(1))
+        return found.select(*rows.columns, pieces.alias(_PIECES))
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row of a hot key the salt of one of its pieces.
@@ -66,15 +85,20 @@ class HotKeys:
         """
         if not self:
             return rows
-        values = (name for name, kind in rows.dtypes if kind in _REPEATABLE_TYPES)
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *values), self._pieces_of_row())
-        return rows.withColumn(SALT, salt.cast("int"))
+        salted = self._with_pieces(rows).withColumn(SALT, _salt(rows, F.col(_PIECES)))
+        return salted.drop(_PIECES)
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row of a hot key once per salt."""
         if not self:
             return rows
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._pieces_of_row() - 1)))
+        salts = F.explode(F.sequence(F.lit(0), F.col(_PIECES) - 1))
+        return self._with_pieces(rows).withColumn(SALT, salts).drop(_PIECES)
+
+
+def _salt(rows: DataFrame, choices: Column) -> Column:
+    values = (name for name, kind in rows.dtypes if kind in _REPEATABLE_TYPES)
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *values), choices).cast("int")
 
 
 def lookup_join(

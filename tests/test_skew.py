@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketweave.operators import ordering
-from marketweave.operators.overlap import match_within
+from marketweave.operators.overlap import match_within, pairs_within, tiled_join
 from marketweave.operators.skew import HotKeys, lookup_join
 from marketweave.session import session_options
 from marketweave.settings import HOT_KEY_ROWS
@@ -89,3 +89,10 @@ def test_tiles_match_every_two_members_once_per_direction(facts):
     members = rows(facts.select("key", "step"))
     expected = [(k, a, b) for (k, a), (other, b) in permutations(members, 2) if k and k == other]
     assert rows(match_within(facts.select("key", "step"), "key", "step")) == expected
+    ordered = [pair for pair in expected if pair[1] < pair[2]]
+    assert rows(pairs_within(facts.select("key", "step"), "key", "step")) == ordered
+
+
+def test_a_tiled_join_equals_a_plain_join(facts):
+    left, right = facts.select("key", "step"), facts.select("key", "value")
+    assert rows(tiled_join(left, right, ["key"])) == rows(left.join(right, "key"))
