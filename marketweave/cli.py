@@ -22,7 +22,9 @@ from marketweave.streaming import behaviour, cumulative
 from marketweave.streaming.graph import INDICATORS
 from marketweave.streaming.health import HealthMonitor, read_health
 from marketweave.streaming.ingest import UniqueEvents
-from marketweave.streaming.metrics import MetricsStore, start_closed_windows, start_metrics
+from marketweave.streaming.metrics import start_closed_windows, start_metrics
+from marketweave.streaming.metrics_log import COMPACT_EVERY, MetricsStore
+from marketweave.streaming.retention import KEPT_FILES, Retention
 from marketweave.streaming.runner import LiveTable, check_resumable, run_together
 from marketweave.streaming.service import ServiceOutput, run_service
 
@@ -36,6 +38,7 @@ LIVE_TABLES: dict[str, Callable[[SparkSession, str], LiveTable]] = {
     "bursts": behaviour.BurstAlerts,
     "conversions": behaviour.ConversionLog,
 }
+_DASHBOARD_PARTS = ("figures", "graph", *INDICATORS, "indicators", "timeline", "freshness", "health")
 
 
 def serve(args: Namespace) -> None:
@@ -50,6 +53,8 @@ def serve(args: Namespace) -> None:
             _windows(args),
             _pace(args),
             stop,
+            Retention(args.archive, args.keep_files) if args.archive else None,
+            compact_every=args.compact_every,
             indicators=tuple(args.indicators),
             keep_snapshots=args.keep_snapshots,
         )
@@ -96,6 +101,9 @@ def dashboard(args: Namespace) -> None:
     parts = {
         "figures": output.figures,
         "graph": lambda: drawable_view(output.graph.current(), args.actions),
+        "degrees": partial(output.graph.current_table, "degrees"),
+        "components": partial(output.graph.current_table, "components"),
+        "indicators": output.graph.current_indicators,
         "timeline": output.timeline,
         "freshness": output.freshness,
         "health": partial(read_health, spark, f"{args.output}/health"),
@@ -146,6 +154,9 @@ def build_parser() -> ArgumentParser:
     options = command(serve, _stream_options, _window_options)
     options.add_argument("--indicators", nargs="*", choices=INDICATORS, default=INDICATORS)
     options.add_argument("--keep-snapshots", type=int, default=100, help="graphs kept of this run")
+    options.add_argument("--archive", help="move files here once both streams have committed them")
+    options.add_argument("--keep-files", type=int, default=KEPT_FILES, help="newest never archived")
+    options.add_argument("--compact-every", type=int, default=COMPACT_EVERY, help="metrics batches")
 
     command(monitor, _stream_options, _window_options)
     command(close, _stream_options)
@@ -159,7 +170,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--output", required=True, help="output folder of the stream")
 
     options = command(dashboard, _result_options)
-    options.add_argument("part", choices=("figures", "graph", "timeline", "freshness", "health"))
+    options.add_argument("part", choices=_DASHBOARD_PARTS)
     options.add_argument("--output", required=True, help="output folder of the service")
     options.add_argument("--actions", nargs="*", default=ACTIONS, help="actions drawn as edges")
 

@@ -31,11 +31,15 @@ def money_sum(price: Column) -> Column:
 
 
 def money_mean(price: Column) -> Column:
-    """Aggregate: the exact mean of the non-null prices to the cent, halves away from zero.
+    """Aggregate: the exact mean of the non-null prices to the cent, halves away from zero."""
+    return mean_of_cents(cents_sum(price), F.count(cents(price)))
+
+
+def mean_of_cents(total: Column, count: Column) -> Column:
+    """The mean in euros of ``count`` prices that add up to ``total`` cents; null for none.
 
     Decimal division would already round its quotient, and rounding twice can be a cent off. So
     half the divisor is added before an integer division instead.
     """
-    total, count = cents_sum(price), F.count(cents(price))
     half = F.when(total < 0, -count).otherwise(count)
     return F.when(count > 0, F.call_function("div", total * 2 + half, count * 2) / 100)

@@ -20,6 +20,9 @@ from marketweave.model import LIKE, PURCHASE, VOUT
 from marketweave.operators.skew import lookup_join
 from marketweave.sources.scratch import materialize
 
+# Each day whose outcomes are learned from adds a copy of all open pairs to the examples.
+TRAINING_DAYS = 2
+
 FEATURES = (
     "likes",
     "vouts",
@@ -73,8 +76,12 @@ def open_interests(events: DataFrame, days: Sequence[date]) -> DataFrame:
     return interests.select("day", "user_id", "product_id", "purchased", *logarithms)
 
 
-def score_last_day(events: DataFrame, training_days: int = 2) -> DataFrame:
-    """Score the open interests of the last day with a model of the days before it."""
+def score_last_day(events: DataFrame, training_days: int = TRAINING_DAYS) -> DataFrame:
+    """Score the open interests of the last day with a model of the ``training_days`` before it.
+
+    That bounds the labelled examples only: features draw on all earlier rows, and all pairs are
+    scored.
+    """
     days = last_days(events, training_days + 1)
     interests = materialize(open_interests(events, days), "features")
     is_training = F.col("day").isin(days[1:])

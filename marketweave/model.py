@@ -47,6 +47,7 @@ EVENTS = schema_of(
 )
 INTERACTIONS = schema_of(schema_of(file_no=LONG, landed_at=TIME), EVENTS)
 LANDING_FILES = schema_of(file_name=TEXT, modified_at=TIME, content=TEXT)
+ACCOUNT_REVIEWS = schema_of(review_id=LONG, reviewed_at=TIME, account_id=TEXT, verdict=TEXT)
 
 VERTICES = schema_of(id=TEXT, type=TEXT, label=TEXT)
 EDGES = schema_of(src=TEXT, dst=TEXT, relationship=TEXT)

@@ -2,11 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DecimalType
 
 from marketweave.functions.columns import is_action, present
-from marketweave.functions.money import cents_sum, euros, money_mean, money_sum
+from marketweave.functions.money import (
+    cents,
+    cents_sum,
+    euros,
+    mean_of_cents,
+    money_mean,
+    money_sum,
+)
 from marketweave.functions.times import HOUR, MINUTE, period_start, sliding_window, window_bounds
 from marketweave.model import DOUBLE, LONG, METRICS, PURCHASE, TEXT, TIME, schema_of
 from marketweave.operators.ordering import max_before, sum_before, with_running
@@ -14,6 +22,8 @@ from marketweave.settings import WindowSettings
 
 METRIC_KEY = ("window_start", "product_cat", "action_type")
 MEASURES = ("action_count", "avg_price", "total_value", "unique_users", "active_sellers")
+# What has to be kept of a group, besides its count, so that later events can be added to it.
+TALLIES = schema_of(cents=DecimalType(30), priced=LONG, users=BinaryType(), sellers=BinaryType())
 CITY_ACTIVITY = schema_of(
     window_start=TIME,
     window_end=TIME,
@@ -23,6 +33,9 @@ CITY_ACTIVITY = schema_of(
     purchase_value=DOUBLE,
 )
 
+# An estimated audience is expected within the larger of these errors, and always within thrice that.
+_ESTIMATE_PERCENT, _ESTIMATE_IDS = 15, 2
+
 
 def with_watermark(events: DataFrame, windows: WindowSettings) -> DataFrame:
     """Let a stream close a window once event time has passed its end by the allowed lateness."""
@@ -64,6 +77,54 @@ def window_metrics(
     )
 
 
+def window_tallies(
+    events: DataFrame, windows: WindowSettings, measures: Sequence[str] = MEASURES
+) -> DataFrame:
+    """Per window, category and action, the count and the ``TALLIES`` that ``measures`` need."""
+
+    def sketch(name: str) -> Column:
+        # Sketches skip empty strings, which are valid ids, so they are fed hashes.
+        return F.hll_sketch_agg(F.when(present(name), F.xxhash64(name)), 10)
+
+    price = F.col("price")
+    needs = {
+        "action_count": {},
+        "avg_price": {"cents": cents_sum(price), "priced": F.count(cents(price))},
+        "total_value": {"cents": cents_sum(price)},
+        "unique_users": {"users": sketch("user_id")},
+        "active_sellers": {"sellers": sketch("seller_id")},
+    }
+    tallies = {name: tally for measure in measures for name, tally in needs[measure].items()}
+    named = (tally.alias(name) for name, tally in {"action_count": F.count("*"), **tallies}.items())
+    groups = events.groupBy(sliding_window(windows), "product_cat", "action_type")
+    return flatten_window(groups.agg(*named))
+
+
+def merge_tallies(tallies: DataFrame) -> DataFrame:
+    """Reduce ``window_tallies`` of different events to one row per group."""
+    merged = {
+        "action_count": F.sum("action_count"),
+        "cents": F.sum("cents").cast(TALLIES["cents"].dataType),
+        "priced": F.sum("priced"),
+        "users": F.hll_union_agg("users", allowDifferentLgConfigK=True),
+        "sellers": F.hll_union_agg("sellers", allowDifferentLgConfigK=True),
+    }
+    groups = tallies.groupBy(*(name for name in tallies.columns if name not in merged))
+    return groups.agg(*(merged[name].alias(name) for name in tallies.columns if name in merged))
+
+
+def with_measures(tallies: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Add to ``window_tallies`` the measures that follow from them."""
+    derived = {
+        "action_count": F.col("action_count"),
+        "avg_price": mean_of_cents(F.col("cents"), F.col("priced")),
+        "total_value": euros(F.col("cents")),
+        "unique_users": F.hll_sketch_estimate("users"),
+        "active_sellers": F.hll_sketch_estimate("sellers"),
+    }
+    return tallies.withColumns({name: derived[name] for name in measures})
+
+
 def city_activity(events: DataFrame, windows: WindowSettings) -> DataFrame:
     """Actions, purchases and turnover per window and user's city."""
     return flatten_window(
@@ -125,7 +186,8 @@ def audit_updates(updates: DataFrame, windows: WindowSettings = WindowSettings()
     """The number of ``violations`` of each check on a log of changed metrics, by ``check_name``.
 
     A count that does not rise from one version to the next means that the stream lost its state,
-    and a misplaced window that it ran with other settings.
+    and a misplaced window that it ran with other settings. An audience is too high if it exceeds
+    the number of actions by more than a sketch can err.
     """
     versions = updates.groupBy(*updates.columns).agg(F.count("*").alias("copies"))
     count = F.col("action_count")
@@ -134,11 +196,13 @@ def audit_updates(updates: DataFrame, windows: WindowSettings = WindowSettings()
     misplaced = (start != period_start(start, windows.slide_seconds)) | (
         F.unix_seconds(end) - F.unix_seconds(start) != windows.length_seconds
     )
+    excess = F.greatest("unique_users", "active_sellers") - count
+    too_high = (excess > 3 * _ESTIMATE_IDS) & (100 * excess > 3 * _ESTIMATE_PERCENT * count)
     counts = ordered.agg(
         F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("replayed_row"),
         F.count_if(count <= F.col("earlier_count")).alias("count_not_rising"),
         F.count_if(misplaced).alias("misplaced_window"),
         F.count_if(present("avg_price") != present("total_value")).alias("mean_or_sum_alone"),
-        F.count_if(F.greatest("unique_users", "active_sellers") > count).alias("audience_too_high"),
+        F.count_if(too_high).alias("audience_too_high"),
     )
     return counts.unpivot([], counts.columns, "check_name", "violations")

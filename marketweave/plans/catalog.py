@@ -16,6 +16,7 @@ from marketweave.plans import (
     metric_streams,
     metrics,
     models,
+    moderation,
     network,
 )
 
@@ -30,6 +31,7 @@ _GROUPS = (
     market,
     audience,
     models,
+    moderation,
     metric_streams,
     graph_streams,
     event_streams,

@@ -93,7 +93,11 @@ def vertex_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_graph(spark, data_dir).vertices.withColumn("title", styling.vertex_title())
 
 
-def vertex_styles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored vertex rows with their colours and sizes."""
-    style = {"color": styling.vertex_color(), "size": styling.vertex_size()}
-    return stored_graph(spark, data_dir).vertices.withColumns(style)
+def graph_styles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored vertex row with its colour and size, and every stored edge with its colour."""
+    vertices, edges = stored_graph(spark, data_dir)
+    nodes = vertices.select(
+        F.lit("node"), "id", F.lit(None), "type", styling.vertex_color(), styling.vertex_size()
+    )
+    links = edges.select(F.lit("edge"), *edges.columns, styling.edge_color(), F.lit(None))
+    return nodes.union(links).toDF("kind", "id", "dst", "type", "color", "size")

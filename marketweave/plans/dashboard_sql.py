@@ -25,6 +25,10 @@ CASE type WHEN 'USER' THEN '#4A90D9' WHEN 'SELLER' THEN '#E67E22' WHEN 'PRODUCT'
           ELSE '#888888' END AS color,
 CASE type WHEN 'SELLER' THEN 26 WHEN 'PRODUCT' THEN 20 ELSE 14 END AS size"""
 
+_EDGE_COLOR = """
+CASE relationship WHEN 'AIME' THEN '#3498DB' WHEN 'VOUT' THEN '#F39C12' WHEN 'ACHAT' THEN '#E74C3C'
+                  WHEN 'PROPOSE' THEN '#9B59B6' ELSE '#AAAAAA' END"""
+
 REFRESH = f"""
 WITH {_SHOWN_GRAPH}, {_FIGURES}, {UPDATES}
 SELECT 'timeline' AS panel, action_type AS item, window_start, product_cat, action_count AS value
@@ -68,9 +72,7 @@ SELECT 'node' AS kind, id, CAST(NULL AS VARCHAR) AS dst, left(coalesce(label, id
        type || ' — ' || id AS title, {_STYLE}
 FROM shown
 UNION ALL
-SELECT 'edge', src, dst, NULL, relationship,
-       CASE relationship WHEN 'AIME' THEN '#3498DB' WHEN 'VOUT' THEN '#F39C12'
-                         WHEN 'ACHAT' THEN '#E74C3C' ELSE '#9B59B6' END, NULL
+SELECT 'edge', src, dst, NULL, relationship, {_EDGE_COLOR}, NULL
 FROM edges
 WHERE relationship IN ('AIME', 'VOUT', 'ACHAT', 'PROPOSE')
   AND src IN (SELECT id FROM shown) AND dst IN (SELECT id FROM shown)
@@ -109,4 +111,7 @@ SELECT id, type, label, left(coalesce(label, id), 18) AS short_label FROM snapsh
 
 VERTEX_TITLES = "SELECT id, type, label, concat_ws(' — ', type, id) AS title FROM snapshot_vertices"
 
-VERTEX_STYLES = f"SELECT id, type, label, {_STYLE} FROM snapshot_vertices"
+GRAPH_STYLES = f"""
+SELECT 'node' AS kind, id, CAST(NULL AS VARCHAR) AS dst, type, {_STYLE} FROM snapshot_vertices
+UNION ALL SELECT 'edge', src, dst, relationship, {_EDGE_COLOR}, NULL FROM snapshot_edges
+"""

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketweave.model import EVENTS
 from marketweave.operators.behaviour import TREND_WINDOWS
-from marketweave.plans.inputs import interactions, work_folders
+from marketweave.operators.enrichment import sole_labels
+from marketweave.plans.inputs import interactions, stored_graph, work_folders
+from marketweave.sources.scratch import materialize
 from marketweave.sources.tables import stream_input
 from marketweave.streaming.behaviour import BurstAlerts, ConversionLog, Sessions, TrendBoard
-from marketweave.streaming.ingest import UniqueEvents
+from marketweave.streaming.ingest import CompletedEvents, UniqueEvents
 from marketweave.streaming.replay import BACKLOG, sliced_replay
 from marketweave.streaming.runner import drain
 
@@ -31,6 +33,18 @@ def unique_events(
     return table.read()
 
 
+def completed_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Store the streamed events with missing cities and categories taken from the stored graph."""
+    work = work_folders(spark, output_dir, "completed-events")
+    labels = materialize(sole_labels(stored_graph(spark, data_dir).vertices), "labels")
+    table, columns = CompletedEvents(spark, work.tables, labels), ["file_no", *EVENTS.names]
+    replay = sliced_replay(interactions(spark, data_dir), batches, work.replay, columns)
+    replay.feed(table.update, work.checkpoint)
+    return table.read()
+
+
 def user_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group each user's streamed actions into visits separated by half an hour of silence."""
     work = work_folders(spark, output_dir, "sessions")

@@ -58,3 +58,17 @@ FROM (SELECT * FROM history WHERE action_type = 'ACHAT') AS bought
 JOIN (SELECT * FROM history WHERE action_type = 'AIME') AS liked USING (user_id, product_id)
 WHERE liked.event_time BETWEEN bought.event_time - INTERVAL 24 HOUR AND bought.event_time
 """
+
+COMPLETED_EVENTS = f"""
+WITH {HISTORY},
+known AS (
+    SELECT id, type, CASE WHEN count(DISTINCT label) = 1 THEN any_value(label) END AS label
+    FROM snapshot_vertices GROUP BY id, type
+)
+SELECT file_no, event_time, user_id, coalesce(user_city, u.label) AS user_city, product_id,
+       coalesce(product_cat, p.label) AS product_cat, seller_id, action_type, price,
+       u.id IS NOT NULL AS known_user, p.id IS NOT NULL AS known_product
+FROM history
+LEFT JOIN known AS u ON u.id = user_id AND u.type = 'USER'
+LEFT JOIN known AS p ON p.id = product_id AND p.type = 'PRODUCT'
+"""

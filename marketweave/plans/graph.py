@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketweave.functions.frames import union_all
 from marketweave.model import PRODUCT, SELLER, USER
 from marketweave.operators import graph, graph_quality
 from marketweave.plans.inputs import interactions, output_folder, save, stored_graph
@@ -36,10 +37,11 @@ def history_snapshot(
     return store.summaries().where(F.col("batch_id") == batch_id).drop("batch_id")
 
 
-def known_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users, sellers and products of the event history or the stored graph, each row once."""
-    seen = graph.sightings(interactions(spark, data_dir))
-    return seen.unionByName(stored_graph(spark, data_dir).vertices).distinct()
+def united_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users, the sellers and the products of the event history in one table, each row once."""
+    # Each set is distinct and has a type of its own, so their union needs no further shuffle.
+    sets = (user_vertices, seller_vertices, product_vertices)
+    return union_all(vertices(spark, data_dir) for vertices in sets)
 
 
 def tagged_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,11 +93,12 @@ def history_composition(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the events into a copy of the stored graph, and count what was there and what came.
 
-    With the same ``output_dir``, a second run finds the delivery merged and changes nothing.
+    A delivery is known by its files: with the same ``output_dir``, a further run merges those that
+    the event table has gained, and changes nothing if there are none.
     """
     store = GrowingGraph(spark, output_folder(spark, output_dir, "merged-graph"))
     store.seed(stored_graph(spark, data_dir))
-    store.merge(interactions(spark, data_dir), delivery=1)
+    store.merge_new_files(interactions(spark, data_dir))
     return (
         graph.row_kinds(store.tables(), ["batch_id"])
         .groupBy("table_name", "kind")

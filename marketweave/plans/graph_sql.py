@@ -30,7 +30,7 @@ SELECT (SELECT count(*) FROM vertices) AS vertex_count, (SELECT count(*) FROM ed
 WHERE EXISTS (FROM history)
 """
 
-KNOWN_VERTICES = f"{VERTEX_TABLE} UNION SELECT id, type, label FROM snapshot_vertices"
+UNITED_VERTICES = VERTEX_TABLE
 
 TAGGED_EDGES = f"WITH {_GRAPH} SELECT src, dst, relationship, is_offer FROM edges"
 

@@ -7,11 +7,19 @@ from pyspark.sql import functions as F
 from marketweave.functions.columns import is_action
 from marketweave.model import COMPONENTS, EDGES, PURCHASE
 from marketweave.operators.graph import GRAPH_COLUMNS, ID_COLUMNS
-from marketweave.plans.inputs import WorkFolders, interactions, landing_files, work_folders
+from marketweave.plans.inputs import WorkFolders, interactions, landing_files, save, work_folders
+from marketweave.sources.landing import stream_lines
 from marketweave.streaming.cumulative import CurrentVertices, GrowingComponents, WeightedEdges
 from marketweave.streaming.graph import GraphStore
-from marketweave.streaming.replay import PER_DELIVERY, LandingReplay, daily_replay, sliced_replay
-from marketweave.streaming.runner import start_batches, start_landing
+from marketweave.streaming.replay import (
+    AT_ONCE,
+    PER_DELIVERY,
+    LandingReplay,
+    daily_replay,
+    landing_backlog,
+    sliced_replay,
+)
+from marketweave.streaming.runner import drain, start_batches, start_landing
 
 
 def _publish_landing_days(store: GraphStore, data_dir: str, work: WorkFolders) -> LandingReplay:
@@ -30,6 +38,17 @@ def daily_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None =
     return store.summaries().select(replay.batch_day(), *figures)
 
 
+def current_indicators(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the landed events as one graph, and export the degrees and components a reader finds."""
+    work = work_folders(spark, output_dir, "indicators")
+    inbox = landing_backlog(landing_files(spark, data_dir), work.replay)
+    publish = GraphStore(spark, work.tables).publish
+    drain(start_landing(stream_lines(spark, inbox, AT_ONCE), publish, work.checkpoint, AT_ONCE))
+    return save(GraphStore(spark, work.tables).current_indicators(), output_dir, "graph_indicators")
+
+
 def daily_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each landing day's graph and list all its edges: every event once, however late."""
     work = work_folders(spark, output_dir, "edge-snapshots")

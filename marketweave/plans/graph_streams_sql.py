@@ -15,6 +15,13 @@ SELECT batch_day,
 FROM (SELECT DISTINCT CAST(modified_at AS DATE) AS batch_day FROM landed)
 """
 
+CURRENT_INDICATORS = f"""
+WITH RECURSIVE {LANDED}, {graph_of('landed')}, {DEGREES}, {COMPONENTS}
+SELECT id, coalesce(degree, 0) AS degree, component,
+       count(*) OVER (PARTITION BY component) AS component_size
+FROM components LEFT JOIN degrees USING (id)
+"""
+
 DAILY_EDGES = f"WITH {_LANDED_GRAPHS} SELECT scope AS batch_day, src, dst, relationship FROM edges"
 
 DAILY_COMPONENTS = f"""

@@ -16,8 +16,9 @@ from marketweave.plans.inputs import (
 )
 from marketweave.sources import landing
 from marketweave.sources.tables import read_if_written, stream_input, write_table
-from marketweave.streaming.ingest import KEPT_FILES, EventArchive, ValidatedLanding, without_retired
+from marketweave.streaming.ingest import EventArchive, ValidatedLanding, without_retired
 from marketweave.streaming.replay import BACKLOG, landing_backlog
+from marketweave.streaming.retention import KEPT_FILES
 from marketweave.streaming.runner import drain, start_appending, start_batches, start_publishing
 
 

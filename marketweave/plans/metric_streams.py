@@ -4,20 +4,29 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketweave.model import INTERACTIONS
+from marketweave.model import INTERACTIONS, LANDING_FILES
 from marketweave.operators.metrics import CITY_ACTIVITY
 from marketweave.plans.inputs import WorkFolders, interactions, landing_files, work_folders
 from marketweave.settings import StreamSettings, WindowSettings
 from marketweave.sources.landing import is_event_file, parse_events, split_lines, stream_lines
+from marketweave.sources.locations import Location
+from marketweave.sources.scratch import materialize
 from marketweave.sources.tables import read_if_written, stream_folder, stream_input
 from marketweave.streaming.health import HealthMonitor, ProgressLog
 from marketweave.streaming.ingest import LoadLog
-from marketweave.streaming.metrics import MetricsStore, start_closed_windows, start_metrics
+from marketweave.streaming.metrics import (
+    start_closed_windows,
+    start_metrics,
+    start_stateful_metrics,
+)
+from marketweave.streaming.metrics_log import MetricsStore
 from marketweave.streaming.replay import (
     AT_ONCE,
     BACKLOG,
     PER_DELIVERY,
+    CountedLanding,
     LandingReplay,
     Replay,
     daily_replay,
@@ -25,8 +34,9 @@ from marketweave.streaming.replay import (
     landing_backlog,
     sliced_replay,
 )
+from marketweave.streaming.retention import KEPT_FILES, Retention
 from marketweave.streaming.runner import drain, start_batches
-from marketweave.streaming.service import run_service
+from marketweave.streaming.service import STREAMS, run_service
 
 NOTHING_LATE = WindowSettings(lateness_seconds=None)
 CATCH_UP = StreamSettings(drain=True)
@@ -40,13 +50,14 @@ def landing_metrics(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: StreamSettings = BACKLOG,
+    settings: StreamSettings = CATCH_UP,
     windows: WindowSettings = NOTHING_LATE,
 ) -> DataFrame:
     """Stream the landed JSON events into sliding-window metrics and return the newest versions.
 
-    The defaults suit a stored backlog. ``StreamSettings()`` and ``WindowSettings()`` are those of a
-    live run: 20 files every 5 seconds, and windows that close after 2 minutes.
+    The defaults work off a backlog, 20 files at a time, with nothing late and no stream state.
+    ``StreamSettings()`` and ``WindowSettings()`` are those of a live run: a batch every 5 seconds,
+    and windows that close after 2 minutes.
     """
     work = work_folders(spark, output_dir, "metrics")
     store = MetricsStore(spark, work.tables)
@@ -56,21 +67,35 @@ def landing_metrics(
     return store.current()
 
 
-def throttled_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+def throttled_loads(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: StreamSettings = CATCH_UP,
 ) -> DataFrame:
-    """The window totals of the landed events, read at the live limit on files per batch."""
-    metrics = landing_metrics(spark, data_dir, output_dir, CATCH_UP)
-    return metrics.select("window_start", "window_end", "product_cat", "action_type", *_TOTALS)
+    """Ingest the landing area, bundled by hour, at a limit of files per batch; list the batches."""
+    work = work_folders(spark, output_dir, "throttled")
+    log = LoadLog(spark, work.tables)
+    backlog = hourly_backlog(landing_files(spark, data_dir), work.replay, "modified_at")
+    bundles = stream_folder(spark, backlog, LANDING_FILES, settings)
+
+    def ingest(files: DataFrame, batch_id: int) -> None:
+        if not log.is_committed(batch_id):
+            events = log.write("events", batch_id, parse_events(split_lines(files)))
+            log.update(files.withColumnRenamed("modified_at", "landed_at"), batch_id, events.count())
+
+    traced = bundles.select("*", "_metadata.file_path")
+    drain(start_batches(traced, ingest, work.checkpoint, settings))
+    return log.loads()
 
 
 def landing_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the landing area day by day and return the new totals of the groups each changed."""
     work = work_folders(spark, output_dir, "metric-updates")
-    store = MetricsStore(spark, work.tables, _TOTALS)
+    store = MetricsStore(spark, work.tables, _TOTALS, compact_every=None)
     replay = LandingReplay(landing_files(spark, data_dir), work.replay)
-    events = parse_events(replay.stream())
-    replay.play(partial(start_metrics, events, store, work.checkpoint, PER_DELIVERY, NOTHING_LATE))
+    start = partial(start_stateful_metrics, parse_events(replay.stream()), store, work.checkpoint)
+    replay.play(partial(start, PER_DELIVERY, NOTHING_LATE))
     return store.updates().select(replay.batch_day(), *store.schema.names)
 
 
@@ -82,7 +107,7 @@ def nightly_totals(spark: SparkSession, data_dir: str, output_dir: str | None =
     events = parse_events(replay.stream(BACKLOG))
     for day in replay.deliveries:
         replay.deliver(through=day)
-        drain(start_metrics(events, store, work.checkpoint, BACKLOG, NOTHING_LATE))
+        drain(start_stateful_metrics(events, store, work.checkpoint, BACKLOG, NOTHING_LATE))
     return store.current()
 
 
@@ -104,6 +129,40 @@ def service_figures(spark: SparkSession, data_dir: str, output_dir: str | None =
     return output.figures()
 
 
+def retention_drill(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, keep_files: int = KEPT_FILES
+) -> DataFrame:
+    """Run the service day by day with retention, and halt its graph stream for the last day.
+
+    One row describes the landing folder and the output while the graph is ``lagging``, and one when
+    it has resumed and both streams are ``drained``.
+    """
+    work = work_folders(spark, output_dir, "retention")
+    replay = CountedLanding(landing_files(spark, data_dir), work.replay, keep_files)
+    retention = Retention(f"{work.replay}/archive", keep_files)
+    folders = str(replay.inbox), work.tables, work.checkpoint
+    serve = partial(run_service, spark, *folders, NOTHING_LATE, AT_ONCE, retention=retention)
+
+    def stage(name: str, streams: tuple[str, ...]) -> DataFrame:
+        written = serve(streams=streams).reconciliation()
+        kept, oldest = replay.census(replay.inbox)
+        retired, _ = replay.census(Location(spark, retention.archive_dir))
+        described = written.select(
+            F.lit(name).alias("stage"),
+            F.lit(kept).cast("long").alias("kept_files"),
+            F.lit(retired).cast("long").alias("retired_files"),
+            F.timestamp_micros(F.lit(oldest).cast("long")).alias("oldest_kept"),
+            *(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ("window_actions", "action_edges")),
+        )
+        return materialize(described, name)
+
+    for day in replay.deliveries[:-1]:
+        replay.deliver(through=day)
+        serve()
+    replay.deliver()
+    return stage("lagging", ("metrics",)).union(stage("drained", STREAMS))
+
+
 def restarted_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -114,16 +173,17 @@ def restarted_metrics(
     work = work_folders(spark, output_dir, "restarted-metrics")
     store = MetricsStore(spark, work.tables, _TOTALS)
     replay = sliced_replay(interactions(spark, data_dir), 2, work.replay, _TOTALLED)
+    events = replay.stream(BACKLOG)
     for start in range(3):
         replay.deliver(through=start)
-        drain(start_metrics(replay.stream(BACKLOG), store, work.checkpoint, BACKLOG, NOTHING_LATE))
+        drain(start_stateful_metrics(events, store, work.checkpoint, BACKLOG, NOTHING_LATE))
     return store.current()
 
 
 def _daily_totals(
     spark: SparkSession, data_dir: str, work: WorkFolders
 ) -> tuple[Replay, MetricsStore, ProgressLog]:
-    store = MetricsStore(spark, f"{work.tables}/metrics", _TOTALS)
+    store = MetricsStore(spark, f"{work.tables}/metrics", _TOTALS, compact_every=None)
     progress = ProgressLog(spark, f"{work.tables}/progress")
     replay = daily_replay(interactions(spark, data_dir), work.replay, _TOTALLED)
     start = partial(start_metrics, replay.stream(), store, work.checkpoint, PER_DELIVERY)

@@ -42,9 +42,24 @@ FROM accepted
 WINDOW so_far AS (PARTITION BY window_start, product_cat, action_type ORDER BY batch_day)
 """
 
-THROTTLED_TOTALS = f"WITH {LANDED}, {windowed('landed')} {_TOTALS}"
+NIGHTLY_TOTALS = f"WITH {LANDED}, {windowed('landed')} {_TOTALS}"
 
-NIGHTLY_TOTALS = THROTTLED_TOTALS
+RETENTION_DRILL = f"""
+WITH {LANDED},
+stages (stage, graph_days_before) AS (
+    SELECT 'lagging', CAST(max(modified_at) AS DATE) FROM event_files
+    UNION ALL SELECT 'drained', DATE 'infinity'
+),
+aged AS (SELECT modified_at, row_number() OVER (ORDER BY modified_at DESC) AS age FROM event_files),
+files AS (SELECT *, age <= 300 OR modified_at >= graph_days_before AS kept FROM stages, aged)
+SELECT stage, count(*) FILTER (kept) AS kept_files, count(*) FILTER (NOT kept) AS retired_files,
+       min(modified_at) FILTER (kept) AS oldest_kept,
+       (SELECT 2 * count(event_time) FROM landed) AS window_actions,
+       (SELECT count(user_id || product_id) FROM landed WHERE modified_at < s.graph_days_before)
+           AS action_edges
+FROM stages AS s LEFT JOIN files USING (stage)
+GROUP BY stage, s.graph_days_before
+"""
 
 LANDING_UPDATES = f"""
 WITH {LANDED}, {windowed('landed')},
@@ -113,15 +128,23 @@ WHERE window_end <= (SELECT max(event_time) FROM history) - INTERVAL 2 MINUTE
 GROUP BY ALL
 """
 
-CATCHUP_LOADS = f"""
-WITH {HISTORY},
+_LOADS = """
 files AS (
-    SELECT date_trunc('hour', landed_at) AS hour, count(*) AS events,
+    SELECT date_trunc('hour', landed_at) AS hour, sum(events) AS events,
            (row_number() OVER (ORDER BY hour) - 1) // 20 AS batch_no
-    FROM history GROUP BY hour
+    FROM arrivals GROUP BY hour
 )
 SELECT batch_no, count(*) AS file_count, min(hour) AS first_hour, max(hour) AS last_hour,
        CAST(sum(events) AS BIGINT) AS event_count
 FROM files
-GROUP BY ALL
+GROUP BY ALL"""
+
+CATCHUP_LOADS = f"WITH {HISTORY}, arrivals AS (SELECT landed_at, 1 AS events FROM history), {_LOADS}"
+
+THROTTLED_LOADS = f"""
+WITH {LANDED},
+arrivals (landed_at, events) AS (
+    SELECT make_timestamp(epoch_us(modified_at)), 0 FROM landing_files
+    UNION ALL SELECT modified_at, 1 FROM landed
+), {_LOADS}
 """

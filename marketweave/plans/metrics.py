@@ -7,10 +7,11 @@ from marketweave.functions.money import money_mean, money_sum
 from marketweave.functions.times import sliding_window
 from marketweave.model import METRIC_UPDATES
 from marketweave.operators import lateness, metrics
-from marketweave.plans.inputs import interactions, metric_updates, output_folder, save
+from marketweave.plans.inputs import interactions, metric_updates, output_folder, save, work_folders
 from marketweave.settings import WindowSettings
 from marketweave.sources.incremental import MergedTable
-from marketweave.streaming.replay import even_slices
+from marketweave.streaming.metrics_log import MetricsStore
+from marketweave.streaming.replay import Replay, even_slices
 
 
 def activity_metrics(
@@ -80,9 +81,24 @@ def category_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.agg(money_mean(price).alias("avg_price"), money_sum(price).alias("total_value"))
 
 
-def newest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored metrics that the newest batch changed; none if the table is absent."""
-    return metrics.last_batch(metric_updates(spark, data_dir))
+def stored_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole stored table of changed metrics; no rows if it has not been written yet."""
+    return metric_updates(spark, data_dir)
+
+
+def compacted_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 4
+) -> DataFrame:
+    """Copy the log of changed metrics in several deliveries, compacting it by day after each.
+
+    The result says for each day how many rows were replays, superseded or kept.
+    """
+    work, log = work_folders(spark, output_dir, "compacted-log"), metric_updates(spark, data_dir)
+    store = MetricsStore(spark, work.tables, compact_every=1)
+    replay = Replay(log, even_slices(log, F.col("batch_id"), deliveries), work.replay)
+    replay.feed(store.publish, work.checkpoint)
+    store.compact()
+    return store.compaction_report()
 
 
 def upserted_metrics(

@@ -52,7 +52,27 @@ FROM history
 GROUP BY ALL
 """
 
-NEWEST_CHANGES = f"WITH {UPDATES} SELECT * FROM updates QUALIFY batch_id = max(batch_id) OVER ()"
+STORED_METRICS = """
+SELECT window_start, window_end, product_cat, action_type, action_count, avg_price, total_value,
+       unique_users, active_sellers, batch_id
+FROM metric_updates
+"""
+
+COMPACTED_LOG = f"""
+WITH {_CURRENT},
+counted (window_start, logged, versions, kept, actions, batch_id) AS (
+    SELECT make_timestamp(epoch_us(window_start)), 1, 0, 0, 0, NULL FROM metric_updates
+    UNION ALL SELECT window_start, 0, 1, 0, 0, NULL FROM updates
+    UNION ALL SELECT window_start, 0, 0, 1, action_count, batch_id FROM current_metrics
+),
+days AS (
+    SELECT CAST(window_start AS DATE) AS window_day, sum(logged) AS log_rows,
+           sum(logged - versions) AS replayed_rows, sum(versions - kept) AS superseded_rows,
+           sum(kept) AS kept_rows, sum(actions) AS window_actions, max(batch_id) AS last_batch_id
+    FROM counted GROUP BY ALL
+)
+SELECT window_day, CAST(COLUMNS(* EXCLUDE (window_day)) AS BIGINT) FROM days
+"""
 
 UPSERTED_METRICS = f"WITH {_CURRENT} SELECT * FROM current_metrics"
 
@@ -133,7 +153,8 @@ counts AS (
            ) AS misplaced_window,
            count(*) FILTER ((avg_price ISNULL) <> (total_value ISNULL)) AS mean_or_sum_alone,
            count(*) FILTER (
-               unique_users > action_count OR active_sellers > action_count
+               greatest(unique_users, active_sellers) - action_count
+               > 3 * greatest(0.15 * action_count, 2)
            ) AS audience_too_high
     FROM versions
 )

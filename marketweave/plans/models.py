@@ -22,9 +22,14 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations.recommend(events.where(utc_day("landed_at") < held_out_day(events)))
 
 
-def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that an interested user buys on the last day, beside what happened."""
-    return propensity.score_last_day(interactions(spark, data_dir))
+def purchase_propensity(
+    spark: SparkSession, data_dir: str, training_days: int = propensity.TRAINING_DAYS
+) -> DataFrame:
+    """The chance that an interested user buys on the last day, beside what happened.
+
+    The model learns from the outcomes of ``training_days`` days; its features use all history.
+    """
+    return propensity.score_last_day(interactions(spark, data_dir), training_days)
 
 
 def listing_prices(spark: SparkSession, data_dir: str) -> DataFrame:

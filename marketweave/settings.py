@@ -4,6 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# Spark's file source always has an age limit, of seven days unless it is given another.
+_ANY_AGE_DAYS = 10_000 * 365
+
 
 @dataclass(frozen=True)
 class WindowSettings:
@@ -31,23 +34,30 @@ class StreamSettings:
     ``max_files`` caps the files of one batch (``None``: no cap). With ``drain`` the stream works
     off what is present at its start without pausing and then ends; otherwise it looks for new files
     every ``trigger_seconds`` until it is stopped.
+
+    Every file is read, however old. With ``max_file_age_days``, one that is that much older than the
+    newest is passed over instead, and the stream can forget the names of such files.
     """
 
     max_files: int | None = 20
     trigger_seconds: float = 5
     drain: bool = False
+    max_file_age_days: int | None = None
 
     def __post_init__(self) -> None:
         if self.max_files is not None and self.max_files < 1:
             raise ValueError("a batch must be allowed at least one file")
         if self.trigger_seconds < 0:
             raise ValueError("the trigger interval cannot be negative")
+        if self.max_file_age_days is not None and self.max_file_age_days < 1:
+            raise ValueError("files must be allowed an age of at least a day")
 
     @property
     def source_options(self) -> dict[str, object]:
         """The options that make a file source follow these settings."""
         limit = {} if self.max_files is None else {"maxFilesPerTrigger": self.max_files}
-        return {"recursiveFileLookup": True, **limit}
+        age = f"{self.max_file_age_days or _ANY_AGE_DAYS}d"
+        return {"recursiveFileLookup": True, "maxFileAge": age, **limit}
 
     @property
     def trigger(self) -> dict[str, object]:

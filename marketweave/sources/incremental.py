@@ -137,4 +137,6 @@ class DistinctTable:
             .where(F.col("stored") == 0)
             .select(*self._schema.names, utc_day(self._time).alias("day"))
         )
-        table_writer(unseen).save(str(self._folder), mode="append", partitionBy="day")
+        # One file per day and batch, unless it would be a large one.
+        sized = unseen.hint("rebalance", "day")
+        table_writer(sized).save(str(self._folder), mode="append", partitionBy="day")

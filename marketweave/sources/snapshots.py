@@ -4,6 +4,7 @@
 
     <root>/<table>/batch_id=<n>/     the rows that batch n wrote to a table
     <root>/commits/<n // 1000>/<n>   present once all tables of batch n are complete
+    <root>/retired/                  superseded output of earlier runs; never read or deleted
 
 Readers only look at committed batches. A crash between two tables therefore leaves the previous
 snapshot in place, and the replayed batch overwrites its own partial output. A root has one writer.
@@ -13,6 +14,7 @@ import json
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,10 +72,14 @@ class SnapshotStore:
         """The folder with one batch's rows of a table."""
         return str(self._root / table / f"batch_id={batch_id}")
 
-    def write(self, table: str, batch_id: int, rows: DataFrame) -> DataFrame:
+    def written(self, table: str) -> list[int]:
+        """The batches that have a folder in a table, committed or not, in ascending order."""
+        return sorted(int(name.removeprefix("batch_id=")) for name in (self._root / table).names())
+
+    def write(self, table: str, batch_id: int, rows: DataFrame, **options: object) -> DataFrame:
         """Write one table of a batch, still unseen by readers, and return a scan of it."""
         path = self.path(table, batch_id)
-        written = write_table(rows, path)
+        written = write_table(rows, path, **options)
         self._created[batch_id].append(Location(self.spark, path))
         return written
 
@@ -121,3 +127,21 @@ class SnapshotStore:
         for batch_id in [batch_id for batch_id in self._created if batch_id not in keep]:
             for location in reversed(self._created.pop(batch_id)):
                 location.remove()
+
+    def withdraw(self, table: str, batch_id: int, partition: str = "") -> None:
+        """Take a superseded batch of a table, or one partition of it, out of the store.
+
+        What this very object wrote is deleted. What an earlier run wrote is kept, below ``retired``.
+        The newest commit always stays, as it says where the writer has got to.
+        """
+        superseded = [Location(self.spark, self.path(table, batch_id)) / partition]
+        if not partition and batch_id != self.latest_batch() and self.is_committed(batch_id):
+            superseded.insert(0, self._commit_file(batch_id))
+        for location in superseded:
+            if batch_id in self._created:
+                location.remove()
+            else:
+                (retired := self._root / "retired").create_folder()
+                location.move_to(retired / f"{table}-{batch_id}-{uuid4().hex}")
+        if not partition:
+            self._created.pop(batch_id, None)

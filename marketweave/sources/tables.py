@@ -1,6 +1,7 @@
 """Parquet tables. A table is one file or a folder of files and is read with a fixed schema."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ SCHEMAS = {
     "snapshot_edges": model.EDGES,
     "snapshot_degrees": model.DEGREES,
     "metric_updates": model.METRIC_UPDATES,
+    "screened_events": model.INTERACTIONS,
+    "account_reviews": model.ACCOUNT_REVIEWS,
 }
 
 # How a table's last write is displayed, and what stands there if it was never written.
@@ -105,7 +108,14 @@ def _sizes_and_times(spark: SparkSession, name: str, path: str) -> DataFrame:
     no_time = F.lit(None).cast("timestamp").alias("modified")
     facts = spark.range(1, numPartitions=1).select(F.lit(False).alias("is_row"), no_time)
     if Location(spark, path).exists():
-        rows = spark.read.schema(StructType()).parquet(path).select(F.lit(True), no_time)
-        files = spark.read.format("binaryFile").load(path).select(F.lit(False), "modificationTime")
+        load = partial(_parquet_files, spark, path)
+        rows = load("parquet", StructType()).select(F.lit(True), no_time)
+        files = load("binaryFile").select(F.lit(False), "modificationTime")
         facts = facts.union(rows).union(files)
     return facts.withColumn("table_name", F.lit(name))
+
+
+def _parquet_files(
+    spark: SparkSession, path: str, read_as: str, schema: StructType | None = None
+) -> DataFrame:
+    return spark.read.load(path, read_as, schema, pathGlobFilter="*.parquet")

@@ -1,9 +1,9 @@
 """Live tables of trends, bursts, visits and conversions.
 
-Trends are plain counts and live in stream state. The others need exact distinct counts or a join,
-which stream state can only do by sending all rows of a key to one task. They keep their working
-data in stored tables instead: a batch is then combined before it is shuffled, a hot user is spread
-over tasks, and there is room for events that arrive days late.
+Trends are plain counts, and those of open windows live in stream state. The others need exact
+distinct counts or a join, which stream state can only do by sending all rows of a key to one task.
+They keep their working data in stored tables instead: a batch is then combined before it is
+shuffled, a hot user is spread over tasks, and there is room for events that arrive days late.
 """
 
 from datetime import timedelta
@@ -32,11 +32,20 @@ def _time_range(rows: DataFrame, start: str, end: str) -> tuple[Column, Column]:
     return tuple(F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
 
 
+def _in_groups_of(fresh: DataFrame, member: str, tallies: DataFrame) -> DataFrame:
+    """The ``tallies`` whose window and ``member`` also occur in ``fresh``."""
+    groups = materialize(fresh.select("window_start", member).distinct(), "touched")
+    first, last = _time_range(groups, "window_start", "window_start")
+    nearby = tallies.where(F.col("window_start").between(first, last))
+    return lookup_join(nearby, groups, groups.columns, "left_semi")
+
+
 class TrendBoard(LiveTable):
     """The ``k`` most active products of each window.
 
     Counts only rise, so a window's new leaders are among its old leaders and the products that a
-    batch changed. Nothing else has to be stored or read.
+    batch changed. If windows never close, the counts are kept in a table and not in stream state,
+    which would grow without bound.
     """
 
     def __init__(
@@ -48,7 +57,8 @@ class TrendBoard(LiveTable):
     ) -> None:
         self._windows, self._k = windows, k
         counts = behaviour.product_activity(empty_table(spark, EVENTS), windows)
-        self._leaders = MergedTable(spark, root, counts.schema, self._merge)
+        self._counts = MergedTable(spark, f"{root}/counts", counts.schema, behaviour.merge_tallies)
+        self._leaders = MergedTable(spark, f"{root}/leaders", counts.schema, self._merge)
 
     def _merge(self, counts: DataFrame) -> DataFrame:
         newest = behaviour.highest(counts, ("action_count", "purchase_count"))
@@ -58,9 +68,21 @@ class TrendBoard(LiveTable):
         self, events: DataFrame, checkpoint_dir: str, settings: StreamSettings = StreamSettings()
     ) -> StreamingQuery:
         """Count a stream of events per window and product, and update the board from the counts."""
+        if self._windows.lateness_seconds is None:
+            return start_batches(events, self._count_in, checkpoint_dir, settings)
         counts = behaviour.product_activity(events, self._windows)
         return start_batches(counts, self.update, checkpoint_dir, settings, mode="update")
 
+    def _count_in(self, events: DataFrame, batch_id: int) -> None:
+        if self._leaders.has_applied(batch_id):
+            return
+        fresh = behaviour.product_activity(events, self._windows)
+        self._counts.upsert(fresh, batch_id)
+        if self._leaders.is_new():
+            self.update(self._counts.read(), batch_id)
+        else:
+            self.update(self._counts.read(partial(_in_groups_of, fresh, "product_id")), batch_id)
+
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Take in the new totals of the products that a batch changed."""
         if self._leaders.has_applied(batch_id):
@@ -101,16 +123,9 @@ class BurstAlerts(LiveTable):
         if self._alerts.is_new():
             touched = self._tallies.read()
         else:
-            touched = self._tallies.read(partial(self._in_groups_of, fresh))
+            touched = self._tallies.read(partial(_in_groups_of, fresh, "user_id"))
         self._alerts.upsert(self._detect(touched), batch_id)
 
-    @staticmethod
-    def _in_groups_of(fresh: DataFrame, tallies: DataFrame) -> DataFrame:
-        groups = materialize(fresh.select("window_start", "user_id").distinct(), "touched")
-        first, last = _time_range(groups, "window_start", "window_start")
-        nearby = tallies.where(F.col("window_start").between(first, last))
-        return lookup_join(nearby, groups, groups.columns, "left_semi")
-
     def read(self) -> DataFrame:
         """The alerts."""
         return self._alerts.read()

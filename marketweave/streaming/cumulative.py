@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from marketweave.functions.columns import emit, present, record
-from marketweave.functions.frames import is_small
+from marketweave.functions.frames import is_small, union_all
 from marketweave.model import EDGES, LONG, OFFER, TEXT, TIME, schema_of
-from marketweave.operators.components import component_labels, component_sizes
+from marketweave.operators.components import component_labels
 from marketweave.operators.graph import both_ways, event_links, sightings
 from marketweave.operators.skew import lookup_join
 from marketweave.sources.incremental import MergedTable
@@ -88,11 +88,12 @@ class GrowingComponents(LiveTable):
     """Each id's component in the graph so far, and the graph's fragmentation after each batch.
 
     The stored labels stand in for all earlier events: a batch's links are solved together with one
-    link from each of its known ids to that id's component. Unless the table is still small, only
-    the labels that change are written.
+    link from each of its known ids to that id's component. The id that names a component also holds
+    its size, so the figures follow from the components that a batch touches. Only labels that change
+    are written, and beyond a small table only those and the batch's own are shuffled.
     """
 
-    _LABELS = schema_of(id=TEXT, component=TEXT)
+    _LABELS = schema_of(id=TEXT, component=TEXT, size=LONG)
     _SUMMARY = schema_of(id_count=LONG, component_count=LONG, largest_size=LONG)
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -101,34 +102,63 @@ class GrowingComponents(LiveTable):
 
     @staticmethod
     def _merge(rows: DataFrame) -> DataFrame:
-        # Components only ever merge, so an id's smallest label is its newest.
-        return rows.groupBy("id").agg(F.min("component").alias("component"))
+        # Components only ever merge, so the smallest label and the largest size are the newest.
+        newest = F.min("component").alias("component"), F.max("size").alias("size")
+        return rows.groupBy("id").agg(*newest)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Connect a batch of events to the graph."""
-        if not self._labels.has_applied(batch_id):
-            self._labels.upsert(self._changed_labels(batch), batch_id)
+        if self._labels.has_applied(batch_id):
+            return
+        stored = self._labels.versions()
+        touched = self._relabel(event_links(batch), stored)
+        is_new, was_name = F.col("earlier").isNull(), F.col("earlier") == F.col("id")
+        joined = touched.groupBy("component").agg(
+            F.sum(F.when(is_new, 1).when(was_name, F.col("size"))).alias("size"),
+            F.count_if(is_new).alias("new_ids"),
+            (1 - F.count_if(was_name)).alias("new_components"),
+        )
+        # The figures come first: a replay could not work them out once the labels have changed.
         if not self._summaries.is_committed(batch_id):
-            size = F.col("component_size")
-            summary = component_sizes(self.read()).agg(F.sum(size), F.count("*"), F.max(size))
-            figures = summary.toDF(*self._SUMMARY.names).fillna(0).first()
-            self._summaries.commit(batch_id, **figures.asDict())
-
-    def _changed_labels(self, events: DataFrame) -> DataFrame:
-        # A superseded label still names a member of the right component, so none is merged.
-        links, stored = event_links(events), self._labels.versions()
+            self._record(joined, batch_id)
+        changed = touched.where(~F.col("earlier").eqNullSafe(F.col("component")))
+        renamed = changed.where(was_name).select("earlier", "component")
+        moved = lookup_join(stored.withColumnRenamed("component", "earlier"), renamed, "earlier")
+        labels = changed.select("id", "component").union(moved.select("id", "component"))
+        sizes = joined.select(F.col("component").alias("id"), "component", "size")
+        self._labels.upsert(union_all([labels, sizes]), batch_id)
+
+    def _relabel(self, links: DataFrame, stored: DataFrame) -> DataFrame:
+        """The ids and components that the links touch: ``component``, ``earlier`` and ``size``."""
+
+        def among(ids: DataFrame) -> DataFrame:
+            chosen = materialize(ids.toDF("id").distinct(), "ids")
+            return materialize(self._merge(stored.join(chosen, "id", "left_semi")), "known")
+
         if self._labels.is_new() or is_small(stored):
-            return component_labels(links.union(stored))
-        ids = materialize(both_ways(links).select("id").distinct(), "ids")
-        known = materialize(self._merge(stored.join(ids, "id", "left_semi")), "known")
-        labels = materialize(component_labels(links.union(known)), "labels")
-        renamed = labels.where(F.col("id") != F.col("component")).toDF("component", "new_name")
-        moved = lookup_join(stored, renamed, "component").select("id", "new_name")
-        return labels.join(known, "id", "left_anti").union(moved)
+            known = self._merge(stored)
+        else:
+            members = among(both_ways(links).select("id"))
+            known = members.union(among(members.select("component"))).distinct()
+        labels = component_labels(links.union(known.select("id", "component")))
+        before = known.withColumnRenamed("component", "earlier")
+        return materialize(labels.join(before, "id", "left"), "labels")
+
+    def _record(self, joined: DataFrame, batch_id: int) -> None:
+        changes = joined.agg(F.sum("new_ids"), F.sum("new_components"), F.max("size"))
+        ids, components, largest = (figure or 0 for figure in changes.first())
+        latest = self._summaries.latest_batch()
+        before = {} if latest is None else self._summaries.note(latest)
+        self._summaries.commit(
+            batch_id,
+            id_count=before.get("id_count", 0) + ids,
+            component_count=before.get("component_count", 0) + components,
+            largest_size=max(before.get("largest_size", 0), largest),
+        )
 
     def read(self) -> DataFrame:
         """Each ``id`` with its ``component``, the smallest id it is connected to."""
-        return self._labels.read()
+        return self._labels.read().drop("size")
 
     def summaries(self) -> DataFrame:
         """The numbers of ids and components and the largest size after each ``batch_id``."""

@@ -2,19 +2,19 @@
 
 import logging
 from collections import deque
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from marketweave.functions.frames import union_all
-from marketweave.model import COMPONENTS, DEGREES, EDGES, VERTICES, schema_of
-from marketweave.operators.components import component_labels, with_components
-from marketweave.operators.graph import Graph, build_vertices, degrees, event_links, tagged_edges
+from marketweave.model import COMPONENTS, DEGREES, EDGES, LONG, VERTICES, schema_of
+from marketweave.operators.components import component_labels, component_sizes, with_components
+from marketweave.operators.graph import Graph, build_vertices, degrees, tagged_edges
 from marketweave.operators.graph_quality import additions
-from marketweave.session import concurrently
+from marketweave.operators.skew import lookup_join
+from marketweave.sources.arrivals import rows_from, unread_files
 from marketweave.sources.snapshots import SnapshotStore
 
 log = logging.getLogger(__name__)
@@ -26,6 +26,13 @@ _SCHEMAS = {
     "degrees": DEGREES,
     "components": COMPONENTS,
 }
+# The figure that a snapshot's commit records about each of its tables.
+_FIGURES = {
+    "vertices": "vertex_count",
+    "edges": "edge_count",
+    "degrees": "max_degree",
+    "components": "component_count",
+}
 
 
 class GraphStore(SnapshotStore):
@@ -54,45 +61,43 @@ class GraphStore(SnapshotStore):
         """Write the tables of a batch and make them the current snapshot, unless it is empty."""
         if self.is_committed(batch_id) or events.isEmpty():
             return
-        self._write_tables(events, batch_id)
-        self.commit(batch_id)
-        if log.isEnabledFor(logging.INFO):
-            summary = self._facts(lambda name: self.table(name, batch_id)).agg(*self._figures())
-            log.info("published graph batch %d: %s", batch_id, summary.first().asDict())
+        figures = self._write_tables(events, batch_id)
+        self.commit(batch_id, **figures)
+        log.info("published graph batch %d: %s", batch_id, figures)
         self._kept.append(batch_id)
         self.expire(keep=set(self._kept))
 
-    def _write_tables(self, events: DataFrame, batch_id: int) -> None:
-        # Nearly everything starts from the events at once, to finish within a trigger interval.
-        tables = {"vertices": build_vertices(events), "edges": tagged_edges(events)}
+    def _write_tables(self, events: DataFrame, batch_id: int) -> dict[str, int]:
+        """Write the graph, derive the indicators from what was written, and return the figures."""
+        graph = {"vertices": build_vertices(events), "edges": tagged_edges(events)}
+        figures = self._write_measured(batch_id, graph, dict.fromkeys(graph, F.count("*")))
+        vertices, edges = (self.table(name, batch_id) for name in graph)
+        indicators = {}
         if "degrees" in self._indicators:
-            tables["degrees"] = degrees(tables["edges"])
-        if "components" not in self._indicators:
-            self.write_all(batch_id, tables)
-            return
-        written, labels = concurrently(
-            self.spark,
-            partial(self.write_all, batch_id, tables),
-            partial(component_labels, event_links(events)),
-        )
-        self.write("components", batch_id, with_components(written["vertices"], labels))
+            indicators["degrees"] = degrees(edges)
+        if "components" in self._indicators:
+            links = edges.select("src", "dst").union(vertices.select("id", "id"))
+            labels = component_labels(links, link_count=sum(figures.values()))
+            indicators["components"] = with_components(vertices, labels)
+        figures |= self._write_measured(batch_id, indicators, {"degrees": F.max("degree")})
+        if "components" in self._indicators:
+            roots = self.table("components", batch_id).where(F.col("id") == F.col("component"))
+            figures[_FIGURES["components"]] = roots.select("id").distinct().count()
+        return figures
+
+    def _write_measured(
+        self, batch_id: int, tables: Mapping[str, DataFrame], measures: Mapping[str, Column]
+    ) -> dict[str, int]:
+        """``write_all``, with an aggregate of some tables taken as their rows go by."""
+        seen = {name: Observation() for name in tables if name in measures}
+        watched = {name: tables[name].observe(seen[name], measures[name].alias("n")) for name in seen}
+        self.write_all(batch_id, {**tables, **watched})
+        return {_FIGURES[name]: observation.get["n"] or 0 for name, observation in seen.items()}
 
     def summaries(self) -> DataFrame:
         """Per ``batch_id``, the size of its graph and the figures of the indicators it has."""
-        facts = union_all([self.notes(), self._facts(self.all_batches)])
-        return facts.groupBy("batch_id").agg(*self._figures())
-
-    def _facts(self, table: Callable[[str], DataFrame]) -> DataFrame:
-        names = ("vertices", "edges", *self._indicators)
-        return union_all(table(name).withColumn("table_name", F.lit(name)) for name in names)
-
-    def _figures(self) -> Iterator[Column]:
-        yield F.count_if(F.col("table_name") == "vertices").alias("vertex_count")
-        yield F.count_if(F.col("table_name") == "edges").alias("edge_count")
-        if "degrees" in self._indicators:
-            yield F.coalesce(F.max("degree"), F.lit(0)).alias("max_degree")
-        if "components" in self._indicators:
-            yield F.count_distinct("component").alias("component_count")
+        names = (_FIGURES[table] for table in ("vertices", "edges", *self._indicators))
+        return self.notes(schema_of(**dict.fromkeys(names, LONG)))
 
     def table(self, name: str, batch_id: int | None) -> DataFrame:
         """One table of one snapshot."""
@@ -108,6 +113,26 @@ class GraphStore(SnapshotStore):
         vertices, edges = self.table("vertices", batch_id), self.table("edges", batch_id)
         return Graph(vertices, edges.drop("is_offer"))
 
+    def current_table(self, name: str) -> DataFrame:
+        """One table of the newest snapshot; no rows before the first, or if it has no such table."""
+        return self._if_published(name, self.latest_batch())
+
+    def current_indicators(self) -> DataFrame:
+        """Each ``id`` of the newest snapshot with its ``degree``, ``component`` and its size."""
+        batch_id = self.latest_batch()
+        ids = (
+            union_all(self._if_published(name, batch_id) for name in INDICATORS)
+            .groupBy("id")
+            .agg(F.max("degree").alias("degree"), F.min("component").alias("component"))
+            .fillna({"degree": 0})
+        )
+        sized = lookup_join(ids, component_sizes(ids), "component", "left")
+        return sized.select("id", "degree", "component", "component_size")
+
+    def _if_published(self, name: str, batch_id: int | None) -> DataFrame:
+        has_it = batch_id is not None and _FIGURES[name] in self.note(batch_id)
+        return self.table(name, batch_id if has_it else None)
+
 
 class GrowingGraph(SnapshotStore):
     """One graph that numbered deliveries of events add to. Only the additions are written."""
@@ -116,10 +141,17 @@ class GrowingGraph(SnapshotStore):
         """Start from a copy of an existing graph, as delivery 0."""
         self._add(graph, 0)
 
-    def merge(self, events: DataFrame, delivery: int) -> None:
+    def merge(self, events: DataFrame, delivery: int, **note: object) -> None:
         """Add a delivery's new vertices, actions and new offers, unless it was merged before."""
         stored = Graph(*(table.drop("batch_id") for table in self.tables()))
-        self._add(additions(stored, events), delivery)
+        self._add(additions(stored, events), delivery, **note)
+
+    def merge_new_files(self, events: DataFrame) -> None:
+        """Merge, as the next delivery, those files of a table that no earlier delivery had."""
+        notes = (self.note(n) for n in self.written("edges") if self.is_committed(n))
+        taken = {path: size for note in notes for path, size in note.get("files", {}).items()}
+        if files := unread_files(events, taken):
+            self.merge(rows_from(events, files) if taken else events, self.next_batch(), files=files)
 
     def tables(self) -> Graph:
         """The whole graph, with the delivery that brought each row as its ``batch_id``."""
@@ -129,10 +161,10 @@ class GrowingGraph(SnapshotStore):
             self.history_through(latest, "edges", EDGES),
         )
 
-    def _add(self, graph: Graph, delivery: int) -> None:
+    def _add(self, graph: Graph, delivery: int, **note: object) -> None:
         if self.is_committed(delivery):
             return
         if delivery < self.next_batch():
             raise ValueError(f"delivery {delivery} is older than the merged {self.latest_batch()}")
         self.write_all(delivery, graph._asdict())
-        self.commit(delivery)
+        self.commit(delivery, **note)

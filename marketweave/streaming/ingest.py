@@ -8,13 +8,14 @@ from marketweave.functions.frames import spread
 from marketweave.functions.times import HOUR, period_start, utc_day
 from marketweave.functions.wire import VALID
 from marketweave.model import EVENTS, LONG, TEXT, TIME, schema_of
+from marketweave.operators.enrichment import COMPLETED_EVENTS, complete_events
 from marketweave.sources.incremental import DistinctTable
 from marketweave.sources.landing import check_lines, is_event_file, parse_events, split_lines
 from marketweave.sources.scratch import materialize
 from marketweave.sources.snapshots import SnapshotStore
+from marketweave.streaming.retention import KEPT_FILES
 from marketweave.streaming.runner import LiveTable
 
-KEPT_FILES = 300
 _FILES = schema_of(file_name=TEXT, modified_at=TIME)
 
 
@@ -110,18 +111,37 @@ class UniqueEvents(LiveTable):
         return self._table.read()
 
 
+class CompletedEvents(SnapshotStore, LiveTable):
+    """Every event once, with the gaps filled that a stored table of ``sole_labels`` can fill."""
+
+    def __init__(self, spark: SparkSession, root: str, labels: DataFrame) -> None:
+        super().__init__(spark, root)
+        self._labels = labels
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        """Append the completed events of a batch."""
+        if not self.is_committed(batch_id):
+            self.write("events", batch_id, complete_events(batch, self._labels))
+            self.commit(batch_id)
+
+    def read(self) -> DataFrame:
+        """The stored events."""
+        return self.history("events", COMPLETED_EVENTS).drop("batch_id")
+
+
 class LoadLog(SnapshotStore):
     """The files, hours and events that each batch of a catch-up took."""
 
     _SCHEMA = schema_of(file_count=LONG, first_hour=TIME, last_hour=TIME, event_count=LONG)
 
-    def update(self, rows: DataFrame, batch_id: int) -> None:
-        """Record the load of a batch of interactions that carry their ``file_path``."""
+    def update(self, rows: DataFrame, batch_id: int, events: int | None = None) -> None:
+        """Record a batch of rows with ``landed_at`` and ``file_path``; by default each is an event."""
         if not self.is_committed(batch_id):
             hour = F.unix_seconds(period_start("landed_at", HOUR))
             # The set is no larger than the stream's limit on the files of a batch.
             files = F.size(F.collect_set("file_path"))
-            load = rows.agg(files, F.min(hour), F.max(hour), F.count("*"))
+            count = F.count("*") if events is None else F.lit(events)
+            load = rows.agg(files, F.min(hour), F.max(hour), count)
             self.commit(batch_id, **dict(zip(self._SCHEMA.names, load.first())))
 
     def loads(self) -> DataFrame:

@@ -1,61 +1,59 @@
 """Streams that aggregate events into event-time windows."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from marketweave.model import METRICS
-from marketweave.operators.metrics import MEASURES, city_activity, latest_versions, window_metrics
+from marketweave.operators.metrics import city_activity, window_metrics, window_tallies
 from marketweave.settings import StreamSettings, WindowSettings
-from marketweave.sources.snapshots import SnapshotStore
-from marketweave.streaming.runner import save_state, start_appending, start_batches
+from marketweave.streaming.metrics_log import MetricsStore
+from marketweave.streaming.runner import start_appending, start_batches, start_with
 
 WHOLE_MINUTES = WindowSettings(length_seconds=60, slide_seconds=60)
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-class MetricsStore(SnapshotStore):
-    """The log of window metrics: each batch adds the new totals of the groups that it changed.
-
-    A store that is limited to some ``measures`` also spares its stream the state of the others.
-    """
 
-    def __init__(self, spark: SparkSession, root: str, measures: Sequence[str] = MEASURES) -> None:
-        super().__init__(spark, root)
-        group = [field for field in METRICS if field.name not in MEASURES]
-        self.measures = measures
-        self.schema = StructType(group + [METRICS[name] for name in measures])
+def start_metrics(
+    events: DataFrame,
+    store: MetricsStore,
+    checkpoint_dir: str,
+    settings: StreamSettings = StreamSettings(),
+    windows: WindowSettings = WindowSettings(),
+) -> StreamingQuery:
+    """Keep sliding-window metrics per category and action, with stream state that stays bounded.
 
-    def publish(self, changed: DataFrame, batch_id: int) -> None:
-        """Add one batch's changed groups; a batch that changed none leaves no trace."""
-        if self.is_committed(batch_id):
-            save_state(changed)
-        elif self.write_unless_empty("updates", batch_id, changed):
-            self.commit(batch_id)
+    With an allowed lateness, the state holds the open windows: a late event updates those and is
+    dropped from the others. Without one, no window could ever leave the state, so the stream keeps
+    none and adds each batch to the stored tallies of the groups that it touches.
+    """
+    if windows.lateness_seconds is not None:
+        return start_stateful_metrics(events, store, checkpoint_dir, settings, windows)
 
-    def updates(self) -> DataFrame:
-        """Every version of every group, with the ``batch_id`` that wrote it."""
-        return self.history("updates", self.schema)
+    def count_in(batch: DataFrame, batch_id: int) -> None:
+        store.accumulate(window_tallies(batch, windows, store.measures), batch_id)
 
-    def current(self) -> DataFrame:
-        """The newest version of every group."""
-        return latest_versions(self.updates()).drop("batch_id")
+    return start_batches(events, count_in, checkpoint_dir, settings)
 
 
-def start_metrics(
+def start_stateful_metrics(
     events: DataFrame,
     store: MetricsStore,
     checkpoint_dir: str,
     settings: StreamSettings = StreamSettings(),
     windows: WindowSettings = WindowSettings(),
 ) -> StreamingQuery:
-    """Keep sliding-window metrics per category and action.
-
-    A late event updates those of its windows that are still open and is dropped from the others.
-    """
+    """Keep the metrics with all open windows in the checkpoint; in RocksDB if none ever closes."""
     metrics = window_metrics(events, windows, measures=store.measures)
-    return start_batches(metrics, store.publish, checkpoint_dir, settings, mode="update")
+    return start_with(
+        events.sparkSession,
+        _STATE_ON_DISK if windows.lateness_seconds is None else {},
+        lambda: start_batches(metrics, store.publish, checkpoint_dir, settings, mode="update"),
+    )
 
 
 def start_closed_windows(

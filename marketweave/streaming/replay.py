@@ -1,17 +1,28 @@
 """Play stored rows back as a file stream, for backfills and for rehearsing a stream on history."""
 
+import json
 import time
 from collections import deque
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketweave.functions.columns import lookup
+from marketweave.functions.frames import shuffle_width
 from marketweave.functions.times import DAY, HOUR, period_number
+from marketweave.session import concurrently
 from marketweave.settings import StreamSettings
-from marketweave.sources.landing import rename_as_event_files, split_lines, stream_lines
-from marketweave.sources.locations import Location
+from marketweave.sources.arrivals import rows_from, source_files, unread_files
+from marketweave.sources.landing import (
+    is_event_file,
+    rename_as_event_files,
+    split_lines,
+    stream_lines,
+)
+from marketweave.sources.locations import Location, move_all
 from marketweave.sources.scratch import WORKING_FILES
 from marketweave.sources.tables import stream_folder, table_writer
 from marketweave.streaming.runner import BatchHandler, Starter, start_batches, start_with
@@ -25,37 +36,63 @@ AT_ONCE = StreamSettings(max_files=None, drain=True)
 
 # Extra batches would shift the batch ids and move the watermark ahead of that of a busy stream.
 _ONLY_BATCHES_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-_WAITING, _ARRIVED = "delivery=", "delivery_"
+_SOURCES = "_sources"
 
 
-def _numbers(folder: Location, prefix: str) -> list[int]:
+def _numbers(folder: Location, prefix: str = "") -> list[int]:
     return sorted(int(name.removeprefix(prefix)) for name in folder.names())
 
 
+def _lay_out(rows: DataFrame, root: Location, write: Callable[[DataFrame, Location], None]) -> None:
+    """Have ``write`` put the rows of files that no earlier call saw in a new subfolder of ``root``.
+
+    The subfolders are numbered from 0. Each appears whole, with the list of its source files.
+    """
+    earlier = _numbers(root)
+    target = root / str(len(earlier))
+    draft = target.new_draft()
+    if earlier:
+        lists = (json.loads((root / f"{number}/{_SOURCES}").read_text()) for number in earlier)
+        files = unread_files(rows, {path: size for taken in lists for path, size in taken.items()})
+        if not files:
+            return
+        write(rows_from(rows, files), draft)
+    else:
+        steps = partial(source_files, rows), partial(write, rows, draft)
+        files, _ = concurrently(rows.sparkSession, *steps)
+    (draft / _SOURCES).publish_text(json.dumps(files))
+    draft.move_to(target)
+
+
 class Replay:
     """Rows cut into numbered deliveries that arrive in an inbox folder one after another.
 
     All deliveries are written below ``root`` in one parallel pass, as many files each as their size
     calls for, and delivering one is a single rename. A replay that finds its ``root`` laid out by
-    an earlier run goes on where that one stopped.
+    an earlier run goes on where that one stopped. The rows of files that their table has gained
+    since follow as further deliveries, whose numbers may repeat earlier ones.
     """
 
     def __init__(
         self, rows: DataFrame, delivery: Column, root: str, columns: Sequence[str] = ("*",)
     ) -> None:
         self._spark, self._schema = rows.sparkSession, rows.select(*columns).schema
+        self._delivery = delivery.alias("delivery")
         self._waiting = Location(self._spark, root) / "waiting"
         self.inbox = Location(self._spark, root) / "inbox"
-        if not self._waiting.exists():
-            draft = self._waiting.new_draft()
-            self._write(rows.select(*columns, delivery.alias("delivery")), draft)
-            draft.move_to(self._waiting)
+        _lay_out(rows, self._waiting, self._write)
         self.inbox.create_folder()
-        self._pending = deque(_numbers(self._waiting, _WAITING))
-        self.deliveries = [*_numbers(self.inbox, _ARRIVED), *self._pending]
+        self._pending = deque(
+            (layout, number)
+            for layout in _numbers(self._waiting)
+            for number in _numbers(self._waiting / str(layout), "delivery=")
+        )
+        arrived = sorted(tuple(map(int, name.split("_")[1:])) for name in self.inbox.names())
+        self.deliveries = [number for _, number in [*arrived, *self._pending]]
 
     def _write(self, rows: DataFrame, folder: Location) -> None:
-        table_writer(rows).save(str(folder), partitionBy="delivery", **WORKING_FILES)
+        numbered = rows.select(*self._schema.names, self._delivery)
+        table_writer(numbered).save(str(folder), partitionBy="delivery", **WORKING_FILES)
 
     def stream(self, settings: StreamSettings = PER_DELIVERY) -> DataFrame:
         """The stream of the rows that have arrived in the inbox."""
@@ -63,9 +100,13 @@ class Replay:
 
     def deliver(self, through: int | None = None) -> None:
         """Let the pending deliveries arrive, up to the number ``through`` or all of them."""
-        while self._pending and (through is None or self._pending[0] <= through):
-            number = self._pending.popleft()
-            (self._waiting / f"{_WAITING}{number}").move_to(self.inbox / f"{_ARRIVED}{number}")
+        while self._pending and (through is None or self._pending[0][1] <= through):
+            self._deliver_next()
+
+    def _deliver_next(self) -> None:
+        layout, number = self._pending.popleft()
+        waiting = self._waiting / f"{layout}/delivery={number}"
+        waiting.move_to(self.inbox / f"delivery_{layout}_{number}")
 
     def play(
         self, start: Starter, after_batch: Callable[[StreamingQuery], None] = lambda query: None
@@ -77,8 +118,8 @@ class Replay:
             if resuming:
                 query.processAllAvailable()
                 after_batch(query)
-            for number in list(self._pending):
-                self.deliver(through=number)
+            while self._pending:
+                self._deliver_next()
                 query.processAllAvailable()
                 after_batch(query)
         finally:
@@ -98,18 +139,60 @@ class LandingReplay(Replay):
     """The event files of a landing table, bundled as JSON Lines, in one delivery per UTC day."""
 
     def __init__(self, files: DataFrame, root: str) -> None:
-        super().__init__(split_lines(files), period_number("modified_at", DAY), root, ["line"])
+        super().__init__(files, period_number("modified_at", DAY), root)
 
     def _write(self, rows: DataFrame, folder: Location) -> None:
-        rows.write.partitionBy("delivery").text(str(folder))
-        for name in folder.names():
-            rename_as_event_files(folder / name, folder / name)
+        lines = split_lines(rows).select("line", self._delivery)
+        lines.write.partitionBy("delivery").text(str(folder))
+        rename_as_event_files(folder)
 
     def stream(self, settings: StreamSettings = PER_DELIVERY) -> DataFrame:
         """The stream of the lines that have arrived, read as from any landing folder."""
         return stream_lines(self._spark, str(self.inbox), settings)
 
 
+class CountedLanding(LandingReplay):
+    """A landing replay on which retention can be rehearsed without a file for every row.
+
+    The ``singles`` newest event files stay files of their own, and the others are bundled by day. A
+    file's name says when the rows that it stands for were written, and how many they are.
+    """
+
+    def __init__(self, files: DataFrame, root: str, singles: int) -> None:
+        self._singles = singles
+        super().__init__(files, root)
+
+    def _write(self, rows: DataFrame, folder: Location) -> None:
+        files, written = rows.where(is_event_file()), F.unix_micros("modified_at")
+        newest = files.orderBy(F.desc("modified_at"), "file_name").select("file_name")
+        numbers = {name: number for number, (name,) in enumerate(newest.take(self._singles), 1)}
+        single = lookup(F.col("file_name"), numbers, 0) if numbers else F.lit(0)
+        parts = files.select("content", "modified_at", self._delivery, single.alias("single"))
+        facts = parts.groupBy("delivery", "single").agg(F.max(written), F.min(written), F.count("*"))
+        staging, contents = folder / "_parts", parts.drop("modified_at")
+        alone = contents.where("single > 0").repartition(shuffle_width(self._spark), "single")
+        writer = alone.union(contents.where("single = 0")).write
+        writer.partitionBy("delivery", "single").text(str(staging))
+        moves = []
+        for day, number, last, first, count in facts.collect():
+            source, target = staging / f"delivery={day}/single={number}", folder / f"delivery={day}"
+            target.create_folder()
+            for place, name in enumerate(source.names()):
+                (source / name).set_modified(last // 1000)
+                # Names sort by age, a bundle before a single file, and a bundle is counted once.
+                label = f"{last:020d}_{number}_{place}_{first}_{0 if place else count}.json"
+                moves.append((source / name, target / label))
+        move_all(moves)
+        staging.remove()
+
+    @staticmethod
+    def census(folder: Location) -> tuple[int, int | None]:
+        """For such files below a folder, the rows they stand for and the oldest one's microsecond."""
+        labels = [file.name.removesuffix(".json").split("_") for file in folder.walk()]
+        oldest = min((int(label[-2]) for label in labels), default=None)
+        return sum(int(label[-1]) for label in labels), oldest
+
+
 def daily_replay(rows: DataFrame, root: str, columns: Sequence[str] = ("*",)) -> Replay:
     """One delivery per UTC day of ``landed_at``."""
     return Replay(rows, period_number("landed_at", DAY), root, columns)
@@ -143,23 +226,26 @@ def even_slices(rows: DataFrame, position: Column, slices: int) -> Column:
     return sum(((position >= border).cast("int") for border in borders), F.lit(0))
 
 
-def hourly_backlog(rows: DataFrame, root: str) -> str:
-    """A folder below ``root`` with one Parquet file per UTC hour of ``landed_at``.
+def hourly_backlog(rows: DataFrame, root: str, arrival: str = "landed_at") -> str:
+    """A folder below ``root`` with one Parquet file per UTC hour of ``arrival``.
 
     Older hours get older modification times, by which a stream orders them. A file is the work of
-    one task; ``Replay`` has no such limit and suits a history with very large hours better.
+    one task; ``Replay`` has no such limit and suits a history with very large hours better. A later
+    call adds files for the rows that the table has gained.
     """
-    backlog = Location(rows.sparkSession, root) / "backlog"
-    if not backlog.exists():
-        written = backlog.new_draft()
-        hourly = rows.withColumn("hour", period_number("landed_at", HOUR)).repartition("hour")
-        table_writer(hourly).save(str(written), partitionBy="hour", maxRecordsPerFile=0)
-        hours, gathered = _numbers(written, "hour="), written / "gathered"
-        gathered.create_folder()
+
+    def write(unread: DataFrame, folder: Location) -> None:
+        staging = folder / "_hours"
+        hourly = unread.withColumn("hour", period_number(arrival, HOUR)).repartition("hour")
+        table_writer(hourly).save(str(staging), partitionBy="hour", maxRecordsPerFile=0)
+        hours = _numbers(staging, "hour=")
         for second, hour in enumerate(hours, start=int(time.time()) - len(hours)):
-            folder, file = written / f"hour={hour}", gathered / f"hour-{hour}.parquet"
-            (name,) = folder.names()
-            (folder / name).move_to(file)
+            written, file = staging / f"hour={hour}", folder / f"hour-{hour}.parquet"
+            (name,) = written.names()
+            (written / name).move_to(file)
             file.set_modified(second * 1000)
-        gathered.move_to(backlog)
+        staging.remove()
+
+    backlog = Location(rows.sparkSession, root) / "backlog"
+    _lay_out(rows, backlog, write)
     return str(backlog)

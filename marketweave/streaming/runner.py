@@ -1,8 +1,10 @@
 """Starting streams with shared settings, and waiting for them."""
 
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from threading import Event, RLock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -144,12 +146,21 @@ def drain(query: StreamingQuery) -> None:
         query.stop()
 
 
-def run_together(starters: Sequence[Starter], stop: Event | None = None) -> None:
+class Chore(NamedTuple):
+    """Housekeeping that is done at intervals while streams run, and once more when they end."""
+
+    action: Callable[[], object]
+    every_seconds: float
+
+
+def run_together(
+    starters: Sequence[Starter], stop: Event | None = None, chore: Chore | None = None
+) -> None:
     """Run streams side by side until all have ended, ``stop`` is set or one of them fails.
 
     All are stopped in every case, and a stream's failure is raised.
     """
-    stop = stop or Event()
+    stop, last_chore = stop or Event(), time.monotonic()
     queries: list[StreamingQuery] = []
     try:
         for start in starters:
@@ -157,11 +168,16 @@ def run_together(starters: Sequence[Starter], stop: Event | None = None) -> None
         while any(query.isActive for query in queries) and not _first_failure(queries):
             if stop.wait(_POLL_SECONDS):
                 break
+            if chore and time.monotonic() - last_chore >= chore.every_seconds:
+                chore.action()
+                last_chore = time.monotonic()
         if failure := _first_failure(queries):
             raise failure
     finally:
         for query in queries:
             query.stop()
+    if chore:
+        chore.action()
 
 
 def _first_failure(queries: Sequence[StreamingQuery]) -> Exception | None:

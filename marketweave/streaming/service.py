@@ -1,13 +1,14 @@
 """The main service: the metrics stream and the graph stream over one landing folder."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketweave.functions.columns import present
-from marketweave.model import METRICS
 from marketweave.operators import dashboard
 from marketweave.operators.metrics import timeline
 from marketweave.settings import StreamSettings, WindowSettings
@@ -15,8 +16,12 @@ from marketweave.sources.landing import parse_events, stream_lines
 from marketweave.sources.locations import Location
 from marketweave.sources.tables import freshness
 from marketweave.streaming.graph import INDICATORS, GraphStore
-from marketweave.streaming.metrics import MetricsStore, start_metrics
-from marketweave.streaming.runner import check_resumable, run_together, start_landing
+from marketweave.streaming.metrics import start_metrics
+from marketweave.streaming.metrics_log import COMPACT_EVERY, MetricsStore
+from marketweave.streaming.retention import Retention
+from marketweave.streaming.runner import Chore, check_resumable, run_together, start_landing
+
+STREAMS = ("metrics", "graph")
 
 
 @dataclass(frozen=True)
@@ -27,18 +32,22 @@ class ServiceOutput:
     graph: GraphStore
 
     @classmethod
-    def at(cls, spark: SparkSession, output_dir: str, **graph_options) -> "ServiceOutput":
+    def at(
+        cls,
+        spark: SparkSession,
+        output_dir: str,
+        compact_every: int | None = COMPACT_EVERY,
+        **graph_options,
+    ) -> "ServiceOutput":
         """Open the stores below ``output_dir``; ``graph_options`` go to the ``GraphStore``."""
         return cls(
-            MetricsStore(spark, f"{output_dir}/metrics"),
+            MetricsStore(spark, f"{output_dir}/metrics", compact_every=compact_every),
             GraphStore(spark, f"{output_dir}/graph", **graph_options),
         )
 
     def figures(self) -> DataFrame:
         """The dashboard's figures for the newest graph and the newest batch of metrics."""
-        batch_id = self.metrics.latest_batch()
-        changed = self.metrics.read("updates", METRICS, [batch_id])
-        return dashboard.figures(self.graph.current(), changed.withColumn("batch_id", F.lit(0)))
+        return dashboard.figures(self.graph.current(), self.metrics.newest_changes())
 
     def timeline(self) -> DataFrame:
         """The newest version of every window's metrics, in the order of the activity chart."""
@@ -75,24 +84,32 @@ def run_service(
     windows: WindowSettings = WindowSettings(),
     settings: StreamSettings = StreamSettings(),
     stop: Event | None = None,
-    **graph_options,
+    retention: Retention | None = None,
+    streams: Collection[str] = STREAMS,
+    **output_options,
 ) -> ServiceOutput:
     """Run both streams until they are drained, ``stop`` is set, or either fails.
 
     Each has its own checkpoint, so a restart resumes both where they were. If one fails, the other
-    is stopped and the failure is raised.
+    is stopped and the failure is raised. One that is left out of ``streams`` stays halted.
+
+    With ``retention``, files that both streams have committed, a halted one included, are moved to
+    an archive while the service runs and when it ends.
     """
     for folder in (input_dir, output_dir):
         Location(spark, folder).create_folder()
-    output = ServiceOutput.at(spark, output_dir, **graph_options)
+    output = ServiceOutput.at(spark, output_dir, **output_options)
     lines = stream_lines(spark, input_dir, settings)
     events = parse_events(lines)
-    metrics_state, graph_state = f"{checkpoint_dir}/metrics", f"{checkpoint_dir}/graph"
-    check_resumable(spark, f"{output_dir}/metrics", metrics_state)
-    check_resumable(spark, f"{output_dir}/graph", graph_state)
-    starters = [
-        lambda: start_metrics(events, output.metrics, metrics_state, settings, windows),
-        lambda: start_landing(lines, output.graph.publish, graph_state, settings),
-    ]
-    run_together(starters, stop)
+    state = {name: f"{checkpoint_dir}/{name}" for name in STREAMS}
+    for name in STREAMS:
+        check_resumable(spark, f"{output_dir}/{name}", state[name])
+    starters = {
+        "metrics": lambda: start_metrics(events, output.metrics, state["metrics"], settings, windows),
+        "graph": lambda: start_landing(lines, output.graph.publish, state["graph"], settings),
+    }
+    chore = retention and Chore(
+        partial(retention.apply, spark, input_dir, list(state.values())), retention.every_seconds
+    )
+    run_together([starters[name] for name in streams], stop, chore)
     return output

@@ -27,6 +27,18 @@ PRODUCTS = [f"p{number}" for number in range(22)] + ["shared", "u2", None, *ODD_
 # Offsets that land on, and a microsecond beside, the borders of windows, sessions and days.
 OFFSETS = [0, 1e-6, 5, 29.999999, 30, 60, 61.5, 120, 150, 180, 1800, 3600, 5400.000001, 50_400]
 DELAYS = [0, 0, 0, 0.5, 4, 9, 90, 130, 200, 700, 4000, 2 * DAY, -20]
+REVIEWS = [
+    ("u1", "crawler"),
+    ("u1", "cleared"),
+    ("u1", "like_ring"),
+    ("s2", "self_dealer"),
+    ("shared", "like_ring"),
+    ("", "crawler"),
+    (None, "crawler"),
+    ("u3", None),
+    ("u4", "Crawler"),
+    ("u5", "cleared"),
+]
 
 BROKEN_LINES = [
     '{"user_id": "u1"',
@@ -77,6 +89,11 @@ def write_awkward(folder, seed=7):
         snapshot_vertices=vertices,
         snapshot_edges=edges,
         metric_updates=_metric_updates(chance),
+        screened_events=events[::2],
+        account_reviews=[
+            {"review_id": number, "reviewed_at": at(0), "account_id": account, "verdict": verdict}
+            for number, (account, verdict) in enumerate(REVIEWS)
+        ],
     )
 
 

@@ -27,6 +27,9 @@ def folders(spark, tmp_path):
 
 def test_serve_then_dashboard(spark, folders, tmp_path, capsys):
     main(["serve", *folders, "--window=60", "--slide=60", "--indicators", "degrees"])
+    main(["dashboard", "degrees", folders[1], f"--save={tmp_path}/degrees"])
+    degrees = spark.read.parquet(str(tmp_path / "degrees")).select("id", "degree")
+    assert rows(degrees) == [("p1", 4), ("s1", 1), ("u1", 2), ("u2", 1)]
     main(["dashboard", "figures", folders[1], f"--save={tmp_path}/figures"])
     figures = spark.read.parquet(str(tmp_path / "figures"))
     totals = rows(figures.groupBy("panel").sum("value"))
@@ -39,6 +42,11 @@ def test_serve_then_dashboard(spark, folders, tmp_path, capsys):
     assert "PROPOSE" in drawn and "ACHAT" in drawn and "AIME" not in drawn
 
 
+def test_serve_archives_what_it_has_read(folders, tmp_path):
+    main(["serve", *folders, "--indicators", f"--archive={tmp_path}/archive", "--keep-files=0"])
+    assert [path.relative_to(tmp_path).parts[0] for path in tmp_path.rglob("*.json")] == ["archive"]
+
+
 def test_follow_then_show(spark, folders, tmp_path):
     main(["follow", "edges", *folders])
     main(["show", "edges", folders[1], f"--save={tmp_path}/edges"])

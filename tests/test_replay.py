@@ -1,14 +1,17 @@
 """Replays cut stored rows into batches exactly, and jobs resume from their output folder."""
 
+import shutil
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from marketweave.plans import event_streams, graph, graph_streams, metric_streams, metrics
+from marketweave.plans import event_streams, graph, graph_streams, landing, metric_streams, metrics
+from marketweave.sources.scratch import scratch_scope
 from marketweave.streaming.replay import daily_replay, even_slices
 from tests import datasets
 from tests.datasets import DAY
-from tests.support import event, frame, rows
+from tests.support import event, frame, json_line, rows, side_by_side
 
 
 @pytest.mark.parametrize(
@@ -79,3 +82,69 @@ def test_a_second_run_takes_in_the_files_that_the_history_gained(spark, tmp_path
     assert visit_sizes() == [(2,)]
     frame(spark, [event(2), event(DAY)]).write.parquet(f"{data}/interactions.parquet", "append")
     assert visit_sizes() == [(1,), (3,)]
+
+
+def tables_of(events, day):
+    """The given events as they land on a day, in every table that a replay can read."""
+    landed = [{**row, "landed_at": event(day * DAY)["landed_at"]} for row in events]
+    content = "\n".join(map(json_line, events))
+    files = [{"file_name": f"{day}.json", "modified_at": landed[0]["landed_at"], "content": content}]
+    updates = [{"window_start": events[0]["event_time"], "action_count": day, "batch_id": day}]
+    return {"interactions": landed, "landing_files": files, "metric_updates": updates}
+
+
+@pytest.fixture(scope="module")
+def runs_around_new_input(request, spark, tmp_path_factory):
+    def run(job):
+        data, added, output = (tmp_path_factory.mktemp(job.__name__) for _ in range(3))
+        datasets.write_tables(data, files=2, **tables_of([event(0), event(1, "u2")], day=0))
+        later = [event(0), event(2, "u3", "p2"), event(DAY, "u4", seller="s2")]
+        datasets.write_tables(added, **tables_of(later, day=1))
+        with scratch_scope():
+            first = rows(job(spark, str(data), str(output)))
+            for table in added.iterdir():
+                shutil.copy(table, data / table.name / "added.parquet")
+            return first, *(rows(job(spark, str(data), o)) for o in (str(output), str(output), None))
+
+    with side_by_side(request, run) as results:
+        yield results
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        event_streams.unique_events,
+        event_streams.completed_events,
+        event_streams.trending_products,
+        graph_streams.cumulative_edges,
+        graph_streams.current_vertices,
+        graph_streams.daily_snapshots,
+        graph_streams.growing_components,
+        metric_streams.landing_metrics,
+        metric_streams.restarted_metrics,
+        metric_streams.service_reconciliation,
+        landing.streamed_events,
+        metrics.compacted_log,
+        graph.merged_delivery,
+    ],
+)
+def test_a_rerun_over_grown_tables_equals_a_fresh_run(request, runs_around_new_input, job):
+    first, rerun, repeated, fresh = runs_around_new_input[request.node.nodeid].result()
+    assert first != rerun == repeated == fresh
+
+
+def test_a_backlog_gains_files_but_a_rewritten_table_is_refused(spark, tmp_path):
+    data = datasets.write_tables(tmp_path, files=2, interactions=[event(0), event(1)])
+
+    def loads():
+        found = metric_streams.catchup_loads(spark, data, str(tmp_path / "output"))
+        return rows(found.select("batch_no", "event_count"))
+
+    assert loads() == [(0, 2)]
+    frame(spark, [event(2)]).write.parquet(f"{data}/interactions.parquet", "append")
+    assert loads() == [(0, 2), (1, 1)]
+    (other := tmp_path / "other").mkdir()
+    datasets.write_tables(other, interactions=[event(second) for second in range(9)])
+    shutil.copy(other / "interactions.parquet", f"{data}/interactions.parquet/part-0.parquet")
+    with pytest.raises(ValueError, match="changed"):
+        loads()

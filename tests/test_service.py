@@ -5,20 +5,26 @@ import os
 import time
 from functools import partial
 from itertools import count
-from threading import Event
+from threading import Event, Thread
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from marketweave.operators.metrics import window_metrics
+from marketweave.plans import metric_streams
 from marketweave.session import session_options
 from marketweave.settings import StreamSettings, WindowSettings
 from marketweave.sources.landing import list_files, parse_events, stream_lines
 from marketweave.streaming.graph import GraphStore
 from marketweave.streaming.health import HealthMonitor
-from marketweave.streaming.metrics import MetricsStore, start_closed_windows, start_metrics
-from marketweave.streaming.runner import start_batches, start_landing
+from marketweave.streaming.metrics import start_closed_windows, start_metrics
+from marketweave.streaming.metrics_log import MetricsStore
+from marketweave.streaming.retention import Retention
+from marketweave.streaming.runner import drain, start_batches, start_landing
 from marketweave.streaming.service import ServiceOutput, run_service
+from tests import datasets
 from tests.support import at, event, json_line, records, rows
 
 FILE_BY_FILE = StreamSettings(max_files=1, drain=True)
@@ -34,11 +40,11 @@ class Site:
         self.landing.mkdir()
         self._numbers = count()
 
-    def land(self, *events, name="events_{}.json"):
+    def land(self, *events, name="events_{}.json", days_old=0):
         number = next(self._numbers)
         path = self.landing / name.format(number)
         path.write_text("".join(json_line(row) + "\n" for row in events) or " \n")
-        os.utime(path, (0, at(100 * number).timestamp()))
+        os.utime(path, (0, at(100 * number - 86_400 * days_old).timestamp()))
 
     def lines(self, archive=None):
         return stream_lines(self.spark, str(self.landing), FILE_BY_FILE, archive)
@@ -111,8 +117,8 @@ def test_a_batch_that_is_replayed_after_publishing_keeps_its_state(site, monkeyp
         publish(*args)
         raise OSError("made-up crash")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(MetricsStore, "publish", publish_then_crash)
+    with monkeypatch.context() as changes, pytest.raises(StreamingQueryException):
+        changes.setattr(MetricsStore, "publish", publish_then_crash)
         site.drain_metrics()
     site.land(event(1))
     store, _ = site.drain_metrics()
@@ -139,6 +145,93 @@ def test_the_service_resumes_and_skips_drafts_and_empty_batches(site, caplog):
     assert output.freshness().where("row_count > 0 AND clock <> '—'").count() == 5
 
 
+def test_a_restored_file_is_read_however_old_it_is(site):
+    site.land(event(0))
+    site.serve(indicators=())
+    site.land(event(1, action="ACHAT"), days_old=30)
+    assert rows(site.serve(indicators=()).reconciliation()) == [("ACHAT", 2, 2, 1), ("AIME", 2, 2, 1)]
+
+
+def test_a_backlog_in_which_nothing_is_late_needs_no_stream_state(site):
+    site.land(event(0, price=1.0), event(200_000))
+    site.land(event(400_000))
+    site.land()
+    site.land(event(1, "u2", price=0.01), event(2, price=None))
+    store = MetricsStore(site.spark, site.output, compact_every=2)
+    windows = metric_streams.NOTHING_LATE
+    query = start_metrics(site.events(), store, site.checkpoint, FILE_BY_FILE, windows)
+    query.awaitTermination()
+    assert [progress.stateOperators for progress in query.recentProgress] == [[]] * 4
+    totals = [(at(start), at(start + 60), "House", "AIME", 3, 0.51, 1.01, 2, 1) for start in (-30, 0)]
+    assert rows(store.newest_changes().drop("batch_id")) == totals
+    assert rows(store.current())[:2] == totals
+
+
+def test_a_clocked_job_runs_at_its_interval(site, tmp_path):
+    data = datasets.write_tables(tmp_path, interactions=[event(0)])
+    with patch.object(DataStreamWriter, "trigger", autospec=True, side_effect=DataStreamWriter.trigger) as trigger:
+        assert metric_streams.clocked_totals(site.spark, data, trigger_seconds=0.7).count() == 2
+    assert trigger.call_args.kwargs == {"processingTime": "700 milliseconds"}
+
+
+def test_batches_wait_for_the_trigger(site):
+    for second in range(4):
+        site.land(event(second))
+    every_two_seconds, started = StreamSettings(max_files=1, trigger_seconds=2), []
+    lines = stream_lines(site.spark, str(site.landing), every_two_seconds)
+    drain(start_batches(lines, lambda *_: started.append(time.time()), site.checkpoint, every_two_seconds))
+    assert len(started) == 4
+    assert started[3] - started[0] > 3
+
+
+def test_the_limit_on_files_cuts_the_batches(site, small_data):
+    loads = rows(metric_streams.throttled_loads(site.spark, small_data).select("batch_no", "file_count"))
+    assert [files for _, files in loads[:-1]] == [20] * 3
+    assert 0 < loads[-1][1] <= 20
+
+
+def test_retention_waits_for_a_lagging_stream_and_loses_no_event(site, tmp_path):
+    serve = partial(site.serve, indicators=(), retention=Retention(str(tmp_path / "old"), 1))
+
+    def landed():
+        return sorted(path.name for path in site.landing.iterdir())
+
+    site.land(event(0), name="é {}.json")
+    site.land(event(9), name="draft.tmp")
+    site.land(event(2))
+    (site.landing / "empty.json").touch()
+    os.utime(site.landing / "empty.json", (0, at(0).timestamp()))
+    serve()
+    assert landed() == ["draft.tmp", "events_2.json"]
+    site.land(event(3))
+    site.land(event(4))
+    serve(streams=["metrics"])
+    assert landed() == ["draft.tmp", "events_3.json", "events_4.json"]
+    for _ in range(2):
+        assert rows(serve().reconciliation()) == [("AIME", 2, 8, 4)]
+        assert landed() == ["draft.tmp", "events_4.json"]
+    assert len(list((tmp_path / "old").iterdir())) == 4
+    with pytest.raises(ValueError, match="archive"):
+        Retention(str(site.landing / "old")).apply(site.spark, str(site.landing), [])
+
+
+def test_retention_acts_while_the_service_runs(site, tmp_path):
+    site.land(event(0))
+    stop, archived, seen_live = Event(), tmp_path / "old/events_0.json", []
+
+    def stop_once_archived():
+        deadline = time.monotonic() + 90
+        while not archived.exists() and time.monotonic() < deadline:
+            time.sleep(0.1)
+        seen_live.append(archived.exists())
+        stop.set()
+
+    Thread(target=stop_once_archived).start()
+    retention = Retention(str(archived.parent), keep_files=0, every_seconds=0.5)
+    site.serve(StreamSettings(trigger_seconds=0.5), stop=stop, indicators=(), retention=retention)
+    assert seen_live == [True]
+
+
 def test_a_failure_stops_both_streams_and_leaves_the_last_whole_snapshot(site, monkeypatch):
     site.land(event(0, user="first"))
     site.land(event(1, user="second"))
@@ -149,8 +242,8 @@ def test_a_failure_stops_both_streams_and_leaves_the_last_whole_snapshot(site, m
             raise OSError("made-up disk failure")
         return write(store, table, batch_id, rows)
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
-        patch.setattr(GraphStore, "write", fail_on_second_edges)
+    with monkeypatch.context() as changes, pytest.raises(StreamingQueryException, match="made-up"):
+        changes.setattr(GraphStore, "write", fail_on_second_edges)
         site.serve(StreamSettings(max_files=1, trigger_seconds=0), indicators=())
     assert not site.spark.streams.active
     vertices, edges = ServiceOutput.at(site.spark, site.output).graph.current()

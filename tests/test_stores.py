@@ -14,7 +14,7 @@ from marketweave.sources.locations import Location
 from marketweave.sources.scratch import WorkingTable, materialize, scratch_scope, shared_root
 from marketweave.sources.snapshots import SnapshotStore
 from marketweave.sources.tables import read_output
-from marketweave.streaming.graph import GrowingGraph
+from marketweave.streaming.graph import GraphStore, GrowingGraph
 from tests import datasets
 from tests.support import at, event, frame, rows
 
@@ -81,6 +81,19 @@ def test_a_growing_graph_refuses_deliveries_out_of_order(spark, tmp_path):
         store.merge(events, delivery=4)
 
 
+def test_a_snapshot_records_its_counts_and_any_reader_finds_its_indicators(spark, tmp_path):
+    reader = GraphStore(spark, tmp_path)
+    assert rows(reader.current_indicators()) == []
+    events = [event(), event(city="Southby"), event(user="alone", product=None, seller=None)]
+    GraphStore(spark, tmp_path).publish(frame(spark, events), 4)
+    figures = {"vertex_count": 5, "edge_count": 3, "max_degree": 3, "component_count": 2}
+    assert reader.note(4) == {"batch_id": 4, **figures}
+    expected = [("alone", 0, "alone", 1), ("p1", 3, "p1", 3), ("s1", 1, "p1", 3), ("u1", 2, "p1", 3)]
+    assert rows(reader.current_indicators()) == expected
+    GraphStore(spark, tmp_path, indicators=()).publish(frame(spark, events), 5)
+    assert rows(reader.current_table("degrees")) == []
+
+
 def test_a_distinct_table_appends_only_unseen_rows(spark, tmp_path):
     schema = schema_of(time=TIME, name=TEXT)
     first = [(at(0), None), (at(0), None), (at(86_400), "a")]
@@ -100,13 +113,27 @@ def test_an_absent_table_is_empty_and_a_corrupt_one_is_an_error(spark, tmp_path)
         read_output(spark, str(tmp_path), "snapshot_edges").count()
 
 
+def test_unknown_types_and_relationships_get_the_default_style(spark, tmp_path):
+    vertices = [{"id": "a", "type": kind} for kind in ("SELLER", "AGENCY")]
+    edges = [{"src": "a", "dst": "p", "relationship": kind} for kind in ("ACHAT", "achat", None)]
+    data = datasets.write_tables(tmp_path, snapshot_vertices=vertices, snapshot_edges=edges)
+    assert rows(dashboard.graph_styles(spark, data).select("kind", "type", "color", "size")) == [
+        ("edge", None, "#AAAAAA", None),
+        ("edge", "ACHAT", "#E74C3C", None),
+        ("edge", "achat", "#AAAAAA", None),
+        ("node", "AGENCY", "#888888", 14),
+        ("node", "SELLER", "#E67E22", 26),
+    ]
+
+
 def test_freshness_comes_from_the_file_system(at_scale, tmp_path):
     edge = {"src": "u", "dst": "p", "relationship": None}
     datasets.write_tables(tmp_path, files=2, snapshot_edges=[edge] * 3)
     for table in tmp_path.iterdir():
         for late, part in enumerate(sorted(table.iterdir())):
             os.utime(part, (0, at(9.9 + 60 * late).timestamp()))
-        (table / "_SUCCESS").write_text("newer, but no data")
+        for stray in ("_SUCCESS", "README.txt"):
+            (table / stray).write_text("newer, but no data")
     assert rows(dashboard.table_freshness(at_scale, str(tmp_path))) == [
         ("metric_updates", 0, at(69), "10:01:09"),
         ("snapshot_degrees", 0, None, "—"),
