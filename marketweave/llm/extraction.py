@@ -7,6 +7,7 @@ the block before it and to the element with the most prose on the page.
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,8 +19,9 @@ from marketweave.llm.html_blocks import HEADINGS, Block, Element, leaf_blocks
 from marketweave.llm.tasks import map_batches, per_text, share
 
 _CONTENT = "role:content"
-# Roles that a whole page may be wrapped in, and which therefore do not rule out the main text.
-_HARMLESS_ROLES = {_CONTENT, "role:form"}
+# Roles that the name of a whole layout may seem to have, and those that only furniture has.
+_LAYOUT_ROLES = {"role:sidebar", "role:menu", "role:advert", "role:notice", "role:comments"}
+_FURNITURE = _LAYOUT_ROLES | {"role:footer", "role:links"}
 _STOCK_PHRASES = re.compile(
     r"©|\b(?:advertisement|all rights reserved|comments?|cookies?|log in|newsletter|privacy policy"
     r"|read more|related|reply|share|sign (?:in|up)|sponsored|subscribe)\b",
@@ -31,46 +33,104 @@ _LONGEST_TRAINING_CHAIN = 200
 
 def block_features(blocks: Sequence[Block]) -> list[list[str]]:
     """The names of the features of each block of a page."""
+    blocks = _unwrapped(blocks)
+    return [own + around for own, around in zip(map(_own_features, blocks), _surroundings(blocks))]
+
+
+def _own_features(block: Block) -> list[str]:
+    """What a block's text and the elements above it say."""
+    element, text, tag = block.element, block.text, block.element.holder.tag
+    link_quarters = min(4, -(-4 * block.link_chars // len(text)))
+    is_short = len(text) < _LONGEST_STOCK_TEXT
+    marks = {
+        "sentence": text[-1] in ".!?。",
+        "copyright": is_short and "©" in text,
+        "stock phrase": is_short and _STOCK_PHRASES.search(text),
+        "mostly links": link_quarters == 4,
+        "furniture": _is_furniture(element),
+        f"{_kind(block)}:content header": element.role == "header" and _CONTENT in element.ancestry,
+    }
+    return [
+        f"tag:{tag}",
+        f"nearest:{element.role}",
+        f"{_kind(block)}:links:{link_quarters}",
+        f"length:{min(len(text).bit_length() // 2, 5)}",
+        *(f"in:{name}" for name in element.ancestry if name not in ("html", "body", "div", tag)),
+        *(name for name, holds in marks.items() if holds),
+    ]
+
+
+def _surroundings(blocks: Sequence[Block]) -> Iterator[list[str]]:
+    """For each block, how it stands to the page's core, to its siblings and to the block before."""
     core = _core(blocks)
     landmarks = core.ancestry & {"article", "main", _CONTENT} if core else set()
     inside = [number for number, block in enumerate(blocks) if _is_in(block.element, core)]
-    described, previous = [], None
+    plain = [block for block in blocks if not _is_furniture(block.element)]
+    titled = {block.element.container for block in plain if _is_title(block)}
+    siblings, prose = Counter(), Counter()
+    for block in plain:
+        siblings[block.element.container] += 1
+        prose[block.element.container] += _prose(block)
+    all_prose, previous = prose.total() + 1, None
     for number, block in enumerate(blocks):
-        element, text = block.element, block.text
-        tag = element.holder.tag
-        kind = "heading" if tag in HEADINGS else "text"
-        furniture = "furniture" if _is_furniture(element) else "plain"
-        link_level = min(4, -(-4 * block.link_chars // len(text)))
-        place = _place(number, inside)
-        features = [
-            f"tag:{tag}",
-            f"nearest:{element.role}",
-            f"{furniture}:{place}",
-            f"{kind}:{place}",
-            f"{kind}:links:{link_level}",
-            f"length:{min(len(text).bit_length() // 2, 5)}",
-            "same container" if previous and element.container is previous.container else "moved",
+        element, container, place = block.element, block.element.container, _place(number, inside)
+        yield [
+            f"{'furniture' if _is_furniture(element) else 'plain'}:{place}",
+            f"{_kind(block)}:{place}",
+            f"{'titled' if titled else 'untitled'} page:{place}",
+            f"siblings:{min(siblings[container].bit_length(), 3)}",
+            f"quarters of prose:{4 * prose[container] // all_prose}",
+            "beside title" if container in titled else "apart from title",
+            "same container" if previous and container is previous.container else "moved",
             "same role" if previous and element.role == previous.role else "new role",
-            *(f"in:{name}" for name in element.ancestry if name not in ("html", "body", "div", tag)),
             *(f"outside:{name}" for name in landmarks - element.ancestry),
+            *(["all there is"] if len(inside) == len(blocks) else []),
+            *([f"page ends:{place}"] if container is blocks[-1].element.container else []),
         ]
-        marks = {
-            "sentence": text[-1] in ".!?。",
-            "stock phrase": len(text) < _LONGEST_STOCK_TEXT and _STOCK_PHRASES.search(text),
-            f"title:{place}": tag == "h1" and not block.link_chars,
-            f"{kind}:content header": element.role == "header" and _CONTENT in element.ancestry,
-            "furniture": furniture == "furniture",
-        }
-        described.append(features + [name for name, holds in marks.items() if holds])
         previous = element
-    return described
+
+
+def _kind(block: Block) -> str:
+    return "heading" if block.element.holder.tag in HEADINGS else "text"
+
+
+def _unwrapped(blocks: Sequence[Block]) -> Sequence[Block]:
+    """Forget a role that covers the title and most of the prose, as ``sidebar-left`` may do."""
+    titles = (block.element for block in blocks if _is_title(block))
+    suspects = {name for title in titles for name in title.ancestry & _LAYOUT_ROLES}
+    wrappers = {
+        name
+        for name in suspects
+        if sum(_prose(b) if name in b.element.ancestry else -_prose(b) for b in blocks) > 0
+    }
+    if not wrappers:
+        return blocks
+    # The title's own role is then the one to go by; anything marked again further in stays marked.
+    marks = {block.element.marked_by for block in blocks if _is_title(block)}
+
+    def unwrapped(element: Element) -> Element:
+        if f"role:{element.role}" not in wrappers:
+            return replace(element, ancestry=element.ancestry - wrappers)
+        if element.marked_by in marks:
+            return replace(element, ancestry=element.ancestry - wrappers, role="none")
+        return element
+
+    return [replace(block, element=unwrapped(block.element)) for block in blocks]
+
+
+def _is_title(block: Block) -> bool:
+    return block.element.holder.tag == "h1" and not block.link_chars
+
+
+def _prose(block: Block) -> int:
+    return len(block.text) - block.link_chars
 
 
 def _is_furniture(element: Element) -> bool:
     """Whether the element's roles suggest that it is part of the site and not of the article."""
-    roles = {name for name in element.ancestry if name.startswith("role:")}
-    own_header = {"role:header"} if _CONTENT in roles else set()
-    return bool(roles - _HARMLESS_ROLES - own_header) or element.role == "form"
+    # An article may have a header of its own, and a whole page may lie in a form.
+    site_header = "role:header" in element.ancestry and _CONTENT not in element.ancestry
+    return site_header or element.role == "form" or not element.ancestry.isdisjoint(_FURNITURE)
 
 
 def _core(blocks: Sequence[Block]) -> Element | None:
@@ -80,8 +140,8 @@ def _core(blocks: Sequence[Block]) -> Element | None:
         element = block.element
         weight = 1e-6 if _is_furniture(element) else 1
         weight *= 10 ** len(element.ancestry & {"article", _CONTENT})
-        prose[element.container] += weight * (len(block.text) - block.link_chars)
-        if element.holder.tag == "h1" and not block.link_chars:
+        prose[element.container] += weight * _prose(block)
+        if _is_title(block):
             title = element.container
     return max(prose, key=lambda found: prose[found] * (10 if found is title else 1), default=None)
 
@@ -126,7 +186,7 @@ def fit_extractor(labelled: DataFrame, max_pages: int = 1_000) -> ChainModel:
                 features, labels = block_features(blocks), _labels(blocks, page["main_text"])
                 for start in range(0, len(blocks), _LONGEST_TRAINING_CHAIN):
                     part = slice(start, start + _LONGEST_TRAINING_CHAIN)
-                    chains.append({"features": [*map(sorted, features[part])], "labels": labels[part]})
+                    chains.append({"features": features[part], "labels": labels[part]})
             if chains:
                 yield pa.RecordBatch.from_pylist(chains)
 

@@ -36,14 +36,14 @@ _IMPLIED_ENDS = {
 # What the words in tags, classes, ids and roles suggest that an element is; the first match holds.
 ROLE_WORDS = {
     "comments": "comment comments commentlist discussion disqus replies reply respond responses",
-    "advert": "ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored",
+    "advert": "ad ads advert advertisement advertising adverts banner promo sponsor sponsored",
     "notice": "alert alertdialog consent cookie cookies dialog gdpr modal notice overlay popup",
     "form": "form login newsletter search signup subscribe",
     "links": "pager pagination popular recommended related share sharing social tags trending",
     "menu": "breadcrumb breadcrumbs menu menubar nav navbar navigation toolbar",
     "sidebar": "aside complementary rail side sidebar widget widgets",
     "footer": "bottom colophon contentinfo copyright foot footer legal",
-    "header": "banner head header logo masthead top topbar",
+    "header": "head header logo masthead top topbar",
     "content": "article content entry main post prose story",
 }
 _ROLE_SETS = {role: set(words.split()) for role, words in ROLE_WORDS.items()}
@@ -60,8 +60,8 @@ class Element:
     """An element with what it inherits, so that nothing has to walk up a deep tree.
 
     ``ancestry`` has the block tags and the roles of the element and of all above it, and ``role`` is
-    the innermost of those roles. ``holder`` is the block element that its text belongs to, and
-    ``container`` the next element above that holds paragraphs.
+    the innermost of those roles, which ``marked_by`` gave. ``holder`` is the block element that its
+    text belongs to, and ``container`` the next element above that holds paragraphs.
     """
 
     tag: str
@@ -71,6 +71,7 @@ class Element:
     linked: bool = False
     holder: Element | None = None
     container: Element | None = None
+    marked_by: Element | None = None
 
 
 @dataclass(frozen=True, slots=True)
@@ -188,4 +189,5 @@ def _child(parent: Element, tag: str, attributes: dict[str, str | None]) -> Elem
     )
     if tag in _BLOCK:
         child.holder = child
+    child.marked_by = child if role else parent.marked_by
     return child
