@@ -75,7 +75,8 @@ def fit_forest(
             below = np.reshape(binned, (3, *cuts.shape)).cumsum(axis=2)
             above = total[:, None, None] - below
             (left, left_gain), (right, right_gain) = best_step(*below[:2]), best_step(*above[:2])
-            allowed = (np.minimum(below[2], above[2]) >= min_leaf_rows) & (signs * (right - left) >= 0)
+            allowed = np.minimum(below[2], above[2]) >= min_leaf_rows
+            allowed &= signs * (right - left) >= 0
             gains = np.where(allowed, left_gain + right_gain - unsplit, 0)
         if not levels or gains.max() < 1e-6:
             margins[members] += learning_rate * step

@@ -1,7 +1,7 @@
 """A linear-chain conditional random field with two labels (Lafferty et al., 2001).
 
-A position is a set of named features. Each feature has three weights: one for labelling its position
-yes, one for changing to yes there and one for changing to no.
+A position is a set of named features. Each feature has three weights: one for labelling its
+position yes, one for changing to yes there and one for changing to no.
 """
 
 from collections.abc import Collection, Sequence
@@ -28,7 +28,7 @@ class ChainModel:
         return np.add.reduceat(self.weights[rows], starts)
 
     def decode(self, chain: Chain) -> list[bool]:
-        """The likeliest labels, by Viterbi's algorithm. A chain starts from no, and no wins ties."""
+        """The likeliest labels, by Viterbi. A chain starts from no, and no wins ties."""
         no, yes, came_from_yes = 0.0, -np.inf, []
         for own, enter, leave in self.scores(chain).tolist():
             came_from_yes.append((yes + leave > no, yes > no + enter))

@@ -174,8 +174,8 @@ def _labels(blocks: Sequence[Block], main_text: str) -> list[bool]:
 def fit_extractor(labelled: DataFrame, max_pages: int = 1_000) -> ChainModel:
     """Learn from a random ``max_pages`` rows of ``html`` and its known ``main_text``.
 
-    The main text has an empty line between its blocks. Rows with a null are passed over. Tasks parse
-    the pages and cut them into chains of up to 200 blocks, of which ``max_pages`` are fitted.
+    The main text has an empty line between its blocks. Rows with a null are passed over. Tasks
+    parse the pages and cut them into chains of up to 200 blocks, of which ``max_pages`` are fitted.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

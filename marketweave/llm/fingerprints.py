@@ -1,7 +1,7 @@
 """Threshold-scaled sketches of documents (Irber et al., "FracMinHash", 2022).
 
-A sketch is the ascending set of all shingle hashes in the lowest ``1 / scale`` of the hash range. It
-grows with its text, and whether a shingle is retained does not depend on the others. So sketches
+A sketch is the ascending set of all shingle hashes in the lowest ``1 / scale`` of the hash range.
+It grows with its text, and whether a shingle is retained does not depend on the others. So sketches
 merge by union, and a short text's sketch is a subset of that of any long text that quotes it.
 """
 
@@ -26,11 +26,13 @@ def sketch_texts(texts: pa.Array, scale: int, shingle_words: int) -> pa.Array:
     return Ragged(hashes[is_new], np.bincount(owners[is_new], minlength=len(texts))).as_lists()
 
 
-def sketch(spark: SparkSession, text: str = "text", scale: int = 8, shingle_words: int = 5) -> Column:
+def sketch(
+    spark: SparkSession, text: str = "text", scale: int = 8, shingle_words: int = 5
+) -> Column:
     """The sketch of the column ``text``, as an array of longs.
 
-    Texts with the same words, apart from the case of A to Z, have the same sketch. That of a null or
-    empty text is empty, and that of a text with only a few times ``scale`` words may be. A long
+    Texts with the same words, apart from the case of A to Z, have the same sketch. That of a null
+    or empty text is empty, and that of a text with only a few times ``scale`` words may be. A long
     text's sketch is not capped.
     """
     if scale < 2:
@@ -40,7 +42,9 @@ def sketch(spark: SparkSession, text: str = "text", scale: int = 8, shingle_word
 
 def with_sketch(documents: DataFrame, scale: int = 8, shingle_words: int = 5) -> DataFrame:
     """Add the ``sketch`` of ``text`` to every row, whatever its other columns hold."""
-    return documents.withColumn("sketch", sketch(documents.sparkSession, "text", scale, shingle_words))
+    return documents.withColumn(
+        "sketch", sketch(documents.sparkSession, "text", scale, shingle_words)
+    )
 
 
 def merge(first: Column, second: Column) -> Column:
@@ -49,7 +53,7 @@ def merge(first: Column, second: Column) -> Column:
 
 
 def merge_groups(rows: DataFrame, *group: str) -> DataFrame:
-    """The merged ``sketch`` of each group, with a row per ``hash`` so that it may be of any size."""
+    """The merged ``sketch`` of each group, with a row per ``hash`` as it may be of any size."""
     return rows.select(*group, F.explode("sketch").alias("hash")).distinct()
 
 
@@ -67,7 +71,7 @@ def containment(part: Column, whole: Column) -> Column:
 
 
 def resemblance(first: Column, second: Column) -> Column:
-    """The estimated Jaccard similarity of two texts' shingles: 1 exactly if the sketches are equal."""
+    """The estimated Jaccard similarity of two texts' shingles; 1 only for equal sketches."""
     both = F.size(first) + F.size(second)
     return F.coalesce(F.try_divide(both, both - _shared(first, second)) - 1, F.lit(1.0))
 

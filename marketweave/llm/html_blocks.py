@@ -59,9 +59,9 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Element:
     """An element with what it inherits, so that nothing has to walk up a deep tree.
 
-    ``ancestry`` has the block tags and the roles of the element and of all above it, and ``role`` is
-    the innermost of those roles, which ``marked_by`` gave. ``holder`` is the block element that its
-    text belongs to, and ``container`` the next element above that holds paragraphs.
+    ``ancestry`` has the block tags and the roles of the element and of all above it, and ``role``
+    is the innermost of those roles, which ``marked_by`` gave. ``holder`` is the block element that
+    its text belongs to, and ``container`` the next element above that holds paragraphs.
     """
 
     tag: str

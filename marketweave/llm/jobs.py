@@ -1,4 +1,4 @@
-"""The corpus jobs: each applies one operator to a whole table of a data folder and reports on it."""
+"""The corpus jobs: each applies one operator to a whole table of a data folder."""
 
 import os
 
@@ -27,7 +27,9 @@ def default_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     return Vocabulary.from_file(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}")
 
 
-def stored_token_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stored_token_ids(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write all documents as compressed token ids, and describe each as it is read back."""
     folder = output_dir or scratch_folder(spark, "token-ids")
     documents = read_table(spark, data_dir, "documents")

@@ -126,7 +126,9 @@ class LanguageModel:
         filled[np.repeat(np.tile([True, False], len(counts)), runs)] = texts.values
         windows = Ragged(filled.reshape(-1, _WINDOW_BYTES), counts)
         steps = np.ascontiguousarray(windows.values.T)
-        bits = [windows.total(a.count_phrases(steps)) * a.phrase_bits for a in self.automata.values()]
+        bits = [
+            windows.total(a.count_phrases(steps)) * a.phrase_bits for a in self.automata.values()
+        ]
         return np.stack(bits, axis=1) / np.maximum(texts.lengths, 1)[:, None]
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
@@ -150,10 +152,11 @@ def fit_language_model(
     excerpt_chars: int = 1_000,
     reference_bytes: int = 1 << 16,
 ) -> LanguageModel:
-    """Learn from ``text`` and ``lang``. Rows with a null in either or without a letter teach nothing.
+    """Learn from ``text`` and ``lang``. Rows with a null or without a letter teach nothing.
 
-    A language's reference is up to ``reference_bytes`` of excerpts from about ``texts_per_language``
-    of its texts, drawn by ``doc_id``. Its automaton takes about 250 times that in memory.
+    A language's reference is up to ``reference_bytes`` of excerpts from about
+    ``texts_per_language`` of its texts, drawn by ``doc_id``. Its automaton takes about 250 times
+    that in memory.
     """
     automata = {}
     sample = sample_per_label(labelled, F.col("lang"), excerpt(excerpt_chars), texts_per_language)
@@ -173,13 +176,16 @@ def _identified(documents: DataFrame, model: LanguageModel) -> Column:
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score``, its share of the odds of all languages, known or not.
 
-    Only the text decides, so equal texts get equal results, and a tie goes to the first name. A text
-    that is null or has no letter is ``und`` with score 0, and so is any if nothing was learned.
+    Only the text decides, so equal texts get equal results, and a tie goes to the first name. A
+    text that is null or has no letter is ``und`` with score 0, and so is any if nothing was
+    learned.
     """
     return with_fields(documents, _identified(documents, model))
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5
+) -> DataFrame:
     """The rows, unchanged, whose language has a score of at least ``min_score``, which is over 0.
 
     A model that knows no language can only reject the texts without a letter.

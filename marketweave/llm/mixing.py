@@ -1,9 +1,9 @@
 """Mixing a corpus to target weights when a document may belong to several domains in part.
 
 A classifier gives each document a posterior over the domains. Taken ``rate`` times, the document
-is expected to add ``rate * n_tokens * posterior`` tokens to them. The rates are fitted so that these
-totals meet the targets in the least-squares sense, by accelerated projected gradient descent (Beck
-and Teboulle, "A Fast Iterative Shrinkage-Thresholding Algorithm", 2009).
+is expected to add ``rate * n_tokens * posterior`` tokens to them. The rates are fitted so that
+these totals meet the targets in the least-squares sense, by accelerated projected gradient descent
+(Beck and Teboulle, "A Fast Iterative Shrinkage-Thresholding Algorithm", 2009).
 
 Each step is one pass that sums a vector per task. A document's rate follows from its posterior and
 the steps so far, so tasks replay the steps and no table is rewritten between them.
@@ -86,9 +86,9 @@ class Mixture:
     """What a mixed corpus should look like.
 
     ``weights`` are the domains' shares of the tokens; a domain that is not named gets none. Without
-    them, each domain's size is raised to ``exponent``, which lifts the small ones. ``tokens`` is the
-    size of the result. It defaults to that of the corpus or, if less, to nearly the most that can be
-    had with no document taken more than ``max_rate`` times.
+    them, each domain's size is raised to ``exponent``, which lifts the small ones. ``tokens`` is
+    the size of the result. It defaults to that of the corpus or, if less, to nearly the most that
+    can be had with no document taken more than ``max_rate`` times.
     """
 
     weights: Mapping[str, float] | None = None

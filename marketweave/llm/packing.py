@@ -32,8 +32,8 @@ def cut_pieces(
     """Tokenize each whole text and cut it into pieces of ``capacity``; the last may be shorter.
 
     Returns ``doc_id``, ``piece`` from 0, ``start`` in the document, ``length`` and the ``ids`` as
-    little-endian unsigned 32-bit integers. A null or empty text is the end id alone. Every row gives
-    its own pieces, also one with a null or repeated id. Other columns are dropped.
+    little-endian unsigned 32-bit integers. A null or empty text is the end id alone. Every row
+    gives its own pieces, also one with a null or repeated id. Other columns are dropped.
     """
     shared = share(documents.sparkSession, vocabulary)
 

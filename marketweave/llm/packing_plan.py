@@ -2,8 +2,8 @@
 
 A configuration is a multiset of lengths that fits one sequence. The configuration linear program
 asks how often to use each so that every piece has a place in as few sequences as possible (Gilmore
-and Gomory, 1961). It is solved by multiplicative weights: lengths carry prices, a knapsack finds the
-most valuable configuration, and using it makes its lengths cheaper (Garg and Könemann, 1998).
+and Gomory, 1961). It is solved by multiplicative weights: lengths carry prices, a knapsack finds
+the most valuable configuration, and using it makes its lengths cheaper (Garg and Könemann, 1998).
 
 To keep the knapsack small, the program sees lengths rounded up to a grid. Rounding its solution to
 whole sequences of real lengths frees some room, which goes to the best-fitting pieces. The work
@@ -59,7 +59,8 @@ def solve_configurations(demand: Mapping[int, int], capacity: int) -> dict[tuple
     covered, uses = np.zeros(len(sizes)), Counter()
     while (is_open := covered < 1 - 1e-9).any():
         # Prices start at the sizes, which is their optimum where sequences can be filled exactly.
-        counts = best_configuration(sizes, sizes * np.exp(-_PRICE_FALL * covered) * is_open, capacity)
+        prices = sizes * np.exp(-_PRICE_FALL * covered) * is_open
+        counts = best_configuration(sizes, prices, capacity)
         used = np.flatnonzero(counts)
         amount = (np.minimum(1 - covered[used], 1 / _STEPS) * wanted[used] / counts[used]).min()
         covered += amount * counts / wanted

@@ -79,10 +79,10 @@ def _combined(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
 
 def _duplicate_lines(texts: pa.Array) -> np.ndarray:
     lines = flattened(pc.split_pattern(texts, "\n"))
-    has_word = pc.binary_length(pc.ascii_trim_whitespace(lines.values)).to_numpy() > 0
-    is_copy = has_word.copy()
-    is_copy[np.unique(_combined(lines.owners, _numbered(lines.values)), return_index=True)[1]] = False
-    return lines.total(is_copy)
+    counts = pc.binary_length(pc.ascii_trim_whitespace(lines.values)).to_numpy() > 0
+    _, firsts = np.unique(_combined(lines.owners, _numbered(lines.values)), return_index=True)
+    counts[firsts] = False
+    return lines.total(counts)
 
 
 def _repeated_words(words: Ragged) -> np.ndarray:

@@ -3,7 +3,8 @@
 The next id's probability is a weighted sum of three predictions: the frequencies of the ids so far
 (order 0), the id that has tended to follow the last id (order 1), and the one that has tended to
 follow the last two (order 2). The weights are learned while coding, separately for each level of
-trust in the two guesses. No statistics are stored: the decoder learns the same from what it decodes.
+trust in the two guesses. No statistics are stored: the decoder learns the same from what it
+decodes.
 
 A block is cut into lanes that advance in step, so that one NumPy call serves thousands of ids. Each
 lane has a range coder of its own and all share the model, which starts afresh in every block.

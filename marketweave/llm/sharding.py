@@ -130,7 +130,7 @@ def _measure(keys: DataFrame, splitters: list[int]) -> list[KeyRange]:
 def _sample(
     keys: DataFrame, splitters: list[int], wanted: list[int], spacing: float
 ) -> dict[int, list[tuple[int, float]]]:
-    """By range, about one key per ``spacing`` bytes, ascending, with the bytes that it stands for."""
+    """By range, about one key per ``spacing`` bytes, ascending, with the bytes it stands for."""
     drawn = keys.where(uniform("splitter", "key") * spacing < F.col("size"))
     numbered = drawn.withColumn("number", range_number(F.col("key"), splitters))
     chosen, asked = set(wanted), range(len(splitters) + 1)

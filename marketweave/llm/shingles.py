@@ -42,7 +42,9 @@ def _hash_runs(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
         if len(group) > 4 * length:
             hashes[group] = _xxh64(data, places, length)
         else:
-            hashes[group] = [xxh64_intdigest(data[at : at + length], SEED) for at in places.tolist()]
+            hashes[group] = [
+                xxh64_intdigest(data[at : at + length], SEED) for at in places.tolist()
+            ]
     return hashes
 
 

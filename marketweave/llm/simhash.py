@@ -33,7 +33,7 @@ _BUCKET = ["fixed", "value"]
 
 
 def simhash_texts(texts: pa.Array, shingle_words: int) -> pa.Array:
-    """For each whole text, the bits that are set in over half of its shingles' hashes, as a long."""
+    """For each whole text, the bits that are set in over half of its shingles' hashes."""
     shingles = shingle_hashes(texts, shingle_words)
     rows, votes = shingles.owners * 256, []
     for byte in shingles.values.astype("<u8").view(np.uint8).reshape(-1, 8).T:
@@ -55,7 +55,7 @@ def as_hex(simhash: Column) -> Column:
 
 
 def near_links(fingerprints: DataFrame, max_distance: int = 2, segments: int = 2) -> DataFrame:
-    """Every two distinct values of ``simhash`` within ``max_distance`` bits, as ``src`` and ``dst``.
+    """Every two values of ``simhash`` within ``max_distance`` bits, as ``src`` and ``dst``.
 
     The input should be a stored table without repeats. A link may come more than once.
     """
@@ -112,7 +112,7 @@ def _refined(entries: DataFrame, tables: set[int], max_distance: int) -> tuple[D
     for fixed in tables:
         free = [bit for bit in range(BITS) if not fixed >> bit & 1]
         parts[fixed] = [_mask(free[part::count]) for part in range(count)]
-    listed = (f"{fixed}L, array({', '.join(f'{m}L' for m in masks)})" for fixed, masks in parts.items())
+    listed = (f"{fixed}L, array({'L, '.join(map(str, masks))}L)" for fixed, masks in parts.items())
     part = F.explode(F.expr(f"map({', '.join(listed)})")[F.col("fixed")])
     refined = entries.withColumn("part", part).selectExpr(
         "simhash", "fixed | part AS fixed", "value | (simhash & part) AS value"
@@ -174,6 +174,7 @@ def drop_near_duplicates(
     fingerprinted = with_simhash(identified.select(identity, "text"), shingle_words)
     keepers = _groups(fingerprinted, identity, max_distance).select(F.col("first").alias(identity))
     # Spark keeps the first row of each identity in every task before it shuffles them.
-    numbered = identified.withColumn(copy, F.row_number().over(Window.partitionBy(identity).orderBy(rest)))
+    among_equals = Window.partitionBy(identity).orderBy(rest)
+    numbered = identified.withColumn(copy, F.row_number().over(among_equals))
     kept = numbered.where(F.col(copy) == 1).join(keepers.distinct(), identity, "left_semi")
     return kept.drop(identity, rest, copy)

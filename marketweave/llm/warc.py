@@ -126,8 +126,9 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = 4 << 20)
     """The ``RECORDS`` of all ``*.warc.gz`` files below a folder, whoever wrote them.
 
     Files are cut into ranges of ``split_bytes``, which tasks read independently and without an
-    index. The payload of an HTTP message is its body. A revisit has none, but gives the size and the
-    base32 SHA-1 of the one it refers to. What a record does not state is null. Damage fails the read.
+    index. The payload of an HTTP message is its body. A revisit has none, but gives the size and
+    the base32 SHA-1 of the one it refers to. What a record does not state is null. Damage fails the
+    read.
     """
     listing = spark.read.format("binaryFile").load(
         folder, pathGlobFilter="*.warc.gz", recursiveFileLookup=True
@@ -147,7 +148,7 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = 4 << 20)
 
 
 def restore_pages(records: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and ``html`` of responses and revisits; null if the response is absent."""
+    """``page_id``, ``url`` and ``html`` of responses and revisits; null without a response."""
     responses = records.where(F.col("record_type") == "response")
     revisits = records.where(F.col("record_type") == "revisit").drop("payload")
     payloads = responses.select("payload_digest", "payload").dropDuplicates(["payload_digest"])

@@ -43,7 +43,7 @@ def prose(chance, words, language="north"):
 
 
 def odd_documents(ordinary=40, long_words=12_000):
-    """Ordinary rows, odd and very long texts, copies, nulls everywhere, and repeated ids and rows."""
+    """Ordinary rows, odd and very long texts, copies, nulls everywhere, repeated ids and rows."""
     chance, ids = random.Random(1), count(-3)
     languages = [chance.choice(list(SYLLABLES)) for _ in range(ordinary)]
     texts = [(prose(chance, chance.randint(20, 300), lang), lang) for lang in languages]

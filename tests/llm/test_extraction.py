@@ -38,7 +38,8 @@ def test_leaf_blocks(html, blocks):
 def test_blocks_know_their_roles_and_links():
     html = """<body class="sidebar"><div class="has-sidebar post"><h1>a</h1><p>b <a href=x>cd</a>
         <div id="readerComments"><article><p>e</p></article></div><p class="shadow">f"""
-    found = [(b.element.role, b.link_chars, "role:comments" in b.element.ancestry) for b in leaf_blocks(html)]
+    blocks = leaf_blocks(html)
+    found = [(b.element.role, b.link_chars, "role:comments" in b.element.ancestry) for b in blocks]
     assert found == [("content", *rest) for rest in [(0, False), (2, False), (0, True), (0, False)]]
 
 
@@ -79,7 +80,9 @@ def made_up_page(chance, paragraphs=None):
         return f"<{tag}>{inner}</{tag.split()[0]}>" if hinted else f"<div>{inner}</div>"
 
     hinted = chance.random() < 0.5
-    main = [text(5), *(text(chance.randint(1, 60)) for _ in range(paragraphs or chance.randint(2, 6)))]
+    main = [
+        text(5), *(text(chance.randint(1, 60)) for _ in range(paragraphs or chance.randint(2, 6)))
+    ]
     menu = box("nav", "".join(f"<li><a href=/>{text(1)}</a>" for _ in range(chance.randint(2, 6))))
     article = box("article", f"<h1>{main[0]}</h1>" + "".join(f"<p>{p}</p>" for p in main[1:]))
     comments = box("div class=comments", f"<p>{text(30)}</p>" * chance.randint(0, 2))
@@ -93,7 +96,9 @@ def test_unseen_and_odd_pages_are_extracted_whole(spark):
     model = fit_extractor(frame(spark, labelled, LABELLED))
     pages = [made_up_page(chance) for _ in range(40)] + [made_up_page(chance, 3_000)]
     pages += [pages[0], (None, ""), ("", ""), ("<nav><a href=/>Home</a></nav>", "")]
-    table = frame(spark, [(n or None, html, "old", "old") for n, (html, _) in enumerate(pages)], PAGES)
+    table = frame(
+        spark, [(n or None, html, "old", "old") for n, (html, _) in enumerate(pages)], PAGES
+    )
     found = extract_main_text(table, model).select("page_id", "text", "n_chars")
     assert rows(found) == [(n or None, text, len(text)) for n, (_, text) in enumerate(pages)]
 

@@ -41,8 +41,9 @@ def test_estimates_between_very_unequal_texts(spark):
     pairs = [(quote, book), (f"{quote} {other}", book), (other, book), (None, ""), (None, book)]
     table = frame(spark, [(n, *pair) for n, pair in enumerate(pairs)], "n int, a string, b string")
     a, b = F.col("a"), F.col("b")
+    measures = fingerprints.containment, fingerprints.resemblance, fingerprints.merge
     compared = table.withColumns({name: fingerprints.sketch(spark, name) for name in "ab"}).select(
-        "n", fingerprints.containment(a, b), fingerprints.resemblance(a, b), fingerprints.merge(a, b)
+        "n", *(measure(a, b) for measure in measures)
     )
     _, contained, alike, merged = zip(*rows(compared))
     assert contained == (1, pytest.approx(0.5, abs=0.1), 0, 1, 0)

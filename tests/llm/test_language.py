@@ -61,7 +61,9 @@ def test_odd_rows_get_defined_results_from_their_text_alone(spark):
 
 
 def test_a_tie_goes_to_the_first_name(spark):
-    model = language.fit_language_model(documents(spark, [(1, "abc", "b", ""), (2, "abc", "a", "")]))
+    model = language.fit_language_model(
+        documents(spark, [(1, "abc", "b", ""), (2, "abc", "a", "")])
+    )
     (tied,) = model.identify(pa.array(["abc"])).to_pylist()
     assert tied == {"lang_pred": "a", "score": pytest.approx(0.5, abs=1e-4)}
 

@@ -36,7 +36,9 @@ def test_the_knapsack_finds_the_most_valuable_fill(prices_by_size):
 
 
 @settings(max_examples=60, deadline=None, database=None)
-@given(st.dictionaries(st.integers(1, 1000), st.integers(1, 9) | st.integers(1, 10**12), max_size=25))
+@given(
+    st.dictionaries(st.integers(1, 1000), st.integers(1, 9) | st.integers(1, 10**12), max_size=25)
+)
 def test_any_histogram_is_placed_exactly(histogram):
     tokens = sum(length * count for length, count in histogram.items())
     assert sequences_needed(histogram, 1000) <= 2 * tokens / 1000 + 1
@@ -59,11 +61,11 @@ def test_odd_documents_can_be_read_back_from_their_sequences(at_scale, vocabular
     table = odd_documents() + [(500, "a " * 511, None, None), (501, "a " * 512, None, None)]
     pieces = packing.cut_pieces(documents(at_scale, table, "length", "ids"), vocabulary, 512)
     packed = packing.pack_pieces(pieces.withColumns({"offset": F.lit("x"), "_cell": F.lit(1)}), 512)
-    sequences = {r["sequence_id"]: id_list(r["ids"]) for r in records(packing.assemble_sequences(packed))}
-    found = Counter(
-        (r["doc_id"], r["piece"], r["start"], *sequences[r["sequence_id"]][r["offset"] :][: r["length"]])
-        for r in records(packed)
-    )
+    sequences = {
+        r["sequence_id"]: id_list(r["ids"]) for r in records(packing.assemble_sequences(packed))
+    }
+    placed = rows(packed.select("sequence_id", "offset", "length", "doc_id", "piece", "start"))
+    found = Counter((*piece, *sequences[n][at : at + size]) for n, at, size, *piece in placed)
     expected = Counter(
         (doc_id, start // 512, start, *ids[start : start + 512])
         for doc_id, ids in ((row[0], tokenize(row[1])) for row in table)
@@ -90,7 +92,9 @@ def test_a_hot_length_is_numbered_in_many_cells_without_gaps(spark):
 @pytest.mark.parametrize("length", [None, 0, 9])
 def test_a_piece_that_cannot_be_placed_is_an_error(spark, length):
     with pytest.raises(ValueError, match="from 1 to 8"):
-        packing.pack_pieces(frame(spark, [(1, 0, length)], "doc_id long, piece int, length long"), 8)
+        packing.pack_pieces(
+            frame(spark, [(1, 0, length)], "doc_id long, piece int, length long"), 8
+        )
 
 
 def test_no_documents_need_no_sequences(spark, vocabulary):

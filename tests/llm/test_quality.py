@@ -46,7 +46,8 @@ def test_keys_of_windows_cannot_overflow():
 def test_trees_learn_an_interaction_and_keep_their_constraints():
     chance = np.random.default_rng(0)
     points = chance.random((3000, 3))
-    truth = (points[:, 0] - points[:, 1] + 0.3 * np.sin(20 * points[:, 0]) > 0) & (points[:, 2] < 0.8)
+    x, y, z = points.T
+    truth = (x - y + 0.3 * np.sin(20 * x) > 0) & (z < 0.8)
     free = fit_forest(points[:2000], truth[:2000].astype(float), [0, 0, 0])
     assert np.mean((free.probability(points[2000:]) > 0.5) == truth[2000:]) > 0.95
     bound = fit_forest(points[:2000], truth[:2000].astype(float), [1, -1, 0])

@@ -25,7 +25,9 @@ def test_odd_rows_are_all_placed_and_written(at_scale, tmp_path):
     sharding.write_shards(sharded, str(tmp_path / "shards"))
     stored = sharding.read_shards(at_scale, str(tmp_path / "shards"), sharded.schema)
     placed = [row for members in by_shard(stored).values() for row in members]
-    assert Counter((r["doc_id"], r["text"]) for r in placed) == Counter(r[:2] for r in odd_documents())
+    assert Counter((r["doc_id"], r["text"]) for r in placed) == Counter(
+        r[:2] for r in odd_documents()
+    )
     assert all(row["size"] == len((row["text"] or "").encode()) + 8 for row in placed)
     assert {(row["_key"], row["_range"]) for row in placed} == {("_key", "_range")}
     assert len({(row["text"], row["shard"]) for row in placed}) == len({r["text"] for r in placed})

@@ -18,8 +18,8 @@ def fingerprint_of(text):
 
 
 def pairs_within(values, distance):
-    near = (pair for pair in combinations(values, 2) if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= distance)
-    return set(map(frozenset, near))
+    pairs = combinations(values, 2)
+    return {frozenset((a, b)) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance}
 
 
 def groups_of(values):

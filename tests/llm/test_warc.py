@@ -48,7 +48,8 @@ def test_a_range_may_begin_at_any_byte():
 def test_damage_is_never_skipped_in_silence(size):
     members = [encode_record({}, b"record %d" % number, 6) for number in range(6)]
     # Made-up damage: a member cut short in the middle of the file or at its end, and stray bytes.
-    for damaged in ([*members[:3], members[3][:-9], *members[4:]], [*members, members[0][:20]], [b"?"]):
+    cut_inside = [*members[:3], members[3][:-9], *members[4:]]
+    for damaged in (cut_inside, [*members, members[0][:20]], [b"?"]):
         with pytest.raises(DamagedArchive):
             read_in_ranges(b"".join(damaged), size)
 
@@ -86,7 +87,9 @@ def test_pages_come_back_with_each_payload_stored_once(at_scale, tmp_path, min_r
 
 def test_a_url_cannot_add_a_field(spark, tmp_path):
     # A made-up hostile address.
-    table = frame(spark, [(1, "http://a.example/b c\r\nWARC-Type: revisit", "x", None, None)], PAGES)
+    table = frame(
+        spark, [(1, "http://a.example/b c\r\nWARC-Type: revisit", "x", None, None)], PAGES
+    )
     write_archives(table, str(tmp_path))
     found = read_archives(spark, str(tmp_path)).select("record_type", "url")
     assert rows(found) == [("response", "http://a.example/b%20c%0D%0AWARC-Type:%20revisit")]
