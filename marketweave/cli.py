@@ -38,7 +38,9 @@ LIVE_TABLES: dict[str, Callable[[SparkSession, str], LiveTable]] = {
     "bursts": behaviour.BurstAlerts,
     "conversions": behaviour.ConversionLog,
 }
-_DASHBOARD_PARTS = ("figures", "graph", *INDICATORS, "indicators", "timeline", "freshness", "health")
+_DASHBOARD_PARTS = (
+    "figures", "graph", *INDICATORS, "indicators", "timeline", "freshness", "health"
+)
 
 
 def serve(args: Namespace) -> None:

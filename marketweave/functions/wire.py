@@ -65,8 +65,8 @@ def parse_instant(text: Column) -> Column:
     """An ISO-8601 calendar date and time with ``Z`` or an offset; null for anything else."""
     separated = F.regexp_replace(text, _CALENDAR_INSTANT, "$1-$2-$3T$4:$5:$6.$70$8")
     spelled_out = F.regexp_replace(separated, ":(?=[:.])", ":00")
-    usual = F.when(text.rlike(_USUAL_INSTANT), text).when(text.rlike(_CALENDAR_INSTANT), spelled_out)
-    return usual.try_cast("timestamp")
+    usual = F.when(text.rlike(_USUAL_INSTANT), text)
+    return usual.when(text.rlike(_CALENDAR_INSTANT), spelled_out).try_cast("timestamp")
 
 
 def _parse_number(value: Column) -> Column:

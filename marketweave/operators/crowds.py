@@ -67,9 +67,9 @@ def _tiles(seekers: DataFrame, partners: DataFrame) -> DataFrame:
 
     first, second = in_lists(seekers, "seekers"), in_lists(partners, "partners")
     tile = ["place", "seekers_list", "partners_list"]
-    sides = first.join(second.drop("partners"), "place"), second.join(first.drop("seekers"), "place")
-    first, second = (side.repartition(shuffle_width(spark), *tile) for side in sides)
-    return first.join(second, tile).select("seekers", "partners")
+    by_row = first.join(second.drop("partners"), "place").repartition(shuffle_width(spark), *tile)
+    by_column = second.join(first.drop("seekers"), "place").repartition(shuffle_width(spark), *tile)
+    return by_row.join(by_column, tile).select("seekers", "partners")
 
 
 def _best_in_tiles(tiles: DataFrame, k: int, min_shared: int) -> DataFrame:

@@ -33,7 +33,7 @@ CITY_ACTIVITY = schema_of(
     purchase_value=DOUBLE,
 )
 
-# An estimated audience is expected within the larger of these errors, and always within thrice that.
+# An estimated audience is usually within the larger of these errors, and always within thrice that.
 _ESTIMATE_PERCENT, _ESTIMATE_IDS = 15, 2
 
 

@@ -112,9 +112,9 @@ def communities(user_products: DataFrame, iterations: int = 5) -> DataFrame:
 def dense_core(pairs: DataFrame, k: int = 3) -> DataFrame:
     """The k-core of symmetric pairs: the ids that keep ``k`` neighbours when all others are gone.
 
-    Each pass hands the ids that are at risk, with all their pairs, to blocks of bounded size. A block
-    peels them as far as it can on its own, taking every id outside it to stay, and the pairs of the
-    peeled ids are removed. A long chain thus falls in one pass, not in one per link.
+    Each pass hands the ids that are at risk, with all their pairs, to blocks of bounded size. A
+    block peels them as far as it can on its own, taking every id outside it to stay, and the pairs
+    of the peeled ids are removed. A long chain thus falls in one pass, not in one per link.
     """
     remaining, stored = materialize(pairs, "pairs"), WorkingTable("core")
     counts = at_first = materialize(neighbour_counts(remaining), "neighbours")
@@ -137,7 +137,8 @@ def _in_blocks(pairs: DataFrame, counts: DataFrame) -> DataFrame:
         return own.repartition(1)
     own = materialize(own, "at-risk")
     inner = lookup_join(own, ids.toDF("neighbour"), "neighbour", "left_semi")
-    labelled = materialize(own.join(component_labels(inner.toDF("src", "dst")), "id", "left"), "near")
+    labels = component_labels(inner.toDF("src", "dst"))
+    labelled = materialize(own.join(labels, "id", "left"), "labelled")
     return labelled.repartitionByRange(blocks, "component", "id").drop("component")
 
 

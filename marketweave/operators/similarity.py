@@ -39,10 +39,12 @@ def nearest_products(
     numbers = baskets.select("user", F.monotonically_increasing_id().alias("heavy"))
     marked = lookup_join(visits, materialize(numbers, "heavy-users"), "user", "left")
     heavy = materialize(marked.where(present("heavy")).select("product", "heavy"), "heavy-visits")
-    sizes = marked.groupBy("product").agg(F.count("*").alias("size"), F.count("heavy").alias("crowd"))
+    sizes = marked.groupBy("product").agg(
+        F.count("*").alias("size"), F.count("heavy").alias("crowd")
+    )
     audiences = materialize(sizes.where(F.col("size") >= min_shared), "audiences")
-    ordinary = marked.where(~present("heavy")).drop("heavy")
-    ordinary = materialize(lookup_join(ordinary, audiences, "product", keys_from=visits), "ordinary")
+    light = marked.where(~present("heavy")).drop("heavy")
+    ordinary = materialize(lookup_join(light, audiences, "product", keys_from=visits), "ordinary")
 
     def best(related: DataFrame) -> DataFrame:
         ranked = top_per_group(related, ["product_id"], [F.desc("jaccard"), "related_id"], k)
@@ -79,7 +81,9 @@ def _linked_by_ordinary_users(visits: DataFrame, heavy: DataFrame, min_shared: i
     pairs = materialize(counted.where(F.col("count") + most_heavy >= min_shared), "pairs")
     # The heavy users of the product that has fewer are looked up among those of the other.
     ends = F.when(F.col("crowd_a") == most_heavy, F.array(*key)).otherwise(F.array(*key[::-1]))
-    asked = pairs.where(most_heavy > 0).select(*pair, ends[0].alias("product"), ends[1].alias("other"))
+    asked = pairs.where(most_heavy > 0).select(
+        *pair, ends[0].alias("product"), ends[1].alias("other")
+    )
     probes = lookup_join(asked, heavy, "product")
     common = probes.join(heavy.toDF("other", "heavy"), ["other", "heavy"], "left_semi")
     directions = [

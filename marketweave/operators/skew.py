@@ -26,8 +26,8 @@ _REPEATABLE_TYPES = ("string", "int", "bigint", "date", "timestamp")
 class HotKeys:
     """The keys with too many rows for one task: by hash, the number of pieces to cut each into.
 
-    ``pieces`` lists the largest. If there are more, all are in the stored ``table``. They only decide
-    which task handles a row; every row is handled, whichever keys are found.
+    ``pieces`` lists the largest. If there are more, all are in the stored ``table``. They only
+    decide which task handles a row; every row is handled, whichever keys are found.
     """
 
     columns: tuple[str, ...]
@@ -73,7 +73,8 @@ class HotKeys:
         lanes = ceil(shuffle_width(rows.sparkSession) / _LISTED_KEYS)
         table = self.table.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
         lane = _salt(rows, F.coalesce(listed, F.lit(lanes)))
-        found = rows.withColumns({"_key": key, "_lane": lane}).join(table, ["_key", "_lane"], "left")
+        keyed = rows.withColumns({"_key": key, "_lane": lane})
+        found = keyed.join(table, ["_key", "_lane"], "left")
         pieces = F.coalesce(listed, F.col(_PIECES).cast("int"), F.lit(1))
         return found.select(*rows.columns, pieces.alias(_PIECES))
 

@@ -41,7 +41,7 @@ def daily_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None =
 def current_indicators(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the landed events as one graph, and export the degrees and components a reader finds."""
+    """Publish the landed events as one graph, and export its degrees and components as read."""
     work = work_folders(spark, output_dir, "indicators")
     inbox = landing_backlog(landing_files(spark, data_dir), work.replay)
     publish = GraphStore(spark, work.tables).publish

@@ -82,7 +82,8 @@ def throttled_loads(
     def ingest(files: DataFrame, batch_id: int) -> None:
         if not log.is_committed(batch_id):
             events = log.write("events", batch_id, parse_events(split_lines(files)))
-            log.update(files.withColumnRenamed("modified_at", "landed_at"), batch_id, events.count())
+            arrivals = files.withColumnRenamed("modified_at", "landed_at")
+            log.update(arrivals, batch_id, events.count())
 
     traced = bundles.select("*", "_metadata.file_path")
     drain(start_batches(traced, ingest, work.checkpoint, settings))

@@ -139,7 +139,9 @@ SELECT batch_no, count(*) AS file_count, min(hour) AS first_hour, max(hour) AS l
 FROM files
 GROUP BY ALL"""
 
-CATCHUP_LOADS = f"WITH {HISTORY}, arrivals AS (SELECT landed_at, 1 AS events FROM history), {_LOADS}"
+CATCHUP_LOADS = f"""
+WITH {HISTORY}, arrivals AS (SELECT landed_at, 1 AS events FROM history), {_LOADS}
+"""
 
 THROTTLED_LOADS = f"""
 WITH {LANDED},

@@ -22,12 +22,13 @@ _REPORTED = {
 def purge_accounts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Copy the events and the graph without abusive accounts, and count what went and what stayed.
 
-    A vertex also goes if all of its edges went. ``output_dir`` becomes a data folder with the purged
-    tables, and its subfolder ``quarantine`` one with the removed rows.
+    A vertex also goes if all of its edges went. ``output_dir`` becomes a data folder with the
+    purged tables, and its subfolder ``quarantine`` one with the removed rows.
     """
     folder = output_folder(spark, output_dir, "purged")
     targets = {False: folder, True: f"{folder}/quarantine"}
-    if Location(spark, data_dir).uri() in (Location(spark, path).uri() for path in targets.values()):
+    source = Location(spark, data_dir).uri()
+    if any(Location(spark, target).uri() == source for target in targets.values()):
         raise ValueError("a purge writes copies and cannot have its input as its output")
     abusive = materialize(abusive_ids(read_input(spark, data_dir, "account_reviews")), "abusive")
     events, graph = read_input(spark, data_dir, "screened_events"), stored_graph(spark, data_dir)

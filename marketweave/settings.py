@@ -35,8 +35,8 @@ class StreamSettings:
     off what is present at its start without pausing and then ends; otherwise it looks for new files
     every ``trigger_seconds`` until it is stopped.
 
-    Every file is read, however old. With ``max_file_age_days``, one that is that much older than the
-    newest is passed over instead, and the stream can forget the names of such files.
+    Every file is read, however old. With ``max_file_age_days``, one that is that much older than
+    the newest is passed over instead, and the stream can forget the names of such files.
     """
 
     max_files: int | None = 20

@@ -131,8 +131,8 @@ class SnapshotStore:
     def withdraw(self, table: str, batch_id: int, partition: str = "") -> None:
         """Take a superseded batch of a table, or one partition of it, out of the store.
 
-        What this very object wrote is deleted. What an earlier run wrote is kept, below ``retired``.
-        The newest commit always stays, as it says where the writer has got to.
+        What this very object wrote is deleted. What an earlier run wrote is kept, below
+        ``retired``. The newest commit always stays, as it says where the writer has got to.
         """
         superseded = [Location(self.spark, self.path(table, batch_id)) / partition]
         if not partition and batch_id != self.latest_batch() and self.is_committed(batch_id):

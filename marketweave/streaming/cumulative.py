@@ -89,8 +89,8 @@ class GrowingComponents(LiveTable):
 
     The stored labels stand in for all earlier events: a batch's links are solved together with one
     link from each of its known ids to that id's component. The id that names a component also holds
-    its size, so the figures follow from the components that a batch touches. Only labels that change
-    are written, and beyond a small table only those and the batch's own are shuffled.
+    its size, so the figures follow from the components that a batch touches. Only labels that
+    change are written, and beyond a small table only those and the batch's own are shuffled.
     """
 
     _LABELS = schema_of(id=TEXT, component=TEXT, size=LONG)

@@ -90,7 +90,9 @@ class GraphStore(SnapshotStore):
     ) -> dict[str, int]:
         """``write_all``, with an aggregate of some tables taken as their rows go by."""
         seen = {name: Observation() for name in tables if name in measures}
-        watched = {name: tables[name].observe(seen[name], measures[name].alias("n")) for name in seen}
+        watched = {
+            name: tables[name].observe(seen[name], measures[name].alias("n")) for name in seen
+        }
         self.write_all(batch_id, {**tables, **watched})
         return {_FIGURES[name]: observation.get["n"] or 0 for name, observation in seen.items()}
 
@@ -114,7 +116,7 @@ class GraphStore(SnapshotStore):
         return Graph(vertices, edges.drop("is_offer"))
 
     def current_table(self, name: str) -> DataFrame:
-        """One table of the newest snapshot; no rows before the first, or if it has no such table."""
+        """One table of the newest snapshot; no rows before the first, or if it has none."""
         return self._if_published(name, self.latest_batch())
 
     def current_indicators(self) -> DataFrame:
@@ -151,7 +153,9 @@ class GrowingGraph(SnapshotStore):
         notes = (self.note(n) for n in self.written("edges") if self.is_committed(n))
         taken = {path: size for note in notes for path, size in note.get("files", {}).items()}
         if files := unread_files(events, taken):
-            self.merge(rows_from(events, files) if taken else events, self.next_batch(), files=files)
+            self.merge(
+                rows_from(events, files) if taken else events, self.next_batch(), files=files
+            )
 
     def tables(self) -> Graph:
         """The whole graph, with the delivery that brought each row as its ``batch_id``."""

@@ -135,7 +135,7 @@ class LoadLog(SnapshotStore):
     _SCHEMA = schema_of(file_count=LONG, first_hour=TIME, last_hour=TIME, event_count=LONG)
 
     def update(self, rows: DataFrame, batch_id: int, events: int | None = None) -> None:
-        """Record a batch of rows with ``landed_at`` and ``file_path``; by default each is an event."""
+        """Record a batch of rows with ``landed_at`` and ``file_path``, each an event by default."""
         if not self.is_committed(batch_id):
             hour = F.unix_seconds(period_start("landed_at", HOUR))
             # The set is no larger than the stream's limit on the files of a batch.

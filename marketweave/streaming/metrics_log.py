@@ -5,8 +5,8 @@
     <root>/updates/batch_id=<n>/                          the groups that batch n changed
     <root>/compacted/days/batch_id=<n>/window_day=<d>/    a day's groups as of batch n
 
-A compaction's commit says where each day now lies. Readers open those folders and the batches since,
-so their work follows the size of the data and not the number of batches.
+A compaction's commit says where each day now lies. Readers open those folders and the batches
+since, so their work follows the size of the data and not the number of batches.
 """
 
 from collections.abc import Collection, Sequence
@@ -70,7 +70,7 @@ class MetricsStore(SnapshotStore):
                 self.compact()
 
     def accumulate(self, tallies: DataFrame, batch_id: int) -> None:
-        """Add a batch's ``window_tallies`` to the stored ones and publish the groups' new totals."""
+        """Add a batch's ``window_tallies`` to the stored ones and publish the new totals."""
         if self.is_committed(batch_id):
             return
         if self.latest_batch() is not None:
@@ -82,7 +82,7 @@ class MetricsStore(SnapshotStore):
         self.publish(metrics.with_measures(tallies, self.measures), batch_id)
 
     def updates(self) -> DataFrame:
-        """The versions of every group that no compaction has superseded, with their ``batch_id``."""
+        """All versions that no compaction has superseded, with their ``batch_id``."""
         return self._versions().select(*self.schema.names, "batch_id")
 
     def newest_changes(self) -> DataFrame:
@@ -124,7 +124,9 @@ class MetricsStore(SnapshotStore):
     def compaction_report(self) -> DataFrame:
         """Per compacted ``window_day``, what became of its logged rows, and what it now holds."""
         days, _ = self._state()
-        counted = [(date.fromisoformat(d), n["log_rows"], n["replayed_rows"]) for d, n in days.items()]
+        counted = [
+            (date.fromisoformat(d), n["log_rows"], n["replayed_rows"]) for d, n in days.items()
+        ]
         logged = self.spark.createDataFrame(counted, "window_day date, logged long, replayed long")
         stored = self._compacted(days).withColumn("window_day", utc_day("window_start"))
         rows, replayed, kept = F.sum("logged"), F.sum("replayed"), F.count("batch_id")
@@ -156,7 +158,9 @@ class MetricsStore(SnapshotStore):
 
     def _compacted(self, days: dict[str, dict], only: Collection[date] | None = None) -> DataFrame:
         chosen = days.keys() if only is None else days.keys() & map(str, only)
-        paths = [f"{self._compactions.path('days', days[d]['as_of'])}/window_day={d}" for d in chosen]
+        paths = [
+            f"{self._compactions.path('days', days[d]['as_of'])}/window_day={d}" for d in chosen
+        ]
         if not paths:
             return empty_table(self.spark, _COMPACTED)
         return self.spark.read.schema(_COMPACTED).parquet(*paths)
@@ -171,5 +175,6 @@ class MetricsStore(SnapshotStore):
             current = {f"window_day={d}" for d, facts in days.items() if facts["as_of"] == as_of}
             if not current:
                 compactions.withdraw("days", as_of)
-            for name in set(Location(self.spark, compactions.path("days", as_of)).names()) - current:
+            stored = Location(self.spark, compactions.path("days", as_of)).names()
+            for name in set(stored) - current:
                 compactions.withdraw("days", as_of, name)

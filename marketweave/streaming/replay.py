@@ -168,7 +168,9 @@ class CountedLanding(LandingReplay):
         numbers = {name: number for number, (name,) in enumerate(newest.take(self._singles), 1)}
         single = lookup(F.col("file_name"), numbers, 0) if numbers else F.lit(0)
         parts = files.select("content", "modified_at", self._delivery, single.alias("single"))
-        facts = parts.groupBy("delivery", "single").agg(F.max(written), F.min(written), F.count("*"))
+        facts = parts.groupBy("delivery", "single").agg(
+            F.max(written), F.min(written), F.count("*")
+        )
         staging, contents = folder / "_parts", parts.drop("modified_at")
         alone = contents.where("single > 0").repartition(shuffle_width(self._spark), "single")
         writer = alone.union(contents.where("single = 0")).write
@@ -187,7 +189,7 @@ class CountedLanding(LandingReplay):
 
     @staticmethod
     def census(folder: Location) -> tuple[int, int | None]:
-        """For such files below a folder, the rows they stand for and the oldest one's microsecond."""
+        """The rows that the files below a folder stand for, and the oldest one's microsecond."""
         labels = [file.name.removesuffix(".json").split("_") for file in folder.walk()]
         oldest = min((int(label[-2]) for label in labels), default=None)
         return sum(int(label[-1]) for label in labels), oldest

@@ -105,7 +105,9 @@ def run_service(
     for name in STREAMS:
         check_resumable(spark, f"{output_dir}/{name}", state[name])
     starters = {
-        "metrics": lambda: start_metrics(events, output.metrics, state["metrics"], settings, windows),
+        "metrics": lambda: start_metrics(
+            events, output.metrics, state["metrics"], settings, windows
+        ),
         "graph": lambda: start_landing(lines, output.graph.publish, state["graph"], settings),
     }
     chore = retention and Chore(

@@ -37,7 +37,9 @@ def test_two_hundred_crawlers_of_twenty_thousand_products_each(spark):
 def test_baskets_of_popular_products_alone_give_few_candidates(spark):
     chance = random.Random(0)
     visits = [(f"u{user}", f"p{p}") for user in range(4000) for p in chance.sample(range(100), 5)]
-    baskets = similarity.ordered_baskets(frame(spark, visits, "user_id string, product_id string"), 5)
+    baskets = similarity.ordered_baskets(
+        frame(spark, visits, "user_id string, product_id string"), 5
+    )
     assert similarity.candidate_users(baskets, 0.5, 5).count() < 8 * 4000
 
 
@@ -57,13 +59,16 @@ def test_long_ladders_are_peeled_in_a_few_passes(spark, block_links):
 
 
 def test_a_key_that_is_hot_on_both_sides_is_cut_into_small_tiles(spark):
-    sides = [spark.range(10_000).selectExpr("1 AS key", f"id AS {name}") for name in ("like", "buy")]
+    sides = [
+        spark.range(10_000).selectExpr("1 AS key", f"id AS {name}") for name in ("like", "buy")
+    ]
     likes, purchases = (
         side.groupBy("_row", "_column").agg(F.count("*").alias(name))
         for side, name in zip(tiled_sides(*sides, ["key"]), ("likes", "purchases"))
     )
     work = F.col("likes") * F.col("purchases")
-    total, largest = likes.join(purchases, ["_row", "_column"]).agg(F.sum(work), F.max(work)).first()
+    tiles = likes.join(purchases, ["_row", "_column"])
+    total, largest = tiles.agg(F.sum(work), F.max(work)).first()
     assert total == 10_000**2
     assert largest < 2 * 256**2
 

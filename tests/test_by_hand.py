@@ -116,12 +116,16 @@ def test_leaving_the_core_takes_others_along(spark):
     square = [f"u{user} p{product}" for user in "123" for product in "123"]
     events = visits(spark, *square, "u4 p1", "u4 p2", "u4 p4", "u1 p4", "p4 u1", "p4 p4")
     neighbours = {"p1": 4, "p2": 4, "p3": 3, "u1": 4, "u2": 3, "u3": 3}
-    assert rows(dense_core(graph.neighbour_pairs(events))) == [(i, 3, n) for i, n in neighbours.items()]
+    assert rows(dense_core(graph.neighbour_pairs(events))) == [
+        (i, 3, n) for i, n in neighbours.items()
+    ]
 
 
 def test_keys_are_profiled_by_day_and_kind(spark):
     # Made-up lines; the third is broken, and the last lands at midnight.
-    lines = ['{"price": 1, "x": [1]}', '{"price": -2.5, "x": null}', '{"price": 1', '{"price": "1"}']
+    lines = [
+        '{"price": 1, "x": [1]}', '{"price": -2.5, "x": null}', '{"price": 1', '{"price": "1"}'
+    ]
     landed = zip([at(0), at(0), at(0), at(50_400)], lines)
     assert rows(key_profile(frame(spark, landed, "modified_at timestamp, line string"))) == [
         (FIRST_DAY, "price", "number", 2, True),
@@ -208,7 +212,9 @@ def test_concentration_of_one_large_and_two_equal_sellers(spark):
 
 
 def test_the_price_index_chains_like_for_like_up_to_a_factor_of_ten(spark):
-    days = [{"p1": 100, "p2": 100, "p3": 1}, {"p1": 400, "p2": 100, "p3": 10.01, "p4": 7}, {"p1": 40}]
+    days = [
+        {"p1": 100, "p2": 100, "p3": 1}, {"p1": 400, "p2": 100, "p3": 10.01, "p4": 7}, {"p1": 40}
+    ]
     quotes = [(day, *quote) for day, asked in enumerate(days) for quote in asked.items()]
     events = [event(day * DAY, product=name, price=float(price)) for day, name, price in quotes]
     assert rows(prices.price_index(frame(spark, events))) == [

@@ -88,7 +88,9 @@ def tables_of(events, day):
     """The given events as they land on a day, in every table that a replay can read."""
     landed = [{**row, "landed_at": event(day * DAY)["landed_at"]} for row in events]
     content = "\n".join(map(json_line, events))
-    files = [{"file_name": f"{day}.json", "modified_at": landed[0]["landed_at"], "content": content}]
+    files = [
+        {"file_name": f"{day}.json", "modified_at": landed[0]["landed_at"], "content": content}
+    ]
     updates = [{"window_start": events[0]["event_time"], "action_count": day, "batch_id": day}]
     return {"interactions": landed, "landing_files": files, "metric_updates": updates}
 
@@ -104,7 +106,9 @@ def runs_around_new_input(request, spark, tmp_path_factory):
             first = rows(job(spark, str(data), str(output)))
             for table in added.iterdir():
                 shutil.copy(table, data / table.name / "added.parquet")
-            return first, *(rows(job(spark, str(data), o)) for o in (str(output), str(output), None))
+            return first, *(
+                rows(job(spark, str(data), o)) for o in (str(output), str(output), None)
+            )
 
     with side_by_side(request, run) as results:
         yield results

@@ -149,7 +149,9 @@ def test_a_restored_file_is_read_however_old_it_is(site):
     site.land(event(0))
     site.serve(indicators=())
     site.land(event(1, action="ACHAT"), days_old=30)
-    assert rows(site.serve(indicators=()).reconciliation()) == [("ACHAT", 2, 2, 1), ("AIME", 2, 2, 1)]
+    assert rows(site.serve(indicators=()).reconciliation()) == [
+        ("ACHAT", 2, 2, 1), ("AIME", 2, 2, 1)
+    ]
 
 
 def test_a_backlog_in_which_nothing_is_late_needs_no_stream_state(site):
@@ -162,14 +164,17 @@ def test_a_backlog_in_which_nothing_is_late_needs_no_stream_state(site):
     query = start_metrics(site.events(), store, site.checkpoint, FILE_BY_FILE, windows)
     query.awaitTermination()
     assert [progress.stateOperators for progress in query.recentProgress] == [[]] * 4
-    totals = [(at(start), at(start + 60), "House", "AIME", 3, 0.51, 1.01, 2, 1) for start in (-30, 0)]
+    totals = [
+        (at(start), at(start + 60), "House", "AIME", 3, 0.51, 1.01, 2, 1) for start in (-30, 0)
+    ]
     assert rows(store.newest_changes().drop("batch_id")) == totals
     assert rows(store.current())[:2] == totals
 
 
 def test_a_clocked_job_runs_at_its_interval(site, tmp_path):
     data = datasets.write_tables(tmp_path, interactions=[event(0)])
-    with patch.object(DataStreamWriter, "trigger", autospec=True, side_effect=DataStreamWriter.trigger) as trigger:
+    real = DataStreamWriter.trigger
+    with patch.object(DataStreamWriter, "trigger", autospec=True, side_effect=real) as trigger:
         assert metric_streams.clocked_totals(site.spark, data, trigger_seconds=0.7).count() == 2
     assert trigger.call_args.kwargs == {"processingTime": "700 milliseconds"}
 
@@ -177,15 +182,17 @@ def test_a_clocked_job_runs_at_its_interval(site, tmp_path):
 def test_batches_wait_for_the_trigger(site):
     for second in range(4):
         site.land(event(second))
-    every_two_seconds, started = StreamSettings(max_files=1, trigger_seconds=2), []
-    lines = stream_lines(site.spark, str(site.landing), every_two_seconds)
-    drain(start_batches(lines, lambda *_: started.append(time.time()), site.checkpoint, every_two_seconds))
+    paced, started = StreamSettings(max_files=1, trigger_seconds=2), []
+    lines = stream_lines(site.spark, str(site.landing), paced)
+    drain(start_batches(lines, lambda *_: started.append(time.time()), site.checkpoint, paced))
     assert len(started) == 4
     assert started[3] - started[0] > 3
 
 
 def test_the_limit_on_files_cuts_the_batches(site, small_data):
-    loads = rows(metric_streams.throttled_loads(site.spark, small_data).select("batch_no", "file_count"))
+    loads = rows(
+        metric_streams.throttled_loads(site.spark, small_data).select("batch_no", "file_count")
+    )
     assert [files for _, files in loads[:-1]] == [20] * 3
     assert 0 < loads[-1][1] <= 20
 

@@ -88,7 +88,9 @@ def test_a_snapshot_records_its_counts_and_any_reader_finds_its_indicators(spark
     GraphStore(spark, tmp_path).publish(frame(spark, events), 4)
     figures = {"vertex_count": 5, "edge_count": 3, "max_degree": 3, "component_count": 2}
     assert reader.note(4) == {"batch_id": 4, **figures}
-    expected = [("alone", 0, "alone", 1), ("p1", 3, "p1", 3), ("s1", 1, "p1", 3), ("u1", 2, "p1", 3)]
+    expected = [
+        ("alone", 0, "alone", 1), ("p1", 3, "p1", 3), ("s1", 1, "p1", 3), ("u1", 2, "p1", 3)
+    ]
     assert rows(reader.current_indicators()) == expected
     GraphStore(spark, tmp_path, indicators=()).publish(frame(spark, events), 5)
     assert rows(reader.current_table("degrees")) == []
