@@ -184,10 +184,11 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(
-    documents: DataFrame, model: LanguageModel, min_score: float = 0.5
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.2
 ) -> DataFrame:
     """The rows, unchanged, whose language has a score of at least ``min_score``, which is over 0.
 
+    The default rejects texts in no known language, but keeps one that quotes at length from others.
     A model that knows no language can only reject the texts without a letter.
     """
     if not model.automata:

@@ -51,7 +51,7 @@ def test_odd_rows_get_defined_results_from_their_text_alone(spark):
             assert (0.9 if row["lang"] else 0) < row["score"] <= 1
     kept = language.keep_identified(table, model)
     assert kept.columns == table.columns
-    assert kept.count() == sum(row["score"] >= 0.5 for row in found)
+    assert kept.count() == sum(row["score"] >= 0.2 for row in found)
 
     chance = random.Random(3)
     texts = [prose(chance, 300, "south") + prose(chance, 900, "north"), "未知の言語です" * 40]
