@@ -3,13 +3,18 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
 but the last return rows of their input unchanged, with all of their columns. No documents in means
 none out. The operators' docstrings say what becomes of nulls, ties and repeated rows.
+
+As a script, this takes the data folder and a new folder for the result.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketweave.functions.frames import spread
 from marketweave.llm import jobs, language, mixing, quality, simhash
-from marketweave.sources.scratch import WorkingTable
+from marketweave.session import build_session
+from marketweave.sources.scratch import WorkingTable, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -19,7 +24,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is not clearly in one of the corpus's languages. A null label is no reason to."""
+    """Drop what is in none of the corpus's languages. A null label is no reason to."""
     return language.keep_identified(spread(docs), language.fit_language_model(docs))
 
 
@@ -54,3 +59,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored.replace(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    data_dir, result_dir = sys.argv[1:]
+    with scratch_scope():
+        run(build_session("corpus pipeline"), data_dir).write.parquet(result_dir)
