@@ -37,10 +37,11 @@ def sightings(
     events: DataFrame, keep: Sequence[str] = (), types: Iterable[str] = VERTEX_TYPES
 ) -> DataFrame:
     """One vertex row for each user, seller and product that an event names."""
-    return events.select(*keep, emit(map(_vertex, types))).where(present("id"))
+    return events.select(*keep, emit(map(vertex_record, types))).where(present("id"))
 
 
-def _vertex(vertex_type: str) -> Column:
+def vertex_record(vertex_type: str) -> Column:
+    """The vertex of one type that an event names, as a struct."""
     id_column, label_column = _VERTEX_COLUMNS[vertex_type]
     return record(id=F.col(id_column), type=vertex_type, label=F.col(label_column))
 

@@ -7,15 +7,14 @@ from marketweave.functions.columns import emit, is_action, present, record
 from marketweave.functions.frames import union_all
 from marketweave.functions.money import money_sum
 from marketweave.functions.times import period_number
-from marketweave.model import OFFER, PRODUCT, PURCHASE, USER
+from marketweave.model import OFFER, PRODUCT, PURCHASE, USER, VERTEX_TYPES
 from marketweave.operators.components import component_labels, component_names, component_sizes
 from marketweave.operators.graph import (
     ID_COLUMNS,
     Graph,
-    build_graph,
     event_links,
-    graph_size,
     of_type,
+    vertex_record,
     with_degrees,
 )
 from marketweave.operators.ordering import top_per_group
@@ -134,10 +133,27 @@ def slot_indicators(events: DataFrame, slot_seconds: int = 5) -> DataFrame:
     separated = slotted.withColumns(prefixed)
     components = component_names(event_links(separated)).select(
         F.substring_index("component", "/", 1).cast("long").alias("slot"),
-        F.lit(1).alias("component_count"),
+        F.lit("component").alias("type"),
+    )
+    # One more scan gives all else. Events and actions are counted, vertices and offers told apart.
+    offer = record(id=F.col("seller_id"), type=OFFER, label=F.col("product_id"))
+    action, event = (record(id="", type=kind, label="") for kind in ("action", "event"))
+    mentions = [
+        *map(vertex_record, VERTEX_TYPES),
+        F.when(present("product_id"), offer),
+        F.when(present("user_id", "product_id"), action),
+        event,
+    ]
+    facts = slotted.select("slot", emit(mentions)).where(present("id"))
+    kind, times = F.col("type"), F.col("count")
+    edges = F.when(kind == "action", times).otherwise((kind == OFFER).cast("long"))
+    return (
+        union_all([facts.groupBy(*facts.columns).count(), components])
+        .groupBy(F.timestamp_seconds(F.col("slot") * slot_seconds).alias("slot_start"))
+        .agg(
+            F.sum(F.when(kind == "event", times)).alias("event_count"),
+            F.count_if(kind.isin(*VERTEX_TYPES)).alias("vertex_count"),
+            F.sum(edges).alias("edge_count"),
+            F.count_if(kind == "component").alias("component_count"),
+        )
     )
-    sizes = graph_size(build_graph(slotted, ["slot"]), ["slot"])
-    counts = union_all([slotted.select("slot", F.lit(1).alias("event_count")), sizes, components])
-    start = F.timestamp_seconds(F.col("slot") * slot_seconds).alias("slot_start")
-    sums = (F.sum(name).alias(name) for name in counts.columns if name != "slot")
-    return counts.fillna(0).groupBy(start).agg(*sums)

@@ -140,10 +140,11 @@ def city_activity(events: DataFrame, windows: WindowSettings) -> DataFrame:
 
 def latest_versions(updates: DataFrame) -> DataFrame:
     """Of each window, category and action, the row with the highest ``batch_id``."""
-    values = [name for name in updates.columns if name not in METRIC_KEY]
-    newest = F.max_by(F.struct(*values), "batch_id").alias("newest")
-    latest = updates.groupBy(*METRIC_KEY).agg(newest).select(*METRIC_KEY, "newest.*")
-    return latest.select(*updates.columns)
+    # A batch gives a group one version, so all columns come from the same row. Taken one by one,
+    # numbers fit a hash aggregate, where a struct of them would need two sorts.
+    values = (name for name in updates.columns if name not in METRIC_KEY)
+    newest = (F.max_by(name, "batch_id").alias(name) for name in values)
+    return updates.groupBy(*METRIC_KEY).agg(*newest).select(*updates.columns)
 
 
 def last_batch(updates: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Replays cut stored rows into batches exactly, and jobs resume from their output folder."""
 
 import shutil
+from pathlib import Path
+from tempfile import mkdtemp
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -97,8 +99,10 @@ def tables_of(events, day):
 
 @pytest.fixture(scope="module")
 def runs_around_new_input(request, spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("reruns")
+
     def run(job):
-        data, added, output = (tmp_path_factory.mktemp(job.__name__) for _ in range(3))
+        data, added, output = (Path(mkdtemp(dir=root)) for _ in range(3))
         datasets.write_tables(data, files=2, **tables_of([event(0), event(1, "u2")], day=0))
         later = [event(0), event(2, "u3", "p2"), event(DAY, "u4", seller="s2")]
         datasets.write_tables(added, **tables_of(later, day=1))

@@ -189,12 +189,13 @@ def test_batches_wait_for_the_trigger(site):
     assert started[3] - started[0] > 3
 
 
-def test_the_limit_on_files_cuts_the_batches(site, small_data):
-    loads = rows(
-        metric_streams.throttled_loads(site.spark, small_data).select("batch_no", "file_count")
-    )
-    assert [files for _, files in loads[:-1]] == [20] * 3
-    assert 0 < loads[-1][1] <= 20
+def test_the_limit_on_files_cuts_the_batches(site, tmp_path):
+    content = f"{json_line(event())}\n" * 2
+    files = [(f"{hour}.json", at(3600 * hour), content) for hour in range(45)]
+    landed = [dict(zip(("file_name", "modified_at", "content"), file)) for file in files]
+    data = datasets.write_tables(tmp_path, landing_files=landed)
+    loads = metric_streams.throttled_loads(site.spark, data).drop("first_hour", "last_hour")
+    assert rows(loads) == [(0, 20, 40), (1, 20, 40), (2, 5, 10)]
 
 
 def test_retention_waits_for_a_lagging_stream_and_loses_no_event(site, tmp_path):

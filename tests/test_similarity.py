@@ -42,6 +42,17 @@ def test_nearest_products_count_every_crawler(spark, crawlers):
     assert rows(found) == nearest_by_brute_force(visits, k=3)
 
 
+def test_many_crawlers_of_different_corners_are_searched_in_tiles(at_scale):
+    chance = random.Random(1)
+    products = [f"p{number}" for number in range(400)]
+    visits = [(f"u{user}", p) for user in range(150) for p in chance.sample(products[:90], 4)]
+    for bot in range(80):
+        corner = products[40 * (bot % 10) :][:40]
+        visits += [(f"bot{bot}", p) for p in chance.sample(corner, chance.choice([12, 38]))]
+    found = nearest_products(frame(at_scale, visits, SCHEMA), k=3, heavy_basket=10)
+    assert rows(found) == nearest_by_brute_force(visits, k=3)
+
+
 def test_twin_crawlers_do_not_make_the_work_quadratic(spark):
     visits = [(user, f"p{number:05d}") for user in "ab" for number in range(50_000)]
     found = nearest_products(frame(spark, visits, SCHEMA))
@@ -58,6 +69,8 @@ def test_similar_users_are_all_found(at_scale, threshold):
         for user in range(80)
         for product in ["everyone's", *chance.sample(products, chance.randint(2, 15))]
     ]
+    # Nested baskets on both sides of the size at which the search changes its keys.
+    visits += [(f"big{size}", f"p{n}") for size in (20, 32, 33, 64, 65, 130) for n in range(size)]
     baskets = {user: basket for user, basket in sets_by_first(visits).items() if len(basket) >= 5}
     pairs = [(a, b, *overlap(baskets[a], baskets[b])) for a, b in combinations(sorted(baskets), 2)]
     expected = [pair for pair in pairs if pair[3] >= threshold]
