@@ -155,7 +155,7 @@ def build_parser() -> ArgumentParser:
 
     options = command(serve, _stream_options, _window_options)
     options.add_argument("--indicators", nargs="*", choices=INDICATORS, default=INDICATORS)
-    options.add_argument("--keep-snapshots", type=int, default=100, help="graphs kept of this run")
+    options.add_argument("--keep-snapshots", type=int, default=100, help="graphs kept")
     options.add_argument("--archive", help="move files here once both streams have committed them")
     options.add_argument("--keep-files", type=int, default=KEPT_FILES, help="newest never archived")
     options.add_argument("--compact-every", type=int, default=COMPACT_EVERY, help="metrics batches")

@@ -94,7 +94,9 @@ class MergedTable:
         parts.append(_Part(batch_id, gathered))
         self._store.commit(batch_id, parts=parts)
         self._recent_states.append(parts)
-        self._store.expire(keep={part.batch_id for state in self._recent_states for part in state})
+        if len(self._recent_states) == _READABLE_STATES:
+            readable = {part.batch_id for state in self._recent_states for part in state}
+            self._store.withdraw_all("rows", keep=readable)
 
 
 class DistinctTable:

@@ -128,6 +128,12 @@ class SnapshotStore:
             for location in reversed(self._created.pop(batch_id)):
                 location.remove()
 
+    def withdraw_all(self, table: str, keep: Collection[int]) -> None:
+        """``withdraw`` every batch of a table that is not in ``keep``, whichever run wrote it."""
+        for batch_id in self.written(table):
+            if batch_id not in keep:
+                self.withdraw(table, batch_id)
+
     def withdraw(self, table: str, batch_id: int, partition: str = "") -> None:
         """Take a superseded batch of a table, or one partition of it, out of the store.
 

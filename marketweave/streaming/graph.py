@@ -39,7 +39,8 @@ class GraphStore(SnapshotStore):
     """One graph per batch, built from that batch's events alone; the newest is the current one.
 
     Vertices and edges are always written, and of ``INDICATORS`` those that are named. With
-    ``keep_snapshots`` a long run deletes all but that many of the snapshots it has published.
+    ``keep_snapshots`` a long run deletes all but that many of the snapshots it has published, and
+    retires those of earlier runs once it has that many of its own.
     """
 
     def __init__(
@@ -64,8 +65,11 @@ class GraphStore(SnapshotStore):
         figures = self._write_tables(events, batch_id)
         self.commit(batch_id, **figures)
         log.info("published graph batch %d: %s", batch_id, figures)
+        has_just_enough = len(self._kept) + 1 == self._kept.maxlen
         self._kept.append(batch_id)
-        self.expire(keep=set(self._kept))
+        self.expire(keep=self._kept)
+        for table in _SCHEMAS if has_just_enough else ():
+            self.withdraw_all(table, keep=self._kept)
 
     def _write_tables(self, events: DataFrame, batch_id: int) -> dict[str, int]:
         """Write the graph, derive the indicators from what was written, and return the figures."""

@@ -102,7 +102,8 @@ class MetricsStore(SnapshotStore):
         A call that is interrupted changes nothing for readers, and the next one does its work.
         """
         days, pending = self._state()
-        self._clear_superseded(days)
+        self.withdraw_all("updates", keep=pending)
+        self._withdraw_superseded(days)
         if not pending:
             return
         day, logged = utc_day("window_start"), self._logged(pending)
@@ -165,12 +166,8 @@ class MetricsStore(SnapshotStore):
             return empty_table(self.spark, _COMPACTED)
         return self.spark.read.schema(_COMPACTED).parquet(*paths)
 
-    def _clear_superseded(self, days: dict[str, dict]) -> None:
+    def _withdraw_superseded(self, days: dict[str, dict]) -> None:
         compactions = self._compactions
-        compacted = compactions.next_batch() - 1
-        for batch_id in self.written("updates"):
-            if batch_id <= compacted:
-                self.withdraw("updates", batch_id)
         for as_of in compactions.written("days"):
             current = {f"window_day={d}" for d, facts in days.items() if facts["as_of"] == as_of}
             if not current:

@@ -5,6 +5,7 @@ import os
 import time
 from functools import partial
 from itertools import count
+from pathlib import Path
 from threading import Event, Thread
 from unittest.mock import patch
 
@@ -274,6 +275,11 @@ def test_old_snapshots_of_a_run_expire(site):
     store = GraphStore(site.spark, site.output, indicators=(), keep_snapshots=2)
     start_landing(site.lines(), store.publish, site.checkpoint, FILE_BY_FILE).awaitTermination()
     assert rows(store.summaries()) == [(1, 3, 2), (2, 3, 2)]
+    site.land(event(3))
+    store = GraphStore(site.spark, site.output, indicators=(), keep_snapshots=1)
+    start_landing(site.lines(), store.publish, site.checkpoint, FILE_BY_FILE).awaitTermination()
+    assert rows(store.summaries()) == [(3, 3, 2)]
+    assert len(list(Path(site.output).glob("retired/*/_SUCCESS"))) == 2 * 2
 
 
 def test_open_minutes_wait_in_the_checkpoint_for_the_next_run(site):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketweave.model import LONG, TEXT, TIME, schema_of
 from marketweave.plans import dashboard, graph, landing, metrics
+from marketweave.sources import incremental
 from marketweave.sources.incremental import DistinctTable, MergedTable
 from marketweave.sources.locations import Location
 from marketweave.sources.scratch import WorkingTable, materialize, scratch_scope, shared_root
@@ -67,6 +68,17 @@ def test_a_merged_table_stays_in_few_parts_and_ignores_replays(spark, tmp_path):
     assert parts == {"batch_id=3", "batch_id=5", "batch_id=6"}
 
 
+def test_superseded_parts_of_an_earlier_run_are_retired(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "_READABLE_STATES", 1)
+    for run in ([0], [1, 2, 3]):
+        table = MergedTable(spark, tmp_path, COUNTS, add_up)
+        for batch_id in run:
+            table.upsert(frame(spark, [("all", 1)], COUNTS), batch_id)
+    assert rows(table.read()) == [("all", 4)]
+    assert os.listdir(tmp_path / "rows") == ["batch_id=3"]
+    assert len(list(tmp_path.glob("retired/rows-0-*/_SUCCESS"))) == 1
+
+
 def test_a_merged_table_refuses_batches_out_of_order(spark, tmp_path):
     table = MergedTable(spark, tmp_path, COUNTS, add_up)
     table.upsert(frame(spark, [("a", 1)], COUNTS), 5)
