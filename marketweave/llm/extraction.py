@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from marketweave.functions.columns import present
 from marketweave.llm.crf import ChainModel, fit_chain_model
 from marketweave.llm.html_blocks import HEADINGS, Block, Element, leaf_blocks
+from marketweave.llm.sampling import sample_rows
 from marketweave.llm.tasks import map_batches, per_text, share
 
 _CONTENT = "role:content"
@@ -191,7 +192,7 @@ def fit_extractor(labelled: DataFrame, max_pages: int = 1_000) -> ChainModel:
                 yield pa.RecordBatch.from_pylist(chains)
 
     usable = labelled.select("html", "main_text").where(present("html", "main_text"))
-    drawn = usable.orderBy(F.xxhash64("html", "main_text")).limit(max_pages)
+    drawn = sample_rows(usable, "html", max_pages)
     chains = map_batches(drawn, describe, "features array<array<string>>, labels array<boolean>")
     sample = chains.limit(max_pages).toArrow().to_pydict()
     return fit_chain_model(sample["features"], sample["labels"])

@@ -128,7 +128,8 @@ class _BlockParser(HTMLParser):
             self._close(*_IMPLIED_ENDS[tag])
         if tag == "br":
             self.handle_data(" ")
-        if tag not in _VOID:
+        # The head's end tag is optional, and all that belongs in it is hidden by its own tag.
+        if tag not in _VOID and tag != "head":
             self._depths.setdefault(tag, []).append(len(self._open))
             self._open.append(_child(self._open[-1], tag, dict(attributes)))
 

@@ -38,15 +38,21 @@ def stored_token_ids(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often to take each document so that small domains gain weight and the size stays."""
+def mixing_rates(
+    spark: SparkSession,
+    data_dir: str,
+    label: str = DOMAIN_LABEL,
+    mixture: mixing.Mixture = mixing.Mixture(),
+) -> DataFrame:
+    """How often to take each document; by default, small domains gain and the size stays.
+
+    A document's ``posterior`` lists the values of ``label`` in ascending order.
+    """
     documents = read_table(spark, data_dir, "documents")
-    classifier = mixing.fit_domain_classifier(documents, DOMAIN_LABEL, default_vocabulary())
+    classifier = mixing.fit_domain_classifier(documents, label, default_vocabulary())
     classified = mixing.with_posteriors(spread(documents), classifier)
     narrow = classified.select("doc_id", "source", "n_tokens", "posterior")
-    planned = mixing.plan_mixture(narrow, classifier.domains)
-    membership = F.array_max("posterior").alias("membership")
-    return planned.select("doc_id", "source", "domain", membership, "n_tokens", "rate", "copies")
+    return mixing.plan_mixture(narrow, classifier.domains, mixture)
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from marketweave.functions.columns import present
 from marketweave.llm.boosting import Forest, fit_forest
-from marketweave.llm.columns import uniform, with_fields
+from marketweave.llm.columns import with_fields
+from marketweave.llm.sampling import sample_rows
 from marketweave.llm.tasks import per_text, share, struct_of
 from marketweave.llm.words import Ragged, flattened, split_words, utf8_bytes
+from marketweave.sources.scratch import materialize
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -115,8 +117,8 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, max_labels: int =
     """
     usable = labels.where(present("doc_id", "quality")).groupBy("doc_id")
     known = usable.agg(F.min(F.col("quality").cast("int") > 0).alias("good"))
-    available = known.join(documents.select("doc_id").distinct(), "doc_id")
-    drawn = available.orderBy(uniform("quality labels", "doc_id")).limit(max_labels)
+    available = materialize(known.join(documents.select("doc_id").distinct(), "doc_id"), "labels")
+    drawn = sample_rows(available, "doc_id", max_labels)
     examples = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     measured = per_text(
         documents.sparkSession, lambda texts: struct_of(**text_statistics(texts)), _long_fields()

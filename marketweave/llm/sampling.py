@@ -1,4 +1,4 @@
-"""Bounded, repeatable samples of labelled texts, on which the classifiers are fitted."""
+"""Bounded, repeatable samples of labelled rows, on which the models are fitted."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,13 @@ def excerpt(chars: int) -> Column:
     return F.substring("text", start.cast("int"), chars)
 
 
+def sample_rows(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most ``size`` rows, drawn by a hash of ``key``; all if there are no more than that."""
+    draw = uniform("training sample", key)
+    # Thinning first keeps every task from sending its own first ``size`` rows to the last one.
+    return rows.where(draw * rows.count() < 1.2 * size + 20).orderBy(draw, key).limit(size)
+
+
 def sample_per_label(
     documents: DataFrame, label: Column, text: Column, per_label: int
 ) -> dict[str, list[str]]:

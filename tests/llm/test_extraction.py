@@ -36,8 +36,9 @@ def test_leaf_blocks(html, blocks):
 
 
 def test_blocks_know_their_roles_and_links():
-    html = """<body class="sidebar"><div class="has-sidebar post"><h1>a</h1><p>b <a href=x>cd</a>
-        <div id="readerComments"><article><p>e</p></article></div><p class="shadow">f"""
+    html = """<head><body class="sidebar"><div class="has-sidebar post"><h1>a</h1>
+        <p>b <a href=x>cd</a><div id="readerComments"><article><p>e</p></article></div>
+        <p class="shadow">f"""
     blocks = leaf_blocks(html)
     found = [(b.element.role, b.link_chars, "role:comments" in b.element.ancestry) for b in blocks]
     assert found == [("content", *rest) for rest in [(0, False), (2, False), (0, True), (0, False)]]
