@@ -5,10 +5,10 @@ near in some segment, so each looks up a small Hamming ball around its segments
 whole distance of what it finds. Equal fingerprints are searched for once, however many they are.
 
 A family of near copies crowds a few buckets. Such a bucket is indexed in turn, on the bits that it
-has not fixed, until all buckets are small. That loses no link and bounds the work per lookup.
+has not fixed, and so on. That loses no link and bounds the work per lookup.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from itertools import combinations
 
 import numpy as np
@@ -16,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketweave.functions.columns import record
 from marketweave.functions.frames import union_all
 from marketweave.llm.columns import unused_name
 from marketweave.llm.shingles import shingle_hashes
 from marketweave.llm.tasks import per_text
 from marketweave.operators.components import component_labels
+from marketweave.operators.overlap import tiled_join
 from marketweave.operators.skew import lookup_join
 from marketweave.settings import TILE_ROWS
 from marketweave.sources.scratch import materialize
@@ -30,6 +30,9 @@ BITS = 64
 
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 _BUCKET = ["fixed", "value"]
+# Each level of indexing multiplies the tables. At a distance of 2, this many leave 8 bits free at
+# most, so no bucket stays crowded. One that does at a greater distance is matched in tiles.
+_MOST_TABLES = 200
 
 
 def simhash_texts(texts: pa.Array, shingle_words: int) -> pa.Array:
@@ -61,18 +64,18 @@ def near_links(fingerprints: DataFrame, max_distance: int = 2, segments: int = 2
     """
     if not 0 <= max_distance < BITS // 4 or not 2 <= segments <= BITS // 4:
         raise ValueError("the distance or the number of segments is out of range")
-    # A bucket with no more free bits than the distance cannot be indexed further, and is no larger.
-    capacity = max(TILE_ROWS.of(fingerprints.sparkSession), 1 << max_distance)
+    capacity = TILE_ROWS.of(fingerprints.sparkSession)
     entries, tables = _table_entries(fingerprints, max_distance, segments)
-    settled = []
-    while True:
+    links = []
+    while len(tables) * (max_distance + 1) <= _MOST_TABLES:
         sizes = entries.where(_is_resident()).groupBy(*_BUCKET).count()
-        crowded = materialize(sizes.where(F.col("count") > capacity).drop("count"), "crowded")
+        crowded = materialize(sizes.where(F.col("count") > capacity), "crowded")
         if crowded.isEmpty():
-            return union_all(_verified(part, max_distance) for part in [*settled, entries])
-        settled.append(lookup_join(entries, crowded, _BUCKET, "left_anti"))
-        unsettled = lookup_join(entries, crowded, _BUCKET, "left_semi")
-        entries, tables = _refined(unsettled, tables, max_distance)
+            return union_all([*links, _verified(entries, max_distance, DataFrame.join)])
+        sized, is_small = lookup_join(entries, crowded, _BUCKET, "left"), F.col("count").isNull()
+        links.append(_verified(sized.where(is_small), max_distance, DataFrame.join))
+        entries, tables = _refined(sized.where(~is_small), tables, max_distance)
+    return union_all([*links, _verified(entries, max_distance, tiled_join)])
 
 
 def _signed(mask: int) -> int:
@@ -121,12 +124,12 @@ def _refined(entries: DataFrame, tables: set[int], max_distance: int) -> tuple[D
     return materialize(refined, "buckets"), finer_tables
 
 
-def _verified(entries: DataFrame, max_distance: int) -> DataFrame:
+def _verified(entries: DataFrame, max_distance: int, join: Callable[..., DataFrame]) -> DataFrame:
     lookups = entries.select(*_BUCKET, F.col("simhash").alias("src"), _is_resident().alias("own"))
     table = entries.where(_is_resident()).select(*_BUCKET, F.col("simhash").alias("dst"))
     is_near = F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_distance
     once = ~F.col("own") | (F.col("src") > F.col("dst"))
-    return lookups.join(table, _BUCKET).where(once & is_near).select("src", "dst")
+    return join(lookups, table, _BUCKET).where(once & is_near).select("src", "dst")
 
 
 def _groups(fingerprinted: DataFrame, member: str, max_distance: int) -> DataFrame:
@@ -163,18 +166,15 @@ def drop_near_duplicates(
 
     Among rows with that id, which may be null, their content decides.
     """
-    identity, rest, copy = (unused_name(documents, name) for name in ("identity", "rest", "copy"))
-    doc_id = F.col("doc_id")
-    identified = documents.withColumns(
-        {
-            identity: record(unnamed=doc_id.isNull(), doc_id=doc_id, text=F.xxhash64("text")),
-            rest: F.xxhash64(F.struct("*").dropFields("text").cast("string")),
-        }
-    )
-    fingerprinted = with_simhash(identified.select(identity, "text"), shingle_words)
-    keepers = _groups(fingerprinted, identity, max_distance).select(F.col("first").alias(identity))
-    # Spark keeps the first row of each identity in every task before it shuffles them.
-    among_equals = Window.partitionBy(identity).orderBy(rest)
-    numbered = identified.withColumn(copy, F.row_number().over(among_equals))
-    kept = numbered.where(F.col(copy) == 1).join(keepers.distinct(), identity, "left_semi")
-    return kept.drop(identity, rest, copy)
+    *identity, rest, copy = (unused_name(documents, n) for n in ("id", "content", "rest", "copy"))
+    nulls_last = F.coalesce(F.col("doc_id").cast("long"), F.lit(_mask(range(BITS - 1))))
+    other_columns = F.xxhash64(F.struct("*").dropFields("text").cast("string"))
+    marks = zip([*identity, rest], [nulls_last, F.xxhash64("doc_id", "text"), other_columns])
+    identified = documents.withColumns(dict(marks))
+    members = identified.select(F.struct(*identity).alias("member"), "text")
+    groups = _groups(with_simhash(members, shingle_words), "member", max_distance)
+    # The window and the join share one shuffle, before which each task drops its repeated rows.
+    among_equals = Window.partitionBy(*identity).orderBy(rest)
+    once = identified.withColumn(copy, F.row_number().over(among_equals)).where(F.col(copy) == 1)
+    kept = once.join(groups.select("first.*").distinct(), identity, "left_semi")
+    return kept.drop(*identity, rest, copy)

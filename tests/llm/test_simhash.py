@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketweave.llm import simhash
+from marketweave.session import session_options
+from marketweave.settings import TILE_ROWS
 from tests.llm.corpus import documents, odd_documents, prose, shingle_hashes_of
 from tests.support import frame, rows
 
@@ -30,13 +32,15 @@ def groups_of(values):
 
 
 @pytest.mark.parametrize(("distance", "segments"), [(0, 2), (2, 2), (2, 3), (5, 2)])
-def test_no_link_is_lost_in_crowded_buckets(at_scale, distance, segments):
+def test_no_link_is_lost_in_crowded_buckets(spark, distance, segments):
     chance, values = random.Random(7), {0, -1, -(2**63), 2**63 - 1, 1 << 31, 1 << 32}
     for bits in (range(64), range(32, 42), range(25, 37), range(56, 64)):
         centre = chance.getrandbits(64)
         flips = [chance.sample(bits, chance.randint(0, 4)) for _ in range(90)]
         values |= {(centre ^ sum(1 << bit for bit in flip)) - 2**63 for flip in flips}
-    links = simhash.near_links(frame(at_scale, zip(values), "simhash long"), distance, segments)
+    with session_options(spark, {TILE_ROWS.key: "4"}):
+        table = frame(spark, zip(values), "simhash long").coalesce(2)
+        links = simhash.near_links(table, distance, segments)
     assert set(map(frozenset, rows(links))) == pairs_within(values, distance)
 
 
