@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketweave.functions.columns import present
@@ -50,6 +50,12 @@ def component_labels(
     return _follow(groups, _label_bridges(bridges, max_passes))
 
 
+def start_workers(spark: SparkSession) -> None:
+    """Have a Python worker start now, which takes seconds, and not when the first graph waits."""
+    loop = spark.range(1).selectExpr("string(id) AS src", "string(id) AS dst")
+    component_labels(loop, link_count=1).count()
+
+
 def component_names(links: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
     """Each ``component`` once. This spares the step that hands the names down to all the ids."""
     memberships = _collapse(links)

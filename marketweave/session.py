@@ -58,3 +58,12 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
         running = [pool.submit(copy_context().run, target) for target in targets]
     return [action.result() for action in running]
+
+
+@contextmanager
+def in_background(spark: SparkSession, action: Callable[[], object]) -> Iterator[None]:
+    """Run a Spark action beside a block, and wait for it at the block's end."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(action))
+        yield
+    running.result()

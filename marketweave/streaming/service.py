@@ -7,10 +7,13 @@ from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from marketweave.functions.columns import present
 from marketweave.operators import dashboard
+from marketweave.operators.components import start_workers
 from marketweave.operators.metrics import timeline
+from marketweave.session import in_background
 from marketweave.settings import StreamSettings, WindowSettings
 from marketweave.sources.landing import parse_events, stream_lines
 from marketweave.sources.locations import Location
@@ -104,14 +107,17 @@ def run_service(
     state = {name: f"{checkpoint_dir}/{name}" for name in STREAMS}
     for name in STREAMS:
         check_resumable(spark, f"{output_dir}/{name}", state[name])
-    starters = {
-        "metrics": lambda: start_metrics(
-            events, output.metrics, state["metrics"], settings, windows
-        ),
-        "graph": lambda: start_landing(lines, output.graph.publish, state["graph"], settings),
-    }
+
+    def metrics() -> StreamingQuery:
+        return start_metrics(events, output.metrics, state["metrics"], settings, windows)
+
+    def graph() -> StreamingQuery:
+        return start_landing(lines, output.graph.publish, state["graph"], settings)
+
+    starters = [{"metrics": metrics, "graph": graph}[name] for name in streams]
     chore = retention and Chore(
         partial(retention.apply, spark, input_dir, list(state.values())), retention.every_seconds
     )
-    run_together([starters[name] for name in streams], stop, chore)
+    with in_background(spark, partial(start_workers, spark)):
+        run_together(starters, stop, chore)
     return output
