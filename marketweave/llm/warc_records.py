@@ -11,7 +11,7 @@ _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
 _VERSION_LINE = re.compile(rb"WARC/\d\.\d")
-_FIELD = re.compile(r"\r\n([^:\s]+):[ \t]*(.*(?:\n[ \t].*)*?)(?=\r\n(?![ \t]))")
+_FOLD = re.compile(r"\r\n[ \t]+")
 _WINDOW_BYTES, _FEED_BYTES = 1 << 20, 1 << 13
 # Deflate copies at most this many bytes verbatim before it has to insert a header of its own.
 _LONGEST_VERBATIM_RUN = 0xFFFF
@@ -30,8 +30,9 @@ def message(first_line: str, fields: Mapping[str, object], body: bytes) -> bytes
 def parse_message(data: bytes) -> tuple[dict[str, str], bytes]:
     """The fields, by lower-case name, and the body of a WARC or HTTP message."""
     head, _, body = data.partition(_BLANK_LINE)
-    fields = _FIELD.findall(head.decode(errors="replace") + "\r\n")
-    return {name.lower(): value.strip() for name, value in fields}, body
+    _, *lines = _FOLD.sub(" ", head.decode(errors="replace")).split("\r\n")
+    fields = (line.partition(":") for line in lines)
+    return {name.lower(): value.strip() for name, _, value in fields}, body
 
 
 def encode_record(fields: Mapping[str, object], block: bytes, level: int) -> bytes:
