@@ -21,6 +21,7 @@ import numpy as np
 _KNAPSACK_CELLS = 1 << 14
 # A size is covered in about this many steps, over which its price falls by this exponent.
 _STEPS, _PRICE_FALL = 24, 3.0
+_FULL_ENOUGH = 0.999
 
 
 @dataclass(frozen=True)
@@ -35,10 +36,32 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Run]:
     """Runs of sequences that hold exactly the given number of pieces of each length."""
     if not all(0 < length <= capacity for length in histogram):
         raise ValueError(f"a piece must have from 1 to {capacity} tokens")
-    stock, runs = _Stock(histogram), []
-    if not stock:
-        return runs
-    cells = capacity
+    settled, runs = [], _solve_and_round(histogram, capacity) if histogram else []
+    # The pieces of loosely filled sequences form a smaller program, which gets a finer grid.
+    while True:
+        settled += [run for run in runs if sum(run.lengths) >= _FULL_ENOUGH * capacity]
+        loose = [run for run in runs if sum(run.lengths) < _FULL_ENOUGH * capacity]
+        if sum(run.count * (capacity - sum(run.lengths)) for run in loose) < capacity:
+            return settled + loose
+        runs = _solve_and_round(_pieces_of(loose), capacity)
+        if _sequences(runs) > 0.999 * _sequences(loose):
+            return settled + min(loose, runs, key=_sequences)
+
+
+def _sequences(runs: Sequence[Run]) -> int:
+    return sum(run.count for run in runs)
+
+
+def _pieces_of(runs: Sequence[Run]) -> Counter:
+    pieces = Counter()
+    for run in runs:
+        for length in run.lengths:
+            pieces[length] += run.count
+    return pieces
+
+
+def _solve_and_round(histogram: Mapping[int, int], capacity: int) -> list[Run]:
+    stock, runs, cells = _Stock(histogram), [], capacity
     while len({-(-length * cells // capacity) for length in histogram}) * cells > _KNAPSACK_CELLS:
         cells //= 2
     demand = Counter()
