@@ -2,18 +2,19 @@
 
 import logging
 from collections import deque
-from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from marketweave.functions.frames import union_all
 from marketweave.model import COMPONENTS, DEGREES, EDGES, LONG, VERTICES, schema_of
 from marketweave.operators.components import component_labels, component_sizes, with_components
-from marketweave.operators.graph import Graph, build_vertices, degrees, tagged_edges
+from marketweave.operators.graph import Graph, build_vertices, degrees, graph_size, tagged_edges
 from marketweave.operators.graph_quality import additions
 from marketweave.operators.skew import lookup_join
+from marketweave.session import concurrently
 from marketweave.sources.arrivals import rows_from, unread_files
 from marketweave.sources.snapshots import SnapshotStore
 
@@ -73,32 +74,26 @@ class GraphStore(SnapshotStore):
 
     def _write_tables(self, events: DataFrame, batch_id: int) -> dict[str, int]:
         """Write the graph, derive the indicators from what was written, and return the figures."""
-        graph = {"vertices": build_vertices(events), "edges": tagged_edges(events)}
-        figures = self._write_measured(batch_id, graph, dict.fromkeys(graph, F.count("*")))
-        vertices, edges = (self.table(name, batch_id) for name in graph)
-        indicators = {}
-        if "degrees" in self._indicators:
-            indicators["degrees"] = degrees(edges)
-        if "components" in self._indicators:
-            links = edges.select("src", "dst").union(vertices.select("id", "id"))
-            labels = component_labels(links, link_count=sum(figures.values()))
-            indicators["components"] = with_components(vertices, labels)
-        figures |= self._write_measured(batch_id, indicators, {"degrees": F.max("degree")})
-        if "components" in self._indicators:
-            roots = self.table("components", batch_id).where(F.col("id") == F.col("component"))
-            figures[_FIGURES["components"]] = roots.select("id").distinct().count()
-        return figures
-
-    def _write_measured(
-        self, batch_id: int, tables: Mapping[str, DataFrame], measures: Mapping[str, Column]
-    ) -> dict[str, int]:
-        """``write_all``, with an aggregate of some tables taken as their rows go by."""
-        seen = {name: Observation() for name in tables if name in measures}
-        watched = {
-            name: tables[name].observe(seen[name], measures[name].alias("n")) for name in seen
-        }
-        self.write_all(batch_id, {**tables, **watched})
-        return {_FIGURES[name]: observation.get["n"] or 0 for name, observation in seen.items()}
+        tables = {"vertices": build_vertices(events), "edges": tagged_edges(events)}
+        graph = Graph(**self.write_all(batch_id, tables))
+        # Counts come from the files' footers. In Spark 4.1 an Observation would leave the session
+        # unserializable, and with it every MLlib model that is fitted there later.
+        size = graph_size(graph)
+        writers = {"degrees": self._write_degrees, "components": self._write_components}
+        steps = (partial(writers[name], graph, batch_id) for name in self._indicators)
+        counts, *figures = concurrently(self.spark, size.first, *steps)
+        return counts.asDict() | dict(zip(map(_FIGURES.get, self._indicators), figures))
+
+    def _write_degrees(self, graph: Graph, batch_id: int) -> int:
+        written = self.write("degrees", batch_id, degrees(graph.edges))
+        highest = written.select("degree").orderBy(F.desc("degree")).first()
+        return highest.degree if highest else 0
+
+    def _write_components(self, graph: Graph, batch_id: int) -> int:
+        links = graph.edges.select("src", "dst").union(graph.vertices.select("id", "id"))
+        labels = component_labels(links, link_count=links.count())
+        written = self.write("components", batch_id, with_components(graph.vertices, labels))
+        return written.where(F.col("id") == F.col("component")).select("id").distinct().count()
 
     def summaries(self) -> DataFrame:
         """Per ``batch_id``, the size of its graph and the figures of the indicators it has."""

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketweave.model import LONG, TEXT, TIME, schema_of
-from marketweave.plans import dashboard, graph, landing, metrics
+from marketweave.plans import dashboard, graph, landing, metrics, models
 from marketweave.sources import incremental
 from marketweave.sources.incremental import DistinctTable, MergedTable
 from marketweave.sources.locations import Location
@@ -108,6 +108,11 @@ def test_a_snapshot_records_its_counts_and_any_reader_finds_its_indicators(spark
     assert rows(reader.current_table("degrees")) == []
 
 
+def test_a_session_that_published_a_graph_can_still_apply_models(spark, small_data):
+    graph.history_snapshot(spark, small_data)
+    assert rows(models.purchase_propensity(spark, small_data).select("score"))
+
+
 def test_a_distinct_table_appends_only_unseen_rows(spark, tmp_path):
     schema = schema_of(time=TIME, name=TEXT)
     first = [(at(0), None), (at(0), None), (at(86_400), "a")]
