@@ -6,7 +6,8 @@ logarithm of the reference's length, per byte of the text, estimates the cross-e
 with the lowest wins.
 
 The longest matches come from a suffix automaton of the reference. All of a text is parsed, in
-windows that advance in step, so that one NumPy call serves thousands of them.
+windows that advance in step, so that one NumPy call serves thousands of them. A phrase may run on
+from one window into the next, so the count is that of a single pass over the text.
 """
 
 from dataclasses import dataclass
@@ -27,6 +28,8 @@ UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 _WINDOW_BYTES = 256
+# Parses that start at different places nearly always fall into step within this many bytes.
+_RUN_UP_BYTES = 64
 _SPACE = ord(" ")
 # This byte is never part of UTF-8. It fills a text's last window and leaves an automaton as it is.
 _FILLER = 0xFF
@@ -66,14 +69,37 @@ class Automaton:
         # The 256 bytes count as places too, or a tiny reference would make every phrase cheap.
         return cls(table.ravel(), columns, log2(len(reference) + 256))
 
-    def count_phrases(self, steps: np.ndarray) -> np.ndarray:
-        """The number of phrases in each column of a matrix of bytes."""
+    def count_phrases(self, steps: np.ndarray, continues: np.ndarray) -> np.ndarray:
+        """How many phrases begin in each window, which is a column of a matrix of bytes.
+
+        A window that ``continues`` the one before it starts in the state in which that one ends.
+        The state is guessed from a short run-up, and a window with a wrong guess is parsed again.
+        """
         dead_end = len(self.table) - int(self.columns[_FILLER]) - 1
-        states, phrases = np.full(steps.shape[1], dead_end, np.int32), np.int32(0)
+        fresh = np.full(steps.shape[1], dead_end, np.int32)
+        guesses, _ = self._parse_all(steps[-_RUN_UP_BYTES:], fresh)
+        starts = np.where(continues, np.roll(guesses, 1), fresh)
+        ends, phrases = self._parse_all(steps, starts)
+        for window in np.flatnonzero(continues & (starts != np.roll(ends, 1))).tolist():
+            while window < len(starts) and continues[window] and starts[window] != ends[window - 1]:
+                starts[window] = start = int(ends[window - 1])
+                ends[window], phrases[window] = self._parse_one(steps[:, window], start)
+                window += 1
+        return phrases
+
+    def _parse_all(self, steps: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        phrases = np.zeros_like(states)
         for symbols in steps:
             entries = self.table.take(states + self.columns.take(symbols))
             states, phrases = entries >> 1, phrases + (entries & 1)
-        return phrases
+        return states, phrases
+
+    def _parse_one(self, symbols: np.ndarray, state: int) -> tuple[int, int]:
+        table, phrases = memoryview(self.table), 0
+        for column in self.columns.take(symbols).tobytes():
+            entry = table[state + column]
+            state, phrases = entry >> 1, phrases + (entry & 1)
+        return state, phrases
 
 
 def _suffix_transitions(text: bytes) -> list[dict[int, int]]:
@@ -126,8 +152,10 @@ class LanguageModel:
         filled[np.repeat(np.tile([True, False], len(counts)), runs)] = texts.values
         windows = Ragged(filled.reshape(-1, _WINDOW_BYTES), counts)
         steps = np.ascontiguousarray(windows.values.T)
+        continues = np.diff(windows.owners, prepend=-1) == 0
         bits = [
-            windows.total(a.count_phrases(steps)) * a.phrase_bits for a in self.automata.values()
+            windows.total(automaton.count_phrases(steps, continues)) * automaton.phrase_bits
+            for automaton in self.automata.values()
         ]
         return np.stack(bits, axis=1) / np.maximum(texts.lengths, 1)[:, None]
 

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from marketweave.llm import jobs, language
+from marketweave.llm.words import utf8_bytes
 from tests.llm.corpus import SYLLABLES, documents, odd_documents, prose
 from tests.support import records, rows
 
@@ -27,10 +28,24 @@ def phrases_by_search(text, reference):
 @given(st.text("abc", min_size=1, max_size=40), st.text("abcd", min_size=1, max_size=40))
 def test_phrases_are_the_longest_matches(reference, text):
     steps = np.frombuffer(text.encode() + b"\xff\xff", np.uint8)[:, None]
-    found = language.Automaton.of(reference.encode()).count_phrases(steps)
+    found = language.Automaton.of(reference.encode()).count_phrases(steps, np.array([False]))
     assert found.tolist() == [phrases_by_search(text, reference)]
 
 
+def test_long_texts_are_parsed_as_in_one_pass():
+    chance = random.Random(5)
+    plain = language.normalize(pa.array([prose(chance, words) for words in (400, 1, 60, 900)]))
+    known, *texts = plain.as_binary().to_pylist()
+    reference = known + b"x" * 7
+    # One phrase that spans many windows, and runs whose parses never fall into step.
+    texts += [b"", known, b"x" * 256, b"x" * 257, b"x" * 3000, known[:700] + b"?" + known[300:]]
+    automaton = language.Automaton.of(reference)
+    model = language.LanguageModel({"north": automaton})
+    entropies = model.entropies(utf8_bytes(pa.array([text.decode() for text in texts])))
+    found = entropies[:, 0] * list(map(len, texts)) / automaton.phrase_bits
+    assert found.tolist() == pytest.approx([phrases_by_search(text, reference) for text in texts])
+
+
 def test_normalizing_keeps_only_letters_and_word_ends():
     texts = language.normalize(pa.array(["Ab, 12 CÉ", "", "!x", "y", "  "]))
     assert texts.as_binary().to_pylist() == ["ab cé".encode(), b"", b"x", b"y", b""]
