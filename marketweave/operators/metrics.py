@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DecimalType
 
-from marketweave.functions.columns import is_action, present
+from marketweave.functions.columns import emit, is_action, present, record
 from marketweave.functions.money import (
     cents,
     cents_sum,
@@ -62,13 +62,14 @@ def window_metrics(
     """
     if exact_counts and events.isStreaming:
         raise ValueError("exact distinct counts need a table; a stream can only estimate them")
-    count_distinct = F.count_distinct if exact_counts else F.approx_count_distinct
+    if exact_counts:
+        return _exact_metrics(events, windows, measures)
     aggregates = {
         "action_count": F.count("*"),
         "avg_price": money_mean(F.col("price")),
         "total_value": money_sum(F.col("price")),
-        "unique_users": count_distinct("user_id"),
-        "active_sellers": count_distinct("seller_id"),
+        "unique_users": F.approx_count_distinct("user_id"),
+        "active_sellers": F.approx_count_distinct("seller_id"),
     }
     return flatten_window(
         with_watermark(events, windows)
@@ -77,6 +78,37 @@ def window_metrics(
     )
 
 
+def _exact_metrics(
+    events: DataFrame, windows: WindowSettings, measures: Sequence[str]
+) -> DataFrame:
+    """Reduce the events to one row per group and id, and then count those rows.
+
+    An event and its price are tallied in its user's row. Left to Spark, two distinct counts would
+    put them in a third.
+    """
+    is_user, price, group = F.col("is_user"), F.col("price"), ("product_cat", "action_type")
+    user = record(is_user=True, id=F.col("user_id"), price=price)
+    seller = record(is_user=False, id=F.col("seller_id"), price=None)
+    per_id = (
+        events.select("event_time", *group, emit([user, seller]))
+        .groupBy(sliding_window(windows), *group, "is_user", "id")
+        .agg(
+            F.count_if(is_user).alias("actions"),
+            cents_sum(price).alias("cents"),
+            F.count(cents(price)).alias("priced"),
+        )
+    )
+    aggregates = {
+        "action_count": F.sum("actions"),
+        "avg_price": mean_of_cents(F.sum("cents").cast(TALLIES["cents"].dataType), F.sum("priced")),
+        "total_value": euros(F.sum("cents").cast(TALLIES["cents"].dataType)),
+        "unique_users": F.count_if(is_user & present("id")),
+        "active_sellers": F.count_if(~is_user & present("id")),
+    }
+    named = (aggregates[name].alias(name) for name in measures)
+    return flatten_window(per_id.groupBy("window", *group).agg(*named))
+
+
 def window_tallies(
     events: DataFrame, windows: WindowSettings, measures: Sequence[str] = MEASURES
 ) -> DataFrame:

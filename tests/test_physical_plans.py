@@ -6,8 +6,10 @@ from unittest.mock import patch
 
 import pytest
 
+from marketweave.operators.metrics import window_metrics
 from marketweave.plans import dashboard, graph, market, metrics
 from marketweave.plans.catalog import all_jobs
+from marketweave.plans.inputs import interactions
 from marketweave.sources import tables
 from marketweave.sources.scratch import scratch_scope
 from tests.support import side_by_side
@@ -75,3 +77,8 @@ def test_window_metrics_need_one_shuffle_after_a_partial_aggregate(spark, small_
     plan = plan_of(metrics.activity_metrics(spark, small_data))
     assert plan.count("Exchange") == 1
     assert "partial_count" in plan
+
+
+def test_exact_window_metrics_expand_the_events_to_their_windows_only(spark, small_data):
+    plan = plan_of(window_metrics(interactions(spark, small_data), exact_counts=True))
+    assert (plan.count("Expand"), plan.count("Exchange")) == (1, 2)
