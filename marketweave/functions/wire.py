@@ -27,10 +27,10 @@ _KINDS = {'"': "text", "{": "object", "[": "array", "t": "boolean", "f": "boolea
 
 _ZONE = r"(Z|[+-]\d\d(?::?\d\d)?)"
 _USUAL_INSTANT = rf"^\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?{_ZONE}\z"
-# ISO-8601 also allows leaving out separators, seconds and minutes, and a comma before fractions.
-_CALENDAR_INSTANT = (
-    rf"^(\d{{4}})-?(\d\d)-?(\d\d)T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?{_ZONE}\z"
-)
+# ISO-8601 also allows leaving out separators, seconds and minutes, a comma before fractions, and
+# naming a day by its number in the year or in a week.
+_ANY_DATE = r"\d{4}-?(?:\d\d-?\d\d|\d{3}|W\d\d-?[1-7])"
+_ANY_INSTANT = rf"^{_ANY_DATE}T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?{_ZONE}\z"
 # Drawn when the library is loaded and never written anywhere, so no line can contain it.
 _END_MARK = uuid4().hex
 
@@ -62,11 +62,29 @@ def kind_of(value: Column) -> Column:
 
 
 def parse_instant(text: Column) -> Column:
-    """An ISO-8601 calendar date and time with ``Z`` or an offset; null for anything else."""
-    separated = F.regexp_replace(text, _CALENDAR_INSTANT, "$1-$2-$3T$4:$5:$6.$70$8")
-    spelled_out = F.regexp_replace(separated, ":(?=[:.])", ":00")
+    """An ISO-8601 date and time with ``Z`` or an offset; null for anything else."""
+    day = _calendar_date(F.translate(F.substring_index(text, "T", 1), "-", ""))
+    clock = F.regexp_replace(text, _ANY_INSTANT, "T$1:$2:$3.$40$5")
+    spelled_out = F.concat(day, F.regexp_replace(clock, ":(?=[:.])", ":00"))
     usual = F.when(text.rlike(_USUAL_INSTANT), text)
-    return usual.when(text.rlike(_CALENDAR_INSTANT), spelled_out).try_cast("timestamp")
+    return usual.when(text.rlike(_ANY_INSTANT), spelled_out).try_cast("timestamp")
+
+
+def _calendar_date(basic: Column) -> Column:
+    """``20250329``, ``2025088`` or ``2025W136`` as ``2025-03-29``; null beyond the year's end."""
+    year, day, week, weekday = (
+        F.substring(basic, *place).try_cast("int") for place in [(1, 4), (5, 3), (6, 2), (8, 1)]
+    )
+    eve = F.make_date(year - 1, F.lit(12), F.lit(31))
+    # A week belongs to the year of its Thursday.
+    ordinal, thursday = eve + day, F.next_day(eve, "Thursday") + 7 * (week - 1)
+    by_number = F.when(F.year(ordinal) == year, ordinal)
+    by_week = F.when(F.year(thursday) == year, thursday + (weekday - 4))
+    return (
+        F.when(basic.contains("W"), by_week.cast("string"))
+        .when(F.length(basic) == 7, by_number.cast("string"))
+        .otherwise(F.regexp_replace(basic, r"(\d\d)(\d\d)\z", "-$1-$2"))
+    )
 
 
 def _parse_number(value: Column) -> Column:

@@ -1,6 +1,7 @@
 """Reading and writing JSON Lines. The corrupted lines are made up for these tests."""
 
 import json
+from datetime import UTC, datetime, timedelta
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -54,6 +55,15 @@ def test_times_need_a_zone_and_keep_their_fractions(at_scale):
         "20250329T100136Z": at(96),
         "20250329T1130+0130": at(0),
         "2025-03-29T10:01:36,5Z": at(96.5),
+        "2025-088T10:01:36Z": at(96),
+        "2025088T1130+0130": at(0),
+        "2025-W13-6T10:01:36,5Z": at(96.5),
+        "2025W136T100136Z": at(96),
+        "2025-000T10:00:00Z": None,
+        "2025-366T10:00:00Z": None,
+        "2025-W00-7T10:00:00Z": None,
+        "2025-W53-1T10:00:00Z": None,
+        "2025-W13-8T10:00:00Z": None,
         "20250329T100136": None,
         "2025-03-29T10:00:00": None,
         "2025-03-29 10:00:00Z": None,
@@ -69,6 +79,14 @@ def test_times_need_a_zone_and_keep_their_fractions(at_scale):
     assert {row["user_id"] for row in checked} == {"u1"}
 
 
+def test_week_and_ordinal_dates_hold_around_the_turn_of_any_year(spark):
+    turns = [datetime(year, 1, 1, 12, tzinfo=UTC) for year in range(1999, 2029)]
+    noons = [turn + timedelta(days) for turn in turns for days in range(-5, 6)]
+    forms = ("%G-W%V-%uT12Z", "%Y-%jT12Z")
+    lines = [json_line(event(), timestamp=noon.strftime(form)) for form in forms for noon in noons]
+    assert [row["event_time"] for row in check(spark, lines)] == noons * 2
+
+
 def test_a_price_must_be_a_number_and_spoils_nothing_else(spark):
     prices = [12, 0.1, -1, 1e3, None, "12", "NaN", "", True, [1], {"amount": 1}]
     checked = check(spark, [json_line(event(), price=price) for price in prices])
