@@ -4,12 +4,13 @@ from collections import deque
 from collections.abc import Callable, Iterable
 from datetime import date
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketweave.functions.frames import is_small, union_all
+from marketweave.functions.frames import estimated_bytes, is_small, union_all
 from marketweave.functions.times import utc_day
 from marketweave.sources.locations import Location
 from marketweave.sources.snapshots import SnapshotStore
@@ -17,6 +18,8 @@ from marketweave.sources.tables import empty_table, table_writer
 
 # A superseded part stays on disk for this many batches, so that running readers can finish.
 _READABLE_STATES = 16
+# A day is rewritten once it has more files than this, and they are on average smaller than that.
+_MOST_SMALL_FILES, _SMALL_FILE_BYTES = 64, 4 << 20
 
 
 class _Part(NamedTuple):
@@ -103,13 +106,15 @@ class DistinctTable:
     """An append-only table that holds each row once, partitioned by the UTC day of a time column.
 
     Copies agree in their time, so new rows are only compared with the stored days they fall on.
-    Adding the same rows again, as a replayed batch does, appends nothing.
+    Adding the same rows again, as a replayed batch does, appends nothing. There is one writer.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str) -> None:
         self._folder = Location(spark, path)
+        self._compacted = self._folder / "_compacted"
         self._schema = schema
         self._time = time
+        self._created: set[str] = set()
 
     def days_of(self, rows: DataFrame) -> set[date]:
         """The days on which ``rows`` fall; the calendar bounds their number."""
@@ -117,17 +122,19 @@ class DistinctTable:
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The stored rows of the given days, or of all."""
-        names = set(self._folder.names())
+        compacted = set(self._compacted.names())
+        names = compacted | set(self._folder.names())
         if days is not None:
             names &= {f"day={day}" for day in days}
         if not names:
             return empty_table(self._folder.spark, self._schema)
-        paths = (str(self._folder / name) for name in sorted(names))
-        return self._folder.spark.read.schema(self._schema).parquet(*paths)
+        paths = ((self._compacted if name in compacted else self._folder) / name for name in names)
+        return self._folder.spark.read.schema(self._schema).parquet(*sorted(map(str, paths)))
 
     def add(self, rows: DataFrame, days: Iterable[date] | None = None) -> None:
         """Append the rows that are not stored yet. ``days``, if given, must cover all of them."""
-        rows = rows.select(*self._schema.names)
+        self._put_compacted_in_place()
+        rows, earlier_days = rows.select(*self._schema.names), set(self._folder.names())
         stored = self.read(self.days_of(rows) if days is None else days)
         if is_small(rows) and not is_small(stored):
             # Only the stored rows of the batch's own instants then need to be shuffled.
@@ -142,3 +149,33 @@ class DistinctTable:
         # One file per day and batch, unless it would be a large one.
         sized = unseen.hint("rebalance", "day")
         table_writer(sized).save(str(self._folder), mode="append", partitionBy="day")
+        self._created |= set(self._folder.names()) - earlier_days
+
+    def compact(self, days: Iterable[date]) -> None:
+        """Rewrite those of the days that have many small files. Older scans of them stop working.
+
+        A rewritten day counts from the moment that it is whole, so a crash neither loses nor
+        repeats a row. The folder that it replaces is deleted if this very object made it, and is
+        otherwise kept below ``_retired``.
+        """
+        self._put_compacted_in_place()
+        for day in days:
+            name = f"day={day}"
+            if (files := len((self._folder / name).names())) <= _MOST_SMALL_FILES:
+                continue
+            if estimated_bytes(rows := self.read([day])) < files * _SMALL_FILE_BYTES:
+                draft = (self._compacted / name).new_draft()
+                table_writer(rows.hint("rebalance")).save(str(draft))
+                draft.move_to(self._compacted / name)
+                self._put_compacted_in_place()
+                self._created.add(name)
+
+    def _put_compacted_in_place(self) -> None:
+        for name in self._compacted.names():
+            day = self._folder / name
+            if name in self._created:
+                day.remove()
+            elif day.exists():
+                (retired := self._folder / "_retired").create_folder()
+                day.move_to(retired / f"{name}-{uuid4().hex}")
+            (self._compacted / name).move_to(day)

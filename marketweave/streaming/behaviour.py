@@ -226,6 +226,8 @@ class ConversionLog(LiveTable):
         fresh = materialize(behaviour.likes_and_purchases(batch), "actions")
         shifts = range(-self._horizon_days, self._horizon_days + 1)
         days = {day + timedelta(shift) for day in self._actions.days_of(fresh) for shift in shifts}
+        self._actions.compact(days)
+        self._matches.compact(days)
         earlier = self._actions.read(days)
         matches = self._match(fresh.union(earlier), fresh).union(self._match(fresh, earlier))
         # Whichever of the two a crash leaves undone, a replay finds the same matches again.

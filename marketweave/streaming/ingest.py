@@ -104,7 +104,10 @@ class UniqueEvents(LiveTable):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Append the events of a batch that are not stored yet."""
-        self._table.add(batch.where(present("event_time")))
+        timed = batch.where(present("event_time"))
+        days = self._table.days_of(timed)
+        self._table.compact(days)
+        self._table.add(timed, days)
 
     def read(self) -> DataFrame:
         """The stored events."""

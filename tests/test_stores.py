@@ -1,6 +1,8 @@
 """Published snapshots, merged and distinct tables, plain tables and working folders."""
 
 import os
+from functools import partial
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -123,6 +125,44 @@ def test_a_distinct_table_appends_only_unseen_rows(spark, tmp_path):
     assert rows(stored) == [(at(0), None), (at(0), ""), (at(86_400), "a")]
 
 
+def test_a_distinct_table_keeps_few_files_and_deletes_only_its_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "_MOST_SMALL_FILES", 2)
+    schema, days = schema_of(time=TIME), [at(0).date()]
+    for run in (range(4), range(4, 9)):
+        inherited = {path.name for path in tmp_path.glob("day=*/*.parquet")}
+        table = DistinctTable(spark, tmp_path, schema, "time")
+        for second in run:
+            table.compact(days)
+            table.add(frame(spark, [(at(0),), (at(second),)], schema), days)
+            assert len(list(tmp_path.glob("day=*/*.parquet"))) <= 3
+        assert {path.name for path in tmp_path.glob("_retired/*/*.parquet")} >= inherited
+        assert len(list(tmp_path.glob("_retired/*"))) == (1 if inherited else 0)
+    expected = [(at(second),) for second in range(9)]
+    assert rows(table.read()) == rows(spark.read.parquet(str(tmp_path)).drop("day")) == expected
+
+
+@pytest.mark.parametrize("finished_moves", range(3))
+def test_a_crash_while_compacting_a_day_changes_no_row(
+    spark, tmp_path, monkeypatch, finished_moves
+):
+    monkeypatch.setattr(incremental, "_MOST_SMALL_FILES", 0)
+    schema, moves, move_to = schema_of(time=TIME), count(), Location.move_to
+    restarted = partial(DistinctTable, spark, tmp_path, schema, "time")
+    restarted().add(frame(spark, [(at(0),)], schema))
+
+    def move_until_crash(source, target):
+        if next(moves) == finished_moves:
+            raise OSError("made-up crash")
+        move_to(source, target)
+
+    monkeypatch.setattr(Location, "move_to", move_until_crash)
+    with pytest.raises(OSError, match="made-up crash"):
+        restarted().compact([at(0).date()])
+    assert rows(restarted().read()) == [(at(0),)]
+    restarted().add(frame(spark, [(at(0),), (at(1),)], schema))
+    assert rows(restarted().read()) == [(at(0),), (at(1),)]
+
+
 def test_an_absent_table_is_empty_and_a_corrupt_one_is_an_error(spark, tmp_path):
     figures = dashboard.refresh(spark, str(tmp_path))
     assert rows(figures.select("panel", "value")) == [("kpi", 0)] * 4
