@@ -97,7 +97,10 @@ def _tokenize(
         for part in slices(batch["text"]):
             # A copy, so that the ids do not keep the batch's texts in memory.
             doc_ids = pa.concat_arrays([batch["doc_id"][part]])
-            yield doc_ids, vocabulary.encode(batch["text"][part])
+            ids = vocabulary.encode(batch["text"][part])
+            # Arrow would keep the words' pages, which the coder's NumPy arrays cannot reuse.
+            pa.default_memory_pool().release_unused()
+            yield doc_ids, ids
 
 
 def _gather(
