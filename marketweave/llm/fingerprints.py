@@ -1,8 +1,10 @@
 """Threshold-scaled sketches of documents (Irber et al., "FracMinHash", 2022).
 
-A sketch is the ascending set of all shingle hashes in the lowest ``1 / scale`` of the hash range.
-It grows with its text, and whether a shingle is retained does not depend on the others. So sketches
-merge by union, and a short text's sketch is a subset of that of any long text that quotes it.
+A sketch has the ascending ``hashes`` of all shingles from 0 to its ``threshold``, which is the top
+of the lowest ``1 / scale`` of the hash range. It grows with its text. A text of which that would
+leave too few hashes to go by retains them all, and its threshold is null.
+
+Two sketches are merged and compared at the lower of their thresholds, up to which both are whole.
 """
 
 import numpy as np
@@ -10,34 +12,46 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketweave.llm.columns import unused_name
 from marketweave.llm.shingles import shingle_hashes
-from marketweave.llm.tasks import per_text
+from marketweave.llm.tasks import per_text, struct_of
 from marketweave.llm.words import Ragged
 
+_SKETCH = "threshold long, hashes array<long>"
+# A share that is estimated from this many hashes has a standard error of at most an eighth.
+_FEWEST_HASHES = 16
+
 
-def sketch_texts(texts: pa.Array, scale: int, shingle_words: int) -> pa.Array:
+def sketch_texts(texts: pa.Array, scale: int, shingle_words: int) -> pa.StructArray:
     """The sketch of each whole text."""
-    shingles = shingle_hashes(texts, shingle_words)
-    retained = shingles.values < (1 << 64) // scale
+    shingles, threshold = shingle_hashes(texts, shingle_words), (1 << 64) // scale - 1
+    is_low = shingles.values <= threshold
+    is_exact = (_distinct(shingles, is_low).lengths < _FEWEST_HASHES) | (scale == 1)
+    thresholds = np.full(len(texts), threshold, np.uint64).astype(np.int64)
+    hashes = _distinct(shingles, is_low | is_exact[shingles.owners])
+    return struct_of(threshold=pa.array(thresholds, mask=is_exact), hashes=hashes.as_lists())
+
+
+def _distinct(shingles: Ragged, retained: np.ndarray) -> Ragged:
     hashes, owners = shingles.values[retained].astype(np.int64), shingles.owners[retained]
     order = np.lexsort((hashes, owners))
     hashes, owners = hashes[order], owners[order]
     is_new = (np.diff(hashes, prepend=-1) != 0) | (np.diff(owners, prepend=-1) != 0)
-    return Ragged(hashes[is_new], np.bincount(owners[is_new], minlength=len(texts))).as_lists()
+    return Ragged(hashes[is_new], np.bincount(owners[is_new], minlength=len(shingles.lengths)))
 
 
 def sketch(
     spark: SparkSession, text: str = "text", scale: int = 8, shingle_words: int = 5
 ) -> Column:
-    """The sketch of the column ``text``, as an array of longs.
+    """The sketch of the column ``text``, with the hashes as signed longs.
 
-    Texts with the same words, apart from the case of A to Z, have the same sketch. That of a null
-    or empty text is empty, and that of a text with only a few times ``scale`` words may be. A long
-    text's sketch is not capped.
+    Texts with the same words, apart from the case of A to Z, have the same sketch. It is exact if
+    fewer than 16 distinct hashes are within the threshold, or if ``scale`` is 1. So only a null
+    text or one without words has no hashes. A long text's sketch is not capped.
     """
-    if scale < 2:
-        raise ValueError("the scale must be at least 2")
-    return per_text(spark, lambda t: sketch_texts(t, scale, shingle_words), "array<long>", text)
+    if scale < 1:
+        raise ValueError("the scale must be at least 1")
+    return per_text(spark, lambda t: sketch_texts(t, scale, shingle_words), _SKETCH, text)
 
 
 def with_sketch(documents: DataFrame, scale: int = 8, shingle_words: int = 5) -> DataFrame:
@@ -47,40 +61,84 @@ def with_sketch(documents: DataFrame, scale: int = 8, shingle_words: int = 5) ->
     )
 
 
+def _lower_threshold(first: Column, second: Column) -> Column:
+    return F.least(first["threshold"], second["threshold"])
+
+
+def _is_finer(first: Column, second: Column) -> Column:
+    return ~first["threshold"].eqNullSafe(_lower_threshold(first, second))
+
+
+def _comparable(first: Column, second: Column) -> tuple[Column, Column]:
+    """The hashes of both sketches at the lower of their thresholds."""
+
+    def cut(own: Column, other: Column) -> Column:
+        within = F.filter(own["hashes"], lambda value: value.between(0, other["threshold"]))
+        return F.when(_is_finer(own, other), within).otherwise(own["hashes"])
+
+    return cut(first, second), cut(second, first)
+
+
 def merge(first: Column, second: Column) -> Column:
     """The sketch of the shingles of both texts."""
-    return F.sort_array(F.array_union(first, second))
+    hashes = F.sort_array(F.array_union(*_comparable(first, second)))
+    return F.struct(_lower_threshold(first, second).alias("threshold"), hashes.alias("hashes"))
 
 
 def merge_groups(rows: DataFrame, *group: str) -> DataFrame:
-    """The merged ``sketch`` of each group, with a row per ``hash`` as it may be of any size."""
-    return rows.select(*group, F.explode("sketch").alias("hash")).distinct()
-
+    """The merged ``sketch`` of each group, with a row per ``hash`` as it may be of any size.
 
-def _shared(first: Column, second: Column) -> Column:
-    return F.size(F.array_intersect(first, second))
+    Each row has the group's ``threshold``, which is the lowest of its members'.
+    """
+    keyed = rows.select(F.struct(*group).alias("key"), "sketch.*")
+    lowest = keyed.groupBy("key").agg(F.min("threshold").alias("threshold"))
+    hashes = keyed.select("key", F.explode("hashes").alias("hash")).join(lowest, "key")
+    within = F.col("threshold").isNull() | F.col("hash").between(0, F.col("threshold"))
+    return hashes.where(within).select("key.*", "threshold", "hash").distinct()
 
 
 def containment(part: Column, whole: Column) -> Column:
     """The estimated share of one text's shingles that another has, however unequal their sizes.
 
-    An empty sketch is no evidence of anything: it gives 1 with another empty one, else 0.
+    A text without words gives 1 with another such text, else 0. The result is null if ``part`` has
+    no hash within the threshold of ``whole``: only the text can tell then, by ``with_containment``.
+    """
+    own, other = _comparable(part, whole)
+    share = F.try_divide(F.size(F.array_intersect(own, other)), F.size(own))
+    of_wordless = (F.size(whole["hashes"]) == 0).cast("double")
+    return F.when(F.size(part["hashes"]) == 0, of_wordless).otherwise(share)
+
+
+def with_containment(
+    pairs: DataFrame, part: Column, whole: Column, text: str, shingle_words: int = 5
+) -> DataFrame:
+    """Add the ``containment`` of the sketch ``part`` in the ``text`` whose sketch is ``whole``.
+
+    Where ``whole`` has the lower threshold, its text is hashed again in full. So every hash of
+    ``part`` counts, and the result is never null, and exact if ``part`` is.
     """
-    of_empty = (F.size(whole) == 0).cast("double")
-    return F.coalesce(F.try_divide(_shared(part, whole), F.size(part)), of_empty)
+    name, is_finer = unused_name(pairs, "whole"), _is_finer(part, whole)
+    needed = pairs.withColumn(name, F.when(is_finer, F.col(text)))
+    hashed = needed.withColumn(name, sketch(pairs.sparkSession, name, 1, shingle_words))
+    share = F.when(is_finer, containment(part, F.col(name))).otherwise(containment(part, whole))
+    return hashed.withColumn("containment", share).drop(name)
 
 
 def resemblance(first: Column, second: Column) -> Column:
-    """The estimated Jaccard similarity of two texts' shingles; 1 only for equal sketches."""
-    both = F.size(first) + F.size(second)
-    return F.coalesce(F.try_divide(both, both - _shared(first, second)) - 1, F.lit(1.0))
+    """The Jaccard similarity of two texts' shingles; 1 if neither text has a word.
+
+    It is exact if both sketches are, and else estimated from at least 16 hashes.
+    """
+    own, other = _comparable(first, second)
+    both, shared = F.size(own) + F.size(other), F.size(F.array_intersect(own, other))
+    return F.coalesce(F.try_divide(both, both - shared) - 1, F.lit(1.0))
 
 
-def as_text(hashes: Column) -> Column:
-    """A sketch as a JSON array, for storing and comparing as a string."""
-    return F.to_json(hashes)
+def as_text(sketched: Column) -> Column:
+    """A sketch as a JSON object, for storing and comparing as a string."""
+    return F.to_json(sketched, {"ignoreNullFields": "false"})
 
 
 def from_text(text: Column) -> Column:
     """The inverse of ``as_text``."""
-    return F.from_json(text, "array<long>")
+    return F.from_json(text, _SKETCH)

@@ -71,5 +71,12 @@ def shingle_hashes_of(text, width):
     return [xxh64_intdigest(b" ".join(words[at : at + width]), 42) for at in starts]
 
 
+def sketch_of(text):
+    hashes = set(shingle_hashes_of(text, 5))
+    if len(low := [value for value in hashes if value < 2**61]) >= 16:
+        return {"threshold": 2**61 - 1, "hashes": sorted(low)}
+    return {"threshold": None, "hashes": sorted(value - (value >> 63 << 64) for value in hashes)}
+
+
 def id_list(packed):
     return np.frombuffer(packed, "<u4").tolist()

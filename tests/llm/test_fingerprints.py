@@ -1,4 +1,4 @@
-"""Sketches hold exactly the small hashes, merge by union and estimate containment."""
+"""Sketches hold the small hashes or all of a short text's, merge and estimate containment."""
 
 import random
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketweave.llm import fingerprints
 from marketweave.llm.shingles import shingle_hashes
-from tests.llm.corpus import documents, odd_documents, prose, shingle_hashes_of
+from tests.llm.corpus import documents, odd_documents, prose, shingle_hashes_of, sketch_of
 from tests.support import frame, records, rows
 
 
@@ -28,8 +28,11 @@ def test_sketches_of_odd_rows(spark):
     restored = fingerprints.from_text(fingerprints.as_text(F.col("sketch")))
     found = records(sketched.withColumn("restored", restored))
     assert len(found) == len(odd_documents())
-    assert all(row["sketch"] == row["restored"] == sketched_plainly(row["text"]) for row in found)
-    merged = {(row["lang"], value) for row in found for value in row["sketch"]}
+    assert all(row["sketch"] == row["restored"] == sketch_of(row["text"]) for row in found)
+    # Only the unlabelled texts are all short.
+    merged = {(None, None, n) for row in found if not row["lang"] for n in row["sketch"]["hashes"]}
+    for row in filter(lambda row: row["lang"], found):
+        merged |= {(row["lang"], 2**61 - 1, value) for value in sketched_plainly(row["text"])}
     assert set(rows(fingerprints.merge_groups(sketched, "lang"))) == merged
     assert rows(fingerprints.with_sketch(documents(spark, []))) == []
 
@@ -48,4 +51,37 @@ def test_estimates_between_very_unequal_texts(spark):
     _, contained, alike, merged = zip(*rows(compared))
     assert contained == (1, pytest.approx(0.5, abs=0.1), 0, 1, 0)
     assert alike == (pytest.approx(0.01, abs=0.003), pytest.approx(0.01, abs=0.003), 0, 1, 0)
-    assert merged[2] == sorted(sketched_plainly(other) + sketched_plainly(book))
+    assert merged[2]["hashes"] == sorted(sketched_plainly(other) + sketched_plainly(book))
+    assert merged[3:] == (sketch_of(""), sketch_of(book))
+
+
+def sketched_pairs(spark, pairs):
+    numbered = [(n, *pair) for n, pair in enumerate(pairs)]
+    table = frame(spark, numbered, "n int, part string, whole string")
+    return table.withColumns(
+        {"a": fingerprints.sketch(spark, "part"), "b": fingerprints.sketch(spark, "whole")}
+    )
+
+
+def test_short_and_repetitive_texts_are_compared_exactly(spark):
+    chance = random.Random(7)
+    texts = [prose(chance, words) for words in range(1, 30)] + ["la mi " * 300, "so te " * 300]
+    pairs = [*zip(texts, texts[1:]), *((text, f"{text} dor vik") for text in texts)]
+    a, b = F.col("a"), F.col("b")
+    measures = fingerprints.resemblance(a, b), fingerprints.containment(a, b)
+    for n, *found in rows(sketched_pairs(spark, pairs).select("n", *measures)):
+        own, other = (set(shingle_hashes_of(text, 5)) for text in pairs[n])
+        assert found == pytest.approx([len(own & other) / len(of) for of in (own | other, own)])
+
+
+def test_a_short_quotation_is_found_in_a_long_text(spark):
+    chance = random.Random(8)
+    quotes = [prose(chance, 6, "south") for _ in range(40)]
+    book = " ".join([prose(chance, 2000), *quotes[:20]])
+    table, a, b = sketched_pairs(spark, [(quote, book) for quote in quotes]), F.col("a"), F.col("b")
+    compared = fingerprints.with_containment(table, a, b, "whole")
+    found = rows(compared.select("n", "containment", fingerprints.containment(a, b)))
+    _, exact, stored = zip(*found)
+    assert exact == (1,) * 20 + (0,) * 20
+    assert stored == tuple(n if sketched_plainly(text) else None for n, text in zip(exact, quotes))
+    assert set(stored) == {None, 0, 1}
