@@ -8,9 +8,12 @@ with the lowest wins.
 The longest matches come from a suffix automaton of the reference. All of a text is parsed, in
 windows that advance in step, so that one NumPy call serves thousands of them. A phrase may run on
 from one window into the next, so the count is that of a single pass over the text.
+
+Some language always wins, so each also learns its usual cost from texts outside its reference. A
+text that costs far more, even if each stretch of it may choose its language, is in none of them.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from math import log2
 
 import numpy as np
@@ -35,8 +38,19 @@ _SPACE = ord(" ")
 _FILLER = 0xFF
 # Bytes are far from independent, so a score counts a text as at most this many of them.
 _EVIDENCE_BYTES = 4
-# The cost of a byte that no reference helps to code. This stands for all languages not learned.
-_UNKNOWN_BITS = 8
+# A text that quotes other languages may change between them after every stretch of this length.
+_STRETCH_BYTES = 32
+# At this many bits a byte over the usual cost, a language that was not learned is as likely.
+_UNKNOWN_MARGIN_BITS = 1.25
+# The bits that any text may cost on top, as one name or number weighs heavily in a short one.
+_SLACK_BITS = 64
+# The odds of a language that was not learned count a text as at most this many bytes.
+_UNKNOWN_EVIDENCE_BYTES = 16
+_HELD_OUT_EVERY = 4
+_FEWEST_HELD_OUT = 3
+# The cost of a byte that no reference helps to code. It rules out other scripts even where a text
+# is too short, or a language's sample too small, to go by the usual cost.
+_UNCODED_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -140,24 +154,46 @@ def normalize(texts: pa.Array) -> Ragged:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """An automaton for each language, in the order of their names."""
+    """An automaton for each language, in the order of their names, and its usual bits per byte."""
 
     automata: dict[str, Automaton]
+    usual_bits: dict[str, float] = field(default_factory=dict)
 
     def entropies(self, texts: Ragged) -> np.ndarray:
         """The bits per byte of each normalized text (rows) in each language (columns)."""
-        counts = -(-texts.lengths // _WINDOW_BYTES)
-        runs = np.stack([texts.lengths, counts * _WINDOW_BYTES - texts.lengths], axis=1).ravel()
+        windows, bits = self._window_bits(texts, _WINDOW_BYTES)
+        return np.stack([*map(windows.total, bits)], axis=1) / np.maximum(texts.lengths, 1)[:, None]
+
+    def excess(self, texts: Ragged) -> np.ndarray:
+        """The bits per byte beyond the usual, with each stretch in the language that suits it."""
+        stretches, bits = self._window_bits(texts, _STRETCH_BYTES)
+        sizes = (stretches.values != _FILLER).sum(axis=1)
+        usual = self._usual()[np.argmin(bits, axis=0)] * sizes
+        # Within these bounds, neither a copied nor a foreign passage outweighs most of a text.
+        beyond = np.clip(np.min(bits, axis=0) - usual, 0, 2 * _UNKNOWN_MARGIN_BITS * sizes)
+        return (stretches.total(beyond) - _SLACK_BITS) / np.maximum(texts.lengths, 1)
+
+    def _usual(self) -> np.ndarray:
+        return np.array([self.usual_bits.get(name, _UNCODED_BITS) for name in self.automata])
+
+    def _window_bits(self, texts: Ragged, width: int) -> tuple[Ragged, list[np.ndarray]]:
+        """The texts in windows of ``width`` bytes, and for each language what the windows cost."""
+        counts = -(-texts.lengths // width)
+        runs = np.stack([texts.lengths, counts * width - texts.lengths], axis=1).ravel()
         filled = np.full(runs.sum(), _FILLER, np.uint8)
         filled[np.repeat(np.tile([True, False], len(counts)), runs)] = texts.values
-        windows = Ragged(filled.reshape(-1, _WINDOW_BYTES), counts)
+        windows = Ragged(filled.reshape(-1, width), counts)
         steps = np.ascontiguousarray(windows.values.T)
         continues = np.diff(windows.owners, prepend=-1) == 0
-        bits = [
-            windows.total(automaton.count_phrases(steps, continues)) * automaton.phrase_bits
+        return windows, [
+            automaton.count_phrases(steps, continues) * automaton.phrase_bits
             for automaton in self.automata.values()
         ]
-        return np.stack(bits, axis=1) / np.maximum(texts.lengths, 1)[:, None]
+
+    def copied_shares(self, texts: Ragged) -> np.ndarray:
+        """The share of each text's stretches that lie inside one phrase of a reference."""
+        stretches, bits = self._window_bits(texts, _STRETCH_BYTES)
+        return stretches.total(np.min(bits, axis=0) == 0) / np.maximum(stretches.lengths, 1)
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
         """The ``lang_pred`` and ``score`` of each whole text."""
@@ -167,10 +203,12 @@ class LanguageModel:
             judged = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
             normalized = normalize(texts)
             entropies = self.entropies(normalized)
-            rivals = np.column_stack([entropies, np.full(len(texts), _UNKNOWN_BITS)])
+            rivals = np.column_stack([entropies, np.full(len(texts), _UNCODED_BITS)])
             odds = np.exp2(-rivals * np.minimum(normalized.lengths, _EVIDENCE_BYTES)[:, None])
+            evidence = np.minimum(normalized.lengths, _UNKNOWN_EVIDENCE_BYTES)
+            unknown = np.exp2((self.excess(normalized) - _UNKNOWN_MARGIN_BITS) * evidence)
             winners = np.where(judged, entropies.argmin(axis=1), winners)
-            scores = judged * odds[:, :-1].max(axis=1) / odds.sum(axis=1)
+            scores = judged * odds[:, :-1].max(axis=1) / odds.sum(axis=1) / (1 + unknown)
         return struct_of(lang_pred=names.take(winners), score=scores)
 
 
@@ -184,15 +222,32 @@ def fit_language_model(
 
     A language's reference is up to ``reference_bytes`` of excerpts from about
     ``texts_per_language`` of its texts, drawn by ``doc_id``. Its automaton takes about 250 times
-    that in memory.
+    that in memory. Its usual cost is measured on a quarter of the excerpts, against the others.
+    That takes nine different texts; a language with fewer only rules out other scripts.
     """
-    automata = {}
+    automata, usual_bits = {}, {}
     sample = sample_per_label(labelled, F.col("lang"), excerpt(excerpt_chars), texts_per_language)
     for language, texts in sample.items():
         if lettered := [text for text in texts if any(map(str.isalpha, text))]:
-            reference = normalize(pa.array([" ".join(lettered)])).values[:reference_bytes]
-            automata[language] = Automaton.of(reference.tobytes())
-    return LanguageModel(automata)
+            automata[language] = _automaton_of(lettered, reference_bytes)
+            usual_bits[language] = _held_out_bits(lettered, reference_bytes)
+    return LanguageModel(automata, usual_bits)
+
+
+def _automaton_of(texts: list[str], reference_bytes: int) -> Automaton:
+    return Automaton.of(normalize(pa.array([" ".join(texts)])).values[:reference_bytes].tobytes())
+
+
+def _held_out_bits(texts: list[str], reference_bytes: int) -> float:
+    """The median bits per byte of some of a language's texts, against a reference of the others."""
+    others = [text for number, text in enumerate(texts) if number % _HELD_OUT_EVERY]
+    if not others:
+        return _UNCODED_BITS
+    trial = LanguageModel({"others": _automaton_of(others, reference_bytes)})
+    held_out = normalize(pa.array(texts[::_HELD_OUT_EVERY]))
+    # Near copies of the reference cost next to nothing, and would make new text look foreign.
+    costs = trial.entropies(held_out)[trial.copied_shares(held_out) < 0.25]
+    return float(np.median(costs)) if len(costs) >= _FEWEST_HELD_OUT else _UNCODED_BITS
 
 
 def _identified(documents: DataFrame, model: LanguageModel) -> Column:
@@ -216,8 +271,9 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, unchanged, whose language has a score of at least ``min_score``, which is over 0.
 
-    The default rejects texts in no known language, but keeps one that quotes at length from others.
-    A model that knows no language can only reject the texts without a letter.
+    The default rejects texts that are mostly in no known language, but keeps one that quotes at
+    length from others. Under about 60 bytes, only the script can tell. A model that knows no
+    language can only reject the texts without a letter.
     """
     if not model.automata:
         return documents.where(F.col("text").rlike(_LETTER))

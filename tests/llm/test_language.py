@@ -97,3 +97,25 @@ def test_held_out_documents_are_identified(spark, medium_data):
     right = [row["lang_pred"] == row["lang"] for row in found if row["held_out"]]
     assert len(right) > 250
     assert np.mean(right) > 0.98
+
+
+@pytest.mark.parametrize("near_copies", [0, 60])
+def test_an_unlearned_language_in_a_known_script_is_rejected(spark, near_copies):
+    chance = random.Random(4)
+    copied = prose(chance, 100)
+    labelled = [(prose(chance, 100, lang), lang) for lang in ("north", "south") for _ in range(35)]
+    labelled += [(f"{copied} {prose(chance, 3)}", "north") for _ in range(near_copies)]
+    model = language.fit_language_model(
+        documents(spark, [(n, *row, "web") for n, row in enumerate(labelled)])
+    )
+    # A made-up language with no letter of its own: a learned one, read backwards.
+    unlearned = [prose(chance, words, "south")[::-1] for words in (40, 100, 1000)]
+    clean = [prose(chance, n, lang) for lang in ("north", "south") for n in (1, 5, 40, 1000)]
+    quoting = [
+        " ".join(prose(chance, 10, lang) for lang in ("north", "south") * 8),
+        f"{prose(chance, 200)} {unlearned[1]}",
+        f"{prose(chance, 200)} {prose(chance, 50, 'east')}",
+    ]
+    table = documents(spark, [(0, text, None, None) for text in unlearned + clean + quoting])
+    kept = records(language.keep_identified(table, model))
+    assert sorted(row["text"] for row in kept) == sorted(clean + quoting)
