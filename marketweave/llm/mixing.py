@@ -87,8 +87,8 @@ class Mixture:
 
     ``weights`` are the domains' shares of the tokens; a domain that is not named gets none. Without
     them, each domain's size is raised to ``exponent``, which lifts the small ones. ``tokens`` is
-    the size of the result. It defaults to that of the corpus or, if less, to nearly the most that
-    can be had with no document taken more than ``max_rate`` times.
+    the size of the result. It defaults to that of the corpus or, if less, to the most that can
+    be had with no document taken more than ``max_rate`` times.
     """
 
     weights: Mapping[str, float] | None = None
@@ -107,7 +107,7 @@ class Mixture:
         if weights.min() < 0 or weights.sum() == 0:
             raise ValueError("the weights must not be negative or all zero")
         shares = weights / weights.sum()
-        reachable = 0.98 * self.max_rate * (available[shares > 0] / shares[shares > 0]).min()
+        reachable = self.max_rate * (available[shares > 0] / shares[shares > 0]).min()
         return shares * (min(available.sum(), reachable) if self.tokens is None else self.tokens)
 
 

@@ -86,3 +86,22 @@ def test_without_labels_everything_stays_once(spark, vocabulary, table):
     unlabelled = documents(spark, table)
     classifier = mixing.fit_domain_classifier(unlabelled, "lang", vocabulary)
     assert rows(mixing.mix(unlabelled, classifier, Mixture(max_rate=1))) == rows(unlabelled)
+
+
+@pytest.mark.parametrize("label", [None, "north"])
+def test_a_corpus_of_one_domain_loses_no_row(spark, vocabulary, label):
+    chance = random.Random(3)
+    table = documents(spark, [(n, prose(chance, 20), label, "web") for n in range(400)])
+    classifier = mixing.fit_domain_classifier(table, "lang", vocabulary)
+    assert rows(mixing.mix(table, classifier, Mixture(max_rate=1))) == rows(table)
+
+
+@pytest.mark.parametrize("sizes", [(200, 200, 200), (500, 300, 200)])
+def test_the_scarcest_domains_are_taken_whole(spark, sizes):
+    posteriors = np.repeat(np.eye(3), sizes, axis=0).tolist()
+    table = [(n, 70, posterior) for n, posterior in enumerate(posteriors)]
+    table = frame(spark, table, "doc_id long, n_tokens long, posterior array<double>").coalesce(2)
+    planned = records(mixing.plan_mixture(table, DOMAINS, Mixture(max_rate=1)))
+    scarcest = [row for row in planned if sizes[DOMAINS.index(row["domain"])] == 200]
+    assert [row["copies"] for row in scarcest] == [1] * 200 * sizes.count(200)
+    assert totals(planned, "rate") == pytest.approx(70 * 200 * (np.array(sizes) / 200) ** 0.7)

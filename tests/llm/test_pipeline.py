@@ -40,8 +40,8 @@ def test_each_stage_drops_its_own_kind_of_row(spark, tmp_path, tokenize):
     for result, expected in zip(filtered, [clean + foreign + copies, clean + copies, clean]):
         assert Counter(result) == Counter((*row, *CLASHING) for row in expected)
     assert len(set(mixed)) == len(mixed) and set(mixed) < set(filtered[-1])
-    # The small domain is taken at a rate of 0.98, and the large one to 3.5 ** 0.7 times that size.
-    sizes = {"south": pytest.approx(19.6, abs=2), "north": pytest.approx(47.1, abs=9)}
+    # The small domain is taken whole, and the large one to 3.5 ** 0.7 times that size.
+    sizes = {"south": 20, "north": pytest.approx(48.1, abs=9)}
     assert Counter(row[2] for row in mixed) == sizes
     tokens = [(row[0], len(tokenize(row[1]))) for row in mixed]
     assert rows(docs.groupBy("doc_id").sum("length")) == tokens
