@@ -18,6 +18,7 @@ from marketweave.llm.crf import ChainModel, fit_chain_model
 from marketweave.llm.html_blocks import HEADINGS, Block, Element, leaf_blocks
 from marketweave.llm.sampling import sample_rows
 from marketweave.llm.tasks import map_batches, per_text, share
+from marketweave.sources.scratch import materialize
 
 _CONTENT = "role:content"
 # Roles that the name of a whole layout may seem to have, and those that only furniture has.
@@ -30,6 +31,7 @@ _STOCK_PHRASES = re.compile(
 )
 _LONGEST_STOCK_TEXT = 300
 _LONGEST_TRAINING_CHAIN = 200
+_FEWEST_REPEATS = 3
 
 
 def block_features(blocks: Sequence[Block]) -> list[list[str]]:
@@ -172,6 +174,55 @@ def _labels(blocks: Sequence[Block], main_text: str) -> list[bool]:
     return labels
 
 
+def label_pages(pages: DataFrame, max_pages: int = 2_000) -> DataFrame:
+    """The ``html`` and ``main_text`` of those among a random ``max_pages`` that mark their content.
+
+    The main text is what lies in ``article``, or else in ``main``, less furniture: blocks with such
+    a role, and those that most and at least three of the sampled articles of a host share. A page
+    with several articles is left out, as its tags do not say which is its own.
+    """
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marked = [_marked_texts(leaf_blocks(html)) for html in batch["html"].to_pylist()]
+            yield batch.append_column("blocks", pa.array(marked, pa.list_(pa.string())))
+
+    drawn = sample_rows(pages.select("page_id"), "page_id", max_pages)
+    sample = pages.join(F.broadcast(drawn), "page_id", "left_semi").where(present("html"))
+    host = F.lower(F.try_parse_url("url", F.lit("HOST"))).alias("host")
+    sample = sample.select(host, F.make_valid_utf8("html").alias("html"))
+    parsed = map_batches(sample, parse, "host string, html string, blocks array<string>")
+    marked = materialize(parsed.where(F.size("blocks") > 0), "marked-pages")
+    articles = marked.where(present("host")).select("host", "blocks").distinct()
+    sizes = articles.groupBy("host").agg(F.count("*").alias("articles"))
+    blocks = articles.select("host", F.explode(F.array_distinct("blocks")).alias("text"))
+    counted = blocks.groupBy("host", "text").count().join(sizes, "host")
+    repeated = counted.where(f"count >= {_FEWEST_REPEATS} AND 2 * count > articles")
+    furniture = repeated.groupBy("host").agg(F.collect_set("text").alias("furniture"))
+    own = F.filter("blocks", lambda text: ~F.array_contains("furniture", text).eqNullSafe(True))
+    labelled = marked.join(furniture, "host", "left").withColumn("own", own)
+    # An article that is mostly shared is a near copy of others, not a heap of furniture.
+    chars, own_chars = (F.length(F.array_join(name, "")) for name in ("blocks", "own"))
+    text = F.array_join("own", "\n\n").alias("main_text")
+    return labelled.where(2 * own_chars > chars).select("html", text)
+
+
+def _marked_texts(blocks: Sequence[Block]) -> list[str]:
+    plain = [block for block in _unwrapped(blocks) if not _is_furniture(block.element)]
+    for tag in ("article", "main"):
+        if inside := [block for block in plain if tag in block.element.ancestry]:
+            is_single = len({_enclosing(block.element, tag) for block in inside}) == 1
+            return [block.text for block in inside] if is_single else []
+    return []
+
+
+def _enclosing(element: Element, tag: str) -> Element:
+    """The outermost ``tag`` around an element that lies in one."""
+    while tag in element.container.ancestry and element.container is not element:
+        element = element.container
+    return element.holder
+
+
 def fit_extractor(labelled: DataFrame, max_pages: int = 1_000) -> ChainModel:
     """Learn from a random ``max_pages`` rows of ``html`` and its known ``main_text``.
 

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from marketweave.llm.crf import ChainModel, expectations
-from marketweave.llm.extraction import block_features, extract_main_text, fit_extractor
+from marketweave.llm.extraction import block_features, extract_main_text, fit_extractor, label_pages
 from marketweave.llm.html_blocks import leaf_blocks
 from tests.llm.corpus import prose
 from tests.support import frame, rows
@@ -109,3 +109,17 @@ def test_nothing_learned_extracts_nothing(spark):
     assert rows(extract_main_text(frame(spark, [], PAGES), model)) == []
     table = frame(spark, [(1, "<article><p>text", None, None)], PAGES)
     assert rows(extract_main_text(table, model).select("text")) == [("",)]
+
+
+def test_labels_come_from_the_markup_and_from_what_a_host_repeats(spark):
+    def page(text):
+        return f"<nav>Home</nav><main><article><div><p>{text}</div><p>Visit us</article></main>"
+
+    texts = [f"Made-up article number {n}" for n in range(5)]
+    pages = [("https://a.example/x", page(text)) for text in texts[:3]]
+    pages += [("https://b.example/x", page(texts[3]))] * 3 + [("no address", page(texts[4]))]
+    pages += [(None, html) for html in (None, "<p>Unmarked", "<article>A</article><article>B")]
+    table = [(n, *row) for n, row in enumerate(pages)]
+    labelled = label_pages(frame(spark, table, "page_id long, url string, html string"))
+    expected = texts[:3] + [f"{texts[n]}\n\nVisit us" for n in (3, 3, 3, 4)]
+    assert [text for _, text in rows(labelled)] == expected
