@@ -38,10 +38,11 @@ class Location:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
-    def uri(self) -> str:
+    def uri(self, ascii_only: bool = True) -> str:
         """This path with the scheme and host that the session would give it."""
         system, path = self._resolve()
-        return system.makeQualified(path).toUri().toASCIIString()
+        qualified = system.makeQualified(path).toUri()
+        return qualified.toASCIIString() if ascii_only else qualified.toString()
 
     def is_local(self) -> bool:
         """Whether this path lies on a disk of this machine."""

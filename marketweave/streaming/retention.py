@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketweave.model import LONG, TEXT, schema_of
-from marketweave.sources.locations import Location, move_all
+from marketweave.sources.folders import list_below, move_below
+from marketweave.sources.locations import Location
+from marketweave.sources.scratch import materialize, scratch_scope
 from marketweave.sources.tables import empty_table
 
 KEPT_FILES = 300
@@ -36,20 +38,16 @@ class Retention:
         landing, archive = Location(spark, landing_dir), Location(spark, self.archive_dir)
         if f"{archive.uri()}/".startswith(f"{landing.uri()}/"):
             raise ValueError("the archive cannot lie in the landing folder, where it would be read")
-        landed = [file for file in landing.walk() if file.name.endswith(".json")]
-        landed.sort(key=lambda file: (file.modified_millis, file.name), reverse=True)
-        older = landed[self.keep_files :]
-        if not older:
-            return 0
-        due = spark.createDataFrame(older, "name string, path string, timestamp long")
-        due = due.withColumn("path", _plain_uri("path"))
-        for checkpoint_dir in checkpoint_dirs:
-            due = due.join(committed_files(spark, checkpoint_dir), _SOURCE_LOG.names, "left_semi")
-        names = [row.name for row in due.collect() if not (archive / row.name).exists()]
-        for folder in {name.rpartition("/")[0] for name in names}:
-            (archive / folder).create_folder()
-        move_all((landing / name, archive / name) for name in names)
-        return len(names)
+        with scratch_scope():
+            landed = materialize(list_below(landing, ".json"), "landed")
+            newest = landed.orderBy(F.desc("timestamp"), F.desc("name")).limit(self.keep_files)
+            root = _decoded(_plain_uri(F.lit(f"{landing.uri(ascii_only=False)}/")))
+            due = landed.join(newest, "name", "left_anti")
+            due = due.withColumn("path", F.concat(root, "name"))
+            for checkpoint_dir in checkpoint_dirs:
+                read = committed_files(spark, checkpoint_dir).withColumn("path", _decoded("path"))
+                due = due.join(read, _SOURCE_LOG.names, "left_semi")
+            return move_below(due, landing, archive)
 
 
 def committed_files(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
@@ -70,5 +68,10 @@ def committed_files(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
     return spark.read.schema(_SOURCE_LOG).json(paths).withColumn("path", _plain_uri("path"))
 
 
-def _plain_uri(name: str) -> Column:
-    return F.regexp_replace(name, "^([^:/]+):/+", "$1:/")
+def _plain_uri(uri: Column | str) -> Column:
+    return F.regexp_replace(uri, "^([^:/]+):/+", "$1:/")
+
+
+def _decoded(uri: Column | str) -> Column:
+    # In a path, a plus sign stands for itself and not for a space.
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

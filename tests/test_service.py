@@ -18,6 +18,7 @@ from marketweave.plans import metric_streams
 from marketweave.session import session_options
 from marketweave.settings import StreamSettings, WindowSettings
 from marketweave.sources.landing import list_files, parse_events, stream_lines
+from marketweave.sources.locations import Location
 from marketweave.streaming.graph import GraphStore
 from marketweave.streaming.health import HealthMonitor
 from marketweave.streaming.metrics import start_closed_windows, start_metrics
@@ -224,6 +225,40 @@ def test_retention_waits_for_a_lagging_stream_and_loses_no_event(site, tmp_path)
         Retention(str(site.landing / "old")).apply(site.spark, str(site.landing), [])
 
 
+def test_tasks_list_and_move_a_backlog(spark, tmp_path):
+    landing, archive, checkpoint = tmp_path / "in é+", tmp_path / "old", str(tmp_path / "state")
+    names = ["taken.json", "a+b %41.json", "day 1/e\u0301.json", *map("{}.json".format, range(340))]
+    ignored = ["_draft/a.json", ".a.json", "a.json.bak"]
+    for number, name in enumerate(ignored + names):
+        (landing / name).parent.mkdir(exist_ok=True, parents=True)
+        (landing / name).write_text("{}" * (number % 2))
+        os.utime(landing / name, (0, at(number).timestamp() + 0.1234))
+    lines = stream_lines(spark, str(landing), StreamSettings(max_files=None))
+    writer = lines.writeStream.format("noop").trigger(availableNow=True)
+    writer.start(checkpointLocation=checkpoint).awaitTermination()
+    archive.mkdir()
+    (archive / "taken.json").write_text("earlier")
+
+    def below(folder):
+        return {str(path.relative_to(folder)) for path in folder.rglob("*") if path.is_file()}
+
+    retire = partial(Retention(str(archive)).apply, spark, str(landing), [checkpoint])
+    with patch.multiple(Location, walk=None, move_to=None):
+        assert [retire(), retire()] == [42, 0]
+    assert below(archive) == set(names[:-300])
+    assert below(landing) == {"taken.json", *ignored, *names[-300:]}
+    assert (archive / "taken.json").read_text() == "earlier"
+
+
+def test_retention_where_only_hadoop_reaches_the_files(site, tmp_path):
+    for number in range(3):
+        site.land(event(number))
+    retire = partial(Retention(str(tmp_path / "old"), 1).apply, site.spark, str(site.landing), [])
+    with patch.object(Location, "is_local", return_value=False):
+        assert [retire(), retire()] == [2, 0]
+    assert [path.name for path in site.landing.iterdir()] == ["events_2.json"]
+
+
 def test_retention_acts_while_the_service_runs(site, tmp_path):
     site.land(event(0))
     stop, archived, seen_live = Event(), tmp_path / "old/events_0.json", []
