@@ -2,9 +2,12 @@
 
 from collections.abc import Iterable
 from functools import partial, reduce
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketweave.settings import TASK_ROWS
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Spark does not cut a scan finer than the first size. For JSON the second is already worth a task.
@@ -47,6 +50,14 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """The width of a shuffle at which no task has to hold more than about ``TASK_ROWS`` rows.
+
+    Spark sizes tasks by compressed bytes, which say little about the memory that the rows take.
+    """
+    return max(shuffle_width(spark), ceil(row_count / TASK_ROWS.of(spark)))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Before costly work per row, share out an input that is too small to occupy all cores."""
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism

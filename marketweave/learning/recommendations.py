@@ -5,19 +5,27 @@ before or after it. A user's score for a product adds up its transitions from ev
 have seen. Popularity fills the list where those run out.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketweave.functions.columns import present
-from marketweave.functions.frames import shuffle_width, union_all
+from marketweave.functions.columns import present, record
+from marketweave.functions.frames import shuffle_width, tasks_for
 from marketweave.operators.graph import both_ways
 from marketweave.operators.ordering import sum_before, top_per_group, with_running
-from marketweave.operators.skew import lookup_join
+from marketweave.operators.skew import HotKeys, lookup_join
 from marketweave.settings import TILE_ROWS
 from marketweave.sources.scratch import materialize
 
 # Weights are whole numbers of this many parts, so that their sums do not depend on row order.
 _PARTS = 1_000_000
+# A product's confidences add up to 1, so this also bounds the number of its rules.
+_MIN_CONFIDENCE = 0.03
+# The chart of popular products is handed out in pages of this many places.
+_PAGE_PLACES = 32
+# A list of candidates takes about as much memory as this many rows of an aggregation.
+_ROWS_PER_LIST = 4
 
 
 def discoveries(events: DataFrame) -> DataFrame:
@@ -32,7 +40,9 @@ def discoveries(events: DataFrame) -> DataFrame:
     return numbered.drop("first_contact")
 
 
-def transitions(seen: DataFrame, reach: int = 2, min_confidence: float = 0.03) -> DataFrame:
+def transitions(
+    seen: DataFrame, reach: int = 2, min_confidence: float = _MIN_CONFIDENCE
+) -> DataFrame:
     """The rules "whoever comes to this product also comes to that ``neighbour``".
 
     A rule's ``weight`` is its confidence, its share of all transitions of the product. A discovery
@@ -41,7 +51,9 @@ def transitions(seen: DataFrame, reach: int = 2, min_confidence: float = 0.03) -
     """
     following = F.explode(F.sequence(F.col("position") + 1, F.col("position") + reach))
     origins = seen.select("user_id", following.alias("position"), F.col("product_id").alias("src"))
-    links = origins.join(seen.withColumnRenamed("product_id", "dst"), ["user_id", "position"])
+    targets = seen.withColumnRenamed("product_id", "dst")
+    key, tasks = ["user_id", "position"], tasks_for(seen.sparkSession, 2 * reach * seen.count())
+    links = origins.repartition(tasks, *key).join(targets.repartition(tasks, *key), key)
     counts = materialize(both_ways(links).groupBy("id", "neighbour").count(), "transitions")
     totals = counts.groupBy("id").agg(F.sum("count").alias("total"))
     confidence = F.col("count") / F.col("total")
@@ -53,34 +65,64 @@ def transitions(seen: DataFrame, reach: int = 2, min_confidence: float = 0.03) -
     )
 
 
-def _popular_candidates(seen: DataFrame, k: int) -> DataFrame:
-    """For a user who has seen n products, the n + k most popular: enough for k that are new."""
+def _chart(seen: DataFrame) -> DataFrame:
+    """All products from the most popular to the least, as the ``candidates`` of each ``page``."""
     audiences = seen.groupBy("product_id").agg((-F.count("*")).alias("obscurity"))
     chart = with_running(audiences, ["obscurity", "product_id"], place=sum_before(F.lit(1)))
-    chart = chart.select(
-        "place", "product_id", F.floor(_PARTS / 100 / (F.col("place") + 1)).alias("weight")
+    place = F.col("place")
+    candidate = record(product_id=F.col("product_id"), weight=F.floor(_PARTS / 100 / (place + 1)))
+    in_order = F.sort_array(F.collect_list(record(place=place, candidate=candidate)))
+    page = F.floor(place / _PAGE_PLACES).alias("page")
+    return chart.groupBy(page).agg(in_order["candidate"].alias("candidates"))
+
+
+def _candidates(seen: DataFrame, rules: DataFrame, chart: DataFrame, k: int) -> DataFrame:
+    """Short lists of weighted ``candidates`` per user; a product that they know has no weight.
+
+    A user who has seen n products also gets the n + k most popular: enough for k that are new.
+    """
+    tasks = tasks_for(seen.sparkSession, _ROWS_PER_LIST * seen.count())
+    known = F.array(record(product_id=F.col("product_id"), weight=F.lit(None).cast("long")))
+    related = lookup_join(seen, rules, "product_id", "left", tasks=tasks).select(
+        "user_id", F.coalesce(F.concat(known, "candidates"), known).alias("candidates")
     )
-    last = F.col("position") + k
-    places = F.sequence(F.when(F.col("position") == 0, 0).otherwise(last), last)
-    wanted = seen.select("user_id", F.explode(places).alias("place"))
-    return lookup_join(wanted, materialize(chart, "chart"), "place").select(
-        "user_id", "product_id", "weight"
+    needs = seen.groupBy("user_id").agg((F.count("*") + k).alias("places"))
+    pages = F.sequence(F.lit(0), F.floor((F.col("places") - 1) / _PAGE_PLACES))
+    wanted = materialize(needs.withColumn("page", F.explode(pages)), "pages")
+    rest = (F.col("places") - F.col("page") * _PAGE_PLACES).cast("int")
+    popular = lookup_join(wanted, chart, "page", tasks=tasks)
+    return related.union(popular.select("user_id", F.slice("candidates", 1, rest)))
+
+
+def _scores(candidates: DataFrame) -> DataFrame:
+    """The ``score`` of each candidate that is new to its user."""
+    known = F.bool_or(~present("weight")).alias("known")
+    return (
+        candidates.groupBy("user_id", "product_id")
+        .agg((F.sum("weight") / _PARTS).alias("score"), known)
+        .where(~F.col("known"))
     )
 
 
 def recommend(events: DataFrame, k: int = 10) -> DataFrame:
     """For each user, the ``k`` unseen products they are most likely to act on next."""
+    spark = events.sparkSession
     # Every discovery fans out into many candidates, so a crawler's are shared out among the tasks.
-    stretch = F.floor(F.col("position") / TILE_ROWS.of(events.sparkSession))
-    seen = discoveries(events).repartition(shuffle_width(events.sparkSession), "user_id", stretch)
+    stretch = F.floor(F.col("position") / TILE_ROWS.of(spark))
+    seen = discoveries(events).repartition(shuffle_width(spark), "user_id", stretch)
     seen = materialize(seen, "discoveries")
-    model = materialize(transitions(seen), "rules")
-    related = lookup_join(seen, model, "product_id").select("user_id", "neighbour", "weight")
-    scores = (
-        union_all([_popular_candidates(seen, k).union(related), seen])
-        .groupBy("user_id", "product_id")
-        .agg((F.sum("weight") / _PARTS).alias("score"), F.max("position").alias("seen_at"))
-        .where(~present("seen_at"))
-    )
+    rule = record(product_id=F.col("neighbour"), weight=F.col("weight"))
+    rules = transitions(seen).groupBy("product_id").agg(F.collect_list(rule).alias("candidates"))
+    rules, chart = materialize(rules, "rules"), materialize(_chart(seen), "chart")
+    lists_of = partial(_candidates, rules=rules, chart=chart, k=k)
+    tasks = tasks_for(spark, seen.count() * (int(1 / _MIN_CONFIDENCE) + k + 2))
+    crawlers = HotKeys.find(seen, ["user_id"])
+    ordinary, crawled = crawlers.split(seen) if crawlers else (seen, None)
+    # The lists are taken apart after the shuffle, in the task that scores and ranks their user.
+    one_each = "user_id", F.inline("candidates")
+    scores = _scores(lists_of(ordinary).repartition(tasks, "user_id").select(*one_each))
+    if crawlers:
+        shared_out = lists_of(crawled).select(*one_each).repartition(tasks, "user_id", "product_id")
+        scores = scores.union(_scores(shared_out))
     best = top_per_group(scores, ["user_id"], [F.desc("score"), "product_id"], k)
     return best.select("user_id", "rank", "product_id", "score")

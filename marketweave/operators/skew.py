@@ -108,17 +108,22 @@ def lookup_join(
     on: str | Sequence[str],
     how: str = "inner",
     keys_from: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, with a ``lookup`` that has fewer rows per key.
 
     A lookup within the broadcast limit is left to Spark, which then does not shuffle ``rows`` at
     all. Beyond that limit the hot keys of ``rows`` are salted. Finding them takes a pass of its
-    own, for which ``keys_from`` can name a cheaper table with the same keys.
+    own, for which ``keys_from`` can name a cheaper table with the same keys. A join that makes its
+    rows much wider can ask to be shuffled to a number of ``tasks``, whatever the lookup's size.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the replicated rows of the lookup")
     columns = [on] if isinstance(on, str) else list(on)
-    if is_small(lookup):
+    if tasks is None and is_small(lookup):
         return rows.join(lookup, columns, how)
     hot = HotKeys.find(rows if keys_from is None else keys_from, columns)
-    return hot.scatter(rows).join(hot.replicate(lookup), hot.join_columns, how).drop(SALT)
+    left, right = hot.scatter(rows), hot.replicate(lookup)
+    if tasks is not None:
+        left, right = (side.repartition(tasks, *hot.join_columns) for side in (left, right))
+    return left.join(right, hot.join_columns, how).drop(SALT)

@@ -85,3 +85,5 @@ HOT_KEY_ROWS = Limit("spark.marketweave.hotKeyRows", 50_000)
 BLOCK_LINKS = Limit("spark.marketweave.blockLinks", 500_000)
 # Groups are cut into tiles of about this many members before their members are matched.
 TILE_ROWS = Limit("spark.marketweave.tileRows", 256)
+# A task that has to keep its rows in memory, to group or sort them, gets about this many.
+TASK_ROWS = Limit("spark.marketweave.taskRows", 1_000_000)
