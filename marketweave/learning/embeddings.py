@@ -8,39 +8,38 @@ walks, this needs no vocabulary that fits on one machine.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketweave.functions.frames import union_all
 from marketweave.operators.graph import neighbour_pairs, sightings
-from marketweave.operators.propagation import messenger, neighbour_counts
-from marketweave.sources.scratch import WorkingTable, materialize
+from marketweave.operators.neighbour_sums import propagate
 
 
 def embed_vertices(events: DataFrame, dimensions: int = 16, iterations: int = 6) -> DataFrame:
     """A unit-length ``embedding`` for each id and type; the types of one id share it."""
-    # A column per axis, unlike an array, can be summed before the shuffle in generated code.
     axes = [f"x{axis}" for axis in range(dimensions)]
-    pairs = materialize(neighbour_pairs(events), "pairs")
-    start = {axis: F.hash("id", F.lit(axis)) / 2.0**31 for axis in axes}
-    sums = [F.sum(name).alias(name) for name in ["neighbours", *axes]]
-    vectors, stored = neighbour_counts(pairs).withColumns(start), WorkingTable("vectors")
-    with messenger(pairs) as send:
-        for _ in range(iterations):
-            # A hub says little about any one neighbour, so its voice is turned down.
-            voices = _with_length(vectors, axes, "1 / sqrt(neighbours)")
-            heard = union_all([voices, send(voices.drop("neighbours"))])
-            vectors = stored.replace(heard.groupBy("id").agg(*sums))
+
+    def start(vertex: Column) -> Column:
+        return F.array(*(F.hash(vertex, F.lit(axis)) / 2.0**31 for axis in axes))
+
+    def speak(vectors: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+        # A hub says little about any one neighbour, so its voice is turned down.
+        lengths = np.linalg.norm(vectors, axis=0)
+        return vectors * (1 / np.sqrt(neighbours) / np.where(lengths > 0, lengths, 1))
+
+    vectors = propagate(neighbour_pairs(events), iterations, start, speak, listen=np.add)
     vertices = sightings(events).select("id", "type").distinct().join(vectors, "id", "left")
-    unlinked_too = vertices.withColumns({axis: F.coalesce(axis, start[axis]) for axis in axes})
+    unlinked_too = vertices.withColumn("vector", F.coalesce("vector", start(F.col("id"))))
+    by_axis = {axis: F.col("vector")[place] for place, axis in enumerate(axes)}
     embedding = F.array(*(F.rint(F.col(axis) * 1e6) / 1e6 for axis in axes)).alias("embedding")
-    return _with_length(unlinked_too, axes, "1").select("id", "type", embedding)
+    return _unit_length(unlinked_too.withColumns(by_axis), axes).select("id", "type", embedding)
 
 
-def _with_length(vectors: DataFrame, axes: Sequence[str], length: str) -> DataFrame:
-    """Scale each vector to the ``length`` that a SQL expression gives; a zero vector stays one."""
+def _unit_length(vectors: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Scale each vector to the length 1; a zero vector stays one."""
     squares = " + ".join(f"{axis} * {axis}" for axis in axes)
-    scale = F.expr(f"coalesce(try_divide({length}, sqrt({squares})), 0)")
+    scale = F.expr(f"coalesce(try_divide(1, sqrt({squares})), 0)")
     others = (name for name in vectors.columns if name not in axes)
     scaled = (f"{axis} * scale AS {axis}" for axis in axes)
     return vectors.withColumn("scale", scale).selectExpr(*others, *scaled)
