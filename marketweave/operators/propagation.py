@@ -23,6 +23,8 @@ from marketweave.sources.scratch import WorkingTable, materialize
 _ITERATIONS_PER_PLAN = 5
 # An id with more than this many times the neighbours that a core needs is not peeled in a block.
 _SAFE_MULTIPLE = 8
+# One in this many passes of the search for a core peels in blocks.
+_PASSES_PER_BLOCK_PASS = 6
 
 Send = Callable[[DataFrame], DataFrame]
 
@@ -112,33 +114,49 @@ def communities(user_products: DataFrame, iterations: int = 5) -> DataFrame:
 def dense_core(pairs: DataFrame, k: int = 3) -> DataFrame:
     """The k-core of symmetric pairs: the ids that keep ``k`` neighbours when all others are gone.
 
-    Each pass hands the ids that are at risk, with all their pairs, to blocks of bounded size. A
-    block peels them as far as it can on its own, taking every id outside it to stay, and the pairs
-    of the peeled ids are removed. A long chain thus falls in one pass, not in one per link.
+    The pairs are laid out once. In each pass the ids with too few neighbours fall, and only their
+    own pairs are followed to lower the counts of the others. Where that goes on for long, the ids
+    at risk are handed to blocks of bounded size. A block peels them as far as it can on its own,
+    taking every id outside it to stay, so a long chain does not take a pass per link. The margin
+    within which an id is at risk starts narrow and doubles each time.
     """
-    remaining, stored = materialize(pairs, "pairs"), WorkingTable("core")
-    counts = at_first = materialize(neighbour_counts(remaining), "neighbours")
-    while not counts.where(F.col("neighbours") < k).isEmpty():
-        at_risk = counts.where(F.col("neighbours") <= _SAFE_MULTIPLE * k)
-        peeled = materialize(_peel(_in_blocks(remaining, at_risk), k), "peeled")
-        kept = lookup_join(remaining, peeled, "id", "left_anti")
-        kept = lookup_join(kept, peeled.toDF("neighbour"), "neighbour", "left_anti", remaining)
-        remaining = stored.replace(kept)
-        counts = materialize(neighbour_counts(remaining), "neighbours")
-    return counts.withColumnRenamed("neighbours", "core_degree").join(at_first, "id")
-
-
-def _in_blocks(pairs: DataFrame, counts: DataFrame) -> DataFrame:
-    """The pairs of the counted ids, in partitions that keep connected ids together if they can."""
-    ids = counts.select("id")
-    own = lookup_join(pairs, ids, "id", "left_semi")
-    blocks = ceil(counts.agg(F.sum("neighbours")).first()[0] / BLOCK_LINKS.of(pairs.sparkSession))
-    if blocks == 1:
-        return own.repartition(1)
-    own = materialize(own, "at-risk")
-    inner = lookup_join(own, ids.toDF("neighbour"), "neighbour", "left_semi")
-    labels = component_labels(inner.toDF("src", "dst"))
-    labelled = materialize(own.join(labels, "id", "left"), "labelled")
+    pairs, stored = materialize(pairs, "pairs"), WorkingTable("core")
+    degree = F.col("core_degree")
+    counts = neighbour_counts(pairs).select("id", "neighbours", "neighbours")
+    standing = stored.replace(counts.toDF("id", "core_degree", "neighbours"))
+    passes, margin = 0, 1
+    with messenger(pairs) as send:
+        while not (fallen := standing.where(degree < k).select("id")).isEmpty():
+            passes += 1
+            staying = standing.where(degree >= k)
+            if passes % _PASSES_PER_BLOCK_PASS == 0:
+                at_risk = standing.where(degree <= k + margin).select("id", "core_degree")
+                peeled = _peel(_in_blocks(send, at_risk), k)
+                fallen = materialize(fallen.union(peeled).distinct(), "peeled")
+                staying = staying.join(fallen, "id", "left_anti")
+                margin = min(2 * margin, (_SAFE_MULTIPLE - 1) * k)
+            losses = send(fallen).groupBy("id").agg(F.count("*").alias("lost"))
+            lowered = (degree - F.coalesce("lost", F.lit(0))).alias("core_degree")
+            told = staying.join(losses, "id", "left")
+            standing = stored.replace(told.select("id", lowered, "neighbours"))
+    return standing
+
+
+def _in_blocks(send: Send, at_risk: DataFrame) -> DataFrame:
+    """The pairs among the ids at risk, in partitions that keep connected ids together if they can.
+
+    Each pair has the ``core_degree`` of its ``id``.
+    """
+    sent = send(at_risk.select("id", F.col("id").alias("sender"), "core_degree"))
+    own = materialize(sent.toDF("neighbour", "id", "core_degree"), "at-risk")
+    inner = lookup_join(own, at_risk.select("id").toDF("neighbour"), "neighbour", "left_semi")
+    inner = materialize(inner, "inner")
+    blocks = ceil(inner.count() / BLOCK_LINKS.of(at_risk.sparkSession))
+    if blocks <= 1:
+        return inner.repartition(1)
+    links = inner.where(F.col("id") < F.col("neighbour")).select("id", "neighbour")
+    labels = component_labels(links.toDF("src", "dst"))
+    labelled = materialize(inner.join(labels, "id", "left"), "labelled")
     return labelled.repartitionByRange(blocks, "component", "id").drop("component")
 
 
@@ -151,8 +169,10 @@ def _peel(blocks: DataFrame, k: int) -> DataFrame:
         ids = pc.unique(block["id"])
         owners = pc.index_in(block["id"], ids).to_numpy()
         others = pc.index_in(block["neighbour"], ids).fill_null(-1).to_numpy()
-        others, degrees = others[np.argsort(owners)].tolist(), np.bincount(owners)
-        starts, left = [0, *np.cumsum(degrees).tolist()], degrees.tolist()
+        degrees = np.zeros(len(ids), np.int64)
+        degrees[owners] = block["core_degree"].to_numpy()
+        others = others[np.argsort(owners)].tolist()
+        starts, left = [0, *np.cumsum(np.bincount(owners)).tolist()], degrees.tolist()
         fallen = np.flatnonzero(degrees < k).tolist()
         # The list grows as it is walked: an id joins it the moment that it drops below k.
         for gone in fallen:
