@@ -119,6 +119,14 @@ def product_activity(events: DataFrame, windows: WindowSettings = TREND_WINDOWS)
     )
 
 
+def trend_tallies(events: DataFrame, windows: WindowSettings = TREND_WINDOWS) -> DataFrame:
+    """Events keyed by window and product. Merged, they are the ``product_activity``."""
+    counted = _counted(events.where(present("product_id")))
+    return flatten_window(
+        counted.select(sliding_window(windows), "product_id", "action_count", "purchase_count")
+    )
+
+
 def trend_board(activity: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most active products of each window, from their ``product_activity``."""
     board = top_per_group(activity, ["window_start"], [F.desc("action_count"), "product_id"], k)

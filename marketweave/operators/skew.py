@@ -1,14 +1,14 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins and aggregations that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketweave.functions.frames import is_small, shuffle_width
-from marketweave.settings import HOT_KEY_ROWS
+from marketweave.functions.frames import is_small, shuffle_width, tasks_for
+from marketweave.settings import HOT_KEY_ROWS, TASK_ROWS
 from marketweave.sources.scratch import materialize
 
 SALT = "_salt"
@@ -127,3 +127,24 @@ def lookup_join(
     if tasks is not None:
         left, right = (side.repartition(tasks, *hot.join_columns) for side in (left, right))
     return left.join(right, hot.join_columns, how).drop(SALT)
+
+
+def in_bounded_tasks(
+    rows: DataFrame,
+    key: Sequence[str],
+    aggregate: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Apply an ``aggregate`` that groups by at least ``key``, in tasks of bounded memory.
+
+    Left alone, Spark holds all groups of a file split at once, which is most of its rows if keys
+    rarely repeat. Here ordinary keys are first dealt out to as many tasks as the rows call for. Hot
+    keys are few, and are still combined before their shuffle. ``rows`` is read several times.
+    """
+    spark = rows.sparkSession
+    if is_small(rows) or (row_count := rows.count()) <= TASK_ROWS.of(spark):
+        return aggregate(rows)
+    hot, tasks = HotKeys.find(rows, key), tasks_for(spark, row_count)
+    if not hot:
+        return aggregate(rows.repartition(tasks, *key))
+    ordinary, crowded = hot.split(rows)
+    return aggregate(ordinary.repartition(tasks, *key)).unionByName(aggregate(crowded))

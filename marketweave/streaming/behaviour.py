@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marketweave.functions.times import DAY, MICROS_PER_SECOND
 from marketweave.model import EVENTS, LONG, schema_of
 from marketweave.operators import behaviour
-from marketweave.operators.skew import lookup_join
+from marketweave.operators.skew import in_bounded_tasks, lookup_join
 from marketweave.session import concurrently
 from marketweave.settings import StreamSettings, WindowSettings
 from marketweave.sources.incremental import DistinctTable, MergedTable
@@ -32,9 +32,16 @@ def _time_range(rows: DataFrame, start: str, end: str) -> tuple[Column, Column]:
     return tuple(F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
 
 
+def _merge_by(members: list[str], tallies: DataFrame) -> DataFrame:
+    """One tally per window and combination of the columns ``members``."""
+    return in_bounded_tasks(tallies, ["window_start", *members], behaviour.merge_tallies)
+
+
 def _in_groups_of(fresh: DataFrame, member: str, tallies: DataFrame) -> DataFrame:
     """The ``tallies`` whose window and ``member`` also occur in ``fresh``."""
-    groups = materialize(fresh.select("window_start", member).distinct(), "touched")
+    key = ["window_start", member]
+    groups = in_bounded_tasks(fresh.select(*key), key, lambda rows: rows.distinct())
+    groups = materialize(groups, "touched")
     first, last = _time_range(groups, "window_start", "window_start")
     nearby = tallies.where(F.col("window_start").between(first, last))
     return lookup_join(nearby, groups, groups.columns, "left_semi")
@@ -57,7 +64,8 @@ class TrendBoard(LiveTable):
     ) -> None:
         self._windows, self._k = windows, k
         counts = behaviour.product_activity(empty_table(spark, EVENTS), windows)
-        self._counts = MergedTable(spark, f"{root}/counts", counts.schema, behaviour.merge_tallies)
+        add_up = partial(_merge_by, ["product_id"])
+        self._counts = MergedTable(spark, f"{root}/counts", counts.schema, add_up)
         self._leaders = MergedTable(spark, f"{root}/leaders", counts.schema, self._merge)
 
     def _merge(self, counts: DataFrame) -> DataFrame:
@@ -76,12 +84,14 @@ class TrendBoard(LiveTable):
     def _count_in(self, events: DataFrame, batch_id: int) -> None:
         if self._leaders.has_applied(batch_id):
             return
-        fresh = behaviour.product_activity(events, self._windows)
+        fresh = behaviour.trend_tallies(events, self._windows)
         self._counts.upsert(fresh, batch_id)
         if self._leaders.is_new():
-            self.update(self._counts.read(), batch_id)
+            changed = self._counts.read()
         else:
-            self.update(self._counts.read(partial(_in_groups_of, fresh, "product_id")), batch_id)
+            changed = self._counts.read(partial(_in_groups_of, fresh, "product_id"))
+            changed = materialize(changed, "changed")
+        self.update(in_bounded_tasks(changed, ["window_start", "product_id"]), batch_id)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Take in the new totals of the products that a batch changed."""
