@@ -119,9 +119,8 @@ class BurstAlerts(LiveTable):
         self._detect = partial(behaviour.burst_alerts, min_products=min_products)
         tallies = self._tally(empty_table(spark, EVENTS))
         newest = partial(behaviour.highest, measures=("products", "action_count"))
-        self._tallies = MergedTable(
-            spark, f"{root}/tallies", tallies.schema, behaviour.merge_tallies
-        )
+        add_up = partial(_merge_by, ["user_id", "product_id"])
+        self._tallies = MergedTable(spark, f"{root}/tallies", tallies.schema, add_up)
         self._alerts = MergedTable(spark, f"{root}/alerts", self._detect(tallies).schema, newest)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
@@ -134,7 +133,9 @@ class BurstAlerts(LiveTable):
             touched = self._tallies.read()
         else:
             touched = self._tallies.read(partial(_in_groups_of, fresh, "user_id"))
-        self._alerts.upsert(self._detect(touched), batch_id)
+            touched = materialize(touched, "tallies")
+        alerts = in_bounded_tasks(touched, ["window_start", "user_id"], self._detect)
+        self._alerts.upsert(alerts, batch_id)
 
     def read(self) -> DataFrame:
         """The alerts."""

@@ -36,3 +36,11 @@ def test_trends_are_counted_in_small_tasks(spark, backlog, tmp_path):
         found = rows(event_streams.trending_products(spark, backlog, str(tmp_path)))
     assert found == rows(expected)
     assert most_rows_of_a_task(tmp_path / "tables/counts") <= 400
+
+
+def test_bursts_are_counted_in_small_tasks(spark, backlog, tmp_path):
+    tallies = behaviour.merge_tallies(behaviour.burst_tallies(interactions(spark, backlog)))
+    with session_options(spark, SMALL_TASKS):
+        found = rows(event_streams.burst_alerts(spark, backlog, str(tmp_path)))
+    assert found == rows(behaviour.burst_alerts(tallies)) != []
+    assert most_rows_of_a_task(tmp_path / "tables/tallies") <= 400
