@@ -13,14 +13,12 @@ from pyspark.sql import functions as F
 from marketweave.functions.frames import shuffle_width, union_all
 from marketweave.model import PRODUCT, USER
 from marketweave.operators.components import component_labels
-from marketweave.operators.graph import both_ways
+from marketweave.operators.neighbour_sums import propagate
 from marketweave.operators.ordering import most_frequent
 from marketweave.operators.skew import HotKeys, lookup_join
 from marketweave.settings import BLOCK_LINKS
 from marketweave.sources.scratch import WorkingTable, materialize
 
-# How many iterations are chained in one plan before their result is stored.
-_ITERATIONS_PER_PLAN = 5
 # An id with more than this many times the neighbours that a core needs is not peeled in a block.
 _SAFE_MULTIPLE = 8
 # One in this many passes of the search for a core peels in blocks.
@@ -60,31 +58,14 @@ def neighbour_counts(pairs: DataFrame) -> DataFrame:
 
 def pagerank(pairs: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank over symmetric pairs. Every id starts at 1, and the scores keep that mean."""
-    vertices, numbered_pairs = _numbered(materialize(pairs, "pairs"))
-    scores = vertices.select(F.col("number").alias("id"), "neighbours", F.lit(1.0).alias("score"))
-    share = (F.col("score") / F.col("neighbours")).alias("share")
-    neighbours = F.count("*").alias("neighbours")
-    score = (1 - damping + damping * F.sum("share")).alias("score")
-    stored = WorkingTable("pagerank")
-    with messenger(numbered_pairs) as send:
-        for remaining in reversed(range(iterations)):
-            scores = send(scores.select("id", share)).groupBy("id").agg(neighbours, score)
-            if remaining % _ITERATIONS_PER_PLAN == 0:
-                scores = stored.replace(scores)
-    scored = vertices.join(scores.select(F.col("id").alias("number"), "score"), "number")
-    return scored.select("id", "neighbours", "score")
-
-
-def _numbered(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """A ``number`` for each id, and the pairs in those numbers, which join faster than text."""
-    counts = neighbour_counts(pairs).withColumn("number", F.monotonically_increasing_id())
-    # The numbers depend on row order, so they are stored before anything refers to them.
-    vertices = materialize(counts, "numbers")
-    links = pairs.where(F.col("id") < F.col("neighbour"))
-    for end, name in (("id", "src"), ("neighbour", "dst")):
-        numbers = vertices.select("id", "number").toDF(end, name)
-        links = lookup_join(links, numbers, end, keys_from=pairs)
-    return vertices, both_ways(materialize(links.select("src", "dst"), "numbered-links"))
+    scores = propagate(
+        pairs,
+        iterations,
+        start=lambda vertex: F.array(F.lit(1.0)),
+        speak=lambda scores, neighbours: scores / neighbours,
+        listen=lambda shares, heard: 1 - damping + damping * heard,
+    )
+    return scores.select("id", "neighbours", F.col("vector")[0].alias("score"))
 
 
 def communities(user_products: DataFrame, iterations: int = 5) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from marketweave.learning.embeddings import embed_vertices
 from marketweave.operators import graph, neighbour_sums
+from marketweave.operators.propagation import pagerank
 from marketweave.session import session_options
 from marketweave.settings import BLOCK_LINKS
 from tests.support import event, frame, rows
@@ -58,3 +59,15 @@ def test_embeddings_send_far_fewer_vectors_than_there_are_links(markets, ports):
     found = np.array([row[2] for row in rows(embed_vertices(markets))])
     assert found == pytest.approx(unit(vectors), abs=5.1e-7)
     assert 0 < sum(ports) < matrix.sum() / 10
+
+
+def test_pagerank_sends_far_fewer_scores_than_there_are_links(markets, ports, monkeypatch):
+    monkeypatch.setattr(neighbour_sums, "_ITERATIONS_PER_STORE", 12)
+    matrix = adjacency(markets)
+    scores = np.ones(len(matrix))
+    for _ in range(20):
+        scores = 0.15 + 0.85 * matrix @ (scores / matrix.sum(axis=1))
+    found = rows(pagerank(graph.neighbour_pairs(markets)))
+    assert [row[1] for row in found] == matrix.sum(axis=1).tolist()
+    assert [row[2] for row in found] == pytest.approx(scores, rel=1e-12)
+    assert 0 < sum(ports) < matrix.sum() / 10
