@@ -12,12 +12,12 @@ Two steps shrink a graph while keeping what is connected to what:
 They alternate until the links that remain between the merged groups are counted to fit one block.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketweave.functions.columns import present
@@ -67,6 +67,26 @@ def component_names(links: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame
     return memberships.where(is_root).select("component").subtract(absorbed.select("id"))
 
 
+def components_in(links: Column) -> Column:
+    """The number of components of a graph that fits one row, as an array of (``src``, ``dst``).
+
+    A link with one null end only introduces its other end.
+    """
+    find_roots = _root_finder()
+
+    def count(graphs: pa.Array) -> pa.Array:
+        owners = np.repeat(np.arange(len(graphs)), graphs.value_lengths().fill_null(0).to_numpy())
+        src, dst = graphs.flatten().flatten()
+        ends = pa.concat_arrays([pc.coalesce(src, dst), pc.coalesce(dst, src)])
+        owners = np.tile(owners, 2)[ends.is_valid().to_numpy(zero_copy_only=False)]
+        codes = ends.drop_null().dictionary_encode().indices.to_numpy()
+        vertices, places = np.unique(owners << 32 | codes, return_inverse=True)
+        is_root = find_roots(len(vertices), *places.reshape(2, -1)) == np.arange(len(vertices))
+        return pa.array(np.bincount(vertices[is_root] >> 32, minlength=len(graphs)))
+
+    return F.arrow_udf(count, "long")(links)
+
+
 def label_vertices(vertices: DataFrame, links: DataFrame) -> DataFrame:
     """The vertex rows with their ``component``; an id without links is its own."""
     return with_components(vertices, component_labels(links))
@@ -166,24 +186,34 @@ def _follow(groups: DataFrame, labels: DataFrame) -> DataFrame:
     return joined.select("id", F.coalesce("label", "component").alias("component"))
 
 
+def _root_finder() -> Callable[[int, np.ndarray, np.ndarray], np.ndarray]:
+    """A function that gives each of so many numbered vertices the lowest number it reaches."""
+
+    # Nested functions are shipped by value, so executors do not need this package installed.
+    def find_roots(vertices: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+        root = np.arange(vertices)
+        while len(src):
+            np.minimum.at(root, np.maximum(src, dst), np.minimum(src, dst))
+            while not np.array_equal(root, skipped := root[root]):
+                root = skipped
+            apart = root[src] != root[dst]
+            src, dst = root[src[apart]], root[dst[apart]]
+        return root
+
+    return find_roots
+
+
 def _label_blocks(links: DataFrame) -> DataFrame:
     """Label the ids of each block of links with the smallest id they reach inside the block."""
-    block_links = BLOCK_LINKS.of(links.sparkSession)
+    block_links, find_roots = BLOCK_LINKS.of(links.sparkSession), _root_finder()
 
-    # Nested functions are shipped by value, so executors do not need this package installed.
     def label(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         ends = pa.concat_arrays([batch[end] for end in ("src", "dst") for batch in batches])
         encoded = ends.dictionary_encode()
         order = pc.sort_indices(encoded.dictionary).to_numpy()
         ids, place = encoded.dictionary.take(order), np.argsort(order)
         src, dst = place[encoded.indices.to_numpy()].reshape(2, -1)
-        root = np.arange(len(ids))
-        while len(src):
-            np.minimum.at(root, np.maximum(src, dst), np.minimum(src, dst))
-            while not np.array_equal(root, skipped := root[root]):
-                root = skipped
-            apart = root[src] != root[dst]
-            src, dst = root[src[apart]], root[dst[apart]]
+        root = find_roots(len(ids), src, dst)
         return pa.record_batch([ids, ids.take(root)], names=["id", "component"])
 
     def label_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketweave.functions.columns import emit, is_action, present, record
-from marketweave.functions.frames import union_all
+from marketweave.functions.frames import is_small, shuffle_width, tasks_for, union_all
 from marketweave.functions.money import money_sum
 from marketweave.functions.times import period_number
 from marketweave.model import OFFER, PRODUCT, PURCHASE, USER, VERTEX_TYPES
-from marketweave.operators.components import component_labels, component_names, component_sizes
+from marketweave.operators.components import (
+    component_labels,
+    component_names,
+    component_sizes,
+    components_in,
+)
 from marketweave.operators.graph import (
     ID_COLUMNS,
     Graph,
@@ -18,7 +23,7 @@ from marketweave.operators.graph import (
     with_degrees,
 )
 from marketweave.operators.ordering import top_per_group
-from marketweave.operators.skew import lookup_join
+from marketweave.operators.skew import HotKeys, lookup_join
 
 
 def degree_histogram(graph: Graph) -> DataFrame:
@@ -126,8 +131,50 @@ def purchase_networks(events: DataFrame) -> DataFrame:
 
 
 def slot_indicators(events: DataFrame, slot_seconds: int = 5) -> DataFrame:
-    """The size and the number of components of each arrival slot's own graph, all in one job."""
+    """The size and the number of components of each arrival slot's own graph, all in one job.
+
+    The events of an ordinary slot meet in one task. Those of a crowded slot stay spread out.
+    """
     slotted = events.withColumn("slot", period_number("landed_at", slot_seconds))
+    if hot := HotKeys.find(slotted, ["slot"]):
+        ordinary, crowded = hot.split(slotted)
+        indicators = _ordinary_slots(ordinary).unionByName(_crowded_slots(crowded))
+    else:
+        indicators = _ordinary_slots(slotted)
+    slot_start = F.timestamp_seconds(F.col("slot") * slot_seconds)
+    return indicators.withColumn("slot", slot_start).withColumnRenamed("slot", "slot_start")
+
+
+def _ordinary_slots(slotted: DataFrame) -> DataFrame:
+    """The indicators of slots that each fit a task, from a single shuffle of their events."""
+    spark = slotted.sparkSession
+    tasks = shuffle_width(spark) if is_small(slotted) else tasks_for(spark, 2 * slotted.count())
+    users, sellers, products = (
+        F.size(F.collect_set(F.when(vertex["id"].isNotNull(), vertex))).cast("long")
+        for vertex in map(vertex_record, VERTEX_TYPES)
+    )
+    user_links, seller_links = (
+        F.collect_set(record(src=F.col(actor), dst=F.col("product_id")))
+        for actor in ("user_id", "seller_id")
+    )
+    offers = F.filter(seller_links, lambda link: link["src"].isNotNull() & link["dst"].isNotNull())
+    links = F.when(present("slot"), F.concat(user_links, seller_links))
+    return (
+        slotted.repartition(tasks, "slot")
+        .groupBy("slot")
+        .agg(
+            F.count("*").alias("event_count"),
+            (users + sellers + products).alias("vertex_count"),
+            (F.count_if(present("user_id", "product_id")) + F.size(offers)).alias("edge_count"),
+            links.alias("links"),
+        )
+        .withColumn("component_count", components_in(F.col("links")))
+        .drop("links")
+    )
+
+
+def _crowded_slots(slotted: DataFrame) -> DataFrame:
+    """The indicators of slots of any size."""
     # With its slot in front, an id is a different vertex in every slot.
     prefixed = {name: F.concat("slot", F.lit("/"), name) for name in ID_COLUMNS}
     separated = slotted.withColumns(prefixed)
@@ -149,7 +196,7 @@ def slot_indicators(events: DataFrame, slot_seconds: int = 5) -> DataFrame:
     edges = F.when(kind == "action", times).otherwise((kind == OFFER).cast("long"))
     return (
         union_all([facts.groupBy(*facts.columns).count(), components])
-        .groupBy(F.timestamp_seconds(F.col("slot") * slot_seconds).alias("slot_start"))
+        .groupBy("slot")
         .agg(
             F.sum(F.when(kind == "event", times)).alias("event_count"),
             F.count_if(kind.isin(*VERTEX_TYPES)).alias("vertex_count"),
