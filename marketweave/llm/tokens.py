@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import re
 import struct
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from marketweave.llm.words import Ragged, spans, split_words, utf8_bytes
@@ -19,7 +20,8 @@ ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 600_000
 # Latin letters and the marks that may follow them. Such a word needs no general normalization.
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*]*)")
+_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = ".,;:!?#$%&*"
 _PROBE = " It's  12,5\tÉté,\n\n(a) \u0301b\r\n'll\x0b?!\x0c日本 of THE Straße.*&  McAfee?! "
 
 
@@ -55,31 +57,60 @@ class _WordIds(dict):
     """The packed ids of words, worked out when a word is first asked for."""
 
     def __init__(self, tokenizer: Tokenizer, plain_words: bool) -> None:
-        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
+        self._tokenizer, self._model_alone = tokenizer, Tokenizer(tokenizer.model)
         self._plain_words = plain_words
         # How the model spells the accented letters, which a byte-level one does in two signs.
         split = tokenizer.pre_tokenizer and tokenizer.pre_tokenizer.pre_tokenize_str
-        self._spelling = {code: split(chr(code))[0][0] for code in range(0xC0, 0x100) if split}
+        self._spelling = {ord(letter): split(letter)[0][0] for letter in _LETTERS if split}
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode(errors="replace")
-        plain = self._plain_words and _PLAIN_WORD.fullmatch(text)
-        if not plain:
-            packed = _pack(self._tokenizer.encode(text, add_special_tokens=False).ids)
-        elif (stem := plain[1].lower()) == text:
-            spelled = stem if stem.isascii() else stem.translate(self._spelling)
-            packed = _pack([token.id for token in self._merge(spelled)])
-        else:
-            packed = self[stem.encode()] + self[plain[2].encode()]
-        self[word] = packed
+        packed = self[word] = _pack(self._tokenizer.encode(text, add_special_tokens=False).ids)
         return packed
 
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The packed ids of any words."""
+        return pa.array(list(map(self.__getitem__, _as_keys(words))), pa.binary())
+
+    def _merge(self, stems: pa.Array) -> pa.Array:
+        """The packed ids of runs of lower-case letters, from one call of the model."""
+        texts = stems.to_numpy(zero_copy_only=False)
+        spelled = [text if text.isascii() else text.translate(self._spelling) for text in texts]
+        tokens = self._model_alone.encode(spelled, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(tokens.word_ids, np.intp), minlength=len(stems))
+        return Ragged(np.array(tokens.ids, ID_TYPE), lengths).as_binary()
+
+    def _look_up_stems(self, stems: pa.Array) -> pa.Array:
+        """The packed ids of distinct stems, of which only the new ones are merged."""
+        keys = _as_keys(stems)
+        known = pa.array(list(map(self.get, keys)), pa.binary())
+        if not known.null_count:
+            return known
+        new = known.is_null()
+        merged = self._merge(stems.filter(new))
+        self.update(zip(keys[new.to_numpy(zero_copy_only=False)], _as_keys(merged)))
+        return pc.replace_with_mask(known, new, merged)
+
+    def _by_stems(self, words: pa.Array) -> pa.Array:
+        """The packed ids of words. All spellings of a plain word share the entry of its stem."""
+        is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]*$")
+        plain, is_other = words.filter(is_plain), pc.invert(is_plain)
+        stems = pc.utf8_lower(pc.ascii_rtrim(plain, _MARKS)).dictionary_encode()
+        marks = pc.utf8_ltrim(plain, _LETTERS).dictionary_encode()
+        joined = pc.binary_join_element_wise(
+            self._look_up_stems(stems.dictionary).take(stems.indices),
+            self._look_up(marks.dictionary).take(marks.indices),
+            b"",
+        )
+        packed = pc.replace_with_mask(pa.nulls(len(words), pa.binary()), is_plain, joined)
+        return pc.replace_with_mask(packed, is_other, self._look_up(words.filter(is_other)))
+
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, as those of its words in a row."""
         words = split_words(texts)
         coded = words.values.dictionary_encode()
-        distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        entries = utf8_bytes(pa.array(list(map(self.__getitem__, distinct)), pa.binary()))
+        look_up = self._by_stems if self._plain_words else self._look_up
+        entries = utf8_bytes(look_up(coded.dictionary))
         # Frequent words turn up early, so the newest are the least likely to be needed again.
         while len(self) > _REMEMBERED_WORDS:
             self.popitem()
@@ -113,5 +144,9 @@ class _Encoder:
         return Ragged(np.frombuffer(b"".join(ids), ID_TYPE), lengths)
 
 
+def _as_keys(words: pa.Array) -> np.ndarray:
+    return words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+
+
 def _pack(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)

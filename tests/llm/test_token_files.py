@@ -38,6 +38,13 @@ def test_plain_words_take_the_shortcut(vocabulary):
     assert tokens._encoder(vocabulary.definition).encode.__self__._plain_words
 
 
+def test_all_spellings_of_a_word_are_remembered_as_one_stem(vocabulary, tokenize):
+    words = tokens._WordIds(Tokenizer.from_str(vocabulary.definition), plain_words=True)
+    text = "Étendre étendre, ÉTENDRE. étendre. Étendre,"
+    assert as_lists(words.encode(pa.array([text]))) == [tokenize(text)[:-1]]
+    assert [word.decode() for word in words if len(word) > 1] == ["étendre"]
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     other = Vocabulary.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", end_id=50_256)
     encode = Tokenizer.from_str(other.definition).encode
