window_metrics_backfill: count groups in tasks of bounded size

Symptom: Exact window metrics held almost a whole file split in each scan task, and the tasks after the shuffle grew with the table, so large backfills spilled.
Evidence: On 3.0 million events the aggregate before the shuffle still wrote 10.6 million rows and took 403 MB in a task; the next stage took 285 MB in a fixed 12 tasks.
Fix: Shuffle the windowed events once by group, to as many tasks as their count calls for, and count users and sellers there. Hot groups are still combined first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 881 -> 501 s, shuffle 5.60 -> 1.77 GB, spill 2.15 -> 0.00 GB, read 0.35 -> 0.52 GB, longest task 50 -> 10 s, peak JVM execution memory of a task 906 -> 738 MB; at 6 GB of input CPU 4548 -> 2176 s, shuffle 30.84 -> 10.69 GB, spill 12.57 -> 0.00 GB, read 1.97 -> 4.92 GB, longest task 89 -> 18 s, peak JVM execution memory of a task 2785 -> 906 MB; with hot keys, at 1 GB of input CPU 894 -> 571 s, shuffle 5.39 -> 1.78 GB, spill 2.08 -> 0.00 GB, read 0.35 -> 0.52 GB, longest task 54 -> 21 s, peak JVM execution memory of a task 906 -> 738 MB.

@@ -1,6 +1,7 @@
 """Sliding-window activity metrics, and reports over their stored versions."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from marketweave.functions.money import (
 from marketweave.functions.times import HOUR, MINUTE, period_start, sliding_window, window_bounds
 from marketweave.model import DOUBLE, LONG, METRICS, PURCHASE, TEXT, TIME, schema_of
 from marketweave.operators.ordering import max_before, sum_before, with_running
+from marketweave.operators.skew import in_bounded_tasks
 from marketweave.settings import WindowSettings
 
 METRIC_KEY = ("window_start", "product_cat", "action_type")
@@ -35,6 +37,8 @@ CITY_ACTIVITY = schema_of(
 
 # An estimated audience is usually within the larger of these errors, and always within thrice that.
 _ESTIMATE_PERCENT, _ESTIMATE_IDS = 15, 2
+# An exact count holds a row's user and its seller, each in a partial and in a final aggregate.
+_EXACT_ENTRIES_PER_ROW = 4
 
 
 def with_watermark(events: DataFrame, windows: WindowSettings) -> DataFrame:
@@ -58,7 +62,8 @@ def window_metrics(
     """The chosen ``measures`` per window, category and action, from a table or a stream of events.
 
     Users and sellers are estimated with sketches of fixed size, so that the state of a window does
-    not grow with its audience. On a table, ``exact_counts`` counts them exactly.
+    not grow with its audience. On a table, ``exact_counts`` counts them exactly; a large table is
+    then measured at once, to size the tasks.
     """
     if exact_counts and events.isStreaming:
         raise ValueError("exact distinct counts need a table; a stream can only estimate them")
@@ -81,17 +86,31 @@ def window_metrics(
 def _exact_metrics(
     events: DataFrame, windows: WindowSettings, measures: Sequence[str]
 ) -> DataFrame:
-    """Reduce the events to one row per group and id, and then count those rows.
+    """Deal the groups out to tasks of bounded size, and measure each where it lands.
+
+    An id rarely repeats within a window, so combining before the shuffle would hold nearly every
+    row of a file split in memory and save next to nothing.
+    """
+    columns = ("product_cat", "action_type", "user_id", "seller_id", "price")
+    rows = flatten_window(events.select(sliding_window(windows), *columns)).drop("window_end")
+    measure = partial(_exact_measures, measures=measures)
+    groups = in_bounded_tasks(rows, METRIC_KEY, measure, _EXACT_ENTRIES_PER_ROW)
+    end = F.timestamp_seconds(F.unix_seconds("window_start") + windows.length_seconds)
+    return groups.select("window_start", end.alias("window_end"), *METRIC_KEY[1:], *measures)
+
+
+def _exact_measures(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Reduce windowed events to one row per group and id, and then count those rows.
 
     An event and its price are tallied in its user's row. Left to Spark, two distinct counts would
     put them in a third.
     """
-    is_user, price, group = F.col("is_user"), F.col("price"), ("product_cat", "action_type")
+    is_user, price = F.col("is_user"), F.col("price")
     user = record(is_user=True, id=F.col("user_id"), price=price)
     seller = record(is_user=False, id=F.col("seller_id"), price=None)
     per_id = (
-        events.select("event_time", *group, emit([user, seller]))
-        .groupBy(sliding_window(windows), *group, "is_user", "id")
+        rows.select(*METRIC_KEY, emit([user, seller]))
+        .groupBy(*METRIC_KEY, "is_user", "id")
         .agg(
             F.count_if(is_user).alias("actions"),
             cents_sum(price).alias("cents"),
@@ -106,7 +125,7 @@ def _exact_metrics(
         "active_sellers": F.count_if(~is_user & present("id")),
     }
     named = (aggregates[name].alias(name) for name in measures)
-    return flatten_window(per_id.groupBy("window", *group).agg(*named))
+    return per_id.groupBy(*METRIC_KEY).agg(*named)
 
 
 def window_tallies(

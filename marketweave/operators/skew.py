@@ -133,17 +133,20 @@ def in_bounded_tasks(
     rows: DataFrame,
     key: Sequence[str],
     aggregate: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    entries_per_row: int = 1,
 ) -> DataFrame:
     """Apply an ``aggregate`` that groups by at least ``key``, in tasks of bounded memory.
 
     Left alone, Spark holds all groups of a file split at once, which is most of its rows if keys
     rarely repeat. Here ordinary keys are first dealt out to as many tasks as the rows call for. Hot
     keys are few, and are still combined before their shuffle. ``rows`` is read several times.
+
+    An aggregate that holds several ``entries_per_row`` gets that many times the tasks.
     """
     spark = rows.sparkSession
-    if is_small(rows) or (row_count := rows.count()) <= TASK_ROWS.of(spark):
+    if is_small(rows) or (entries := rows.count() * entries_per_row) <= TASK_ROWS.of(spark):
         return aggregate(rows)
-    hot, tasks = HotKeys.find(rows, key), tasks_for(spark, row_count)
+    hot, tasks = HotKeys.find(rows, key), tasks_for(spark, entries)
     if not hot:
         return aggregate(rows.repartition(tasks, *key))
     ordinary, crowded = hot.split(rows)
