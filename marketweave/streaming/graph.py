@@ -61,7 +61,8 @@ class GraphStore(SnapshotStore):
 
     def publish(self, events: DataFrame, batch_id: int) -> None:
         """Write the tables of a batch and make them the current snapshot, unless it is empty."""
-        if self.is_committed(batch_id) or events.isEmpty():
+        # ``first`` stops at the first split with a row, where ``isEmpty`` opens them all.
+        if self.is_committed(batch_id) or events.select().first() is None:
             return
         figures = self._write_tables(events, batch_id)
         self.commit(batch_id, **figures)
@@ -78,20 +79,22 @@ class GraphStore(SnapshotStore):
         graph = Graph(**self.write_all(batch_id, tables))
         # Counts come from the files' footers. In Spark 4.1 an Observation would leave the session
         # unserializable, and with it every MLlib model that is fitted there later.
-        size = graph_size(graph)
-        writers = {"degrees": self._write_degrees, "components": self._write_components}
-        steps = (partial(writers[name], graph, batch_id) for name in self._indicators)
-        counts, *figures = concurrently(self.spark, size.first, *steps)
-        return counts.asDict() | dict(zip(map(_FIGURES.get, self._indicators), figures))
+        size = graph_size(graph).first()
+        writers = {
+            "degrees": partial(self._write_degrees, graph, batch_id),
+            "components": partial(self._write_components, graph, batch_id, size.edge_count),
+        }
+        figures = concurrently(self.spark, *(writers[name] for name in self._indicators))
+        return size.asDict() | dict(zip(map(_FIGURES.get, self._indicators), figures))
 
     def _write_degrees(self, graph: Graph, batch_id: int) -> int:
         written = self.write("degrees", batch_id, degrees(graph.edges))
         highest = written.select("degree").orderBy(F.desc("degree")).first()
         return highest.degree if highest else 0
 
-    def _write_components(self, graph: Graph, batch_id: int) -> int:
-        links = graph.edges.select("src", "dst").union(graph.vertices.select("id", "id"))
-        labels = component_labels(links, link_count=links.count())
+    def _write_components(self, graph: Graph, batch_id: int, edge_count: int) -> int:
+        # A vertex without edges gets no label here, and so becomes a component of its own.
+        labels = component_labels(graph.edges.select("src", "dst"), link_count=edge_count)
         written = self.write("components", batch_id, with_components(graph.vertices, labels))
         return written.where(F.col("id") == F.col("component")).select("id").distinct().count()
 

@@ -75,7 +75,7 @@ class MetricsStore(SnapshotStore):
             return
         if self.latest_batch() is not None:
             fresh, group = materialize(tallies, "tallies"), F.struct(*METRIC_KEY).alias("group")
-            days = {day for (day,) in fresh.select(utc_day("window_start")).distinct().collect()}
+            days = self._days_to_open(fresh)
             nearby = self._versions(days).select(*fresh.columns, "batch_id", group)
             touched = nearby.join(fresh.select(group), "group", "left_semi").drop("group")
             tallies = metrics.merge_tallies(fresh.union(latest_versions(touched).drop("batch_id")))
@@ -150,6 +150,12 @@ class MetricsStore(SnapshotStore):
         days = self._compactions.note(compacted)["days"] if compacted >= 0 else {}
         return days, [batch for batch in self.written("updates") if compacted < batch <= latest]
 
+    def _days_to_open(self, fresh: DataFrame) -> set[date]:
+        """The days in which a compaction may have stored groups of ``fresh``."""
+        if self._compactions.latest_batch() is None:
+            return set()
+        return {day for (day,) in fresh.select(utc_day("window_start")).distinct().collect()}
+
     def _versions(self, only: Collection[date] | None = None) -> DataFrame:
         days, pending = self._state()
         return self._compacted(days, only).unionByName(self._logged(pending))
@@ -163,7 +169,8 @@ class MetricsStore(SnapshotStore):
             f"{self._compactions.path('days', days[d]['as_of'])}/window_day={d}" for d in chosen
         ]
         if not paths:
-            return empty_table(self.spark, _COMPACTED)
+            # Without the filter, a semi join over a union with this table scans its lookup twice.
+            return empty_table(self.spark, _COMPACTED).where(F.lit(False))
         return self.spark.read.schema(_COMPACTED).parquet(*paths)
 
     def _withdraw_superseded(self, days: dict[str, dict]) -> None:

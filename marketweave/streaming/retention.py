@@ -7,6 +7,7 @@ from json import loads
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketweave.functions.columns import record
 from marketweave.model import LONG, TEXT, schema_of
 from marketweave.sources.folders import list_below, move_below
 from marketweave.sources.locations import Location
@@ -40,9 +41,12 @@ class Retention:
             raise ValueError("the archive cannot lie in the landing folder, where it would be read")
         with scratch_scope():
             landed = materialize(list_below(landing, ".json"), "landed")
-            newest = landed.orderBy(F.desc("timestamp"), F.desc("name")).limit(self.keep_files)
+            newest_first = landed.orderBy(F.desc("timestamp"), F.desc("name"))
+            if (cutoff := newest_first.offset(self.keep_files).first()) is None:
+                return 0
             root = _decoded(_plain_uri(F.lit(f"{landing.uri(ascii_only=False)}/")))
-            due = landed.join(newest, "name", "left_anti")
+            newest_due = record(timestamp=cutoff.timestamp, name=cutoff.name)
+            due = landed.where(F.struct("timestamp", "name") <= newest_due)
             due = due.withColumn("path", F.concat(root, "name"))
             for checkpoint_dir in checkpoint_dirs:
                 read = committed_files(spark, checkpoint_dir).withColumn("path", _decoded("path"))

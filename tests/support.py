@@ -64,6 +64,17 @@ def frame(spark, rows, schema=INTERACTIONS):
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def counted(table, counter):
+    """``table``, made to add its rows to an accumulator each time that they are read."""
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return table.mapInArrow(count, table.schema)
+
+
 def run_sql(data_dir, statement):
     """The result of a DuckDB statement over the tables of a data folder, as an Arrow table."""
     with duckdb.connect() as connection:
