@@ -7,7 +7,7 @@ from pyspark.sql.types import BooleanType
 from marketweave.functions.columns import present
 from marketweave.model import EVENTS, LONG, PRODUCT, USER, schema_of
 from marketweave.operators.graph import of_type
-from marketweave.operators.skew import lookup_join
+from marketweave.operators.skew import KeyProbe, lookup_join
 
 COMPLETED_EVENTS = schema_of(
     schema_of(file_no=LONG), EVENTS, known_user=BooleanType(), known_product=BooleanType()
@@ -28,10 +28,10 @@ def sole_labels(vertices: DataFrame) -> DataFrame:
 
 def complete_events(events: DataFrame, labels: DataFrame) -> DataFrame:
     """Fill null cities and categories from ``sole_labels``, and mark the ids that it has."""
-    completed = events
+    completed, probe = events, KeyProbe(events, [[key] for key, _, _ in _SIDES.values()])
     for vertex_type, (key, label, known) in _SIDES.items():
         stored = of_type(labels, vertex_type).select("id", "label", F.lit(True))
-        joined = lookup_join(completed, stored.toDF(key, "stored", known), key, "left", events)
+        joined = lookup_join(completed, stored.toDF(key, "stored", known), key, "left", probe)
         filled = {label: F.coalesce(label, "stored"), known: F.col(known).isNotNull()}
         completed = joined.withColumns(filled).drop("stored")
     return completed.select(*COMPLETED_EVENTS.names)

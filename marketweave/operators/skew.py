@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from marketweave.functions.frames import is_small, shuffle_width, tasks_for
@@ -22,6 +23,42 @@ _PROBES_PER_PIECE = 100
 _REPEATABLE_TYPES = ("string", "int", "bigint", "date", "timestamp")
 
 
+class KeyProbe:
+    """One pass over ``rows``, made when first needed, that sizes the values of several ``keys``."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[Sequence[str]]) -> None:
+        self._rows, self._keys = rows, [tuple(key) for key in keys]
+
+    def sizes(self, key: Sequence[str]) -> tuple[dict[int, int], DataFrame | None]:
+        """The ``pieces`` and the ``table`` of one key's ``HotKeys``."""
+        key_no, (largest, stored) = self._keys.index(tuple(key)), self._estimates
+        if stored is not None:
+            stored = stored.where(F.col("key_no") == key_no)
+            largest = _largest(stored)
+        pieces = {row["_key"]: row[_PIECES] for row in largest if row["key_no"] == key_no}
+        return pieces, None if len(pieces) < _LISTED_KEYS else stored.select("_key", _PIECES)
+
+    @cached_property
+    def _estimates(self) -> tuple[list[Row], DataFrame | None]:
+        """The largest hot values of all keys and, if there may be more, a table of them all."""
+        if is_small(self._rows):
+            return [], None
+        piece_rows = HOT_KEY_ROWS.of(self._rows.sparkSession)
+        per_piece = min(piece_rows, _PROBES_PER_PIECE)
+        columns = dict.fromkeys(name for key in self._keys for name in key)
+        probes = self._rows.select(*columns).sample(per_piece / piece_rows, seed=0)
+        hashes = F.posexplode(F.array(*(F.xxhash64(*key) for key in self._keys)))
+        values = probes.select(hashes.alias("key_no", "_key"))
+        counts = values.groupBy("key_no", "_key").count().where(F.col("count") > per_piece)
+        hot = counts.withColumn(_PIECES, F.ceil(F.col("count") / per_piece))
+        largest = _largest(hot)
+        return largest, None if len(largest) < _LISTED_KEYS else materialize(hot, "hot-keys")
+
+
+def _largest(hot: DataFrame) -> list[Row]:
+    return hot.orderBy(F.desc("count")).take(_LISTED_KEYS)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys with too many rows for one task: by hash, the number of pieces to cut each into.
@@ -35,19 +72,10 @@ class HotKeys:
     table: DataFrame | None = None
 
     @classmethod
-    def find(cls, rows: DataFrame, columns: Sequence[str]) -> "HotKeys":
+    def find(cls, rows: DataFrame | KeyProbe, columns: Sequence[str]) -> "HotKeys":
         """Estimate the largest keys of ``rows`` in a pass that shuffles next to nothing."""
-        if is_small(rows):
-            return cls(tuple(columns), {})
-        piece_rows = HOT_KEY_ROWS.of(rows.sparkSession)
-        per_piece = min(piece_rows, _PROBES_PER_PIECE)
-        probes = rows.select(*columns).sample(per_piece / piece_rows, seed=0)
-        counts = probes.groupBy(F.xxhash64(*columns)).count().where(F.col("count") > per_piece)
-        hot = counts.toDF("_key", "count").withColumn(_PIECES, F.ceil(F.col("count") / per_piece))
-        largest = dict(hot.orderBy(F.desc("count")).drop("count").take(_LISTED_KEYS))
-        if len(largest) < _LISTED_KEYS:
-            return cls(tuple(columns), largest)
-        return cls(tuple(columns), largest, materialize(hot.drop("count"), "hot-keys"))
+        probe = rows if isinstance(rows, KeyProbe) else KeyProbe(rows, [columns])
+        return cls(tuple(columns), *probe.sizes(columns))
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -107,15 +135,16 @@ def lookup_join(
     lookup: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    keys_from: DataFrame | None = None,
+    keys_from: DataFrame | KeyProbe | None = None,
     tasks: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, with a ``lookup`` that has fewer rows per key.
 
     A lookup within the broadcast limit is left to Spark, which then does not shuffle ``rows`` at
     all. Beyond that limit the hot keys of ``rows`` are salted. Finding them takes a pass of its
-    own, for which ``keys_from`` can name a cheaper table with the same keys. A join that makes its
-    rows much wider can ask to be shuffled to a number of ``tasks``, whatever the lookup's size.
+    own, for which ``keys_from`` can name a cheaper table with the same keys, or a ``KeyProbe`` that
+    several joins share. A join that makes its rows much wider can ask to be shuffled to a number of
+    ``tasks``, whatever the lookup's size.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the replicated rows of the lookup")
